@@ -8,18 +8,16 @@ from hirescope.marts.market import MARKET_GROUPS
 from hirescope.operators.cards import stacked
 from hirescope.operators.graph import connected_groups
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import with_payload_fields
 
 IDENTIFIER_PREFIXES = {"company_inn": "inn:", "company_code": "code:", "company_id": "id:"}
 
 
-def identity_groups(journal: DataFrame) -> DataFrame:
+def identity_groups(versions: DataFrame) -> DataFrame:
     """Each company identifier with the group that chains of shared versions tie it to."""
     identifiers = [labelled(p, non_empty(F.trim(name))) for name, p in IDENTIFIER_PREFIXES.items()]
     # All identifiers of a version end up in one group, so the least can stand for the version.
     mentions = materialize(
-        with_payload_fields(journal, *IDENTIFIER_PREFIXES)
-        .select("vacancy_id", *IDENTIFIER_PREFIXES)
+        versions.select("vacancy_id", *IDENTIFIER_PREFIXES)
         .distinct()
         .select("vacancy_id", F.least(*identifiers).alias("a"), present(*identifiers).alias("named"))
         .where(F.col("a").isNotNull())

@@ -12,7 +12,6 @@ from hirescope.operators.ordered import find_hot_keys
 from hirescope.operators.percentiles import counted, weighted_percentiles
 from hirescope.operators.ranking import top_per_group
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import latest_versions
 
 MIN_PEERS = 20
 OUTLIER_FACTOR = 5
@@ -71,15 +70,14 @@ def outlying_salaries(state: DataFrame) -> DataFrame:
     )
 
 
-def top_skills(journal: DataFrame, status_map: DataFrame, size: int = TOP_SKILLS) -> DataFrame:
+def top_skills(state: DataFrame, size: int = TOP_SKILLS) -> DataFrame:
     """Each profession's most requested skills among active vacancies, with share and median pay."""
-    latest = latest_versions(journal, status_map, {"skills": "skills"}, {"skills": "variant"})
     skills = F.transform(string_elements(F.col("skills")), folded)
     # Every vacancy also has the empty skill exactly once, which counts its profession's total.
     skill = F.explode(F.array_union(skills, F.array(F.lit("")))).alias("skill")
     pay = F.when(F.col("currency") == ROUBLE, F.col("salary_mid")).alias("pay")
     key = ["profession_norm", "skill"]
-    requests = latest.where("is_active").select("profession_norm", skill, pay)
+    requests = state.where("is_active").select("profession_norm", skill, pay)
     by_pay = materialize(counted(requests, [*key, "pay"]))
     is_total = F.col("skill") == ""
     totals = by_pay.where(is_total).groupBy("profession_norm").agg(F.sum("copies").alias("active"))

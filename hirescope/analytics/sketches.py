@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import HUNDREDTH, MONEY
 from hirescope.functions.text import folded
-from hirescope.state.versions import with_payload_fields
 
 APPROXIMATE_PERCENTILES = {
     "salary_p25": 0.25,
@@ -84,16 +83,14 @@ def recent_activity(versions: DataFrame, date_to: date, window_days: int = 7) ->
     )
 
 
-def frequent_titles(journal: DataFrame, min_share: float = 0.004) -> DataFrame:
+def frequent_titles(versions: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The titles estimated to make up at least that share of all titled versions.
 
     One pass and no shuffle of titles: each partition sends a sketch of fixed size.
     """
-    title = folded(F.col("job_name")).alias("title")
     size = F.lit(_TRACKED_TITLES)
     return (
-        with_payload_fields(journal, "job_name")
-        .select(title)
+        versions.select(folded(F.col("title")).alias("title"))
         .where(F.col("title") != "")
         .agg(
             F.call_function("approx_top_k", F.col("title"), size, size).alias("leaders"),

@@ -1,6 +1,8 @@
 """Reading fields out of untrusted JSON text with one parse per document."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +11,25 @@ _STRICT = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "doubtful",
+    "columnNameOfCorruptRecord": "doubt",
 }
 _SCIENTIFIC = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
 _PLAIN_DIGITS = "0.0" + "#" * 40
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
-    """Add the JSON object in `text` as a struct with the given members (DDL).
+def json_object(text: Column, members: str) -> Column:
+    """The JSON object in `text` as a struct with the given members (DDL).
 
     A member of another JSON type is null and leaves its siblings intact. The struct is null
     unless the whole text is one well-formed object: nothing is salvaged from a broken one.
     """
     # Spark stops reading after the first value. A closing member proves that nothing trails it.
     framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    frame = f"value struct<{members}>, complete boolean, doubtful string"
+    frame = F.from_json(framed, f"value struct<{members}>, complete boolean, doubt string", _STRICT)
     # Spark reports wrong types and broken syntax alike; a second look tells those few rows apart.
     well_formed = F.from_json(framed, "complete boolean", _STRICT)["complete"]
-    parsed = F.col(name)
-    readable = parsed["complete"] & (parsed["doubtful"].isNull() | well_formed)
-    return rows.withColumn(name, F.from_json(framed, frame, _STRICT)).withColumn(
-        name, F.when(readable, parsed["value"])
+    return once(
+        frame, lambda f: F.when(f["complete"] & (f["doubt"].isNull() | well_formed), f["value"])
     )
 
 
@@ -47,39 +47,50 @@ def with_json_fields(
     types = types or {}
     document = F.col(column)
     tree: dict = {}
-    fields = {}
     for name, path in paths.items():
-        *parents, leaf = steps = path.split(".")
-        node = tree
-        for parent in parents:
-            node = node.setdefault(parent, {})
+        *parents, leaf = path.split(".")
+        node = reduce(lambda branch, parent: branch.setdefault(parent, {}), parents, tree)
         node[leaf] = types.get(name, "string")
-        value = F.col(".".join(f"`{step}`" for step in ("_object", *steps)))
-        fields[name] = value if name in types else field_text(value, document)
-    parsed = with_json_object(rows, "_object", document, _members(tree))
-    return with_settled_columns(parsed, fields).drop("_object")
 
+    def fields(parsed: Column) -> Column:
+        values = {name: reduce(getitem, path.split("."), parsed) for name, path in paths.items()}
+        typed = [values.pop(name).alias(name) for name in types]
+        return text_fields(values, document, *typed)
 
-def with_settled_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that they are worked out once per row.
+    return with_fields_of(rows, once(json_object(document, _members(tree)), fields))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, working it out once per row.
 
     Catalyst copies a projected expression into every later filter on it, which would parse the
     JSON again each time. It does not look through a generator, here one of a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(struct)))
 
 
-def field_text(value: Column, document: Column) -> Column:
-    """A parsed field as text, with numbers in plain digits.
+def text_fields(values: Mapping[str, Column], document: Column, *also: Column) -> Column:
+    """A struct of parsed values as text, with numbers in plain digits, and of further fields.
 
     Spark prints a fraction such as 12345678.5 as 1.23456785E7. Such text is spelled out again,
     unless the document really holds it as a string.
     """
-    quoted = F.concat(F.lit('"'), value, F.lit('"'))
-    rewritten = value.contains("E") & value.rlike(_SCIENTIFIC) & ~document.contains(quoted)
-    digits = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DIGITS))
-    return F.when(rewritten, digits).otherwise(value)
+
+    def spelled_out(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), value, F.lit('"'))
+        rewritten = value.contains("E") & value.rlike(_SCIENTIFIC) & ~document.contains(quoted)
+        digits = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DIGITS))
+        return F.when(rewritten, digits).otherwise(value)
+
+    return once(
+        F.transform(F.array(*values.values()), spelled_out),
+        lambda texts: F.struct(*(texts[i].alias(name) for i, name in enumerate(values)), *also),
+    )
 
 
 def string_elements(variant: Column) -> Column:

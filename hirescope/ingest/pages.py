@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.json_fields import field_text, with_json_object, with_settled_columns
+from hirescope.functions.json_fields import json_object, once, text_fields, with_fields_of
 from hirescope.functions.text import labelled, non_blank, non_empty
 from hirescope.functions.times import parse_modified_at
 from hirescope.functions.vacancy import region_norm
@@ -38,7 +38,7 @@ def unpack_pages(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFra
     page without records gives one row whose position is null.
     """
     page_columns = [name for name in pages.columns if name != "body"]
-    parsed = with_json_object(pages, "page", F.col("body"), _ENVELOPE)
+    parsed = pages.withColumn("page", json_object(F.col("body"), _ENVELOPE))
     total = F.try_element_at("page.meta", F.lit("total"))
     one_per_object = F.inline_outer if keep_empty_pages else F.inline
     elements = parsed.withColumns(
@@ -56,24 +56,22 @@ def unpack_pages(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFra
     )
 
     element = F.col("element")
-    unpacked = with_json_object(elements, "bare", element, f"{_RECORD}, vacancy: struct<{_RECORD}>")
-    is_wrapped = F.col("bare.vacancy").isNotNull()
-
-    def field(path: str) -> Column:
-        value = F.when(is_wrapped, F.col(f"bare.vacancy.{path}")).otherwise(F.col(f"bare.{path}"))
-        return field_text(value, element)
-
-    fields = {
-        "record_id": field("id"),
-        "date_modify": field("date_modify"),
-        "record_region": field("region.region_code"),
-        "is_wrapped": is_wrapped,
-    }
+
+    def record_fields(bare: Column) -> Column:
+        record = F.coalesce(bare["vacancy"], bare.dropFields("vacancy"))
+        values = {
+            "record_id": record["id"],
+            "date_modify": record["date_modify"],
+            "record_region": record["region"]["region_code"],
+        }
+        return text_fields(values, element, bare["vacancy"].isNotNull().alias("is_wrapped"))
+
+    either_form = F.from_json(element, f"struct<{_RECORD}, vacancy: struct<{_RECORD}>>")
     unwrapped = F.from_json(element, "vacancy string")["vacancy"]
     return (
-        with_settled_columns(unpacked, fields)
+        with_fields_of(elements, once(either_form, record_fields))
         .withColumn("payload", F.when(F.col("is_wrapped"), unwrapped).otherwise(element))
-        .drop("element", "bare", "is_wrapped")
+        .drop("element", "is_wrapped")
     )
 
 

@@ -1,19 +1,22 @@
 """The whole cycle from landed pages to marts."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirescope.jobs.ingest import ingest_pages
 from hirescope.jobs.mart_run import MartSettings, run_marts
-from hirescope.jobs.marts import event_day_range
 from hirescope.jobs.run_records import Run
 from hirescope.jobs.state import StateLoad, load_state
+from hirescope.jobs.versions import normalise_journal
 from hirescope.marts.report import ReportConfig
-from hirescope.monitoring.runs import INGEST_DAG
-from hirescope.sources.schemas import JOURNAL
-from hirescope.sources.warehouse import Warehouse
+from hirescope.monitoring.runs import FAILED, INGEST_DAG
+from hirescope.operators.cards import one_row
+from hirescope.sources.schemas import JOURNAL, MART_PROGRESS
+from hirescope.sources.warehouse import Release, Warehouse
+from hirescope.state.versions import with_event_time
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,34 @@ def run_cycle(
     run: Run | None = None,
     report_config: ReportConfig | None = None,
 ) -> Cycle:
-    """Ingest the pages, load the state, then rebuild the marts through `date_to`.
+    """Ingest and normalise the pages, load the state, then bring the marts up to `date_to`.
 
-    A stage starts only if the one before it was published. Every stage may be repeated without
-    effect, so after a stop the cycle is simply run again.
+    The marts are rebuilt from the earliest day that a new version falls on, so late versions
+    restate the past and all earlier days keep their files. A stage starts only if the one before
+    it was published, and may be repeated without effect: after a stop, run the cycle again.
     """
     run = run or Run()
     ingest_runs = ingest_pages(warehouse, pages, run)
+    normalise_journal(warehouse)
     state = load_state(warehouse)
-    first_day, _ = event_day_range(warehouse.read(JOURNAL))
-    settings = MartSettings(str(first_day or date_to), str(date_to), source_dag_id=INGEST_DAG)
-    return Cycle(ingest_runs, state, run_marts(warehouse, settings, output_dir, run, report_config))
+    first_day, last_raw_id = _pending_work(warehouse.release(), date_to)
+    settings = MartSettings(str(first_day), str(date_to), source_dag_id=INGEST_DAG, look_back=True)
+    mart_run = run_marts(warehouse, settings, output_dir, run, report_config)
+    if mart_run.first().run_status != FAILED:
+        progress = one_row(warehouse.spark, last_raw_id=last_raw_id, date_to=date_to)
+        warehouse.replace(MART_PROGRESS, progress)
+    return Cycle(ingest_runs, state, mart_run)
+
+
+def _pending_work(release: Release, date_to: date) -> tuple[date, int | None]:
+    """The first day of the marts that is out of date, and the journal's greatest `raw_id`."""
+    journal = with_event_time(release.read(JOURNAL))
+    first_days, done_raw_id = [date_to], None
+    if progress := release.read(MART_PROGRESS).first():
+        first_days.append(progress.date_to + timedelta(days=1))
+        done_raw_id = progress.last_raw_id
+        journal = journal.where(F.col("raw_id") > done_raw_id)
+    first_new_day, last_raw_id = journal.agg(F.min("event_dt"), F.max("raw_id")).first()
+    if first_new_day is None:
+        return min(first_days), done_raw_id
+    return min(first_new_day, *first_days), last_raw_id

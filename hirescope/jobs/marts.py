@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.jobs.versions import read_versions
 from hirescope.marts.market import employer_kpis, market_kpis
 from hirescope.marts.snapshot import (
     daily_snapshot,
@@ -16,10 +17,10 @@ from hirescope.marts.snapshot import (
     vacancy_spans,
 )
 from hirescope.session import in_parallel
-from hirescope.sources.schemas import EMPLOYERS, JOURNAL, MARKET, SNAPSHOT, STATUS_MAP, Table
+from hirescope.sources.schemas import EMPLOYERS, JOURNAL, MARKET, SNAPSHOT, Table
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
-from hirescope.state.versions import all_versions, with_event_time
+from hirescope.state.versions import with_event_time
 
 ALL_MARTS = (SNAPSHOT, MARKET, EMPLOYERS)
 
@@ -49,19 +50,17 @@ def refresh_marts(
     the marts show what was known at that time.
     """
     inputs = warehouse.release()
-    journal = inputs.read(JOURNAL)
-    if ingested_before is not None:
-        journal = journal.where(F.col("ingested_at") < ingested_before)
+    is_known = F.lit(True) if ingested_before is None else F.col("ingested_at") < ingested_before
     if date_from is None or date_to is None:
-        first, last = event_day_range(journal)
+        first, last = event_day_range(inputs.read(JOURNAL).where(is_known))
         date_from, date_to = date_from or first, date_to or last
     if not _is_range(date_from, date_to):
         return Refresh(date_from, date_to, {table.name: 0 for table in marts})
     with warehouse.update(inputs) as update:
-        versions = snapshot_versions(all_versions(journal, inputs.read(STATUS_MAP)))
+        versions = snapshot_versions(read_versions(inputs).where(is_known))
         spans = vacancy_spans(versions, date_to, date_from, look_back=look_back)
         if len(marts) > 1:
-            spans = materialize(spans.drop("raw_id", "ingested_at", "event_dt"))
+            spans = materialize(spans.drop("raw_id", "ingested_at", "event_dt", "status_key"))
         return _replace_days(update, marts, spans, date_from, date_to)
 
 

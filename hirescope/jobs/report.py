@@ -7,11 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from hirescope.functions.times import business_date
-from hirescope.marts import business
-from hirescope.marts.labels import with_display_labels
+from hirescope.marts.labels import REPORT_LABELS, with_display_labels
 from hirescope.marts.report import (
     REPORT_NO_DATA,
     REPORT_OK,
@@ -20,11 +18,9 @@ from hirescope.marts.report import (
     exceptions_sheet,
     legend_sheet,
 )
-from hirescope.marts.snapshot import snapshot_as_spans
 from hirescope.session import in_parallel
-from hirescope.sources.schemas import EMPLOYERS, MARKET, SNAPSHOT
-from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Release
+from hirescope.views import Views
 
 # CSV as spreadsheets read it, with outer spaces, quotes and line breaks kept as they are.
 _FORMAT_OPTIONS = {
@@ -40,6 +36,8 @@ _FORMAT_OPTIONS = {
 }
 REPORT_FORMATS = tuple(_FORMAT_OPTIONS)
 
+_DASHBOARD_ONLY = ("active_share_pct", "unknown_employer_flag", "new_vacancies", "closed_vacancies")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -55,10 +53,10 @@ class Report:
 
     def read(self, spark: SparkSession, sheet: str) -> DataFrame:
         """A sheet as it was written, with column names in place of its display labels."""
+        fields = self.schemas[sheet]
+        labelled = StructType([StructField(REPORT_LABELS[f.name], f.dataType) for f in fields])
         reader = spark.read.options(**_FORMAT_OPTIONS[self.file_format])
-        labelled = with_display_labels(spark.createDataFrame([], self.schemas[sheet])).schema
-        rows = reader.load(self.folders[sheet], self.file_format, labelled)
-        return rows.toDF(*self.schemas[sheet].names)
+        return reader.load(self.folders[sheet], self.file_format, labelled).toDF(*fields.names)
 
 
 def export_report(
@@ -69,46 +67,29 @@ def export_report(
     file_format: str = "csv",
 ) -> Report:
     """Write the sheets into a new folder under `output_dir`, one dataset each."""
-    data_day = max(release.days(MARKET), default=None)
-    status = REPORT_OK if data_day else REPORT_NO_DATA
-    sheets = report_sheets(release, now, config)
+    views = Views(release, now)
+    status = REPORT_OK if views.data_day else REPORT_NO_DATA
+    sheets = {
+        "legend": lambda: legend_sheet(release.spark, config, status, views.data_day, now),
+        "summary": lambda: views.kpi_cards().withColumn("checked_at", F.lit(now)),
+        "top_regions": lambda: views.top_regions().drop(*_DASHBOARD_ONLY),
+        "top_professions": lambda: views.top_professions().drop(*_DASHBOARD_ONLY),
+        "top_employers": lambda: views.top_employers().drop(*_DASHBOARD_ONLY),
+        "exceptions": lambda: exceptions_sheet(views.market_dynamics_daily(), status),
+    }
     path = f"{output_dir}/business_health_{now:%Y-%m-%d_%H-%M-%S}_{uuid4().hex[:8]}"
     folders = {sheet: f"{path}/{config.sheet_name(sheet)}" for sheet in sheets}
 
-    def write(sheet: str) -> None:
+    def write(sheet: str) -> StructType:
         # No sheet has more than a few rows, and people expect one file with the rows in order.
-        rows = sheets[sheet].repartition(1)
+        rows = sheets[sheet]().repartition(1)
         if order := [name for name in ("row_no", "rank_no") if name in rows.columns]:
             rows = rows.sortWithinPartitions(*order)
-        with_display_labels(rows).write.save(folders[sheet], file_format, **_FORMAT_OPTIONS[file_format])
-
-    in_parallel(release.spark, *(partial(write, sheet) for sheet in sheets))
-    schemas = {sheet: rows.schema for sheet, rows in sheets.items()}
-    return Report(status, STATUS_REASONS[status], data_day, path, file_format, folders, schemas)
+        options = _FORMAT_OPTIONS[file_format]
+        with_display_labels(rows).write.save(folders[sheet], file_format, **options)
+        return rows.schema
 
-
-def report_sheets(release: Release, now: datetime, config: ReportConfig) -> dict[str, DataFrame]:
-    """The six sheets. Of the two large marts, only the newest day's files are read."""
-    data_day = max(release.days(MARKET), default=None)
-    status = REPORT_OK if data_day else REPORT_NO_DATA
-    day = data_day or business_date(now)
-    on_day = F.col("dt") == day
-    market = release.read(MARKET)
-    spans = snapshot_as_spans(release.read(SNAPSHOT).where(on_day), with_day_before=False)
-    dynamics, salaries = in_parallel(
-        release.spark,
-        lambda: materialize(business.market_dynamics(market)),
-        lambda: business.salary_trend(business.market_figures(spans, day)),
-    )
-    top_lists = {
-        "top_regions": business.top_groups(market.where(on_day), "region_norm"),
-        "top_professions": business.top_groups(market.where(on_day), "profession_norm"),
-        "top_employers": business.top_employer_regions(release.read(EMPLOYERS).where(on_day)),
-    }
-    details = ("active_share_pct", "unknown_employer_flag", "new_vacancies", "closed_vacancies")
-    return {
-        "legend": legend_sheet(release.spark, config, status, data_day, now),
-        "summary": business.kpi_card(dynamics, salaries, day).withColumn("checked_at", F.lit(now)),
-        **{sheet: rows.drop(*details) for sheet, rows in top_lists.items()},
-        "exceptions": exceptions_sheet(dynamics, status),
-    }
+    written = in_parallel(release.spark, *(partial(write, sheet) for sheet in sheets))
+    schemas = dict(zip(sheets, written))
+    reason = STATUS_REASONS[status]
+    return Report(status, reason, views.data_day, path, file_format, folders, schemas)

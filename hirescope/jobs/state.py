@@ -6,15 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.jobs.versions import read_versions
 from hirescope.operators.checks import require
+from hirescope.operators.latest import latest_per_key
 from hirescope.operators.merge import INSERTED, KEPT, matching, offer_if_newer
 from hirescope.session import in_parallel
-from hirescope.sources.schemas import JOURNAL, LEGACY_STATE, STATE, STATUS_MAP
+from hirescope.sources.schemas import JOURNAL, LEGACY_STATE, STATE, STATUS_MAP, VERSIONS
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
 from hirescope.state import legacy
 from hirescope.state.current import NEWER_BY_RUN, PRESERVED_COLUMNS, state_rows, value_rules
 from hirescope.state.status_map import apply_edits
+from hirescope.state.versions import VERSION_ORDER, latest_versions, with_status
 
 
 @dataclass(frozen=True)
@@ -28,23 +31,32 @@ class StateLoad:
 
 def load_state(warehouse: Warehouse, run_id: str | None = None) -> StateLoad:
     """Upsert the latest versions of the whole journal, or of one run, into the state table."""
-    journal = warehouse.read(JOURNAL)
-    if run_id is not None:
-        journal = journal.where(F.col("run_id") == run_id)
-    with warehouse.update() as update:
-        return upsert_state(update, journal)
+    inputs = warehouse.release()
+    of_run = F.lit(True) if run_id is None else F.col("run_id") == run_id
+    journal = inputs.read(JOURNAL).where(of_run)
+    latest = None
+    if inputs.holds(VERSIONS):
+        latest = latest_per_key(read_versions(inputs).where(of_run), STATE.key, VERSION_ORDER)
+    with warehouse.update(inputs) as update:
+        return upsert_state(update, journal, latest=latest)
 
 
 def upsert_state(
-    update: Update, journal: DataFrame, order: Sequence[str] = NEWER_BY_RUN
+    update: Update,
+    journal: DataFrame,
+    order: Sequence[str] = NEWER_BY_RUN,
+    latest: DataFrame | None = None,
 ) -> StateLoad:
     """Offer each vacancy's latest journal row to the state; only a strictly newer one is taken.
 
-    Only the changed rows are written. If one of them breaks a value rule, `ConstraintError` is
-    raised and nothing is published.
+    `latest` may hold those rows already normalised. Only the changed rows are written. If one of
+    them breaks a value rule, `ConstraintError` is raised and nothing is published.
     """
-    stored = matching(update.read(STATE), journal, STATE.key)
-    incoming = state_rows(journal, update.read(STATUS_MAP))
+    if latest is None:
+        latest = with_status(latest_versions(journal), update.read(STATUS_MAP))
+    incoming = state_rows(latest)
+    offered = journal.select(*STATE.key).distinct()
+    stored = matching(update.read(STATE), offered, STATE.key)
     action = F.col("merge_action")
     changes = offer_if_newer(incoming, stored, STATE.key, order, PRESERVED_COLUMNS).where(action != KEPT)
 
@@ -53,7 +65,6 @@ def upsert_state(
         inserted = F.count_if(F.col("last_change") == INSERTED).alias("inserted")
         return require(written, value_rules(), inserted)
 
-    offered = journal.select(*STATE.key).distinct()
     counts, processed = in_parallel(update.spark, write_and_check, offered.count)
     return StateLoad(processed, counts["inserted"], counts["total_rows"] - counts["inserted"])
 

@@ -5,15 +5,18 @@ held as spans of days, one per vacancy and day of change. The marts are summed f
 and only the snapshot table itself is laid out day by day.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.vacancy import is_active
 from hirescope.operators.daily import each_day
 from hirescope.operators.latest import latest_per_key
 from hirescope.sources.schemas import SNAPSHOT
+from hirescope.state.attributes import Attribute
+from hirescope.state.versions import latest_versions, with_event_time
 
 # Unlike the state table, the snapshot settles equal event times by `raw_id` alone.
 SNAPSHOT_ORDER = ("source_modified_at", "raw_id")
@@ -26,14 +29,15 @@ SNAPSHOT_FIELDS = (
     "salary_mid",
     "currency",
 )
+_COMPARED_FIELDS = ("region_norm", "is_active")
 
 
 def snapshot_versions(versions: DataFrame) -> DataFrame:
-    """Normalised versions reduced to what the snapshot shows, under its names and rules."""
-    renamed = versions.withColumns(
-        {"source_modified_at": F.col("event_at"), "profession_norm": F.col("snapshot_profession")}
+    """Normalised versions reduced to the snapshot's fields that they have, under its rules."""
+    renamed = versions.drop("source_modified_at", "profession_norm").withColumnsRenamed(
+        {"event_at": "source_modified_at", "snapshot_profession": "profession_norm"}
     )
-    fields = [name for name in SNAPSHOT_FIELDS if name in renamed.columns]
+    fields = _among((*SNAPSHOT_FIELDS, "status_key"), renamed)
     return renamed.select("vacancy_id", "raw_id", "ingested_at", "event_dt", *fields)
 
 
@@ -50,7 +54,7 @@ def vacancy_spans(
     # After this step a vacancy has one row per day, however many versions it has.
     end_of_day = latest_per_key(known, ["vacancy_id", "event_dt"], SNAPSHOT_ORDER)
     history = Window.partitionBy("vacancy_id").orderBy("event_dt")
-    fields = F.struct(*(name for name in ("region_norm", "is_active") if name in versions.columns))
+    fields = F.struct(*_among(_COMPARED_FIELDS, versions))
     spans = end_of_day.withColumns(
         {
             "first_day": F.col("event_dt"),
@@ -81,7 +85,7 @@ def snapshot_as_spans(snapshot: DataFrame, *, with_day_before: bool = True) -> D
 
     Where closures are of no interest, leaving `day_before` null saves shuffling the snapshot.
     """
-    fields = F.struct("region_norm", "is_active")
+    fields = F.struct(*_COMPARED_FIELDS)
     if with_day_before:
         day_before = F.lag(fields).over(Window.partitionBy("vacancy_id").orderBy("dt"))
     else:
@@ -90,23 +94,24 @@ def snapshot_as_spans(snapshot: DataFrame, *, with_day_before: bool = True) -> D
     return snapshot.withColumns(one_day).drop("dt")
 
 
-def snapshot_on(versions: DataFrame, day: date) -> DataFrame:
-    """One day of the snapshot, without first days, from `snapshot_versions` in one shuffle."""
-    known = versions.where(F.col("event_dt") <= day)
-    return latest_per_key(known, ["vacancy_id"], SNAPSHOT_ORDER).withColumn("dt", F.lit(day))
+def snapshot_on(journal: DataFrame, day: date, attributes: Sequence[Attribute]) -> DataFrame:
+    """One day of the snapshot straight from the journal, without first days or mapped status."""
+    known = with_event_time(journal).where(F.col("event_dt") <= day)
+    in_force = latest_versions(known, attributes, ("event_at", "raw_id"))
+    return snapshot_versions(in_force).withColumn("dt", F.lit(day))
 
 
-def is_new():
+def is_new() -> Column:
     """Whether a span starts on the day on which its vacancy was first seen."""
     return F.col("first_day") == F.col("first_seen_dt")
 
 
-def was_active():
+def was_active() -> Column:
     """Whether a span's vacancy was active on the day before it."""
     return F.col("day_before.is_active").eqNullSafe(True)
 
 
-def is_closing():
+def is_closing() -> Column:
     """Whether a span starts with its vacancy ceasing to be active."""
     return was_active() & ~is_active()
 
@@ -150,3 +155,7 @@ def restatements(versions: DataFrame, date_to: date, known_before: datetime) ->
         "old_first_seen_dt",
         "new_first_seen_dt",
     )
+
+
+def _among(names: Sequence[str], rows: DataFrame) -> list[str]:
+    return [name for name in names if name in rows.columns]

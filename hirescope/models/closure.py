@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hirescope.functions.text import labelled
 from hirescope.functions.times import within_hours
 from hirescope.models import features
-from hirescope.models.features import SCORE, TERMS_FIELDS, TEST, TRAIN
+from hirescope.models.features import SCORE, TEST, TRAIN
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import VERSION_ORDER, normalise, parse_versions
+from hirescope.state.attributes import PROFESSION, REGION, SALARY, STATUS, TERMS
+from hirescope.state.versions import VERSION_ORDER, all_versions, with_status
 
 HORIZON_HOURS = 336
 
@@ -29,14 +30,14 @@ def closure_risks(
     A logistic regression on first versions, learned from vacancies first seen before `test_from`.
     From `score_from` on the two weeks have not been observed in full, so the outcome is null.
     """
-    content = ("region_norm", "specialisation", "job_name", "salary_mid", *TERMS_FIELDS)
+    content = ("region_norm", "specialisation", "job_name", "salary_mid", *TERMS.fields)
     first_version = F.min_by(F.struct("event_at", "event_dt", "is_active", *content), F.struct(*VERSION_ORDER))
     first_closed_at = F.min(F.when(~F.col("is_active"), F.col("event_at")))
     day = F.col("event_dt")
     closed = within_hours(F.col("event_at"), F.col("closed_at"), HORIZON_HOURS).eqNullSafe(True)
     pay_band = labelled("pay:", F.floor(2 * F.log1p("salary_mid")))
     vacancies = materialize(
-        normalise(parse_versions(journal, TERMS_FIELDS), status_map)
+        with_status(all_versions(journal, [REGION, PROFESSION, STATUS, SALARY, TERMS]), status_map)
         .groupBy("vacancy_id")
         .agg(first_version.alias("first"), first_closed_at.alias("closed_at"))
         .select("vacancy_id", "closed_at", "first.*")

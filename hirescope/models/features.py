@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import folded, labelled, present, words
 from hirescope.functions.times import business_day
+from hirescope.state.attributes import TERMS
 from hirescope.state.versions import first_seen
 
 TRAIN, TEST, SCORE = "train", "test", "score"
 
-# Payload fields that describe the terms of a job: column name and path.
-TERMS_FIELDS = {
-    "schedule": "schedule",
-    "employment": "employment",
-    "education": "requirement.education",
-    "experience": "requirement.experience",
-    "agency": "company.hr-agency",
-}
-
 # Up to 4,096 features Spark solves a linear regression exactly, in a single pass over the data.
 MAX_TRAITS = 2048
 MIN_TRAIT_VACANCIES = 3
@@ -33,7 +25,7 @@ def labelled_words(label: str, text: Column) -> Column:
 
 def job_traits(*also: Column) -> Column:
     """A normalised version's region, profession, terms and title words, as texts."""
-    named = ("region_norm", "specialisation", *TERMS_FIELDS)
+    named = ("region_norm", "specialisation", *TERMS.fields)
     # The constant trait keeps the vocabulary from being empty.
     traits = present(F.lit("vacancy"), *(labelled(f"{n}:", folded(F.col(n))) for n in named), *also)
     return F.concat(traits, labelled_words("title", F.col("job_name")))

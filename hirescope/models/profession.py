@@ -7,20 +7,13 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.json_fields import string_elements, with_json_fields
+from hirescope.functions.json_fields import string_elements
 from hirescope.functions.text import folded, non_empty, words
 from hirescope.models import features
-from hirescope.operators.latest import latest_per_key
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import PAYLOAD_FIELDS, VERSION_ORDER, with_event_time
+from hirescope.state.attributes import DESCRIPTION, PROFESSION, SKILLS
+from hirescope.state.versions import latest_versions
 
-_TEXT_FIELDS = {
-    "specialisation": PAYLOAD_FIELDS["specialisation"],
-    "job_name": PAYLOAD_FIELDS["job_name"],
-    "duty": "duty",
-    "requirements": "requirements",
-    "skills": "skills",
-}
 # A title word says more about the profession than any other word.
 _TITLE_WEIGHT = 3
 # The model holds one weight per profession and term; the vocabulary is sized to stay below this.
@@ -33,8 +26,7 @@ def classify_professions(journal: DataFrame, test_from: date) -> DataFrame:
     Multinomial naive Bayes over the words of title, duties, requirements and skills, which is
     trained by a single aggregation.
     """
-    texts = with_json_fields(with_event_time(journal), "payload", _TEXT_FIELDS, {"skills": "variant"})
-    latest = latest_per_key(texts, ["vacancy_id"], VERSION_ORDER).withColumn(
+    latest = latest_versions(journal, [PROFESSION, DESCRIPTION, SKILLS]).withColumn(
         "actual_profession", non_empty(folded(F.col("specialisation")))
     )
     shown = ["vacancy_id", "data_split", "actual_profession"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.salary import PLAUSIBLE_ROUBLES, has_plausible_rouble_salary
 from hirescope.models import features
 from hirescope.sources.scratch import materialize
+from hirescope.state.attributes import PROFESSION, REGION, SALARY, TERMS
 from hirescope.state.versions import latest_versions
 
 # The ridge penalty, in vacancies: about so many of them with no effect are assumed per trait.
@@ -22,7 +23,7 @@ def estimate_salaries(journal: DataFrame, test_from: date) -> DataFrame:
     Region, occupation and grade scale pay by a factor each, so the model is a ridge regression
     on the logarithm of the salary.
     """
-    latest = latest_versions(journal, extra_fields=features.TERMS_FIELDS).withColumn(
+    latest = latest_versions(journal, [REGION, PROFESSION, SALARY, TERMS]).withColumn(
         "actual_salary", F.when(has_plausible_rouble_salary(), F.col("salary_mid"))
     )
     shown = ["vacancy_id", "data_split", "actual_salary"]

@@ -13,13 +13,11 @@ All steps work on distinct titles and words, and compare them only through share
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.json_fields import with_json_fields
 from hirescope.functions.text import or_unknown
 from hirescope.operators.graph import forest_roots
 from hirescope.operators.latest import latest_per_key
-from hirescope.operators.ranking import top_per_group
+from hirescope.operators.ranking import top_per_group, top_with_share
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import VERSION_ORDER, with_event_time
 
 # Latin letters that look like Cyrillic ones, and the Cyrillic letters that they stand for.
 LATIN_LOOKALIKES = "aceopxyk"
@@ -42,16 +40,12 @@ MIN_SYNONYM_VACANCIES = 20
 MAX_SYNONYM_FAMILY = 3
 
 
-def latest_texts(journal: DataFrame) -> DataFrame:
-    """The `title` and `duty` of every vacancy's latest version, for vacancies with a title."""
-    texts = with_json_fields(with_event_time(journal), "payload", {"title": "job-name", "duty": "duty"})
-    latest = latest_per_key(texts, ["vacancy_id"], VERSION_ORDER)
-    return latest.where(F.trim("title") != "").select("vacancy_id", "title", "duty")
-
-
 def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
-    """Each distinct `title` of the vacancies with its `occupation`, `duty_family` and count."""
-    vacancies = materialize(vacancies.select("title", "duty"))
+    """Each distinct `title` of the vacancies with its `occupation`, `duty_family` and count.
+
+    The vacancies have a `title` and a `duty`. They are read twice, so they should be stored.
+    """
+    vacancies = vacancies.where(F.trim("title") != "")
     titles = materialize(
         vacancies.groupBy("title")
         .agg(F.count("*").alias("vacancy_count"))
@@ -67,6 +61,15 @@ def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
     )
 
 
+def rank_occupations(vacancies: DataFrame, taxonomy: DataFrame, size: int) -> DataFrame:
+    """The occupations with the most active vacancies, and under how many titles they run."""
+    per_title = vacancies.groupBy("title").agg(
+        F.count_if("is_active").alias("active_vacancies"), F.lit(1).alias("titles")
+    )
+    measures = ["active_vacancies", "titles"]
+    return top_with_share(per_title.join(taxonomy, "title"), ["occupation"], measures, size)
+
+
 def _letter_runs(text: Column) -> Column:
     lowered = F.translate(F.lower(F.coalesce(text, F.lit(""))), "ё", "е")
     return F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}+#]*(?:-\p{L}+)*"), 0)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import percent
@@ -96,15 +96,27 @@ def with_run_dates(runs: DataFrame) -> DataFrame:
     )
 
 
-def quality_measures(market: DataFrame) -> DataFrame:
-    """One row: the market rows with an unknown group, and the rows' mean salary coverage."""
+def quality_measures() -> list[Column]:
+    """Aggregates over market rows: those with an unknown group, and the mean salary coverage."""
     is_unknown = (F.col("region_norm") == UNKNOWN) | (F.col("profession_norm") == UNKNOWN)
     coverage_hundredths = F.sum((F.col("salary_coverage_pct") * 100).cast("bigint"))
     mean_coverage = F.zeroifnull(percent(coverage_hundredths, F.count("*") * 10_000))
-    return market.agg(
+    return [
         F.count_if(is_unknown).alias("unknown_bucket_rows"),
         mean_coverage.cast("decimal(5,2)").alias("avg_salary_coverage_pct"),
+    ]
+
+
+def quality_by_day(market: DataFrame, employers: DataFrame) -> DataFrame:
+    """What the quality gate finds on each single day of the marts."""
+    measured = market.groupBy("dt").agg(
+        F.sum("vacancies_total").alias("snapshot_rows"),
+        F.count("*").alias("market_rows"),
+        *quality_measures(),
     )
+    employer_rows = employers.groupBy("dt").agg(F.count("*").alias("employer_rows"))
+    days = measured.join(employer_rows, "dt", "left").withColumn("was_checked", F.lit(True))
+    return with_quality(days).drop("was_checked")
 
 
 def with_quality(runs: DataFrame, thresholds: QualityThresholds = QualityThresholds()) -> DataFrame:

@@ -119,10 +119,5 @@ def fill_calendar(series: DataFrame, counts: Sequence[str]) -> DataFrame:
     )
 
 
-def newest_day(rows: DataFrame) -> DataFrame:
-    """The rows of the greatest `dt`."""
-    return rows.where(F.col("dt") == rows.select(F.max("dt")).scalar())
-
-
 def _days(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last))

@@ -12,11 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirescope.sources.files import reads_less_than
 from hirescope.sources.scratch import materialize
 
 ROWS_PER_KEY_SETTING = "spark.hirescope.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 250_000
 
+# Files that one task could take as a whole are not worth a count of their keys.
+_STORED_BYTES_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class Running:
@@ -83,6 +87,8 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per key, now, and name the keys above `spark.hirescope.maxRowsPerKey`."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+    if reads_less_than(rows, limit * _STORED_BYTES_PER_ROW):
+        return HotKeys(keys, None)
     sizes = rows.groupBy(_key_hash(keys).alias("_hash")).count()
     hot = sizes.where(F.col("count") > limit).select("_hash")
     return HotKeys(keys, None if hot.isEmpty() else materialize(hot))

@@ -7,22 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from hirescope.analytics import employers, history, market, pay, reposts, sketches
 from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
-from hirescope.sources.schemas import JOURNAL, STATUS_MAP, VERSION_INTERVALS
-from hirescope.state.versions import all_versions, first_seen
+from hirescope.sources.schemas import JOURNAL, VERSION_INTERVALS
+from hirescope.state.attributes import (
+    EMPLOYER,
+    PROFESSION,
+    REGION,
+    SALARY,
+    SKILLS,
+    STANDARD,
+    STATUS,
+)
+from hirescope.state.versions import first_seen
 
 
 def vacancy_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history table: each version with the interval in which it was in force."""
     inputs = Inputs(spark, data_dir)
     hot = history.hot_vacancies(inputs.read(JOURNAL))
-    intervals = history.version_intervals(inputs.versions(), hot)
+    intervals = history.version_intervals(inputs.versions(REGION, EMPLOYER, STATUS, SALARY), hot)
     return inputs.working_copy().replace(VERSION_INTERVALS, intervals)
 
 
 def vacancy_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which normalised field changed in which version, from what to what."""
     inputs = Inputs(spark, data_dir)
-    return history.field_changes(inputs.versions(), history.hot_vacancies(inputs.read(JOURNAL)))
+    hot = history.hot_vacancies(inputs.read(JOURNAL))
+    return history.field_changes(inputs.versions(*STANDARD), hot)
 
 
 def vacancy_active_spells(
@@ -31,7 +41,7 @@ def vacancy_active_spells(
     """Each vacancy's uninterrupted periods of being active."""
     inputs = Inputs(spark, data_dir)
     hot = history.hot_vacancies(inputs.read(JOURNAL))
-    return history.active_spells(inputs.versions(), now, hot)
+    return history.active_spells(inputs.versions(REGION, PROFESSION, STATUS), now, hot)
 
 
 def vacancy_survival_curve(
@@ -44,7 +54,8 @@ def vacancy_survival_curve(
 def vacancy_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancies that repeat a recently closed one, and so inflate the count of new ones."""
     inputs = Inputs(spark, data_dir)
-    return reposts.repost_links(inputs.state(), first_seen(inputs.read(JOURNAL)))
+    state = inputs.state(REGION, PROFESSION, EMPLOYER, STATUS)
+    return reposts.repost_links(state, first_seen(inputs.read(JOURNAL)))
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,56 +68,57 @@ def market_flow_balance(
     spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """Each region's daily change in active vacancies, explained by its flows."""
-    return market.flow_balance(Inputs(spark, data_dir).spans(today), today)
+    return market.flow_balance(Inputs(spark, data_dir).spans(today, REGION, STATUS), today)
 
 
 def market_rollup(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """Daily active vacancies, distinct employers and median salary, with subtotals."""
-    return market.rollup(Inputs(spark, data_dir).spans(today), today)
+    return market.rollup(Inputs(spark, data_dir).spans(today, *STANDARD), today)
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most requested skills of each profession."""
-    inputs = Inputs(spark, data_dir)
-    return pay.top_skills(inputs.read(JOURNAL), inputs.read(STATUS_MAP))
+    return pay.top_skills(Inputs(spark, data_dir).state(PROFESSION, STATUS, SALARY, SKILLS))
 
 
 def employer_concentration(
     spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """How far a few employers dominate each regional profession market today."""
-    return employers.concentration(Inputs(spark, data_dir).snapshot_day(today))
+    vacancies = Inputs(spark, data_dir).snapshot_day(today, REGION, PROFESSION, EMPLOYER, STATUS)
+    return employers.concentration(vacancies)
 
 
 def employer_pay_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's offered pay against the median of the same region and profession."""
-    return pay.pay_position(Inputs(spark, data_dir).state())
+    return pay.pay_position(Inputs(spark, data_dir).state(*STANDARD))
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current salaries so far from their peers that they are probably mistakes."""
-    return pay.outlying_salaries(Inputs(spark, data_dir).state())
+    return pay.outlying_salaries(Inputs(spark, data_dir).state(PROFESSION, SALARY))
 
 
 def employer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax numbers, company codes and ids that belong to one firm."""
-    return employers.identity_groups(Inputs(spark, data_dir).read(JOURNAL))
+    return employers.identity_groups(Inputs(spark, data_dir).versions(EMPLOYER))
 
 
 def approx_salary_percentiles(
     spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """Daily salary percentiles per region and overall, within one percent in rank."""
-    return sketches.sketched_salary_percentiles(Inputs(spark, data_dir).spans(today), today)
+    spans = Inputs(spark, data_dir).spans(today, REGION, STATUS, SALARY)
+    return sketches.sketched_salary_percentiles(spans, today)
 
 
 def approx_distinct_employers(
     spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """About how many employers and vacancies had an update in the trailing week, per region."""
-    return sketches.recent_activity(all_versions(Inputs(spark, data_dir).read(JOURNAL)), today)
+    return sketches.recent_activity(Inputs(spark, data_dir).versions(REGION, EMPLOYER), today)
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job titles that dominate the journal, with approximate counts."""
-    return sketches.frequent_titles(Inputs(spark, data_dir).read(JOURNAL))
+    return sketches.frequent_titles(Inputs(spark, data_dir).versions(PROFESSION))

@@ -19,6 +19,7 @@ from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP
 from hirescope.sources.scratch import scratch_folder
+from hirescope.state.attributes import EMPLOYER, PROFESSION, REGION, SALARY, STATUS
 
 DASHBOARD_PERIODS = (14, 30, 90)
 
@@ -36,7 +37,8 @@ def market_dynamics_daily(
     spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """The market's active, new and closed vacancies per day, with a signal for sharp drops."""
-    return business.market_dynamics(vacancy_counts(Inputs(spark, data_dir).spans(today), [], today))
+    spans = Inputs(spark, data_dir).spans(today, STATUS)
+    return business.market_dynamics(vacancy_counts(spans, [], today))
 
 
 def salary_daily(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
@@ -67,17 +69,19 @@ def dashboard_period_view(
 
 def top_regions(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """The ten regions with the most active vacancies today, and their market shares."""
-    return business.top_groups(_active_flags(Inputs(spark, data_dir), today), "region_norm")
+    vacancies = Inputs(spark, data_dir).snapshot_day(today, REGION, STATUS)
+    return business.top_groups(_counting_active(vacancies), "region_norm")
 
 
 def top_professions(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """The ten professions with the most active vacancies today, and their market shares."""
-    return business.top_groups(_active_flags(Inputs(spark, data_dir), today), "profession_norm")
+    vacancies = Inputs(spark, data_dir).snapshot_day(today, PROFESSION, STATUS)
+    return business.top_groups(_counting_active(vacancies), "profession_norm")
 
 
 def top_employers(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """The ten employer and region pairs with the most active vacancies today."""
-    spans = Inputs(spark, data_dir).spans(today, date_from=today)
+    spans = Inputs(spark, data_dir).spans(today, REGION, EMPLOYER, STATUS, since=today)
     return business.top_employer_regions(employer_kpis(spans, today))
 
 
@@ -110,8 +114,8 @@ def business_report_export(
 
 
 def _market_figures(inputs: Inputs, today: date) -> DataFrame:
-    return business.market_figures(inputs.spans(today), today)
+    return business.market_figures(inputs.spans(today, STATUS, SALARY), today)
 
 
-def _active_flags(inputs: Inputs, today: date) -> DataFrame:
-    return inputs.snapshot_day(today).withColumn("active_vacancies", flag(is_active()))
+def _counting_active(vacancies: DataFrame) -> DataFrame:
+    return vacancies.withColumn("active_vacancies", flag(is_active()))

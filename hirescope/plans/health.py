@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.salary import SALARY_COLUMNS
 from hirescope.functions.times import business_date
-from hirescope.marts.market import MARKET_GROUPS, employer_kpis, vacancy_counts
-from hirescope.marts.snapshot import daily_snapshot, snapshot_on, snapshot_versions, vacancy_spans
+from hirescope.marts.market import MARKET_GROUPS, employer_kpis, market_kpis, vacancy_counts
+from hirescope.marts.snapshot import (
+    SNAPSHOT_ORDER,
+    daily_snapshot,
+    snapshot_versions,
+    vacancy_spans,
+)
 from hirescope.monitoring import audits, health
+from hirescope.monitoring.mart_runs import quality_by_day
 from hirescope.monitoring.runs import run_rules
 from hirescope.operators.cards import stacked
 from hirescope.operators.checks import key_audit, violation_counts, violations
@@ -19,6 +25,7 @@ from hirescope.plans.inputs import Inputs
 from hirescope.sources import schemas
 from hirescope.sources.schemas import JOURNAL, LEGACY_STATE
 from hirescope.sources.scratch import materialize
+from hirescope.state.attributes import EMPLOYER, PROFESSION, REGION, SALARY, STANDARD, STATUS
 from hirescope.state.current import is_future_dated, quality_rules, value_rules
 from hirescope.state.status_map import status_map_rules
 from hirescope.state.versions import VERSION_ORDER
@@ -29,19 +36,28 @@ def layer_volumes_daily(
 ) -> DataFrame:
     """Daily rows of the journal, the snapshot and the market mart, with their change."""
     inputs = Inputs(spark, data_dir)
-    market = vacancy_counts(inputs.spans(today), MARKET_GROUPS, today)
+    market = vacancy_counts(inputs.spans(today, REGION, PROFESSION, STATUS), MARKET_GROUPS, today)
     return health.layer_volumes(inputs.read(JOURNAL), market)
 
 
 def dq_daily(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """The snapshot's unknown regions, unknown professions and missing salaries per day."""
-    return health.snapshot_quality(Inputs(spark, data_dir).spans(today), today)
+    spans = Inputs(spark, data_dir).spans(today, REGION, PROFESSION, STATUS, SALARY)
+    return health.snapshot_quality(spans, today)
+
+
+def mart_quality_daily(
+    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
+) -> DataFrame:
+    """The mart run's quality gate applied to every day, to see how its thresholds behave."""
+    spans = materialize(Inputs(spark, data_dir).spans(today, *STANDARD))
+    return quality_by_day(market_kpis(spans, today), employer_kpis(spans, today))
 
 
 def state_dq_summary(spark: SparkSession, data_dir: str, *, now: datetime = clock.NOW) -> DataFrame:
     """Rule violations in the loaded state and in the legacy table, one row for each."""
     inputs, rules = Inputs(spark, data_dir), quality_rules(now)
-    states = {"loaded": inputs.state(), "legacy": inputs.read(LEGACY_STATE)}
+    states = {"loaded": inputs.state(EMPLOYER, STATUS, SALARY), "legacy": inputs.read(LEGACY_STATE)}
     return _by_name("state_name", {n: violation_counts(rows, rules) for n, rows in states.items()})
 
 
@@ -92,7 +108,7 @@ def duplicate_key_audit(
 ) -> DataFrame:
     """How often the declared key repeats in each input table and each mart."""
     inputs = Inputs(spark, data_dir)
-    spans = materialize(inputs.spans(today))
+    spans = materialize(inputs.spans(today, *STANDARD))
     stored = (JOURNAL, schemas.WATERMARKS, schemas.PAGES, schemas.FETCH_LOG)
     datasets = {
         **{table: inputs.read(table) for table in stored},
@@ -110,7 +126,8 @@ def state_snapshot_mismatches(
 ) -> DataFrame:
     """The vacancies on which the state and today's snapshot disagree, and in which fields."""
     state, versions = _state_and_versions(Inputs(spark, data_dir))
-    return audits.state_mismatches(state, snapshot_on(versions, today))
+    known = versions.where(F.col("event_dt") <= today)
+    return audits.state_mismatches(state, latest_per_key(known, ["vacancy_id"], SNAPSHOT_ORDER))
 
 
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +143,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _state_and_versions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The state's normalised columns and the snapshot's versions, from one parse of the journal."""
     versions = materialize(
-        inputs.versions().select(
+        inputs.versions(*STANDARD).select(
             "vacancy_id",
             *VERSION_ORDER,
             "event_dt",

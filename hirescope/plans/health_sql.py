@@ -14,6 +14,8 @@ from hirescope.plans.inputs_sql import (
     readable,
     seconds,
 )
+from hirescope.plans.marts_sql import QUALITY_MEASURES
+from hirescope.plans.runs_sql import QUALITY_GATE
 
 _IS_FUTURE = f"source_modified_at > {NOW} + interval 24 hour"
 _BAD_STATUS = "status_norm not in ('ACTIVE', 'INACTIVE', 'UNKNOWN')"
@@ -120,6 +122,13 @@ LAYER_VOLUMES_DAILY = f"with {VERSIONS}, {SNAPSHOT}, {MARKET}, {_VOLUMES} from v
 
 DQ_DAILY = f"with {VERSIONS}, {SNAPSHOT}, {_DAILY_QUALITY} from daily_quality"
 
+MART_QUALITY_DAILY = f"""
+with {VERSIONS}, {SNAPSHOT}, {MARKET}, {EMPLOYERS}
+select * exclude (was_checked), {QUALITY_GATE}
+from (select dt, count(*) as snapshot_rows, true as was_checked from snapshot group by dt)
+join (select dt, count(*) as market_rows, {QUALITY_MEASURES} from market group by dt) using (dt)
+join (select dt, count(*) as employer_rows from employers group by dt) using (dt)"""
+
 STATE_DQ_SUMMARY = f"""
 with {VERSIONS}, {STATE}
 select 'loaded' as state_name, {_STATE_VIOLATIONS} from state

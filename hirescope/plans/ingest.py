@@ -56,6 +56,13 @@ def page_records_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def append_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the invalid records, and return the stored rows without their payloads."""
+    inputs = Inputs(spark, data_dir)
+    with inputs.working_copy().update() as update:
+        return quarantine(update, page_records(inputs.read(PAGES))).drop("payload")
+
+
 def payload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest of every valid record, exposing versions that were resent with other content."""
     return fingerprints(page_records(Inputs(spark, data_dir).read(PAGES)))
@@ -118,6 +125,19 @@ def ingest_vacancy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the pages twice, and tell per run what the second delivery inserted and skipped."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(JOURNAL)
+    records = materialize(page_records(inputs.read(PAGES)))
+    for _delivery in ("first", "replay"):
+        with warehouse.update() as update:
+            outcomes = store_records(update, records)
+    return write_summary(outcomes, ["run_id"]).select(
+        "run_id", "items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict"
+    )
+
+
 def regional_incremental_ingest(
     spark: SparkSession, data_dir: str, *, now: datetime = clock.PENDING_NOW
 ) -> DataFrame:

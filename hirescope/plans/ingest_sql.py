@@ -80,6 +80,18 @@ select page_id, position, vacancy_id, source_modified_at_raw, source_modified_at
     is_valid, error_type, error_reason
 from records"""
 
+APPEND_QUARANTINE = f"""
+with {RECORDS}
+select page_id, position, run_id, fetched_at as ingested_at, source_system, endpoint,
+    request_params, request_url, http_status, error_type, error_reason, vacancy_id as vacancy_id_raw
+from records where not is_valid"""
+
+IDEMPOTENT_REPLAY = f"""
+with {RECORDS}
+select run_id, count(*) as items_extracted, 0::bigint as raw_rows_inserted,
+    count(*) filter (is_valid) as raw_rows_skipped_conflict
+from records group by run_id"""
+
 JOURNAL_APPEND_VERSIONS = f"""
 with {RECORDS}, {OUTCOMES}
 select {_VERSION_KEY}, source_modified_at, region_code_raw, run_id, fetched_at as ingested_at,

@@ -8,29 +8,38 @@ from hirescope.marts.snapshot import snapshot_on, snapshot_versions, vacancy_spa
 from hirescope.monitoring.runs import apply_writes
 from hirescope.sources.schemas import JOURNAL, RUN_WRITES, STATUS_MAP
 from hirescope.sources.tables import TableFolder
-from hirescope.state.current import state_rows
-from hirescope.state.versions import all_versions
+from hirescope.state.attributes import STATUS, Attribute
+from hirescope.state.current import with_state_times
+from hirescope.state.versions import all_versions, latest_versions, with_status
 
 
 class Inputs(TableFolder):
-    """A folder of input tables, and the layers that follow from them without being stored."""
+    """A folder of input tables, and the layers that follow from them without being stored.
 
-    def versions(self) -> DataFrame:
+    Each layer holds the columns of the attributes that are asked for.
+    """
+
+    def versions(self, *attributes: Attribute) -> DataFrame:
         """Every journal row, normalised."""
-        return all_versions(self.read(JOURNAL), self.read(STATUS_MAP))
+        return self._mapped(all_versions(self.read(JOURNAL), attributes), attributes)
 
-    def state(self) -> DataFrame:
+    def state(self, *attributes: Attribute) -> DataFrame:
         """The latest state of every vacancy."""
-        return state_rows(self.read(JOURNAL), self.read(STATUS_MAP))
+        latest = latest_versions(self.read(JOURNAL), attributes)
+        return with_state_times(self._mapped(latest, attributes))
 
-    def spans(self, date_to: date, date_from: date | None = None) -> DataFrame:
+    def spans(self, date_to: date, *attributes: Attribute, since: date | None = None) -> DataFrame:
         """The snapshot as spans. A start date only saves work; it changes no day's figures."""
-        return vacancy_spans(snapshot_versions(self.versions()), date_to, date_from, look_back=True)
+        versions = snapshot_versions(self.versions(*attributes))
+        return vacancy_spans(versions, date_to, since, look_back=True)
 
-    def snapshot_day(self, day: date) -> DataFrame:
+    def snapshot_day(self, day: date, *attributes: Attribute) -> DataFrame:
         """One day of the snapshot."""
-        return snapshot_on(snapshot_versions(self.versions()), day)
+        return self._mapped(snapshot_on(self.read(JOURNAL), day, attributes), attributes)
 
     def runs(self) -> DataFrame:
         """The run table."""
         return apply_writes(self.read(RUN_WRITES))
+
+    def _mapped(self, versions: DataFrame, attributes: tuple[Attribute, ...]) -> DataFrame:
+        return with_status(versions, self.read(STATUS_MAP)) if STATUS in attributes else versions

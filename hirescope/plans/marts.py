@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from hirescope.jobs.cycle import run_cycle
 from hirescope.jobs.mart_run import MartSettings, run_marts
 from hirescope.jobs.marts import refresh_marts
+from hirescope.jobs.versions import normalise_journal
 from hirescope.marts.market import region_totals, salary_changes, salary_figures
-from hirescope.marts.snapshot import (
-    restatements,
-    snapshot_as_spans,
-    snapshot_versions,
-    vacancy_spans,
-)
+from hirescope.marts.snapshot import restatements, snapshot_as_spans, snapshot_versions
 from hirescope.monitoring.runs import MART_ROW_COUNTERS
 from hirescope.operators.cards import stacked
 from hirescope.plans import clock
@@ -31,7 +27,7 @@ from hirescope.sources.schemas import (
     Table,
 )
 from hirescope.sources.scratch import materialize, scratch_folder
-from hirescope.state.versions import all_versions
+from hirescope.state.attributes import REGION, STANDARD
 
 
 def vacancy_daily_snapshot(
@@ -54,8 +50,8 @@ def employer_activity(spark: SparkSession, data_dir: str, *, today: date = clock
 def vacancies_daily(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """Store the number of known vacancies per day and region."""
     inputs = Inputs(spark, data_dir)
-    spans = vacancy_spans(snapshot_versions(all_versions(inputs.read(JOURNAL))), today)
-    return inputs.working_copy().replace(REGION_TOTALS, region_totals(spans, today))
+    totals = region_totals(inputs.spans(today, REGION), today)
+    return inputs.working_copy().replace(REGION_TOTALS, totals)
 
 
 def refresh_all_marts(
@@ -69,6 +65,7 @@ def refresh_all_marts(
 ) -> DataFrame:
     """Refresh a range in marts that an earlier refresh left, and sum up each stored day."""
     warehouse = Inputs(spark, data_dir).working_copy(JOURNAL, STATUS_MAP)
+    normalise_journal(warehouse)
     refresh_marts(warehouse, date_to=last_refresh_day, ingested_before=last_refresh_at)
     refresh_marts(warehouse, date_from, today)
     stored = warehouse.release()
@@ -130,7 +127,7 @@ def late_version_restatement(
     last_refresh_at: datetime = clock.LAST_REFRESH_AT,
 ) -> DataFrame:
     """The snapshot rows of an earlier refresh that versions ingested since would add or change."""
-    versions = snapshot_versions(Inputs(spark, data_dir).versions())
+    versions = snapshot_versions(Inputs(spark, data_dir).versions(*STANDARD))
     return restatements(versions, last_refresh_day, last_refresh_at)
 
 

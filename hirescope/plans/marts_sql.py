@@ -25,6 +25,12 @@ _OLD_SNAPSHOT = f"""
 old_versions as (from versions where ingested_at < timestamptz '{clock.LAST_REFRESH_AT}'),
 {snapshot_of("old_versions", _LAST_REFRESH_DAY, "old_snapshot")}"""
 
+# Aggregates over market rows.
+QUALITY_MEASURES = f"""
+    count(*) filter ('UNKNOWN' in (region_norm, profession_norm)) as unknown_bucket_rows,
+    ifnull({percent("(100 * sum(salary_coverage_pct))::bigint", "10000 * count(*)")}, 0)
+        ::decimal(5,2) as avg_salary_coverage_pct"""
+
 VACANCY_DAILY_SNAPSHOT = f"""
 with {VERSIONS}, {SNAPSHOT} select * exclude (was_active, region_before) from snapshot"""
 
@@ -58,9 +64,7 @@ measured as (
         (select count(*) from snapshot where dt = {TODAY}) as snapshot_rows,
         count(*) as market_rows,
         (select count(*) from employers where dt = {TODAY}) as employer_rows,
-        count(*) filter ('UNKNOWN' in (region_norm, profession_norm)) as unknown_bucket_rows,
-        ifnull({percent("(100 * sum(salary_coverage_pct))::bigint", "10000 * count(*)")}, 0)
-            ::decimal(5,2) as avg_salary_coverage_pct,
+        {QUALITY_MEASURES},
         true as was_checked
     from market where dt = {TODAY}
 )

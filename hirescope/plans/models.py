@@ -11,16 +11,17 @@ from hirescope.models.pay_index import pay_indices
 from hirescope.models.profession import classify_professions
 from hirescope.models.salary import estimate_salaries
 from hirescope.models.segments import segment_employers
-from hirescope.models.taxonomy import latest_texts, learn_taxonomy
+from hirescope.models.taxonomy import learn_taxonomy, rank_occupations
 from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP
-from hirescope.state.versions import all_versions
+from hirescope.sources.scratch import materialize
+from hirescope.state.attributes import DESCRIPTION, EMPLOYER, PROFESSION, REGION, SALARY, STATUS
 
 
 def salary_region_profession_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pay index per region and per profession, each adjusted for the other's mix."""
-    return pay_indices(Inputs(spark, data_dir).state())
+    return pay_indices(Inputs(spark, data_dir).state(REGION, PROFESSION, STATUS, SALARY))
 
 
 def salary_imputation_model(
@@ -53,15 +54,23 @@ def new_vacancy_forecast(
     spark: SparkSession, data_dir: str, *, last_known: date = clock.LAST_REFRESH_DAY
 ) -> DataFrame:
     """A week's forecast of new vacancies per region, beside a flat baseline and the actuals."""
-    versions = snapshot_versions(all_versions(Inputs(spark, data_dir).read(JOURNAL)))
+    versions = snapshot_versions(Inputs(spark, data_dir).versions(REGION))
     return forecast_new_vacancies(new_vacancy_counts(versions), last_known)
 
 
 def employer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of employers by size, share of active vacancies and openness about pay."""
-    return segment_employers(Inputs(spark, data_dir).state())
+    return segment_employers(Inputs(spark, data_dir).state(EMPLOYER, STATUS, SALARY))
 
 
 def job_title_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupation behind every distinct title of the current vacancies."""
-    return learn_taxonomy(latest_texts(Inputs(spark, data_dir).read(JOURNAL)))
+    state = Inputs(spark, data_dir).state(PROFESSION, DESCRIPTION)
+    return learn_taxonomy(materialize(state.select("title", "duty")))
+
+
+def top_occupations(spark: SparkSession, data_dir: str, *, size: int = 30) -> DataFrame:
+    """The learned occupations with the most active vacancies, a finer list than by profession."""
+    state = Inputs(spark, data_dir).state(PROFESSION, DESCRIPTION, STATUS)
+    vacancies = materialize(state.select("title", "duty", "is_active"))
+    return rank_occupations(vacancies, learn_taxonomy(vacancies), size)

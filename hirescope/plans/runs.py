@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.times import request_time_text
 from hirescope.ingest.fetch_log import fetch_counters, stop_reasons
+from hirescope.ingest.journal import write_summary
 from hirescope.ingest.pages import page_records
 from hirescope.ingest.run_status import scheduled_ingest_runs
 from hirescope.ingest.watermarks import scheduled_offers
@@ -16,6 +18,7 @@ from hirescope.monitoring.audits import reconcile_runs
 from hirescope.monitoring.mart_runs import only_mart_runs, scheduled_mart_runs, with_run_dates
 from hirescope.monitoring.runs import INGEST_DAG, run_log, runs_per_day
 from hirescope.plans import clock
+from hirescope.plans.ingest import pending_outcomes
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.schemas import (
     FETCH_LOG,
@@ -29,6 +32,7 @@ from hirescope.sources.schemas import (
     WATERMARKS,
 )
 from hirescope.sources.scratch import materialize
+from hirescope.sources.warehouse import Warehouse
 
 
 def fetch_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +60,16 @@ def ingest_window_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def normalize_iso_to_utc_z(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed window as the feed client would send it: times with an offset become UTC."""
+    runs = Inputs(spark, data_dir).read(SCHEDULER_RUNS)
+    return runs.select(
+        "run_id",
+        request_time_text(F.col("conf.window_from")).alias("modified_from"),
+        request_time_text(F.col("conf.window_to")).alias("modified_to"),
+    )
+
+
 def ingest_run_status(
     spark: SparkSession, data_dir: str, *, now: datetime = clock.PENDING_END
 ) -> DataFrame:
@@ -76,6 +90,17 @@ def ingest_run_status(
     )
 
 
+def ingest_run_record(
+    spark: SparkSession, data_dir: str, *, now: datetime = clock.PENDING_END
+) -> DataFrame:
+    """The complete run record of each ingest run: settings, requests and what its pages wrote."""
+    inputs = Inputs(spark, data_dir)
+    written = write_summary(pending_outcomes(inputs), ["run_id"]).drop("items_extracted")
+    with inputs.working_copy().update() as update:
+        records = record_runs(update, _ingest_runs(inputs, now, written), Run(), INGEST_DAG)
+    return records.drop("write_count")
+
+
 def ingest_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest run's errors in one line."""
     return _ingest_runs(Inputs(spark, data_dir), clock.PENDING_END).select("run_id", "error_summary")
@@ -122,10 +147,14 @@ def dag_runs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the watermarks through the scheduler's regional runs, and return each change."""
-    inputs = Inputs(spark, data_dir)
-    offers = materialize(scheduled_offers(inputs.read(SCHEDULER_RUNS), inputs.read(TASK_ATTEMPTS)))
-    with inputs.working_copy(WATERMARKS).update() as update:
-        return advance_watermarks(update, offers).drop("entity_name", "changed_at")
+    _, changes = _advanced_watermarks(Inputs(spark, data_dir))
+    return changes.drop("entity_name", "changed_at")
+
+
+def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole watermark table as the scheduler's regional runs leave it."""
+    warehouse, _ = _advanced_watermarks(Inputs(spark, data_dir))
+    return warehouse.read(WATERMARKS).drop("updated_at", "notes")
 
 
 def ingest_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +168,20 @@ def run_journal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_runs(inputs.read(JOURNAL), inputs.runs())
 
 
-def _ingest_runs(inputs: Inputs, now: datetime) -> DataFrame:
-    rejects = F.count_if(~F.col("is_valid")).alias("quarantine_rows")
-    written = page_records(inputs.read(PAGES)).groupBy("run_id").agg(rejects)
+def _ingest_runs(inputs: Inputs, now: datetime, written: DataFrame | None = None) -> DataFrame:
+    if written is None:
+        rejects = F.count_if(~F.col("is_valid")).alias("quarantine_rows")
+        written = page_records(inputs.read(PAGES)).groupBy("run_id").agg(rejects)
     logs = map(inputs.read, (SCHEDULER_RUNS, FETCH_LOG, TASK_ATTEMPTS))
     return scheduled_ingest_runs(*logs, written, now)
 
 
 def _mart_runs(inputs: Inputs) -> DataFrame:
     return scheduled_mart_runs(inputs.read(SCHEDULER_RUNS), inputs.read(TASK_ATTEMPTS))
+
+
+def _advanced_watermarks(inputs: Inputs) -> tuple[Warehouse, DataFrame]:
+    warehouse = inputs.working_copy(WATERMARKS)
+    offers = materialize(scheduled_offers(inputs.read(SCHEDULER_RUNS), inputs.read(TASK_ATTEMPTS)))
+    with warehouse.update() as update:
+        return warehouse, advance_watermarks(update, offers)

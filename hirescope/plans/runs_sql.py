@@ -1,7 +1,7 @@
 """The run datasets as DuckDB SQL."""
 
 from hirescope.plans import clock
-from hirescope.plans.ingest_sql import RECORDS
+from hirescope.plans.ingest_sql import OUTCOMES, RECORDS, WRITTEN
 from hirescope.plans.inputs_sql import RUNS, day_of, seconds
 
 
@@ -18,6 +18,16 @@ def _typed_day(text: str) -> str:
     return rf"if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d'), try_cast({text} as date), null)"
 
 
+def _utc_text(instant: str) -> str:
+    return f"strftime(timezone('UTC', {instant}), '%Y-%m-%dT%H:%M:%SZ')"
+
+
+def _as_sent(text: str) -> str:
+    has_offset = f"regexp_matches(trim({text}, ' '), 'T.*(Z|[+-][0-9:]+)$')"
+    instant = _typed_time(f"trim({text}, ' ')")
+    return f"ifnull(if({has_offset}, {_utc_text(instant)}, null), {text})"
+
+
 _FETCHES = """
 fetches as (
     select run_id, count(*) as requests_total,
@@ -158,10 +168,26 @@ INGEST_WINDOW_RESOLVE = rf"""
 with {_WINDOWS}
 select run_id, regexp_replace(run_id, '[^\pL\pN_-]', '_', 'g') as safe_run_id, run_type,
     window_source, window_from, window_to,
-    strftime(timezone('UTC', window_from), '%Y-%m-%dT%H:%M:%SZ') as modified_from,
-    strftime(timezone('UTC', window_to), '%Y-%m-%dT%H:%M:%SZ') as modified_to
+    {_utc_text("window_from")} as modified_from,
+    {_utc_text("window_to")} as modified_to
 from windows"""
 
+NORMALIZE_ISO_TO_UTC_Z = f"""
+select run_id, {_as_sent("conf.window_from")} as modified_from,
+    {_as_sent("conf.window_to")} as modified_to
+from scheduler_runs"""
+
+INGEST_RUN_RECORD = f"""
+with {_INGEST_RUNS}, {OUTCOMES}
+select run_id, dag_id, run_type, run_status, started_at, finished_at, duration_sec, window_from,
+    window_to, source_system, ifnull(requests_total, 0) as requests_total,
+    ifnull(requests_success, 0) as requests_success, ifnull(http_429_count, 0) as http_429_count,
+    ifnull(http_5xx_count, 0) as http_5xx_count, ifnull(parse_error_count, 0) as parse_error_count,
+    items_extracted, ifnull(raw_rows_inserted, 0) as raw_rows_inserted,
+    ifnull(raw_rows_skipped_conflict, 0) as raw_rows_skipped_conflict, ingest_runs.quarantine_rows,
+    max_source_modified_at, max_ingested_at, error_summary
+from ingest_runs left join (select run_id, {WRITTEN} from outcomes group by all) using (run_id)"""
+
 INGEST_RUN_STATUS = f"""
 with {_INGEST_RUNS}
 select run_id, items_extracted, quarantine_rows, stop_reason, has_critical_error, had_errors,
@@ -256,6 +282,17 @@ select source_system, region_code,
     * exclude (source_system, region_code)
 from changes"""
 
+WATERMARK_ADVANCE = f"""
+select distinct on (source_system, entity_name, region_code)
+    source_system, entity_name, region_code, watermark_value, updated_by_run_id
+from (
+    from region_watermarks
+    union all by name
+    select *, 'vacancies' as entity_name, new_watermark_value as watermark_value,
+        changed_by_run_id as updated_by_run_id
+    from ({WATERMARK_HISTORY})
+) order by watermark_value desc"""
+
 INGEST_WINDOW_GAPS = f"""
 with {RUNS},
 covered as (

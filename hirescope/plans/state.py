@@ -8,10 +8,11 @@ from hirescope.jobs.state import edit_status_map, load_state, migrate_state, rep
 from hirescope.operators.merge import KEPT, UNTOUCHED
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.schemas import JOURNAL, LEGACY_STATE, STATE, STATUS_MAP, STATUS_MAP_EDITS
+from hirescope.state.attributes import EMPLOYER, PROFESSION, REGION, SALARY, STATUS
 from hirescope.state.current import load_counts_by_run
 from hirescope.state.legacy import MIGRATED
-from hirescope.state.status_map import current_status_counts, unmapped_statuses, version_statuses
-from hirescope.state.versions import all_versions
+from hirescope.state.status_map import unmapped_statuses, vacancies_per_status
+from hirescope.state.versions import latest_versions
 
 _ORIGIN = ("source_system", "run_id", "source_modified_at", "last_raw_ingested_at", "title")
 _ATTRIBUTES = ("region_norm", "profession_norm", "employer_key", "status_norm", "is_active")
@@ -22,7 +23,7 @@ def version_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's event time, business day, region, profession, employer and status."""
     return (
         Inputs(spark, data_dir)
-        .versions()
+        .versions(REGION, PROFESSION, EMPLOYER, STATUS)
         .select(
             "raw_id",
             "vacancy_id",
@@ -41,8 +42,12 @@ def version_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's salary bounds, midpoint and currency."""
-    versions = all_versions(Inputs(spark, data_dir).read(JOURNAL))
-    return versions.select("raw_id", "vacancy_id", *SALARY_COLUMNS)
+    return Inputs(spark, data_dir).versions(SALARY).select("raw_id", "vacancy_id", *SALARY_COLUMNS)
+
+
+def pack_salary_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vacancy's salary as it was sent, packed into the JSON that the state keeps of it."""
+    return Inputs(spark, data_dir).state(SALARY).select("vacancy_id", "salary_raw", "salary_mid")
 
 
 def load_vacancy_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def status_map_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending edits to the status lookup, and count the vacancies under each entry."""
     inputs = Inputs(spark, data_dir)
     entries = edit_status_map(inputs.working_copy(STATUS_MAP), inputs.read(STATUS_MAP_EDITS))
-    usage = current_status_counts(version_statuses(inputs.read(JOURNAL)))
+    usage = vacancies_per_status(latest_versions(inputs.read(JOURNAL), [STATUS]))
     return entries.join(usage, F.col("status_raw_norm") == F.col("status_key"), "left").select(
         *entries.columns, F.zeroifnull("current_vacancy_count").alias("vacancy_count")
     )
@@ -107,4 +112,4 @@ def status_map_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status texts that the lookup lacks, and that so count as not active everywhere."""
     inputs = Inputs(spark, data_dir)
-    return unmapped_statuses(inputs.read(JOURNAL), inputs.read(STATUS_MAP))
+    return unmapped_statuses(inputs.versions(STATUS), inputs.read(STATUS_MAP))

@@ -57,6 +57,16 @@ from versions"""
 
 VERSION_SALARIES = f"with {VERSIONS} select raw_id, vacancy_id, {_SALARY} from versions"
 
+PACK_SALARY_JSON = f"""
+with {VERSIONS}, {STATE}
+select vacancy_id, '{{' || concat_ws(',',
+    '"salary_min":' || to_json({field("doc", "salary_min")}),
+    '"salary_max":' || to_json({field("doc", "salary_max")}),
+    '"salary_text":' || to_json({field("doc", "salary")}),
+    '"currency":' || to_json({_first_member("currency", "currencyCode")})
+) || '}}' as salary_raw, salary_mid
+from state"""
+
 LOAD_VACANCY_STATE = f"with {VERSIONS}, {STATE} select vacancy_id, {LOADED_COLUMNS} from state"
 
 MIGRATE_LEGACY_STATE = f"with {_MIGRATED} from migrated"

@@ -1,6 +1,10 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MAX_FILES_TO_MEASURE = 64
 
 
 def locate(spark: SparkSession, path: str):
@@ -9,10 +13,13 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, location = locate(spark, path)
-    return system.exists(location)
+def reads_less_than(rows: DataFrame, size_in_bytes: int) -> bool:
+    """Whether the rows come from a few files that are smaller than this altogether."""
+    paths = rows.inputFiles()
+    if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
+        return False
+    located = (locate(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(system.getFileStatus(path).getLen() for system, path in located) < size_in_bytes
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -186,6 +186,22 @@ QUARANTINE = Table(
     key=RECORD_KEY,
 )
 
+VERSIONS = Table(
+    "vacancy_versions",
+    {
+        "raw_id": "bigint",
+        **_all("string", "vacancy_id", "source_system", "run_id"),
+        **_all("timestamp", "ingested_at", "event_at"),
+        "event_dt": "date",
+        **_all("string", "region_raw", "region_norm", "employer_key", "status_raw", "status_key"),
+        **_all("string", "title", "profession_raw", "profession_norm", "snapshot_profession"),
+        "salary_raw": "string",
+        **_all(MONEY, "salary_from", "salary_to", "salary_mid"),
+        "currency": "string",
+    },
+    key=("raw_id",),
+)
+
 STATE = Table(
     "vacancy_state",
     {
@@ -242,6 +258,9 @@ EMPLOYERS = Table(
     daily=True,
 )
 
+# One row: how far into the journal, and through which day, the last cycle brought the marts.
+MART_PROGRESS = Table("mart_progress", {"last_raw_id": "bigint", "date_to": "date"}, key=())
+
 REGION_TOTALS = Table(
     "vacancies_daily",
     {"dt": "date", "region_norm": "string", "vacancies_count": "bigint"},
@@ -368,3 +387,5 @@ MARKET_CHANGES = Table(
     },
     key=("region_norm", "profession_norm", "active_salary", "dt"),
 )
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

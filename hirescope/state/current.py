@@ -5,14 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.salary import pack_salary
-from hirescope.functions.text import first_non_empty, non_empty, or_unknown
+from hirescope.functions.text import non_empty
 from hirescope.functions.vacancy import STATUSES
 from hirescope.operators.checks import Rules
 from hirescope.operators.ordered import find_hot_keys, max_before, ordered_scan
 from hirescope.sources.schemas import STATE
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import latest_versions, with_event_time
+from hirescope.state.versions import with_event_time
 
 # A modification time may be this far ahead of the clock before it counts as a mistake.
 FUTURE_TOLERANCE = timedelta(hours=24)
@@ -26,21 +25,21 @@ NEWER_BY_ROW = ("source_modified_at", "last_raw_ingested_at", "raw_id")
 PRESERVED_COLUMNS = ("employer", "published_at", "loaded_at")
 
 
-def state_rows(journal: DataFrame, status_map: DataFrame) -> DataFrame:
-    """The state that the journal gives: each vacancy's latest version, raw values included."""
-    salary_texts = map(F.col, ("salary_min", "salary_max", "salary_text", "currency_text"))
-    stored_form = {
-        "source_modified_at": F.col("event_at"),
-        "last_raw_ingested_at": F.col("ingested_at"),
+def with_state_times(latest: DataFrame) -> DataFrame:
+    """Latest versions with their times under the state's names."""
+    return latest.withColumns(
+        {"source_modified_at": F.col("event_at"), "last_raw_ingested_at": F.col("ingested_at")}
+    )
+
+
+def state_rows(latest: DataFrame) -> DataFrame:
+    """Latest versions, with all standard attributes and mapped status, as rows of the state."""
+    older_columns = {
         "loaded_at": F.col("ingested_at"),
         "region_label": F.col("region_norm"),
-        "status_raw": or_unknown(F.col("status_text")),
-        "profession_raw": or_unknown(first_non_empty(F.col("specialisation"), F.col("job_name"))),
-        "salary_raw": pack_salary(*salary_texts),
         **dict.fromkeys(("employer", "published_at", "last_change"), F.lit(None)),
     }
-    latest = latest_versions(journal, status_map, {"salary_text": "salary"})
-    return STATE.conform(latest.withColumns(stored_form))
+    return STATE.conform(with_state_times(latest).withColumns(older_columns))
 
 
 def value_rules() -> Rules:

@@ -1,13 +1,28 @@
 """Maintaining the lookup from status texts to their meaning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions.vacancy import STATUSES, status_key
+from hirescope.functions.vacancy import STATUSES
 from hirescope.operators.checks import Rules, conforming
 from hirescope.operators.latest import latest_per_key
+from hirescope.sources.schemas import STATUS_MAP_EDITS
 from hirescope.sources.scratch import materialize
-from hirescope.state.versions import VERSION_ORDER, with_event_time, with_payload_fields
+from hirescope.state.versions import VERSION_ORDER
+
+# The status texts that a new lookup starts with, by their meaning (`status_norm`, `is_active`).
+DEFAULT_STATUS_TEXTS = {
+    ("ACTIVE", True): ("active", "активна", "актуальна", "опубликована", "размещена", "открыта"),
+    ("INACTIVE", False): ("inactive", "закрыта", "снята", "в архиве", "архив", "приостановлена"),
+    ("UNKNOWN", None): ("unknown",),
+}
+
+
+def default_edits(spark: SparkSession) -> DataFrame:
+    """The edits that put the `DEFAULT_STATUS_TEXTS` into a lookup."""
+    entries = [(text, *meaning) for meaning, texts in DEFAULT_STATUS_TEXTS.items() for text in texts]
+    rows = [(edit_id, *entry) for edit_id, entry in enumerate(entries)]
+    return spark.createDataFrame(rows, STATUS_MAP_EDITS.ddl)
 
 
 def status_map_rules() -> Rules:
@@ -29,28 +44,17 @@ def apply_edits(status_map: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def version_statuses(journal: DataFrame) -> DataFrame:
-    """Every version's `status_key`, with the columns that order a vacancy's versions."""
-    versions = with_payload_fields(with_event_time(journal), "status_text")
-    key = status_key(F.col("status_text")).alias("status_key")
-    return versions.select("vacancy_id", *VERSION_ORDER, key)
-
-
-def current_status_counts(statuses: DataFrame) -> DataFrame:
-    """Per `status_key` of `version_statuses`, the vacancies whose latest version has it."""
-    latest = latest_per_key(statuses, ["vacancy_id"], VERSION_ORDER)
+def vacancies_per_status(latest: DataFrame) -> DataFrame:
+    """Per `status_key`, the number of latest versions that have it."""
     return latest.groupBy("status_key").agg(F.count("*").alias("current_vacancy_count"))
 
 
-def unmapped_statuses(journal: DataFrame, status_map: DataFrame) -> DataFrame:
+def unmapped_statuses(versions: DataFrame, status_map: DataFrame) -> DataFrame:
     """The status keys that the lookup lacks, with how often and since when they occur."""
-    statuses = materialize(version_statuses(journal))
-
-    def unmapped(rows: DataFrame) -> DataFrame:
-        return rows.join(status_map, F.col("status_key") == F.col("status_raw_norm"), "left_anti")
-
+    statuses = materialize(versions.select("vacancy_id", *VERSION_ORDER, "status_key"))
+    current = vacancies_per_status(latest_per_key(statuses, ["vacancy_id"], VERSION_ORDER))
     occurrences = (
-        unmapped(statuses)
+        statuses.join(status_map, F.col("status_key") == F.col("status_raw_norm"), "left_anti")
         .groupBy("status_key")
         .agg(
             F.count("*").alias("version_count"),
@@ -59,7 +63,7 @@ def unmapped_statuses(journal: DataFrame, status_map: DataFrame) -> DataFrame:
             F.max("ingested_at").alias("last_ingested_at"),
         )
     )
-    return occurrences.join(current_status_counts(statuses), "status_key", "left").select(
+    return occurrences.join(current, "status_key", "left").select(
         "status_key",
         "version_count",
         "vacancy_count",

@@ -1,35 +1,24 @@
-"""Journal rows as normalised versions. Every mart and analysis starts here."""
+"""Journal rows as normalised versions. Every mart and analysis starts here.
 
-from collections.abc import Mapping
+A payload is parsed at most once, in the task that scans it, and never enters a shuffle.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions import vacancy
 from hirescope.functions.json_fields import with_json_fields
-from hirescope.functions.salary import with_salary
-from hirescope.functions.text import UNKNOWN, non_empty
+from hirescope.functions.text import UNKNOWN
 from hirescope.functions.times import business_day
 from hirescope.operators.latest import latest_per_key
+from hirescope.state.attributes import STANDARD, Attribute
 
 # The order of a vacancy's versions in time. `raw_id` is unique, so there are no ties.
 VERSION_ORDER = ("event_at", "ingested_at", "raw_id")
 
-# The payload fields that normalisation reads: column name and path.
-PAYLOAD_FIELDS = {
-    "status_text": "status",
-    "region_code": "region.region_code",
-    "region_name": "region.name",
-    "job_name": "job-name",
-    "specialisation": "category.specialisation",
-    "company_inn": "company.inn",
-    "company_code": "company.companycode",
-    "company_id": "company.id",
-    "salary_min": "salary_min",
-    "salary_max": "salary_max",
-    "currency_text": "currency",
-    "currency_code": "currencyCode",
-}
+BROADCAST_IDS_SETTING = "spark.hirescope.maxBroadcastIds"
+DEFAULT_BROADCAST_IDS = 10_000_000
 
 
 def with_event_time(journal: DataFrame) -> DataFrame:
@@ -38,70 +27,52 @@ def with_event_time(journal: DataFrame) -> DataFrame:
     return journal.withColumns({"event_at": event_at, "event_dt": business_day(event_at)})
 
 
-def with_payload_fields(journal: DataFrame, *names: str) -> DataFrame:
-    """Add just the named `PAYLOAD_FIELDS`."""
-    return with_json_fields(journal, "payload", {name: PAYLOAD_FIELDS[name] for name in names})
+def all_versions(journal: DataFrame, attributes: Sequence[Attribute] = STANDARD) -> DataFrame:
+    """Every journal row with its event time, and with the attributes in place of the payload."""
+    return _derived(_parsed(with_event_time(journal), attributes), attributes)
 
 
-def parse_versions(
+def latest_versions(
     journal: DataFrame,
-    extra_fields: Mapping[str, str] | None = None,
-    types: Mapping[str, str] | None = None,
+    attributes: Sequence[Attribute] = STANDARD,
+    order: Sequence[str] = VERSION_ORDER,
 ) -> DataFrame:
-    """The journal with event times and with the needed fields in place of the payload.
+    """`all_versions`, but only the last of every vacancy. Older ones never fill its nulls.
 
-    Payloads are parsed once, where they are scanned, and never enter a shuffle.
+    Which version is last does not depend on payloads. If the journal is small enough for the
+    winners' ids to be broadcast, the others are not even parsed; otherwise all are parsed and
+    only the needed fields are shuffled.
     """
-    paths = {**PAYLOAD_FIELDS, **(extra_fields or {})}
-    return with_json_fields(with_event_time(journal), "payload", paths, types).drop("payload")
-
+    events = with_event_time(journal)
+    limit = int(journal.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(DEFAULT_BROADCAST_IDS)))
+    if journal.count() <= limit:
+        winners = latest_per_key(events, ["vacancy_id"], order).select("raw_id")
+        latest = _parsed(events.join(F.broadcast(winners), "raw_id", "left_semi"), attributes)
+    else:
+        latest = latest_per_key(_parsed(events, attributes), ["vacancy_id"], order)
+    return _derived(latest, attributes)
 
-def normalise(parsed: DataFrame, status_map: DataFrame | None = None) -> DataFrame:
-    """Add region, title, professions, employer and salary to parsed versions.
 
-    With a status map, `status_norm` and `is_active` are added too.
-    """
-    title, specialisation = F.col("job_name"), F.col("specialisation")
-    region = F.coalesce("region_code_raw", "region_code", "region_name", F.lit(UNKNOWN))
-    company_ids = map(F.col, ("company_inn", "company_code", "company_id"))
-    attributes = {
-        "region_raw": region,
-        "region_norm": vacancy.region_norm(region),
-        "title": non_empty(title),
-        "profession_norm": vacancy.state_profession(specialisation, title),
-        "snapshot_profession": vacancy.snapshot_profession(specialisation, title),
-        "employer_key": vacancy.employer_key(F.col("vacancy_id"), *company_ids),
-        "status_key": vacancy.status_key(F.col("status_text")),
-        "currency_text": F.coalesce("currency_text", "currency_code"),
-    }
-    salary_texts = map(F.col, ("salary_min", "salary_max", "currency_text"))
-    versions = with_salary(parsed.withColumns(attributes), *salary_texts)
-    return versions if status_map is None else with_status(versions, status_map)
-
-
-def with_status(rows: DataFrame, status_map: DataFrame) -> DataFrame:
+def with_status(versions: DataFrame, status_map: DataFrame) -> DataFrame:
     """Look up each row's `status_key`. An unmapped status is 'UNKNOWN' with a null `is_active`."""
     lookup = status_map.withColumnRenamed("status_raw_norm", "status_key")
-    return rows.join(lookup, "status_key", "left").fillna(UNKNOWN, "status_norm")
-
-
-def all_versions(journal: DataFrame, status_map: DataFrame | None = None) -> DataFrame:
-    """Every journal row, normalised."""
-    return normalise(parse_versions(journal), status_map)
-
-
-def latest_versions(
-    journal: DataFrame,
-    status_map: DataFrame | None = None,
-    extra_fields: Mapping[str, str] | None = None,
-    types: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The latest version of every vacancy, normalised. Older versions never fill its nulls."""
-    parsed = parse_versions(journal, extra_fields, types)
-    return normalise(latest_per_key(parsed, ["vacancy_id"], VERSION_ORDER), status_map)
+    status = F.coalesce("status_norm", F.lit(UNKNOWN))
+    return versions.join(lookup, "status_key", "left").withColumn("status_norm", status)
 
 
 def first_seen(journal: DataFrame) -> DataFrame:
     """Each vacancy's earliest event time as `first_seen_at`. No payload is read."""
     events = with_event_time(journal)
     return events.groupBy("vacancy_id").agg(F.min("event_at").alias("first_seen_at"))
+
+
+def _parsed(journal: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    paths = {name: path for each in attributes for name, path in each.fields.items()}
+    types = {name: kind for each in attributes for name, kind in each.types.items()}
+    return with_json_fields(journal, "payload", paths, types).drop("payload")
+
+
+def _derived(parsed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    for attribute in attributes:
+        parsed = attribute.derive(parsed)
+    return parsed

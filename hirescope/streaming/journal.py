@@ -32,8 +32,9 @@ from hirescope.sources.schemas import (
 )
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
+from hirescope.state.attributes import PROFESSION, REGION, SALARY, STATUS
 from hirescope.state.current import NEWER_BY_ROW
-from hirescope.state.versions import all_versions
+from hirescope.state.versions import all_versions, with_status
 from hirescope.streaming.runner import start_stream
 
 # Stored changes reach beyond every version, so they stay valid while the mart's last day moves on.
@@ -61,7 +62,7 @@ def start_closures(
 
 def closures_batch(update: Update, journal: DataFrame) -> None:
     """Publish the counts of the vacancies that one batch touches."""
-    versions = all_versions(journal, update.read(STATUS_MAP))
+    versions = with_status(all_versions(journal, [STATUS]), update.read(STATUS_MAP))
     earlier, arrived = _remember(update, CLOSURE_VERSIONS, journal, versions)
     update.upsert(CLOSURES, closure_counts(stacked(earlier, arrived)))
 
@@ -83,7 +84,8 @@ def market_batch(update: Update, journal: DataFrame, date_to: date | None = None
     back and what they contribute now is added, without looking at any other vacancy.
     """
     date_to = date_to or business_date(utc_now())
-    versions = snapshot_versions(all_versions(journal, update.read(STATUS_MAP)))
+    parsed = all_versions(journal, [REGION, PROFESSION, STATUS, SALARY])
+    versions = snapshot_versions(with_status(parsed, update.read(STATUS_MAP)))
     earlier, arrived = _remember(update, MARKET_VERSIONS, journal, versions)
 
     def contribution(history: DataFrame) -> DataFrame:
