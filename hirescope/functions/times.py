@@ -93,7 +93,7 @@ def utc_text(instant: Column) -> Column:
     """An instant as the feed expects it in requests: YYYY-MM-DDTHH:MM:SSZ."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     utc_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
-    return F.date_format(utc_clock, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.concat(F.translate(utc_clock.cast("string"), " ", "T"), F.lit("Z"))
 
 
 def request_time_text(text: Column) -> Column:

@@ -7,6 +7,7 @@ found by successive over-relaxation: regions and professions take turns adjustin
 """
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,9 @@ DIMENSIONS = ("region", "profession")
 MAX_LOCAL_PAIRS = 200_000
 
 # The penalty bounds the spectral radius by 1 / (1 + RIDGE). That gives the best relaxation
-# factor, and every sweep shrinks the error by that factor less one.
+# factor w, with which n sweeps leave an error below _START_ERROR * n * (w - 1) ** n.
 _RELAXATION = 2 / (1 + math.sqrt(1 - (1 + RIDGE) ** -2))
+_START_ERROR = 10
 _SCHEMA = "dimension string, member string, vacancy_count bigint, effect double"
 
 
@@ -39,7 +41,7 @@ def pay_indices(
     )
     pair_count, mean = pairs.agg(F.count("*"), F.sum("log_pay") / F.sum("vacancies")).first()
     pairs = pairs.withColumn("excess", F.col("log_pay") - F.col("vacancies") * (mean or 0.0))
-    sweeps = math.ceil(math.log(tolerance) / math.log(_RELAXATION - 1))
+    sweeps = next(n for n in count(1) if _START_ERROR * n * (_RELAXATION - 1) ** n <= tolerance)
     solve = _solve_locally if pair_count <= max_local_pairs else _solve_with_joins
     return solve(pairs, sweeps).withColumn("pay_index", F.exp("effect")).drop("effect")
 

@@ -99,6 +99,7 @@ def ordered_scan(
     keys: Sequence[str],
     order: Sequence[str],
     hot: HotKeys | None = None,
+    /,
     **outputs: Running,
 ) -> DataFrame:
     """Add one column per output, running over each key's rows in ascending order.
