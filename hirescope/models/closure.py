@@ -18,8 +18,10 @@ from hirescope.state.versions import VERSION_ORDER, all_versions, with_status
 
 HORIZON_HOURS = 336
 
-# The ridge penalty, in vacancies. Outcomes are noisy, so rare traits are held back firmly.
-_PRIOR_VACANCIES = 8.0
+# The ridge penalty, in vacancies. Outcomes are noisy and depend mostly on the profession, so
+# all other traits are held back firmly until there is much evidence for them.
+_PRIOR_VACANCIES = 32.0
+_PROFESSION_WEIGHT = 4
 
 
 def closure_risks(
@@ -30,35 +32,46 @@ def closure_risks(
     A logistic regression on first versions, learned from vacancies first seen before `test_from`.
     From `score_from` on the two weeks have not been observed in full, so the outcome is null.
     """
-    content = ("region_norm", "specialisation", "job_name", "salary_mid", *TERMS.fields)
-    first_version = F.min_by(F.struct("event_at", "event_dt", "is_active", *content), F.struct(*VERSION_ORDER))
-    first_closed_at = F.min(F.when(~F.col("is_active"), F.col("event_at")))
     day = F.col("event_dt")
+    split = F.when(day < test_from, TRAIN).when(day < score_from, TEST).otherwise(SCORE)
     closed = within_hours(F.col("event_at"), F.col("closed_at"), HORIZON_HOURS).eqNullSafe(True)
     pay_band = labelled("pay:", F.floor(2 * F.log1p("salary_mid")))
     vacancies = materialize(
-        with_status(all_versions(journal, [REGION, PROFESSION, STATUS, SALARY, TERMS]), status_map)
-        .groupBy("vacancy_id")
-        .agg(first_version.alias("first"), first_closed_at.alias("closed_at"))
-        .select("vacancy_id", "closed_at", "first.*")
+        _first_versions(journal, status_map)
         .where("is_active")
         .select(
             "vacancy_id",
             day.alias("first_seen_dt"),
-            F.when(day < test_from, TRAIN).when(day < score_from, TEST).otherwise(SCORE).alias("data_split"),
+            split.alias("data_split"),
             F.when(day < score_from, closed).alias("closed_in_14_days"),
-            features.job_traits(pay_band).alias("traits"),
+            features.job_traits(pay_band, profession_weight=_PROFESSION_WEIGHT).alias("traits"),
         )
     )
-    shown = vacancies.drop("traits").columns
-    train = features.training_rows(vacancies).withColumn("label", F.col("closed_in_14_days").cast("double"))
-    train_rows, closures = train.agg(F.count("*"), F.count_if("closed_in_14_days")).first()
+    shown, outcome = vacancies.drop("traits").columns, F.col("closed_in_14_days")
+    train = features.training_rows(vacancies).withColumn("label", outcome.cast("double"))
+    train_rows, closures = train.agg(F.count("*"), F.count_if(outcome)).first()
     if closures in (0, train_rows):
         base_rate = (closures + 1) / (train_rows + 2)
         return vacancies.select(*shown, F.lit(base_rate).alias("closure_probability"))
     regression = LogisticRegression(
-        regParam=_PRIOR_VACANCIES / train_rows, standardization=False, maxIter=30, tol=1e-4
+        regParam=_PRIOR_VACANCIES / train_rows, standardization=False, maxIter=50, tol=1e-4
     )
     model = Pipeline(stages=[features.trait_encoder(train_rows), regression]).fit(train)
     probability = vector_to_array(F.col("probability"))[1].alias("closure_probability")
     return model.transform(vacancies).select(*shown, probability)
+
+
+def _first_versions(journal: DataFrame, status_map: DataFrame) -> DataFrame:
+    """Each vacancy's first version, and when it was first seen closed as `closed_at`."""
+    versions = all_versions(journal, [REGION, PROFESSION, STATUS, SALARY, TERMS])
+    content = ("region_norm", "specialisation", "job_name", "salary_mid", *TERMS.fields)
+    version = F.struct("event_at", "event_dt", "is_active", *content)
+    return (
+        with_status(versions, status_map)
+        .groupBy("vacancy_id")
+        .agg(
+            F.min_by(version, F.struct(*VERSION_ORDER)).alias("first"),
+            F.min(F.when(~F.col("is_active"), F.col("event_at"))).alias("closed_at"),
+        )
+        .select("vacancy_id", "closed_at", "first.*")
+    )

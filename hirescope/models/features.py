@@ -19,24 +19,26 @@ MIN_TRAIT_VACANCIES = 3
 
 
 def labelled_words(label: str, text: Column) -> Column:
-    """The words of a text, each marked with where it came from."""
-    return F.transform(words(text), lambda word: labelled(f"{label}:", word))
+    """The distinct words of a text, each marked with where it came from."""
+    return F.transform(F.array_distinct(words(text)), lambda word: labelled(f"{label}:", word))
 
 
-def job_traits(*also: Column) -> Column:
-    """A normalised version's region, profession, terms and title words, as texts."""
-    named = ("region_norm", "specialisation", *TERMS.fields)
+def job_traits(*also: Column, profession_weight: int = 1) -> Column:
+    """A normalised version's region, profession, terms and title words, as texts.
+
+    A trait that is listed n times is penalised n squared times less by a ridge regression.
+    """
+    named = ("region_norm", *["specialisation"] * profession_weight, *TERMS.fields)
     # The constant trait keeps the vocabulary from being empty.
     traits = present(F.lit("vacancy"), *(labelled(f"{n}:", folded(F.col(n))) for n in named), *also)
     return F.concat(traits, labelled_words("title", F.col("job_name")))
 
 
 def trait_encoder(train_rows: int) -> CountVectorizer:
-    """Turns `traits` into 0/1 `features` over the commonest traits; unseen ones are ignored."""
+    """Counts the commonest `traits` into `features`; rare and unseen ones are ignored."""
     return CountVectorizer(
         inputCol="traits",
         outputCol="features",
-        binary=True,
         vocabSize=MAX_TRAITS,
         minDF=min(MIN_TRAIT_VACANCIES, train_rows),
     )

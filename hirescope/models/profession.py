@@ -49,7 +49,7 @@ def classify_professions(journal: DataFrame, test_from: date) -> DataFrame:
 
 
 def _terms() -> Column:
-    title = F.array_distinct(features.labelled_words("title", F.col("job_name")))
+    title = features.labelled_words("title", F.col("job_name"))
     body = F.concat_ws(" ", "duty", "requirements", string_elements(F.col("skills")))
     # The constant term keeps the vocabulary from being empty.
     return F.concat(

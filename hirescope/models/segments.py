@@ -1,15 +1,21 @@
 """Segments of employers by size, activity and openness about pay."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.vacancy import is_unknown_employer
+from hirescope.session import in_parallel
 from hirescope.sources.scratch import materialize
 
 SEGMENTS = 5
 
+# K-means can settle in a poor local optimum, so the best of several starts is kept.
+_STARTS = 4
+
 
 def segment_employers(state: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each known employer with its size, two shares and k-means `segment`.
@@ -37,8 +43,13 @@ def segment_employers(state: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     def with_features(rows: DataFrame) -> DataFrame:
         return rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    points = employers.groupBy("vacancy_count", "active_share", "salary_share").count()
-    model = KMeans(k=segments, weightCol="count", seed=1, maxIter=20, tol=0.01).fit(with_features(points))
+    points = with_features(employers.groupBy("vacancy_count", "active_share", "salary_share").count())
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed, tol=0.05).fit(points)
+
+    tries = in_parallel(state.sparkSession, *(partial(fit, seed) for seed in range(_STARTS)))
+    model = min(tries, key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()
     by_size = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_size), F.col("prediction")) - 1

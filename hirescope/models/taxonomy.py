@@ -1,9 +1,9 @@
 """Occupations learned from free-text titles and duties, without a word list.
 
 1. Spelling: a rare word becomes a far commoner one that is a single typing error away.
-2. Qualifiers: a phrase that decorates many different titles, such as a grade, a rank or a town,
-   names no occupation. Common titles that are not merely a decorated form of another are cores.
-3. Every title goes to the first and longest core that it contains.
+2. Qualifiers: a word that can be dropped from many titles and leave another title, such as a
+   grade or a rank, names no occupation. Neither does an aside set off by brackets or a comma.
+3. What remains is the title's core, unless it merely extends a far commoner core.
 4. Cores whose duties use the same telling words form a duty family. In a family of very few
    cores, those with nearly the same duties are synonyms and take the commonest name.
 
@@ -13,7 +13,7 @@ All steps work on distinct titles and words, and compare them only through share
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import or_unknown
+from hirescope.functions.text import UNKNOWN
 from hirescope.operators.graph import forest_roots
 from hirescope.operators.latest import latest_per_key
 from hirescope.operators.ranking import top_per_group, top_with_share
@@ -23,16 +23,15 @@ from hirescope.sources.scratch import materialize
 LATIN_LOOKALIKES = "aceopxyk"
 CYRILLIC_ORIGINALS = "асеорхук"
 
-MIN_CORRECTED_LENGTH = 6
+# Shorter words differ too easily by one letter, and longer runs of letters are not words.
+MIN_CORRECTED_LENGTH, MAX_CORRECTED_LENGTH = 6, 40
 MIN_CORRECTION_RATIO = 10
-MIN_CORE_VACANCIES = 2
-MIN_DECORATED_CORES = 3
+MIN_DECORATED_TITLES = 3
 MAX_CORE_WORDS = 6
-# A title this many times rarer than a core that it contains is a variant of that core.
+# A phrase this many times rarer than a core that it contains is a variant of that core.
 VARIANT_RATIO = 20
 
 PROFILE_WORDS = 12
-MIN_WORD_LIFT = 2
 MIN_WORD_VACANCIES = 3
 FAMILY_SIMILARITY = 0.5
 SYNONYM_SIMILARITY = 0.95
@@ -46,12 +45,10 @@ def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
     The vacancies have a `title` and a `duty`. They are read twice, so they should be stored.
     """
     vacancies = vacancies.where(F.trim("title") != "")
-    titles = materialize(
-        vacancies.groupBy("title")
-        .agg(F.count("*").alias("vacancy_count"))
-        .withColumn("words", _title_words(F.col("title")))
-    )
-    titles = materialize(_with_core(materialize(_respelled(titles))))
+    counts = materialize(vacancies.groupBy("title").agg(F.count("*").alias("vacancy_count")))
+    words = materialize(_respelled(_title_words(counts)))
+    cores = _cores(materialize(_main_phrases(words.join(_qualifiers(words), "word", "left_anti"))))
+    titles = materialize(counts.join(cores, "title", "left").fillna(UNKNOWN, "core"))
     duties = vacancies.join(titles.select("title", "core"), "title")
     return titles.join(_occupations(_duty_profiles(duties)), "core", "left").select(
         "title",
@@ -75,17 +72,21 @@ def _letter_runs(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}+#]*(?:-\p{L}+)*"), 0)
 
 
-def _title_words(title: Column) -> Column:
-    def in_one_script(word: Column) -> Column:
-        cyrillic = F.translate(word, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)
-        was_mistyped = word.rlike(r"\p{IsCyrillic}") & ~cyrillic.rlike("[a-z]")
-        return F.when(was_mistyped, cyrillic).otherwise(word)
-
-    return F.transform(_letter_runs(title), in_one_script)
+def _title_words(titles: DataFrame) -> DataFrame:
+    """One row per `word` of each title, with its `segment` between punctuation and its `place`."""
+    word = F.col("word")
+    cyrillic = F.translate(word, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)
+    was_mistyped = word.rlike(r"\p{IsCyrillic}") & ~cyrillic.rlike("[a-z]")
+    return (
+        titles.select("*", F.posexplode(F.split("title", r"[(),;/|]")).alias("segment", "text"))
+        .select("*", F.posexplode(_letter_runs(F.col("text"))).alias("place", "word"))
+        .withColumn("word", F.when(was_mistyped, cyrillic).otherwise(word))
+        .drop("text")
+    )
 
 
-def _respelled(titles: DataFrame) -> DataFrame:
-    """The titles with misspelled words replaced.
+def _respelled(words: DataFrame) -> DataFrame:
+    """The title words with misspelled ones replaced.
 
     Words that are one error apart become equal when at most one letter is dropped from each.
     Every such shortened form nominates only its commonest word, so no pairs are formed.
@@ -93,11 +94,10 @@ def _respelled(titles: DataFrame) -> DataFrame:
     word, uses = F.col("word"), F.col("uses")
     without_one_letter = F.transform(
         F.sequence(F.lit(1), F.length(word) + 1),
-        lambda place: F.xxhash64(F.overlay(word, F.lit(""), place, 1)),
+        lambda place: F.overlay(word, F.lit(""), place, 1),
     )
-    placed = titles.select("title", "vacancy_count", F.posexplode_outer("words").alias("place", "word"))
     forms = (
-        placed.where(F.length(word) >= MIN_CORRECTED_LENGTH - 1)
+        words.where(F.length(word).between(MIN_CORRECTED_LENGTH - 1, MAX_CORRECTED_LENGTH))
         .groupBy(word)
         .agg(F.sum("vacancy_count").alias("uses"))
         .withColumn("form", F.explode(without_one_letter))
@@ -113,48 +113,61 @@ def _respelled(titles: DataFrame) -> DataFrame:
         .groupBy(word)
         .agg(F.max("nominee")["word"].alias("correction"))
     )
-    spelled = F.struct("place", F.coalesce("correction", word).alias("word"))
+    corrected = words.join(corrections, "word", "left")
+    return corrected.withColumn("word", F.coalesce("correction", word)).drop("correction")
+
+
+def _qualifiers(words: DataFrame) -> DataFrame:
+    """The words that decorate more titles than they name vacancies on their own."""
+    # A title is known by the exclusive-or of its words' hashes, so a word is quickly taken out.
+    code = F.xxhash64("word")
+    titles = words.groupBy("title", "vacancy_count").agg(
+        F.bit_xor(code).alias("code"), F.collect_set("word").alias("words")
+    )
+    known = titles.groupBy("code").agg(F.sum("vacancy_count").alias("uses"))
     return (
-        placed.join(corrections, "word", "left")
-        .groupBy("title", "vacancy_count")
-        .agg(F.array_compact(F.sort_array(F.collect_list(spelled))["word"]).alias("words"))
+        titles.select("code", F.explode("words").alias("word"))
+        .withColumn("code", F.col("code").bitwiseXOR(code))
+        .join(known, "code", "left_semi")
+        .groupBy("word")
+        .agg(F.count_distinct("code").alias("decorated"))
+        .withColumn("code", code)
+        .join(known, "code", "left")
+        .where(F.col("decorated") >= F.greatest(F.col("uses") + 1, F.lit(MIN_DECORATED_TITLES)))
     )
 
 
-def _with_core(titles: DataFrame) -> DataFrame:
-    """The titles, each with the `core` phrase that names its occupation."""
+def _main_phrases(words: DataFrame) -> DataFrame:
+    """Each title with the `words` of its first segment that has any."""
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "place", "word")))
+    leading = F.filter("all", lambda entry: entry["segment"] == F.col("all")[0]["segment"])
+    return (
+        words.groupBy("title", "vacancy_count")
+        .agg(in_order.alias("all"))
+        .select("title", "vacancy_count", leading["word"].alias("words"))
+    )
+
+
+def _cores(titles: DataFrame) -> DataFrame:
+    """Each title's `core`: its phrase, or the longest far commoner phrase inside it."""
     titles = titles.withColumn("phrase", F.array_join("words", " "))
     phrases = titles.groupBy("phrase", "words").agg(F.sum("vacancy_count").alias("uses"))
-    common = phrases.where(F.col("uses") >= MIN_CORE_VACANCIES).select(
-        F.col("phrase").alias("part"), F.col("uses").alias("part_uses")
+    common = phrases.where(F.col("uses") >= VARIANT_RATIO).selectExpr(
+        "phrase as part", "uses as part_uses"
     )
     start, length, size = F.col("start"), F.col("length"), F.size("words")
-    rest = F.concat(F.slice("words", 1, start - 1), F.slice("words", start + length, size))
-    contained = materialize(
-        phrases.where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_CORE_WORDS), size - start + 1))))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(MAX_CORE_WORDS), size - start + 1))
+    variants = (
+        phrases.withColumn("start", F.explode(F.sequence(F.lit(1), size)))
+        .withColumn("length", F.explode(lengths))
         .withColumn("part", F.array_join(F.slice("words", start, length), " "))
         .join(materialize(common), "part")
-        .select("phrase", "uses", "part", "part_uses", start, length, F.xxhash64(rest).alias("rest"))
-    )
-    extended = contained.where(F.col("part") != F.col("phrase"))
-    qualifiers = (
-        extended.groupBy("rest")
-        .agg(F.count_distinct("part").alias("decorated"))
-        .where(F.col("decorated") >= MIN_DECORATED_CORES)
-    )
-    is_variant = F.col("decorated").isNotNull() | (F.col("uses") * VARIANT_RATIO <= F.col("part_uses"))
-    variants = materialize(
-        extended.join(qualifiers, "rest", "left").where(is_variant).select(F.col("phrase").alias("part"))
-    )
-    cores = (
-        contained.join(variants, "part", "left_anti")
+        .where(F.col("uses") * VARIANT_RATIO <= F.col("part_uses"))
         .groupBy("phrase")
-        .agg(F.min_by("part", F.struct(start, -length)).alias("core"))
+        .agg(F.max_by("part", F.struct(length, -start)).alias("core"))
     )
-    core = or_unknown(F.coalesce("core", "phrase")).alias("core")
-    return titles.join(cores, "phrase", "left").select("title", "vacancy_count", core)
+    core = F.coalesce("core", "phrase").alias("core")
+    return titles.join(variants, "phrase", "left").select("title", core)
 
 
 def _duty_profiles(duties: DataFrame) -> DataFrame:
@@ -176,7 +189,7 @@ def _duty_profiles(duties: DataFrame) -> DataFrame:
         .join(everywhere, "word")
         .join(sizes, "core")
         .withColumn("lift", lift)
-        .where(F.col("lift") >= MIN_WORD_LIFT)
+        .where(F.col("lift") > 1)
         .withColumn("weight", own_rate * F.log("lift"))
     )
     return materialize(

@@ -42,7 +42,7 @@ def awkward_tables(seed: int) -> dict[schemas.Table, list[dict]]:
     random = Random(seed)
     run_ids = [f"run {number}/я__region_{(77, 77, 66)[number % 3]}" for number in range(40)]
     return {
-        schemas.JOURNAL: _journal(random, run_ids),
+        schemas.JOURNAL: _journal(random, run_ids) + _one_position(random),
         schemas.PAGES: _with_copies(random, _pages(random, run_ids)),
         schemas.FETCH_LOG: _with_copies(random, _fetch_log(random, run_ids)),
         schemas.SCHEDULER_RUNS: _scheduler_runs(random, run_ids),
@@ -98,6 +98,22 @@ def _journal(random: Random, run_ids: list[str]) -> list[dict]:
     ]
 
 
+def _one_position(random: Random) -> list[dict]:
+    """Many vacancies for the same job, which open and close at tied times and vary in pay."""
+    pick = random.choice
+    return [
+        builders.version(
+            raw_id,
+            f"p{random.randrange(45)}",
+            pick([*TIMES, at(-12, 3), at(-12, 21)]),
+            status=pick(["open", "closed", "closed", "x"]),
+            salary_min=pick([40000] * 6 + [0, 7999.99, 8000, 200000, 200000.01]),
+            **{"job-name": pick(TITLES[:3])},
+        )
+        for raw_id in range(2000, 2070)
+    ]
+
+
 def _pages(random: Random, run_ids: list[str]) -> list[dict]:
     pick = random.choice
 
