@@ -1,6 +1,6 @@
 """Reading fields out of untrusted JSON text with one parse per document."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import getitem
 
@@ -17,22 +17,6 @@ _SCIENTIFIC = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
 _PLAIN_DIGITS = "0.0" + "#" * 40
 
 
-def json_object(text: Column, members: str) -> Column:
-    """The JSON object in `text` as a struct with the given members (DDL).
-
-    A member of another JSON type is null and leaves its siblings intact. The struct is null
-    unless the whole text is one well-formed object: nothing is salvaged from a broken one.
-    """
-    # Spark stops reading after the first value. A closing member proves that nothing trails it.
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    frame = F.from_json(framed, f"value struct<{members}>, complete boolean, doubt string", _STRICT)
-    # Spark reports wrong types and broken syntax alike; a second look tells those few rows apart.
-    well_formed = F.from_json(framed, "complete boolean", _STRICT)["complete"]
-    return once(
-        frame, lambda f: F.when(f["complete"] & (f["doubt"].isNull() | well_formed), f["value"])
-    )
-
-
 def with_json_fields(
     rows: DataFrame,
     column: str,
@@ -46,36 +30,52 @@ def with_json_fields(
     """
     types = types or {}
     document = F.col(column)
+    text_names = [name for name in paths if name not in types]
     tree: dict = {}
     for name, path in paths.items():
         *parents, leaf = path.split(".")
         node = reduce(lambda branch, parent: branch.setdefault(parent, {}), parents, tree)
         node[leaf] = types.get(name, "string")
 
-    def fields(parsed: Column) -> Column:
+    def pick(parsed: Column) -> Column:
         values = {name: reduce(getitem, path.split("."), parsed) for name, path in paths.items()}
-        typed = [values.pop(name).alias(name) for name in types]
-        return text_fields(values, document, *typed)
+        texts = as_texts((values[name] for name in text_names), document)
+        return F.struct(texts, *(values[name].alias(name) for name in types))
 
-    return with_fields_of(rows, once(json_object(document, _members(tree)), fields))
+    return with_fields_of(rows, json_object(document, _members(tree), pick), text_names)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value worked out once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def json_object(
+    text: Column, members: str, pick: Callable[[Column], Column] = lambda parsed: parsed
+) -> Column:
+    """The JSON object in `text` as a struct of the members (DDL), or what `pick` takes from it.
 
+    A member of another JSON type is null and leaves its siblings intact. The result is null
+    unless the whole text is one well-formed object: nothing is salvaged from a broken one.
+    """
+    # Spark stops reading after the first value. Inside a frame, whatever trails it is noticed.
+    framed = F.concat(F.lit('{"value":['), text, F.lit('],"complete":true}'))
+    schema = f"value array<struct<{members}>>, complete boolean, doubt string"
 
-def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, working it out once per row.
+    def if_readable(frame: Column) -> Column:
+        # Spark doubts wrong types and broken syntax alike; a second look tells those few apart.
+        second_look = F.from_json(frame["doubt"], "complete boolean", _STRICT)
+        is_complete = F.when(frame["doubt"].isNull(), frame["complete"]).otherwise(
+            second_look["complete"]
+        )
+        parsed = F.get(frame["value"], 0)
+        return F.when(is_complete & (F.size(frame["value"]) == 1) & parsed.isNotNull(), pick(parsed))
 
-    Catalyst copies a projected expression into every later filter on it, which would parse the
-    JSON again each time. It does not look through a generator, here one of a single row.
-    """
-    return rows.select("*", F.inline(F.array(struct)))
+    return once(F.from_json(framed, schema, _STRICT), if_readable)
 
 
-def text_fields(values: Mapping[str, Column], document: Column, *also: Column) -> Column:
-    """A struct of parsed values as text, with numbers in plain digits, and of further fields.
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def as_texts(values: Iterable[Column], document: Column) -> Column:
+    """Parsed values as an array called `texts`, with numbers in plain digits.
 
     Spark prints a fraction such as 12345678.5 as 1.23456785E7. Such text is spelled out again,
     unless the document really holds it as a string.
@@ -87,10 +87,17 @@ def text_fields(values: Mapping[str, Column], document: Column, *also: Column) -
         digits = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DIGITS))
         return F.when(rewritten, digits).otherwise(value)
 
-    return once(
-        F.transform(F.array(*values.values()), spelled_out),
-        lambda texts: F.struct(*(texts[i].alias(name) for i, name in enumerate(values)), *also),
-    )
+    return F.transform(F.array(*values), spelled_out).alias("texts")
+
+
+def with_fields_of(rows: DataFrame, struct: Column, text_names: Iterable[str]) -> DataFrame:
+    """Add a costly struct's fields as columns, and its `texts` under the given names.
+
+    Catalyst copies a projected expression into every later filter on it, which would parse the
+    JSON again each time. It does not look through a generator, here one of a single row.
+    """
+    texts = {name: F.get("texts", place) for place, name in enumerate(text_names)}
+    return rows.select("*", F.inline(F.array(struct))).withColumns(texts).drop("texts")
 
 
 def string_elements(variant: Column) -> Column:

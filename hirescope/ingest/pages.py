@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.json_fields import json_object, once, text_fields, with_fields_of
+from hirescope.functions.json_fields import as_texts, json_object, once, with_fields_of
 from hirescope.functions.text import labelled, non_blank, non_empty
 from hirescope.functions.times import parse_modified_at
 from hirescope.functions.vacancy import region_norm
@@ -15,7 +15,9 @@ MISSING_REQUIRED_FIELD = "MISSING_REQUIRED_FIELD"
 
 _ELEMENTS = "results: struct<vacancies: array<string>>"
 _ENVELOPE = f"meta: map<string, variant>, {_ELEMENTS}"
+_WRAPPER = '{"vacancy":'
 _RECORD = "id: string, date_modify: string, region: struct<region_code: string>"
+_EITHER_FORM = f"struct<{_RECORD}, vacancy: struct<{_RECORD}>>"
 
 # The required fields in the order of a rejection's reason: name in the feed, validated column.
 _REQUIRED = {
@@ -54,25 +56,7 @@ def unpack_pages(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFra
         "meta_total",
         one_per_object(_object_elements(F.col("page.results.vacancies"), F.col("body"))),
     )
-
-    element = F.col("element")
-
-    def record_fields(bare: Column) -> Column:
-        record = F.coalesce(bare["vacancy"], bare.dropFields("vacancy"))
-        values = {
-            "record_id": record["id"],
-            "date_modify": record["date_modify"],
-            "record_region": record["region"]["region_code"],
-        }
-        return text_fields(values, element, bare["vacancy"].isNotNull().alias("is_wrapped"))
-
-    either_form = F.from_json(element, f"struct<{_RECORD}, vacancy: struct<{_RECORD}>>")
-    unwrapped = F.from_json(element, "vacancy string")["vacancy"]
-    return (
-        with_fields_of(elements, once(either_form, record_fields))
-        .withColumn("payload", F.when(F.col("is_wrapped"), unwrapped).otherwise(element))
-        .drop("element", "is_wrapped")
-    )
+    return _with_record(elements)
 
 
 def validate_records(records: DataFrame) -> DataFrame:
@@ -133,3 +117,35 @@ def _object_elements(elements: Column, body: Column) -> Column:
         objects, lambda text, index: F.struct(index.alias("position"), text.alias("element"))
     )
     return F.filter(numbered, lambda pair: pair["element"].isNotNull())
+
+
+def _with_record(elements: DataFrame) -> DataFrame:
+    """Replace each `element` by its record: the required fields, and all of it as `payload`.
+
+    Elements are compact JSON. The record of a plain wrapper is therefore simply cut out, which
+    saves printing it anew; only other elements are parsed in both of their possible forms.
+    """
+    element, form = F.col("element"), F.col("form")
+    start = len(_WRAPPER) + 1
+    inside = element.cast("binary").substr(F.lit(start), F.octet_length(element) - start)
+    cut_out = F.when(element.startswith(_WRAPPER), inside.cast("string"))
+
+    def fields(record: Column, found_as: Column) -> Column:
+        values = (record["id"], record["date_modify"], record["region"]["region_code"])
+        return F.struct(as_texts(values, element), found_as.alias("form"))
+
+    def of_either_form(bare: Column) -> Column:
+        found_as = F.when(bare["vacancy"].isNotNull(), "member").otherwise("bare")
+        return fields(F.coalesce(bare["vacancy"], bare.dropFields("vacancy")), found_as)
+
+    record = F.coalesce(
+        json_object(cut_out, _RECORD, lambda parsed: fields(parsed, F.lit("cut out"))),
+        once(F.from_json(element, f"struct<{_RECORD}, vacancy: struct<{_RECORD}>>"), of_either_form),
+    )
+    member = F.from_json(element, "vacancy string")["vacancy"]
+    payload = F.when(form == "cut out", cut_out).when(form == "member", member).otherwise(element)
+    return (
+        with_fields_of(elements, record, ["record_id", "date_modify", "record_region"])
+        .withColumn("payload", payload)
+        .drop("element", "form")
+    )

@@ -95,6 +95,7 @@ def legend_sheet(
     spark: SparkSession, config: ReportConfig, status: str, data_day: date | None, now: datetime
 ) -> DataFrame:
     """What the report is, when it was made and from which day, as parameter and value rows."""
+    local_time = now.astimezone(ZoneInfo(BUSINESS_ZONE))
     entries = {
         "Название отчета": config.title,
         "Дата/время формирования": f"{now.astimezone(ZoneInfo(BUSINESS_ZONE)):%Y-%m-%d %H:%M:%S %Z}",

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from hirescope.functions.vacancy import is_active
 from hirescope.operators.daily import each_day
 from hirescope.operators.latest import latest_per_key
+from hirescope.operators.prefilter import prefiltered
 from hirescope.sources.schemas import SNAPSHOT
 from hirescope.state.attributes import Attribute
-from hirescope.state.versions import latest_versions, with_event_time
+from hirescope.state.versions import all_versions, latest_versions, with_event_time, with_status
 
 # Unlike the state table, the snapshot settles equal event times by `raw_id` alone.
 SNAPSHOT_ORDER = ("source_modified_at", "raw_id")
@@ -116,16 +117,22 @@ def is_closing() -> Column:
     return was_active() & ~is_active()
 
 
-def restatements(versions: DataFrame, date_to: date, known_before: datetime) -> DataFrame:
+def restatements(
+    journal: DataFrame, status_map: DataFrame, date_to: date, known_before: datetime
+) -> DataFrame:
     """The snapshot rows that versions ingested since `known_before` have added or changed.
 
     Both snapshots are followed in one pass over each vacancy's days of change, and only the
     spans on which they differ are laid out by day.
     """
     was_known = F.col("ingested_at") < known_before
+    dated = with_event_time(journal).where(F.col("event_dt") <= date_to)
+    late = dated.where(~was_known)
+    affected = prefiltered(dated, F.xxhash64("vacancy_id"), late, bounded_by=late)
+    versions = all_versions(dated if affected is None else affected)
     fields, order = F.struct(*SNAPSHOT_FIELDS), F.struct(*SNAPSHOT_ORDER)
     days = (
-        versions.where(F.col("event_dt") <= date_to)
+        snapshot_versions(with_status(versions, status_map))
         .groupBy("vacancy_id", F.col("event_dt").alias("first_day"))
         .agg(
             F.max_by(fields, order).alias("new"),

@@ -14,7 +14,13 @@ from hirescope.models import features
 from hirescope.models.features import SCORE, TEST, TRAIN
 from hirescope.sources.scratch import materialize
 from hirescope.state.attributes import PROFESSION, REGION, SALARY, STATUS, TERMS
-from hirescope.state.versions import VERSION_ORDER, all_versions, with_status
+from hirescope.state.versions import (
+    VERSION_ORDER,
+    with_derived,
+    with_event_time,
+    with_fields,
+    with_status,
+)
 
 HORIZON_HOURS = 336
 
@@ -63,15 +69,16 @@ def closure_risks(
 
 def _first_versions(journal: DataFrame, status_map: DataFrame) -> DataFrame:
     """Each vacancy's first version, and when it was first seen closed as `closed_at`."""
-    versions = all_versions(journal, [REGION, PROFESSION, STATUS, SALARY, TERMS])
-    content = ("region_norm", "specialisation", "job_name", "salary_mid", *TERMS.fields)
-    version = F.struct("event_at", "event_dt", "is_active", *content)
-    return (
+    content = (REGION, PROFESSION, SALARY, TERMS)
+    versions = with_derived(with_fields(with_event_time(journal), [*content, STATUS]), [STATUS])
+    fields = [name for attribute in content for name in attribute.fields]
+    version = F.struct("event_at", "event_dt", "is_active", "region_code_raw", *fields)
+    firsts = (
         with_status(versions, status_map)
         .groupBy("vacancy_id")
         .agg(
             F.min_by(version, F.struct(*VERSION_ORDER)).alias("first"),
             F.min(F.when(~F.col("is_active"), F.col("event_at"))).alias("closed_at"),
         )
-        .select("vacancy_id", "closed_at", "first.*")
     )
+    return with_derived(firsts.select("vacancy_id", "closed_at", "first.*"), content)

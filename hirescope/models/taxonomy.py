@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import UNKNOWN
+from hirescope.operators.cards import stacked
 from hirescope.operators.graph import forest_roots
 from hirescope.operators.latest import latest_per_key
 from hirescope.operators.ranking import top_per_group, top_with_share
@@ -119,14 +120,18 @@ def _respelled(words: DataFrame) -> DataFrame:
 
 def _qualifiers(words: DataFrame) -> DataFrame:
     """The words that decorate more titles than they name vacancies on their own."""
-    # A title is known by the exclusive-or of its words' hashes, so a word is quickly taken out.
+    # A phrase is known by the exclusive-or of its words' hashes, so a word is quickly taken out.
     code = F.xxhash64("word")
-    titles = words.groupBy("title", "vacancy_count").agg(
-        F.bit_xor(code).alias("code"), F.collect_set("word").alias("words")
-    )
-    known = titles.groupBy("code").agg(F.sum("vacancy_count").alias("uses"))
+
+    def phrases(*extent: str) -> DataFrame:
+        return words.groupBy(*extent, "vacancy_count").agg(
+            F.bit_xor(code).alias("code"), F.collect_set("word").alias("words")
+        )
+
+    known = phrases("title").groupBy("code").agg(F.sum("vacancy_count").alias("uses"))
     return (
-        titles.select("code", F.explode("words").alias("word"))
+        stacked(phrases("title"), phrases("title", "segment"))
+        .select("code", F.explode("words").alias("word"))
         .withColumn("code", F.col("code").bitwiseXOR(code))
         .join(known, "code", "left_semi")
         .groupBy("word")

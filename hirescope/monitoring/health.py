@@ -140,6 +140,7 @@ def status_card(fresh: DataFrame, volumes: DataFrame, quality: DataFrame, today:
     worst, unknown = F.least(*changes), F.col("dq_unknown_pct")
     volume_error, unknown_error = worst <= VOLUME_ERROR_PCT, unknown > UNKNOWN_ERROR_PCT
     is_broken = F.col("critical_emptiness") | (F.col("source_modified_at_future_rows") > 0)
+    has_error = volume_error | unknown_error | is_broken
     volume_warning = (worst <= VOLUME_WARNING_PCT) & ~volume_error
     unknown_warning = (unknown > UNKNOWN_WARNING_PCT) & ~unknown_error
     severity = F.col("freshness_severity")

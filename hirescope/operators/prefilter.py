@@ -1,0 +1,22 @@
+"""Dropping wide rows where they are scanned, by a broadcast set of 64-bit keys."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_IDS_SETTING = "spark.hirescope.maxBroadcastIds"
+DEFAULT_BROADCAST_IDS = 10_000_000
+
+
+def prefiltered(
+    rows: DataFrame, key: Column, wanted: DataFrame, *, bounded_by: DataFrame
+) -> DataFrame | None:
+    """The rows whose key is among those of `wanted`, or None if these may be too many.
+
+    `bounded_by` has at least as many rows as `wanted` and is quick to count. On None the caller
+    carries on with all rows, which costs more parsing but shuffles no wide row.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(DEFAULT_BROADCAST_IDS)))
+    if bounded_by.count() > limit:
+        return None
+    keys = F.broadcast(wanted.select(key.alias("_wanted")))
+    return rows.join(keys, key == F.col("_wanted"), "left_semi")

@@ -43,13 +43,13 @@ def market_dynamics_daily(
 
 def salary_daily(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """Salary coverage and exact quartiles of all active vacancies per day."""
-    return business.salary_trend(_market_figures(Inputs(spark, data_dir), today))
+    spans = Inputs(spark, data_dir).spans(today, STATUS, SALARY)
+    return business.salary_trend(business.market_figures(spans, today))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
     """The newest day's counts, salary quartiles and drop signal in one row."""
-    figures = _market_figures(Inputs(spark, data_dir), today)
-    return business.kpi_card(business.market_dynamics(figures), business.salary_trend(figures), today)
+    return business.kpi_card(*_trends(Inputs(spark, data_dir), today, days=1), today)
 
 
 def dashboard_period_view(
@@ -61,8 +61,7 @@ def dashboard_period_view(
     display_labels: bool = False,
 ) -> DataFrame:
     """Market dynamics and salary figures for each of the dashboard's periods."""
-    figures = _market_figures(Inputs(spark, data_dir), today)
-    trends = business.market_dynamics(figures), business.salary_trend(figures)
+    trends = _trends(Inputs(spark, data_dir), today, max(periods))
     view = business.period_view(*trends, today, periods)
     return with_display_labels(view) if display_labels else view
 
@@ -85,9 +84,13 @@ def top_employers(spark: SparkSession, data_dir: str, *, today: date = clock.TOD
     return business.top_employer_regions(employer_kpis(spans, today))
 
 
-def report_exceptions(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
+def report_exceptions(
+    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
+) -> DataFrame:
     """The report's exceptions sheet: a status row and the drop signals of the last seven days."""
-    return exceptions_sheet(market_dynamics_daily(spark, data_dir, today=today))
+    since = today - timedelta(days=EXCEPTION_DAYS)
+    spans = Inputs(spark, data_dir).spans(today, STATUS, since=since)
+    return exceptions_sheet(business.market_dynamics(vacancy_counts(spans, [], today)))
 
 
 def business_report_export(
@@ -113,8 +116,11 @@ def business_report_export(
     )
 
 
-def _market_figures(inputs: Inputs, today: date) -> DataFrame:
-    return business.market_figures(inputs.spans(today, STATUS, SALARY), today)
+def _trends(inputs: Inputs, today: date, days: int) -> tuple[DataFrame, DataFrame]:
+    """Dynamics and salaries of the last days, and of the day before them to compare with."""
+    spans = inputs.spans(today, STATUS, SALARY, since=today - timedelta(days=days))
+    figures = business.market_figures(spans, today)
+    return business.market_dynamics(figures), business.salary_trend(figures)
 
 
 def _counting_active(vacancies: DataFrame) -> DataFrame:

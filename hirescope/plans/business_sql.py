@@ -74,7 +74,8 @@ TOP_PROFESSIONS = _top("profession_norm")
 
 TOP_EMPLOYERS = f"""
 with {VERSIONS}, {SNAPSHOT}, {EMPLOYERS}
-select dt, row_number() over (order by -active_vacancies, employer_key, region_norm)::int as rank_no,
+select dt, row_number() over (order by -active_vacancies, employer_key, region_norm)::int
+    as rank_no,
     employer_key, region_norm, unknown_employer_flag, active_vacancies, new_vacancies,
     closed_vacancies, {_SHARE} as active_share_pct
 from employers where dt = {TODAY} qualify rank_no <= 10"""

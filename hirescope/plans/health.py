@@ -64,12 +64,14 @@ def state_dq_summary(spark: SparkSession, data_dir: str, *, now: datetime = cloc
 def dq_current(spark: SparkSession, data_dir: str, *, now: datetime = clock.NOW) -> DataFrame:
     """Today's snapshot quality and the state's violations in one row."""
     today = business_date(now)
-    state, versions = _state_and_versions(Inputs(spark, data_dir))
+    state, versions = _state_and_versions(Inputs(spark, data_dir), today)
     quality = health.snapshot_quality(vacancy_spans(versions, today, today), today)
     return health.current_quality(quality, state, now)
 
 
-def freshness_current(spark: SparkSession, data_dir: str, *, now: datetime = clock.NOW) -> DataFrame:
+def freshness_current(
+    spark: SparkSession, data_dir: str, *, now: datetime = clock.NOW
+) -> DataFrame:
     """The newest mart run, the newest journal times and the ingest delay in one row."""
     inputs = Inputs(spark, data_dir)
     return health.freshness(inputs.read(JOURNAL), inputs.runs(), now)
@@ -79,7 +81,7 @@ def status_cards(spark: SparkSession, data_dir: str, *, now: datetime = clock.NO
     """Today's health in one row, with counts of errors and warnings."""
     inputs, today = Inputs(spark, data_dir), business_date(now)
     journal = inputs.read(JOURNAL)
-    state, versions = _state_and_versions(inputs)
+    state, versions = _state_and_versions(inputs, today)
     spans = vacancy_spans(versions, today, today - timedelta(days=1))
     return health.status_card(
         health.freshness(journal, inputs.runs(), now),
@@ -125,7 +127,7 @@ def state_snapshot_mismatches(
     spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """The vacancies on which the state and today's snapshot disagree, and in which fields."""
-    state, versions = _state_and_versions(Inputs(spark, data_dir))
+    state, versions = _state_and_versions(Inputs(spark, data_dir), today)
     known = versions.where(F.col("event_dt") <= today)
     return audits.state_mismatches(state, latest_per_key(known, ["vacancy_id"], SNAPSHOT_ORDER))
 
@@ -140,10 +142,10 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.field_profile(Inputs(spark, data_dir).read(JOURNAL))
 
 
-def _state_and_versions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The state's normalised columns and the snapshot's versions, from one parse of the journal."""
+def _state_and_versions(inputs: Inputs, today: date) -> tuple[DataFrame, DataFrame]:
+    """The state, and the versions behind today's and yesterday's snapshot, from one parse."""
     versions = materialize(
-        inputs.versions(*STANDARD).select(
+        inputs.versions(*STANDARD, since=today).select(
             "vacancy_id",
             *VERSION_ORDER,
             "event_dt",

@@ -52,7 +52,8 @@ layer_days as (
     left join layers using (dt) group by dt
 ),
 volumes as (
-    select *, {_change("raw_rows")} as raw_rows_diff_pct, {_change("stg_rows")} as stg_rows_diff_pct,
+    select *, {_change("raw_rows")} as raw_rows_diff_pct, {_change("stg_rows")}
+        as stg_rows_diff_pct,
         {_change("mart_rows")} as mart_rows_diff_pct
     from layer_days left join (
         select dt + 1 as dt, raw_rows as raw_rows_prev, stg_rows as stg_rows_prev,
@@ -166,7 +167,10 @@ CONSTRAINT_VIOLATIONS = " union all ".join(
     [
         _broken("legacy_vacancies", "vacancy_id", "status_norm_domain", _BAD_STATUS),
         _broken(
-            "legacy_vacancies", "vacancy_id", "salary_non_negative", "least(salary_from, salary_to) < 0"
+            "legacy_vacancies",
+            "vacancy_id",
+            "salary_non_negative",
+            "least(salary_from, salary_to) < 0",
         ),
         _broken("legacy_vacancies", "vacancy_id", "salary_from_lte_to", "salary_from > salary_to"),
         _broken("legacy_vacancies", "vacancy_id", "modified_not_future", _IS_FUTURE),
@@ -189,9 +193,13 @@ CONSTRAINT_VIOLATIONS = " union all ".join(
 DUPLICATE_KEY_AUDIT = f"with {VERSIONS}, {SNAPSHOT}, {MARKET}, {EMPLOYERS}" + " union all ".join(
     [
         _key_audit(
-            "vacancy_journal", "vacancy_journal", "source_system, vacancy_id, source_modified_at_raw"
+            "vacancy_journal",
+            "vacancy_journal",
+            "source_system, vacancy_id, source_modified_at_raw",
+        ),
+        _key_audit(
+            "region_watermarks", "region_watermarks", "source_system, entity_name, region_code"
         ),
-        _key_audit("region_watermarks", "region_watermarks", "source_system, entity_name, region_code"),
         _key_audit("api_pages", "api_pages", "page_id"),
         _key_audit("fetch_log", "fetch_log", "run_id, seq"),
         _key_audit("run_writes", "run_writes", "run_id"),

@@ -141,7 +141,7 @@ def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_incremental_ingest(
     spark: SparkSession, data_dir: str, *, now: datetime = clock.PENDING_NOW
 ) -> DataFrame:
-    """Run the regional job from the stored watermarks, and return each region's window and counts."""
+    """Run the regional job from the stored watermarks; return each region's window and counts."""
     inputs = Inputs(spark, data_dir)
     ingest = ingest_regions(inputs.working_copy(JOURNAL, WATERMARKS), inputs.read(PAGES), now)
     return ingest.regions.select(

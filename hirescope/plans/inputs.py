@@ -10,7 +10,7 @@ from hirescope.sources.schemas import JOURNAL, RUN_WRITES, STATUS_MAP
 from hirescope.sources.tables import TableFolder
 from hirescope.state.attributes import STATUS, Attribute
 from hirescope.state.current import with_state_times
-from hirescope.state.versions import all_versions, latest_versions, with_status
+from hirescope.state.versions import all_versions, latest_versions, with_status, without_superseded
 
 
 class Inputs(TableFolder):
@@ -19,9 +19,10 @@ class Inputs(TableFolder):
     Each layer holds the columns of the attributes that are asked for.
     """
 
-    def versions(self, *attributes: Attribute) -> DataFrame:
-        """Every journal row, normalised."""
-        return self._mapped(all_versions(self.read(JOURNAL), attributes), attributes)
+    def versions(self, *attributes: Attribute, since: date | None = None) -> DataFrame:
+        """The normalised journal rows: all of them, or at least those that matter from a day on."""
+        journal = without_superseded(self.read(JOURNAL), since) if since else self.read(JOURNAL)
+        return self._mapped(all_versions(journal, attributes), attributes)
 
     def state(self, *attributes: Attribute) -> DataFrame:
         """The latest state of every vacancy."""
@@ -29,8 +30,8 @@ class Inputs(TableFolder):
         return with_state_times(self._mapped(latest, attributes))
 
     def spans(self, date_to: date, *attributes: Attribute, since: date | None = None) -> DataFrame:
-        """The snapshot as spans. A start date only saves work; it changes no day's figures."""
-        versions = snapshot_versions(self.versions(*attributes))
+        """The snapshot as spans. A start date only saves work; it changes no day's counts."""
+        versions = snapshot_versions(self.versions(*attributes, since=since))
         return vacancy_spans(versions, date_to, since, look_back=True)
 
     def snapshot_day(self, day: date, *attributes: Attribute) -> DataFrame:

@@ -10,7 +10,7 @@ from hirescope.jobs.mart_run import MartSettings, run_marts
 from hirescope.jobs.marts import refresh_marts
 from hirescope.jobs.versions import normalise_journal
 from hirescope.marts.market import region_totals, salary_changes, salary_figures
-from hirescope.marts.snapshot import restatements, snapshot_as_spans, snapshot_versions
+from hirescope.marts.snapshot import restatements, snapshot_as_spans
 from hirescope.monitoring.runs import MART_ROW_COUNTERS
 from hirescope.operators.cards import stacked
 from hirescope.plans import clock
@@ -27,7 +27,7 @@ from hirescope.sources.schemas import (
     Table,
 )
 from hirescope.sources.scratch import materialize, scratch_folder
-from hirescope.state.attributes import REGION, STANDARD
+from hirescope.state.attributes import REGION
 
 
 def vacancy_daily_snapshot(
@@ -37,12 +37,16 @@ def vacancy_daily_snapshot(
     return _refreshed(Inputs(spark, data_dir), SNAPSHOT, today)
 
 
-def market_daily_kpis(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
+def market_daily_kpis(
+    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
+) -> DataFrame:
     """Build the market mart: daily counts and salary percentiles per region and profession."""
     return _refreshed(Inputs(spark, data_dir), MARKET, today)
 
 
-def employer_activity(spark: SparkSession, data_dir: str, *, today: date = clock.TODAY) -> DataFrame:
+def employer_activity(
+    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
+) -> DataFrame:
     """Build the employer mart: daily counts per employer and region."""
     return _refreshed(Inputs(spark, data_dir), EMPLOYERS, today)
 
@@ -127,8 +131,8 @@ def late_version_restatement(
     last_refresh_at: datetime = clock.LAST_REFRESH_AT,
 ) -> DataFrame:
     """The snapshot rows of an earlier refresh that versions ingested since would add or change."""
-    versions = snapshot_versions(Inputs(spark, data_dir).versions(*STANDARD))
-    return restatements(versions, last_refresh_day, last_refresh_at)
+    journal, status_map = map(Inputs(spark, data_dir).read, (JOURNAL, STATUS_MAP))
+    return restatements(journal, status_map, last_refresh_day, last_refresh_at)
 
 
 def _refreshed(inputs: Inputs, mart: Table, today: date) -> DataFrame:

@@ -103,7 +103,8 @@ def ingest_run_record(
 
 def ingest_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest run's errors in one line."""
-    return _ingest_runs(Inputs(spark, data_dir), clock.PENDING_END).select("run_id", "error_summary")
+    runs = _ingest_runs(Inputs(spark, data_dir), clock.PENDING_END)
+    return runs.select("run_id", "error_summary")
 
 
 def mart_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:

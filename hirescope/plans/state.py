@@ -80,7 +80,8 @@ def merge_vacancy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     load_state(warehouse)
     offered = warehouse.read(JOURNAL).select("vacancy_id", F.lit(True).alias("was_offered"))
     change = F.col("last_change")
-    action = F.when(change != MIGRATED, change).when(F.col("was_offered"), KEPT).otherwise(UNTOUCHED)
+    unchanged = F.when(F.col("was_offered"), KEPT).otherwise(UNTOUCHED)
+    action = F.when(change != MIGRATED, change).otherwise(unchanged)
     return (
         warehouse.read(STATE)
         .join(offered.distinct(), "vacancy_id", "left")

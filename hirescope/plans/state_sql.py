@@ -90,7 +90,8 @@ STATE_LOAD_COUNTS_BY_RUN = """
 with offers as (
     select vacancy_id, run_id, any_value(turn) as turn,
         max((ifnull(source_modified_at, ingested_at), ingested_at, run_id)) as offer
-    from (select *, (min(ingested_at) over (partition by run_id), run_id) as turn from vacancy_journal)
+    from (select *, (min(ingested_at) over (partition by run_id), run_id) as turn
+        from vacancy_journal)
     group by all
 ),
 judged as (
@@ -138,4 +139,5 @@ with {VERSIONS}, {STATE}
 select status_key, count(*) as version_count, count(distinct vacancy_id) as vacancy_count,
     count(*) filter (raw_id in (select raw_id from state)) as current_vacancy_count,
     min(ingested_at) as first_ingested_at, max(ingested_at) as last_ingested_at
-from versions where status_key not in (select status_raw_norm from status_map) group by status_key"""
+from versions where status_key not in (select status_raw_norm from status_map)
+    group by status_key"""

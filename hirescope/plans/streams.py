@@ -67,7 +67,8 @@ def stream_region_hourly_volumes(
     """Count landing records and versions per region and hour, and return the final counts."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.working_copy()
-    ingest.start_hourly_volumes(replay(inputs, PAGES, "json", batches), warehouse).awaitTermination()
+    pages = replay(inputs, PAGES, "json", batches)
+    ingest.start_hourly_volumes(pages, warehouse).awaitTermination()
     return warehouse.read(schemas.HOURLY_VOLUMES)
 
 

@@ -13,6 +13,7 @@ from hirescope.sources.tables import TableFolder
 _READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "parquet": {}}
 # The default time format of JSON files stops at milliseconds.
 _WRITE_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}, "parquet": {}}
+_MIN_ROWS_PER_FILE = 2000
 
 
 @dataclass(frozen=True)
@@ -47,21 +48,26 @@ class Landing:
 
 
 def land_archive(
-    tables: TableFolder, table: Table, file_format: str = "json", min_files: int = 1
+    tables: TableFolder, table: Table, file_format: str = "json", rows_per_file: int = 0
 ) -> Landing:
-    """An archived table, whole and unchanged, as a landing folder of at least so many files.
-
-    A Parquet table that already has enough files is used where it lies.
-    """
-    spark, rows = tables.spark, tables.read(table)
-    if file_format == "parquet" and len(rows.inputFiles()) >= max(min_files, 2):
-        return Landing(spark, table, tables.path(table), file_format)
-    landing = Landing(spark, table, scratch_folder(spark, "landing"), file_format)
-    landing.deliver(rows, ceil(rows.count() / min_files) if min_files > 1 else 0)
+    """An archived table, whole and unchanged, as a landing folder in scratch."""
+    landing = Landing(tables.spark, table, scratch_folder(tables.spark, "landing"), file_format)
+    landing.deliver(tables.read(table), rows_per_file)
     return landing
 
 
 def replay(tables: TableFolder, table: Table, file_format: str, batches: int) -> DataFrame:
-    """An archived table as a stream that arrives in about so many batches."""
-    landing = land_archive(tables, table, file_format, batches)
+    """An archived table as a stream that arrives in about so many batches.
+
+    Every batch should have files enough to keep all cores busy. A Parquet table that has them is
+    streamed from where it lies; any other is landed first.
+    """
+    rows = tables.read(table)
+    wanted_files = batches * tables.spark.sparkContext.defaultParallelism
+    if file_format == "parquet" and len(rows.inputFiles()) >= max(wanted_files, 2):
+        landing = Landing(tables.spark, table, tables.path(table), file_format)
+    else:
+        size = rows.count()
+        files = batches * max(1, min(wanted_files, size // _MIN_ROWS_PER_FILE) // batches)
+        landing = land_archive(tables, table, file_format, ceil(size / files))
     return landing.stream(ceil(len(landing.read().inputFiles()) / batches))

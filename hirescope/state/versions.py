@@ -4,6 +4,7 @@ A payload is parsed at most once, in the task that scans it, and never enters a
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,12 @@ from hirescope.functions.json_fields import with_json_fields
 from hirescope.functions.text import UNKNOWN
 from hirescope.functions.times import business_day
 from hirescope.operators.latest import latest_per_key
+from hirescope.operators.prefilter import prefiltered
 from hirescope.state.attributes import STANDARD, Attribute
 
 # The order of a vacancy's versions in time. `raw_id` is unique, so there are no ties.
 VERSION_ORDER = ("event_at", "ingested_at", "raw_id")
 
-BROADCAST_IDS_SETTING = "spark.hirescope.maxBroadcastIds"
-DEFAULT_BROADCAST_IDS = 10_000_000
-
 
 def with_event_time(journal: DataFrame) -> DataFrame:
     """Add when a version took effect: its modification time, or its ingest if that is unknown."""
@@ -29,7 +28,7 @@ def with_event_time(journal: DataFrame) -> DataFrame:
 
 def all_versions(journal: DataFrame, attributes: Sequence[Attribute] = STANDARD) -> DataFrame:
     """Every journal row with its event time, and with the attributes in place of the payload."""
-    return _derived(_parsed(with_event_time(journal), attributes), attributes)
+    return with_derived(with_fields(with_event_time(journal), attributes), attributes)
 
 
 def latest_versions(
@@ -44,13 +43,27 @@ def latest_versions(
     only the needed fields are shuffled.
     """
     events = with_event_time(journal)
-    limit = int(journal.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(DEFAULT_BROADCAST_IDS)))
-    if journal.count() <= limit:
-        winners = latest_per_key(events, ["vacancy_id"], order).select("raw_id")
-        latest = _parsed(events.join(F.broadcast(winners), "raw_id", "left_semi"), attributes)
+    winners = latest_per_key(events, ["vacancy_id"], order)
+    only_winners = prefiltered(events, F.col("raw_id"), winners, bounded_by=journal)
+    if only_winners is None:
+        latest = latest_per_key(with_fields(events, attributes), ["vacancy_id"], order)
     else:
-        latest = latest_per_key(_parsed(events, attributes), ["vacancy_id"], order)
-    return _derived(latest, attributes)
+        latest = with_fields(only_winners, attributes)
+    return with_derived(latest, attributes)
+
+
+def without_superseded(journal: DataFrame, since: date) -> DataFrame:
+    """The journal, if that is cheap, without the versions that cannot matter from a day on.
+
+    What stays gives the same state, and the same snapshot for that day, the day before and all
+    later ones, except that vacancies known earlier may seem to have been first seen later.
+    """
+    period = F.greatest("event_dt", F.lit(since - timedelta(days=1)))
+    events = with_event_time(journal)
+    last_events = events.groupBy("vacancy_id", period).agg(F.max("event_at").alias("event_at"))
+    event = F.xxhash64("vacancy_id", "event_at")
+    remaining = prefiltered(events, event, last_events, bounded_by=journal)
+    return journal if remaining is None else remaining
 
 
 def with_status(versions: DataFrame, status_map: DataFrame) -> DataFrame:
@@ -66,13 +79,15 @@ def first_seen(journal: DataFrame) -> DataFrame:
     return events.groupBy("vacancy_id").agg(F.min("event_at").alias("first_seen_at"))
 
 
-def _parsed(journal: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+def with_fields(journal: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Replace the payload by the fields that the attributes read."""
     paths = {name: path for each in attributes for name, path in each.fields.items()}
     types = {name: kind for each in attributes for name, kind in each.types.items()}
     return with_json_fields(journal, "payload", paths, types).drop("payload")
 
 
-def _derived(parsed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+def with_derived(parsed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Add the columns that the attributes derive from their fields."""
     for attribute in attributes:
         parsed = attribute.derive(parsed)
     return parsed

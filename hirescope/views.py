@@ -74,7 +74,8 @@ class Views:
 
     def period_view(self, days: int = business.DEFAULT_PERIOD_DAYS) -> DataFrame:
         """Both trends for the last so many days."""
-        recent = self.release.read(SNAPSHOT).where(F.col("dt") > F.date_sub(F.lit(self.today), days))
+        is_recent = F.col("dt") > F.date_sub(F.lit(self.today), days)
+        recent = self.release.read(SNAPSHOT).where(is_recent)
         trends = self.market_dynamics_daily(), self._salary_trend(recent)
         return business.period_view(*trends, self.today, [days])
 

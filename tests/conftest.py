@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from hirescope.operators.ordered import ROWS_PER_KEY_SETTING
+from hirescope.operators.prefilter import BROADCAST_IDS_SETTING
 from hirescope.session import build_session, session_setting
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP
 from hirescope.sources.warehouse import Warehouse
-from hirescope.state.versions import BROADCAST_IDS_SETTING
 from tests.builders import STATUS_ENTRIES, frame
 
 
