@@ -19,7 +19,9 @@ def identity_groups(versions: DataFrame) -> DataFrame:
     mentions = materialize(
         versions.select("vacancy_id", *IDENTIFIER_PREFIXES)
         .distinct()
-        .select("vacancy_id", F.least(*identifiers).alias("a"), present(*identifiers).alias("named"))
+        .select(
+            "vacancy_id", F.least(*identifiers).alias("a"), present(*identifiers).alias("named")
+        )
         .where(F.col("a").isNotNull())
     )
     links = mentions.select("a", F.explode("named").alias("b"))

@@ -74,7 +74,7 @@ def field_changes(versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return (
         _along_history(versions, TRACKED_FIELDS, hot, before=previous(fields))
         .where(F.col("before") != fields)
-        .select("raw_id", "vacancy_id", F.col("event_at").alias("changed_at"), F.inline(comparisons))
+        .select("*", F.col("event_at").alias("changed_at"), F.inline(comparisons))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("raw_id", "field_name", "vacancy_id", "changed_at", "old_value", "new_value")
     )

@@ -29,7 +29,9 @@ def flow_balance(spans: DataFrame, date_to: date) -> DataFrame:
     """Per day and region: active vacancies at the start and the end, and every flow in between."""
     region, old_region, flow = F.col("region_norm"), F.col("day_before.region_norm"), F.col("flow")
     has_moved = region != old_region
-    inflow = F.when(is_new(), "opened").when(~was_active(), "reactivated").when(has_moved, "moved_in")
+    inflow = (
+        F.when(is_new(), "opened").when(~was_active(), "reactivated").when(has_moved, "moved_in")
+    )
     outflow = F.when(~is_active(), "deactivated").when(has_moved, "moved_out")
 
     def side(where: Column, kind: Column) -> Column:
@@ -44,7 +46,11 @@ def flow_balance(spans: DataFrame, date_to: date) -> DataFrame:
         spans.select(F.col("first_day").alias("dt"), F.inline(sides))
         .where(flow.isNotNull())
         .groupBy("region_norm", "dt")
-        .agg(net.alias("active_end"), net.alias("net"), *(F.count_if(flow == f).alias(f) for f in flows))
+        .agg(
+            net.alias("active_end"),
+            net.alias("net"),
+            *(F.count_if(flow == kind).alias(kind) for kind in flows),
+        )
     )
     days = daily_levels(changes, ["region_norm"], ["active_end"], ["net", *flows], through=date_to)
     active_start = (F.col("active_end") - F.col("net")).alias("active_start")

@@ -8,6 +8,7 @@ from hirescope.functions.numbers import MONEY, percent
 from hirescope.functions.salary import ROUBLE
 from hirescope.functions.text import folded
 from hirescope.marts.market import MARKET_GROUPS
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.ordered import find_hot_keys
 from hirescope.operators.percentiles import counted, weighted_percentiles
 from hirescope.operators.ranking import top_per_group
@@ -25,9 +26,11 @@ def pay_position(state: DataFrame) -> DataFrame:
     offers = materialize(counted(paid, ["employer_key", *MARKET_GROUPS, "salary_mid"]))
     by_market = offers.groupBy(*MARKET_GROUPS, salary).agg(F.sum(copies).alias("copies"))
     medians = materialize(
-        weighted_percentiles(by_market, MARKET_GROUPS, "salary_mid", "copies", {"market_median": 50})
+        weighted_percentiles(
+            by_market, MARKET_GROUPS, "salary_mid", "copies", {"market_median": 50}
+        )
     )
-    ratios = offers.join(medians, list(MARKET_GROUPS)).withColumn(
+    ratios = offers.join(as_lookup(medians), list(MARKET_GROUPS)).withColumn(
         "ratio", salary.cast("double") / median.cast("double")
     )
     return weighted_percentiles(
@@ -64,7 +67,7 @@ def outlying_salaries(state: DataFrame) -> DataFrame:
     is_high, is_low = salary > median * OUTLIER_FACTOR, salary * OUTLIER_FACTOR < median
     direction = F.when(is_high, "high").otherwise("low").alias("direction")
     return (
-        salaried.join(medians, peers)
+        salaried.join(as_lookup(medians), peers)
         .where(is_high | is_low)
         .select(*salaried.columns, "peer_count", median, direction)
     )

@@ -21,6 +21,7 @@ _KLL_SIZE = 1000
 _HLL_BITS = 14
 # A frequent-items sketch of this size miscounts by less than 0.04 % of all rows.
 _TRACKED_TITLES = 10_000
+_FIRST_MERGES = 1000
 
 
 def sketched_salary_percentiles(spans: DataFrame, date_to: date) -> DataFrame:
@@ -64,7 +65,7 @@ def sketched_salary_percentiles(spans: DataFrame, date_to: date) -> DataFrame:
 
 
 def recent_activity(versions: DataFrame, date_to: date, window_days: int = 7) -> DataFrame:
-    """Per region and day: the versions of the trailing days and their distinct owners, estimated."""
+    """Per region and day: the trailing days' versions, and about how many owners they have."""
     owners = {"employer_estimate": "employer_key", "vacancy_estimate": "vacancy_id"}
     last_window = F.least(F.date_add("event_dt", window_days - 1), F.lit(date_to))
     return (
@@ -86,17 +87,27 @@ def recent_activity(versions: DataFrame, date_to: date, window_days: int = 7) ->
 def frequent_titles(versions: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The titles estimated to make up at least that share of all titled versions.
 
-    One pass and no shuffle of titles: each partition sends a sketch of fixed size.
+    One pass and no shuffle of titles: each partition sends a sketch of fixed size. The sketches
+    are merged in two steps, so that no task receives those of all partitions.
     """
-    size = F.lit(_TRACKED_TITLES)
+    size, sketch, count = F.lit(_TRACKED_TITLES), F.col("sketch"), F.col("total_count")
+    leaders = F.call_function("approx_top_k_estimate", sketch, size)
     return (
         versions.select(folded(F.col("title")).alias("title"))
         .where(F.col("title") != "")
+        .withColumn("merger", F.spark_partition_id() % _FIRST_MERGES)
+        .groupBy("merger")
         .agg(
-            F.call_function("approx_top_k", F.col("title"), size, size).alias("leaders"),
+            F.call_function("approx_top_k_accumulate", F.col("title"), size).alias("sketch"),
             F.count("*").alias("total_count"),
         )
-        .select(F.inline("leaders").alias("title", "estimated_count"), "total_count")
+        # Grouping by a constant gives no row, and so no empty sketch, when there are no titles.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.call_function("approx_top_k_combine", sketch, size).alias("sketch"),
+            F.sum(count).alias("total_count"),
+        )
+        .select(F.inline(leaders).alias("title", "estimated_count"), count)
         .where(F.col("estimated_count") >= min_share * F.col("total_count"))
     )
 
@@ -108,10 +119,14 @@ def _aligned_blocks(start: Column, end: Column) -> Column:
         length = F.pow(2, level).cast("int")
         first, after_last = F.ceil(start / length), F.floor(end / length)
         # Of the blocks that fit, only an outer one without its sibling is not part of a larger.
-        unpaired = F.array(F.when(first % 2 == 1, first), F.when(after_last % 2 == 1, after_last - 1))
+        unpaired = F.array(
+            F.when(first % 2 == 1, first), F.when(after_last % 2 == 1, after_last - 1)
+        )
         return F.transform(
             F.filter(unpaired, lambda index: index.isNotNull() & (first < after_last)),
-            lambda index: F.struct((index * length).cast("int").alias("start"), length.alias("length")),
+            lambda index: F.struct(
+                (index * length).cast("int").alias("start"), length.alias("length")
+            ),
         )
 
     levels = F.sequence(F.lit(0), F.ceil(F.log2(end - start)).cast("int"))

@@ -64,7 +64,8 @@ def json_object(
             second_look["complete"]
         )
         parsed = F.get(frame["value"], 0)
-        return F.when(is_complete & (F.size(frame["value"]) == 1) & parsed.isNotNull(), pick(parsed))
+        is_one_object = (F.size(frame["value"]) == 1) & parsed.isNotNull()
+        return F.when(is_complete & is_one_object, pick(parsed))
 
     return once(F.from_json(framed, schema, _STRICT), if_readable)
 

@@ -36,7 +36,8 @@ def member_counts(rows: DataFrame, group: str, column: str) -> DataFrame:
         for batch in batches:
             decode = _shape_decoder()
             counts = Counter()
-            for (key, shape), copies in Counter(zip(batch[group], map(decode, batch[column]))).items():
+            shapes = Counter(zip(batch[group], map(decode, batch[column])))
+            for (key, shape), copies in shapes.items():
                 for path, json_type in {(None, None), *_members(shape)}:
                     counts[key, path, json_type] += copies
             yield pd.DataFrame([(*member, copies) for member, copies in counts.items()])

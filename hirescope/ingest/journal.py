@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.json_walk import payload_digest
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.latest import earliest_per_key
-from hirescope.operators.merge import absent_from
+from hirescope.operators.merge import matching
 from hirescope.operators.ordered import ordered_scan, rows_before
 from hirescope.sources.schemas import JOURNAL, QUARANTINE, RECORD_KEY, VERSION_KEY
 from hirescope.sources.scratch import materialize
@@ -22,7 +23,8 @@ def new_versions(records: DataFrame, journal: DataFrame) -> DataFrame:
     """
     candidates = records.where("is_valid").select(*VERSION_KEY, *RECORD_KEY)
     first_landed = earliest_per_key(candidates, VERSION_KEY, RECORD_KEY)
-    return absent_from(first_landed, journal, VERSION_KEY).select(*RECORD_KEY)
+    stored = matching(journal, candidates, VERSION_KEY)
+    return first_landed.join(stored, list(VERSION_KEY), "left_anti").select(*RECORD_KEY)
 
 
 def with_raw_ids(versions: DataFrame, journal: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def fingerprints(records: DataFrame) -> DataFrame:
         .where(F.col("content_variants") > 1)
     )
     return (
-        digests.join(conflicting, list(VERSION_KEY), "left")
+        digests.join(as_lookup(conflicting), list(VERSION_KEY), "left")
         .fillna(1, "content_variants")
         .select(*RECORD_KEY, "vacancy_id", "payload_sha256", "content_variants")
     )

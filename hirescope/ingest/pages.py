@@ -140,7 +140,7 @@ def _with_record(elements: DataFrame) -> DataFrame:
 
     record = F.coalesce(
         json_object(cut_out, _RECORD, lambda parsed: fields(parsed, F.lit("cut out"))),
-        once(F.from_json(element, f"struct<{_RECORD}, vacancy: struct<{_RECORD}>>"), of_either_form),
+        once(F.from_json(element, _EITHER_FORM), of_either_form),
     )
     member = F.from_json(element, "vacancy string")["vacancy"]
     payload = F.when(form == "cut out", cut_out).when(form == "member", member).otherwise(element)

@@ -91,9 +91,8 @@ def watermark_changes(
     hot = find_hot_keys(offers, REGION_KEY)
     order = ["started_at", "run_id"]
     new, old = F.col("offered"), F.col("old_watermark_value")
-    changes = ordered_scan(steps, REGION_KEY, order, hot, old_watermark_value=max_before(new)).where(
-        F.col("watermark_created") | (new > old)
-    )
+    scanned = ordered_scan(steps, REGION_KEY, order, hot, old_watermark_value=max_before(new))
+    changes = scanned.where(F.col("watermark_created") | (new > old))
     return ordered_scan(changes, REGION_KEY, order, hot, earlier=rows_before()).select(
         *REGION_KEY,
         (F.col("earlier") + 1).cast("int").alias("change_no"),
@@ -115,5 +114,5 @@ def final_watermarks(changes: DataFrame) -> DataFrame:
         F.col("new_watermark_value").alias("watermark_value"),
         F.col("changed_at").alias("updated_at"),
         F.col("changed_by_run_id").alias("updated_by_run_id"),
-        F.when(is_created, "created with the default").otherwise("advanced by ingest").alias("notes"),
+        F.when(is_created, "created by default").otherwise("advanced by ingest").alias("notes"),
     )

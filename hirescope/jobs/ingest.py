@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.json_fields import with_json_fields
 from hirescope.functions.times import parse_setting_time
 from hirescope.ingest.journal import (
     journal_rows,
@@ -17,7 +18,6 @@ from hirescope.ingest.journal import (
 from hirescope.ingest.pages import page_records
 from hirescope.jobs.run_records import Run, record_ingest_runs, recording_ingest_failure
 from hirescope.operators.cards import one_row
-from hirescope.operators.merge import absent_from
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import JOURNAL, QUARANTINE
 from hirescope.sources.scratch import materialize
@@ -62,19 +62,25 @@ def store_records(update: Update, records: DataFrame) -> DataFrame:
 
 def quarantine(update: Update, records: DataFrame) -> DataFrame:
     """Append the invalid records that the quarantine does not hold yet, by page and position."""
-    rejects = absent_from(quarantine_rows(records), update.read(QUARANTINE), QUARANTINE.key)
-    return update.append(QUARANTINE, rejects)
+    rejects = quarantine_rows(records)
+    stored = update.read_matching(QUARANTINE, rejects)
+    return update.append(QUARANTINE, rejects.join(stored, list(QUARANTINE.key), "left_anti"))
 
 
 def run_counters(outcomes: DataFrame) -> DataFrame:
     """Per run: its pages, the window that they were requested for, and what was written."""
-
-    def requested(bound: str):
-        return parse_setting_time(F.get_json_object("request_params", f"$.{bound}"))
-
     page_columns = ["source_system", "page_readable", "http_status", "request_params"]
-    pages = write_summary(outcomes, ["run_id", "page_id", *page_columns])
-    counts = ("items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict", "quarantine_rows")
+    pages = with_json_fields(
+        write_summary(outcomes, ["run_id", "page_id", *page_columns]),
+        "request_params",
+        {"modified_from": "modifiedFrom", "modified_to": "modifiedTo"},
+    )
+    counts = (
+        "items_extracted",
+        "raw_rows_inserted",
+        "raw_rows_skipped_conflict",
+        "quarantine_rows",
+    )
     return pages.groupBy("run_id").agg(
         F.count("*").alias("requests_total"),
         F.count_if(F.col("http_status") < 400).alias("requests_success"),
@@ -82,15 +88,16 @@ def run_counters(outcomes: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in counts),
         *(F.max(name).alias(name) for name in ("max_source_modified_at", "max_ingested_at")),
         F.min("source_system").alias("source_system"),
-        F.min(requested("modifiedFrom")).alias("window_from"),
-        F.max(requested("modifiedTo")).alias("window_to"),
+        F.min(parse_setting_time(F.col("modified_from"))).alias("window_from"),
+        F.max(parse_setting_time(F.col("modified_to"))).alias("window_to"),
     )
 
 
 def _runs_of(pages: DataFrame, run: Run) -> DataFrame:
     """The runs that fetched the pages, or the job's own if the pages are what cannot be read."""
     try:
-        return materialize(pages.groupBy("run_id").agg(F.min("source_system").alias("source_system")))
+        source = F.min("source_system").alias("source_system")
+        return materialize(pages.groupBy("run_id").agg(source))
     except Exception:
         log.warning("the landed pages cannot be read; recording run %s as failed", run.run_id)
         return one_row(pages.sparkSession, run_id=run.run_id)

@@ -16,14 +16,22 @@ from hirescope.marts.snapshot import (
     snapshot_versions,
     vacancy_spans,
 )
+from hirescope.operators.daily import partition_by_week
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import EMPLOYERS, JOURNAL, MARKET, SNAPSHOT, Table
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
+from hirescope.state.attributes import EMPLOYER, PROFESSION, REGION, SALARY, STANDARD, STATUS
 from hirescope.state.versions import with_event_time
 
 ALL_MARTS = (SNAPSHOT, MARKET, EMPLOYERS)
 
+_ATTRIBUTES = {
+    SNAPSHOT: STANDARD,
+    MARKET: (REGION, PROFESSION, STATUS, SALARY),
+    EMPLOYERS: (REGION, EMPLOYER, STATUS),
+}
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -57,7 +65,8 @@ def refresh_marts(
     if not _is_range(date_from, date_to):
         return Refresh(date_from, date_to, {table.name: 0 for table in marts})
     with warehouse.update(inputs) as update:
-        versions = snapshot_versions(read_versions(inputs).where(is_known))
+        needed = [each for each in STANDARD if any(each in _ATTRIBUTES[mart] for mart in marts)]
+        versions = snapshot_versions(read_versions(inputs, needed).where(is_known))
         spans = vacancy_spans(versions, date_to, date_from, look_back=look_back)
         if len(marts) > 1:
             spans = materialize(spans.drop("raw_id", "ingested_at", "event_dt", "status_key"))
@@ -103,8 +112,9 @@ def _replace_days(
 ) -> Refresh:
     def write(table: Table) -> int:
         if table is SNAPSHOT:
-            # The largest table is written where its rows arise; it is never shuffled.
-            rows = daily_snapshot(spans)
+            # The largest table is never shuffled. Its spans are, to spare each task many files.
+            is_long = (date_to - date_from).days > 7
+            rows = daily_snapshot(partition_by_week(spans) if is_long else spans)
         else:
             build = market_kpis if table is MARKET else employer_kpis
             rows = build(spans, date_to).hint("rebalance", "dt")

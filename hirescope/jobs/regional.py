@@ -16,6 +16,7 @@ from hirescope.ingest.watermarks import REGION_KEY
 from hirescope.jobs.ingest import store_records
 from hirescope.jobs.run_records import Run, record_ingest_runs, recording_ingest_failure
 from hirescope.monitoring.runs import REGION_SUFFIX
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.cards import one_row, stacked
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import WATERMARK_HISTORY, WATERMARKS
@@ -69,17 +70,22 @@ def ingest_regions(
         attempted.append(_per_run(windows.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))))
 
         in_window = F.col("source_modified_at").between(F.col("window_from"), F.col("window_to"))
-        selected = valid.join(windows, list(REGION_KEY)).where(in_window)
+        selected = valid.join(as_lookup(windows), list(REGION_KEY)).where(in_window)
 
         def store() -> DataFrame:
             outcomes = store_records(update, stacked(selected, records.where(~F.col("is_valid"))))
             written = write_summary(outcomes.where("is_valid"), REGION_KEY)
-            counters = materialize(windows.join(written, list(REGION_KEY), "left").fillna(0, _COUNTS))
+            counters = materialize(
+                windows.join(written, list(REGION_KEY), "left").fillna(0, _COUNTS)
+            )
             record_ingest_runs(update, _per_run(counters), run)
             return counters
 
         offers = windows.select(
-            *REGION_KEY, "run_id", F.lit(now).alias("started_at"), F.col("window_to").alias("offered")
+            *REGION_KEY,
+            "run_id",
+            F.lit(now).alias("started_at"),
+            F.col("window_to").alias("offered"),
         )
         counters, _ = in_parallel(
             warehouse.spark, store, lambda: advance_watermarks(update, offers, default_watermark)

@@ -68,9 +68,10 @@ def export_report(
 ) -> Report:
     """Write the sheets into a new folder under `output_dir`, one dataset each."""
     views = Views(release, now)
-    status = REPORT_OK if views.data_day else REPORT_NO_DATA
+    data_day = views.data_day or (None if config.flag_empty_marts else views.today)
+    status = REPORT_OK if data_day else REPORT_NO_DATA
     sheets = {
-        "legend": lambda: legend_sheet(release.spark, config, status, views.data_day, now),
+        "legend": lambda: legend_sheet(release.spark, config, status, data_day, now),
         "summary": lambda: views.kpi_cards().withColumn("checked_at", F.lit(now)),
         "top_regions": lambda: views.top_regions().drop(*_DASHBOARD_ONLY),
         "top_professions": lambda: views.top_professions().drop(*_DASHBOARD_ONLY),
@@ -92,4 +93,4 @@ def export_report(
     written = in_parallel(release.spark, *(partial(write, sheet) for sheet in sheets))
     schemas = dict(zip(sheets, written))
     reason = STATUS_REASONS[status]
-    return Report(status, reason, views.data_day, path, file_format, folders, schemas)
+    return Report(status, reason, data_day, path, file_format, folders, schemas)

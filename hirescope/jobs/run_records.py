@@ -21,7 +21,6 @@ from hirescope.monitoring.runs import (
     normal_run_type,
     with_defaults,
 )
-from hirescope.operators.merge import matching
 from hirescope.sources.schemas import RUN_COUNTERS, RUN_RECORD_COLUMNS, RUNS
 from hirescope.sources.warehouse import Update, Warehouse
 
@@ -40,8 +39,7 @@ class Run:
 
 def apply_run_writes(update: Update, writes: DataFrame) -> DataFrame:
     """Upsert writes into the run table and return the records that they touched."""
-    stored = matching(update.read(RUNS), writes, RUNS.key) if update.holds(RUNS) else None
-    return update.upsert(RUNS, apply_writes(writes, stored))
+    return update.upsert(RUNS, apply_writes(writes, update.read_matching(RUNS, writes)))
 
 
 def record_runs(update: Update, records: DataFrame, run: Run, dag_id: str) -> DataFrame:
@@ -58,7 +56,8 @@ def record_runs(update: Update, records: DataFrame, run: Run, dag_id: str) -> Da
     if "finished_at" not in records.columns:
         defaults["finished_at"] = F.lit(utc_now())
     duration = F.coalesce("duration_sec", duration_sec(F.col("finished_at")))
-    return apply_run_writes(update, with_defaults(records, defaults).withColumn("duration_sec", duration))
+    writes = with_defaults(records, defaults).withColumn("duration_sec", duration)
+    return apply_run_writes(update, writes)
 
 
 def record_ingest_runs(update: Update, counters: DataFrame, run: Run) -> DataFrame:

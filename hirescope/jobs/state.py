@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirescope.jobs.versions import read_versions
 from hirescope.operators.checks import require
 from hirescope.operators.latest import latest_per_key
-from hirescope.operators.merge import INSERTED, KEPT, matching, offer_if_newer
+from hirescope.operators.merge import INSERTED, KEPT, offer_if_newer
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import JOURNAL, LEGACY_STATE, STATE, STATUS_MAP, VERSIONS
 from hirescope.sources.scratch import materialize
@@ -56,9 +56,10 @@ def upsert_state(
         latest = with_status(latest_versions(journal), update.read(STATUS_MAP))
     incoming = state_rows(latest)
     offered = journal.select(*STATE.key).distinct()
-    stored = matching(update.read(STATE), offered, STATE.key)
+    stored = update.read_matching(STATE, journal)
     action = F.col("merge_action")
-    changes = offer_if_newer(incoming, stored, STATE.key, order, PRESERVED_COLUMNS).where(action != KEPT)
+    offers = offer_if_newer(incoming, stored, STATE.key, order, PRESERVED_COLUMNS)
+    changes = offers.where(action != KEPT)
 
     def write_and_check():
         written = update.upsert(STATE, changes.withColumn("last_change", action))
@@ -84,7 +85,8 @@ def migrate_state(warehouse: Warehouse) -> DataFrame:
 def repair_legacy_salaries(warehouse: Warehouse, *, whole_only: bool = True) -> DataFrame:
     """Update the legacy rows whose salary disagrees with their raw JSON, and return them."""
     with warehouse.update() as update:
-        repairs = materialize(legacy.salary_repairs(update.read(LEGACY_STATE), whole_only=whole_only))
+        stored = update.read(LEGACY_STATE)
+        repairs = materialize(legacy.salary_repairs(stored, whole_only=whole_only))
         update.upsert(LEGACY_STATE, repairs)
     return repairs
 

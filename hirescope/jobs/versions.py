@@ -4,11 +4,14 @@ The table is a small fraction of the journal. It only saves work: whatever it do
 parsed on the fly. Statuses are looked up on reading, so edits of the lookup apply at once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP, VERSIONS
 from hirescope.sources.warehouse import Release, Warehouse
+from hirescope.state.attributes import STANDARD, Attribute
 from hirescope.state.versions import all_versions, with_status
 
 
@@ -19,10 +22,15 @@ def normalise_journal(warehouse: Warehouse) -> DataFrame:
         return update.append(VERSIONS, all_versions(_not_stored(journal, update)))
 
 
-def read_versions(release: Release) -> DataFrame:
-    """Every version of the release's journal, normalised and with its mapped status."""
-    pending = VERSIONS.conform(all_versions(_not_stored(release.read(JOURNAL), release)))
-    return with_status(release.read(VERSIONS).unionByName(pending), release.read(STATUS_MAP))
+def read_versions(release: Release, attributes: Sequence[Attribute] = STANDARD) -> DataFrame:
+    """Every version of the release's journal, with at least the attributes, and mapped status."""
+    journal = release.read(JOURNAL)
+    if release.holds(VERSIONS):
+        pending = VERSIONS.conform(all_versions(_not_stored(journal, release)))
+        versions = release.read(VERSIONS).unionByName(pending)
+    else:
+        versions = all_versions(journal, attributes)
+    return with_status(versions, release.read(STATUS_MAP))
 
 
 def _not_stored(journal: DataFrame, release: Release) -> DataFrame:

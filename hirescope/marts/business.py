@@ -43,7 +43,9 @@ def market_dynamics(market: DataFrame) -> DataFrame:
         )
         .withColumn("net_change", F.col("new_cnt") - F.col("closed_cnt"))
         .withColumn("active_cnt_prev", day_before("active_cnt"))
-        .withColumn("active_change_pct", percent_change(F.col("active_cnt"), F.col("active_cnt_prev")))
+        .withColumn(
+            "active_change_pct", percent_change(F.col("active_cnt"), F.col("active_cnt_prev"))
+        )
         .withColumn("active_drop_severity", severity)
     )
 

@@ -67,7 +67,9 @@ def salary_figures(
     return figures.withColumns(amounts).withColumnRenamed("value_count", "with_salary")
 
 
-def market_from_changes(changes: DataFrame, date_to: date, date_from: date | None = None) -> DataFrame:
+def market_from_changes(
+    changes: DataFrame, date_to: date, date_from: date | None = None
+) -> DataFrame:
     """The rows of the market mart, from stored `salary_changes` per region and profession."""
     figures = salary_figures(changes, MARKET_GROUPS, MARKET_PERCENTILES, date_to, date_from)
     coverage = F.zeroifnull(percent(F.col("with_salary"), F.col("active_vacancies")))

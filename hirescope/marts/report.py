@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from hirescope.functions.times import BUSINESS_ZONE
 from hirescope.operators.cards import one_row, stacked
 
+SHEETS = ("legend", "summary", "top_regions", "top_professions", "top_employers", "exceptions")
 EXCEPTION_DAYS = 7
 REPORT_OK, REPORT_NO_DATA = "ok", "no_data"
 
-# Texts that readers of the report see: status reasons, comments on signals and sheet names.
+# Texts that readers of the report see: status reasons, comments on signals, notes on sheets.
 STATUS_REASONS = {
     REPORT_OK: "Отчет сформирован на основе актуальных данных.",
     REPORT_NO_DATA: "В витринах нет данных: проверьте их обновление и источники.",
@@ -23,14 +24,6 @@ SIGNAL_COMMENTS = {
     "error": "Критическое падение активных вакансий",
     "warning": "Предупреждение: заметное падение активных вакансий",
 }
-SHEET_NAMES = {
-    "legend": "Легенда",
-    "summary": "Сводка",
-    "top_regions": "Топ регионы",
-    "top_professions": "Топ профессии",
-    "top_employers": "Топ работодатели",
-    "exceptions": "Исключения",
-}
 SHEET_NOTES = {
     "summary": "Главные показатели за последний день витрин",
     "top_regions": "Десять регионов с наибольшим числом активных вакансий",
@@ -42,14 +35,18 @@ SHEET_NOTES = {
 
 @dataclass(frozen=True)
 class ReportConfig:
-    """The report's title, whom to ask about it, and sheet names that differ from the defaults."""
+    """The report's title, whom to ask about it, and sheet names that differ from the defaults.
+
+    Empty marts give an ordinary report of zeros for today, unless `flag_empty_marts` is set.
+    """
 
     title: str = "Состояние рынка труда"
     sheet_names: dict[str, str] = field(default_factory=dict)
     contact: dict[str, str] = field(default_factory=dict)
+    flag_empty_marts: bool = False
 
     def __post_init__(self) -> None:
-        names = [self.sheet_name(sheet) for sheet in SHEET_NAMES]
+        names = [self.sheet_name(sheet) for sheet in SHEETS]
         if len(set(names)) < len(names):
             raise ValueError("every sheet needs a name of its own")
         for name in names:
@@ -58,16 +55,19 @@ class ReportConfig:
 
     @classmethod
     def from_json(cls, text: str) -> "ReportConfig":
-        """Read `{"report": {"title", "sheet_names"}, "contact": {"team", "email", "note"}}`."""
+        """Read the settings under "report", and team, email and note under "contact"."""
         settings = json.loads(text)
         report = settings.get("report", {})
         return cls(
-            report.get("title", cls.title), report.get("sheet_names", {}), settings.get("contact", {})
+            title=report.get("title", cls.title),
+            sheet_names=report.get("sheet_names", {}),
+            contact=settings.get("contact", {}),
+            flag_empty_marts=report.get("flag_empty_marts", False),
         )
 
     def sheet_name(self, sheet: str) -> str:
         """The name under which a sheet is shown and stored."""
-        return self.sheet_names.get(sheet, SHEET_NAMES[sheet])
+        return self.sheet_names.get(sheet, sheet)
 
 
 def exceptions_sheet(dynamics: DataFrame, status: str = REPORT_OK) -> DataFrame:
@@ -98,7 +98,7 @@ def legend_sheet(
     local_time = now.astimezone(ZoneInfo(BUSINESS_ZONE))
     entries = {
         "Название отчета": config.title,
-        "Дата/время формирования": f"{now.astimezone(ZoneInfo(BUSINESS_ZONE)):%Y-%m-%d %H:%M:%S %Z}",
+        "Дата/время формирования": f"{local_time:%Y-%m-%d %H:%M:%S %Z}",
         "Таймзона": BUSINESS_ZONE,
         "Статус отчета": status,
         "Причина статуса": STATUS_REASONS[status],

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.vacancy import is_active
+from hirescope.operators.broadcasts import prefiltered
 from hirescope.operators.daily import each_day
 from hirescope.operators.latest import latest_per_key
-from hirescope.operators.prefilter import prefiltered
 from hirescope.sources.schemas import SNAPSHOT
 from hirescope.state.attributes import Attribute
 from hirescope.state.versions import all_versions, latest_versions, with_event_time, with_status

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.numbers import flag
 from hirescope.marts.snapshot import SNAPSHOT_ORDER
 from hirescope.operators.latest import latest_per_key
 from hirescope.sources.scratch import materialize
@@ -23,7 +24,8 @@ def new_vacancy_counts(versions: DataFrame) -> DataFrame:
     # The version that counts is the last one of the vacancy's first day.
     ranked = versions.withColumn("earliness", -F.unix_date("event_dt"))
     first_days = latest_per_key(ranked, ["vacancy_id"], ["earliness", *SNAPSHOT_ORDER])
-    return first_days.groupBy("region_norm", F.col("event_dt").alias("dt")).agg(F.count("*").alias("new"))
+    day = F.col("event_dt").alias("dt")
+    return first_days.groupBy("region_norm", day).agg(F.count("*").alias("new"))
 
 
 def forecast_new_vacancies(counts: DataFrame, last_known: date) -> DataFrame:
@@ -40,10 +42,11 @@ def forecast_new_vacancies(counts: DataFrame, last_known: date) -> DataFrame:
         return F.sum(new * F.pow(decay, F.floor(age / 7)))
 
     regions = past.groupBy("region_norm").agg(
-        (F.sum(F.when(age < BASELINE_DAYS, new).otherwise(0)) / BASELINE_DAYS).alias("baseline_new"),
+        (F.sum(new * flag(age < BASELINE_DAYS)) / BASELINE_DAYS).alias("baseline_new"),
         decayed_sum(_SHARE_DECAY).alias("volume"),
     )
-    weekdays = past.groupBy(F.weekday("dt").alias("weekday")).agg(decayed_sum(_WEEKLY_DECAY).alias("level"))
+    weekday = F.weekday("dt").alias("weekday")
+    weekdays = past.groupBy(weekday).agg(decayed_sum(_WEEKLY_DECAY).alias("level"))
     share = F.try_divide("volume", past.select(decayed_sum(_SHARE_DECAY)).scalar())
     # Days without a row count as 0, so the weights are those of all weeks since the first day.
     weeks = F.floor(F.date_diff("dt", past.select(F.min("dt")).scalar()) / 7)

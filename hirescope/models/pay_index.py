@@ -91,7 +91,7 @@ def _solve_with_joins(pairs: DataFrame, sweeps: int) -> DataFrame:
             )
     return stacked(
         *(
-            rows.select(F.lit(name).alias("dimension"), F.col(name).alias("member"), "vacancy_count", effect)
+            rows.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "member")
             for name, rows in effects.items()
         )
     )

@@ -43,7 +43,9 @@ def classify_professions(journal: DataFrame, test_from: date) -> DataFrame:
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(train)
     bayes = NaiveBayes(smoothing=0.3, probabilityCol="", rawPredictionCol="")
     model = bayes.fit(labels.transform(encoder.transform(train)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_profession", labels=labels.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_profession", labels=labels.labels
+    )
     predicted = names.transform(model.transform(encoder.transform(vacancies)))
     return predicted.select(*shown, "predicted_profession")
 

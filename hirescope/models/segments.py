@@ -43,7 +43,9 @@ def segment_employers(state: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     def with_features(rows: DataFrame) -> DataFrame:
         return rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    points = with_features(employers.groupBy("vacancy_count", "active_share", "salary_share").count())
+    points = with_features(
+        employers.groupBy("vacancy_count", "active_share", "salary_share").count()
+    )
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="count", seed=seed, tol=0.05).fit(points)

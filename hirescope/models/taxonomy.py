@@ -51,7 +51,8 @@ def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
     cores = _cores(materialize(_main_phrases(words.join(_qualifiers(words), "word", "left_anti"))))
     titles = materialize(counts.join(cores, "title", "left").fillna(UNKNOWN, "core"))
     duties = vacancies.join(titles.select("title", "core"), "title")
-    return titles.join(_occupations(_duty_profiles(duties)), "core", "left").select(
+    occupations = materialize(_occupations(_duty_profiles(duties)))
+    return titles.join(occupations, "core", "left").select(
         "title",
         F.coalesce("occupation", "core").alias("occupation"),
         F.coalesce("duty_family", "core").alias("duty_family"),
@@ -128,14 +129,16 @@ def _qualifiers(words: DataFrame) -> DataFrame:
             F.bit_xor(code).alias("code"), F.collect_set("word").alias("words")
         )
 
-    known = phrases("title").groupBy("code").agg(F.sum("vacancy_count").alias("uses"))
+    known = materialize(phrases("title").groupBy("code").agg(F.sum("vacancy_count").alias("uses")))
     return (
         stacked(phrases("title"), phrases("title", "segment"))
         .select("code", F.explode("words").alias("word"))
         .withColumn("code", F.col("code").bitwiseXOR(code))
+        .where(F.col("code") != 0)
+        .distinct()
         .join(known, "code", "left_semi")
         .groupBy("word")
-        .agg(F.count_distinct("code").alias("decorated"))
+        .agg(F.count("*").alias("decorated"))
         .withColumn("code", code)
         .join(known, "code", "left")
         .where(F.col("decorated") >= F.greatest(F.col("uses") + 1, F.lit(MIN_DECORATED_TITLES)))
@@ -172,7 +175,7 @@ def _cores(titles: DataFrame) -> DataFrame:
         .agg(F.max_by("part", F.struct(length, -start)).alias("core"))
     )
     core = F.coalesce("core", "phrase").alias("core")
-    return titles.join(variants, "phrase", "left").select("title", core)
+    return titles.join(materialize(variants), "phrase", "left").select("title", core)
 
 
 def _duty_profiles(duties: DataFrame) -> DataFrame:

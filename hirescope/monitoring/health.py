@@ -47,7 +47,9 @@ def layer_volumes(
     return (
         fill_calendar(counts, LAYERS)
         .withColumns({f"{n}_prev": day_before(n) for n in LAYERS})
-        .withColumns({f"{n}_diff_pct": percent_change(F.col(n), F.col(f"{n}_prev")) for n in LAYERS})
+        .withColumns(
+            {f"{n}_diff_pct": percent_change(F.col(n), F.col(f"{n}_prev")) for n in LAYERS}
+        )
     )
 
 
@@ -72,11 +74,13 @@ def snapshot_quality(spans: DataFrame, date_to: date) -> DataFrame:
 
 
 def current_quality(daily_quality: DataFrame, state: DataFrame, now: datetime) -> DataFrame:
-    """One row: today's snapshot quality, zeros if the day is missing, and the state's violations."""
+    """One row: today's snapshot quality, zeros for a missing day, and the state's violations."""
     today = business_date(now)
     day = daily_quality.where(F.col("dt") == today).select("total_rows", *_DAY_PERCENTAGES)
     state_counts = violation_counts(state, quality_rules(now)).select(
-        "source_modified_at_future_rows", "source_modified_at_null_rows", "salary_range_invalid_rows"
+        "source_modified_at_future_rows",
+        "source_modified_at_null_rows",
+        "salary_range_invalid_rows",
     )
     return side_by_side(day, state_counts).select(
         F.lit(today).alias("dt"),
@@ -145,7 +149,7 @@ def status_card(fresh: DataFrame, volumes: DataFrame, quality: DataFrame, today:
     unknown_warning = (unknown > UNKNOWN_WARNING_PCT) & ~unknown_error
     severity = F.col("freshness_severity")
     alerts = {
-        "dq_error_count": flag(severity == "error") + flag(volume_error | unknown_error | is_broken),
+        "dq_error_count": flag(severity == "error") + flag(has_error),
         "dq_warning_count": flag(severity == "warning") + flag(volume_warning | unknown_warning),
     }
     return card.withColumns(alerts).drop("critical_emptiness")

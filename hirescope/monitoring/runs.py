@@ -68,7 +68,8 @@ def duration_sec(end: Column) -> Column:
 
 def quality_label(run_status: Column) -> Column:
     """A run's status as dashboards show it."""
-    return F.when(run_status == SUCCESS, "ok").when(run_status == PARTIAL, "warning").otherwise(FAILED)
+    label = F.when(run_status == SUCCESS, "ok").when(run_status == PARTIAL, "warning")
+    return label.otherwise("failed")
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

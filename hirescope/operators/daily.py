@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import flag
+from hirescope.functions.times import week_start
 
 
 def each_day(spans: DataFrame) -> DataFrame:
@@ -20,6 +21,21 @@ def each_day(spans: DataFrame) -> DataFrame:
     return spans.withColumn("dt", _days(F.col("first_day"), F.col("last_day")))
 
 
+def partition_by_week(spans: DataFrame) -> DataFrame:
+    """The spans cut at week boundaries, in partitions of even size that each hold few weeks.
+
+    Laying these out by day grows no partition more than sevenfold, however long the spans are.
+    """
+    week = F.col("_week")
+    weeks = F.sequence(week_start(F.col("first_day")), "last_day", F.expr("interval 7 days"))
+    inside_week = {
+        "first_day": F.greatest("first_day", week),
+        "last_day": F.least("last_day", F.date_add(week, 6)),
+    }
+    pieces = spans.withColumn("_week", F.explode(weeks)).withColumns(inside_week)
+    return pieces.hint("rebalance", "_week").drop("_week")
+
+
 def span_changes(
     spans: DataFrame,
     keys: Sequence[str],

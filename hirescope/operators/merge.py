@@ -5,21 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.sources.scratch import materialize
+
 INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
 
 
 def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key also comes in.
 
-    While the incoming keys are below Spark's broadcast threshold, this filters the stored table
-    as it is scanned and never shuffles it. Beyond that it is an ordinary shuffle join.
+    The distinct incoming keys are written down first, so Spark knows their size. Below its
+    broadcast threshold they filter the stored table as it is scanned, which is then never
+    shuffled. Beyond that it is an ordinary shuffle join.
     """
-    return stored.join(incoming.select(*key), list(key), "left_semi")
-
-
-def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored yet. Only the stored key columns are read."""
-    return incoming.join(matching(stored.select(*key), incoming, key), list(key), "left_anti")
+    keys = materialize(incoming.select(*key).distinct())
+    return stored.join(keys, list(key), "left_semi")
 
 
 def offer_if_newer(

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.sources.files import reads_less_than
 from hirescope.sources.scratch import materialize
 
@@ -91,7 +92,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(keys, None)
     sizes = rows.groupBy(_key_hash(keys).alias("_hash")).count()
     hot = sizes.where(F.col("count") > limit).select("_hash")
-    return HotKeys(keys, None if hot.isEmpty() else materialize(hot))
+    return HotKeys(keys, None if hot.isEmpty() else as_lookup(materialize(hot)))
 
 
 def ordered_scan(
@@ -148,7 +149,7 @@ def _scan_in_blocks(
     }
     return (
         blocks.withColumn("_id", block_id)
-        .join(carried, "_id", "left")
+        .join(as_lookup(carried), "_id", "left")
         .withColumns(results)
         .drop("_id", "_block", "_others")
     )

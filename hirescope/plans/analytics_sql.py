@@ -24,8 +24,8 @@ spells as (
         first(region_norm order by place) as region_norm,
         first(profession_norm order by place) as profession_norm,
         min(event_at) as started_at, last(next_at order by place) as ended_at,
-        count(*) as version_count, {seconds("started_at", f"ifnull(ended_at, {NOW})")}
-            as duration_sec
+        count(*) as version_count,
+        {seconds("started_at", f"ifnull(ended_at, {NOW})")} as duration_sec
     from stretches where is_active group by vacancy_id, breaks
 )"""
 
@@ -90,8 +90,8 @@ VACANCY_REPOSTS = f"with {VERSIONS}, {STATE}, {_REPOSTS} from reposts"
 REPOST_CHAINS = f"""
 with recursive {VERSIONS}, {STATE}, {_REPOSTS},
 family as (
-    select vacancy_id, vacancy_id as root_vacancy_id, 0 as depth, first_seen_at
-        as root_first_seen_at
+    select vacancy_id, vacancy_id as root_vacancy_id, 0 as depth,
+        first_seen_at as root_first_seen_at
     from postings where vacancy_id in (select previous_vacancy_id from reposts)
         and vacancy_id not in (select vacancy_id from reposts)
     union all
@@ -120,9 +120,8 @@ from sides group by dt, counted_in"""
 MARKET_ROLLUP = f"""
 with {VERSIONS}, {SNAPSHOT}
 select dt,
-    ['region_profession', 'region', 'profession',
-        'total'][grouping(region_norm, profession_norm) + 1]
-        as group_level,
+    ['region_profession', 'region', 'profession', 'total']
+        [grouping(region_norm, profession_norm) + 1] as group_level,
     region_norm, profession_norm, count(*) as active_vacancies,
     count(distinct employer_key) as employer_count,
     {money_percentile("salary_mid", "0.50")} as salary_median
@@ -198,8 +197,9 @@ links as materialized (
     from mentions a join mentions b using (raw_id)
 ),
 reach as (from links union select reach.a, links.b from reach join links on reach.b = links.a),
-members as (select a as identifier, min(b) as group_id, count(*) as group_size from reach
-    group by a)
+members as (
+    select a as identifier, min(b) as group_id, count(*) as group_size from reach group by a
+)
 from members join (
     select group_id, count(distinct vacancy_id) as group_vacancies
     from mentions join members using (identifier) group by all

@@ -52,8 +52,8 @@ layer_days as (
     left join layers using (dt) group by dt
 ),
 volumes as (
-    select *, {_change("raw_rows")} as raw_rows_diff_pct, {_change("stg_rows")}
-        as stg_rows_diff_pct,
+    select *, {_change("raw_rows")} as raw_rows_diff_pct,
+        {_change("stg_rows")} as stg_rows_diff_pct,
         {_change("mart_rows")} as mart_rows_diff_pct
     from layer_days left join (
         select dt + 1 as dt, raw_rows as raw_rows_prev, stg_rows as stg_rows_prev,

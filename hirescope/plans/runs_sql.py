@@ -90,8 +90,8 @@ _INGEST_RUNS = f"""
 {RECORDS}, {_FETCHES}, {_STOPS}, {_WINDOWS}, {_TRIES},
 measured as (
     select windows.*, fetches.* exclude (run_id, items_extracted), stop_reason,
-        ifnull(fetches.items_extracted, 0) as items_extracted, ifnull(rejects, 0)
-            as quarantine_rows,
+        ifnull(fetches.items_extracted, 0) as items_extracted,
+        ifnull(rejects, 0) as quarantine_rows,
         [task for task in ['compute_window', 'fetch_pages', 'extract_items', 'write_raw']
             if list_contains(failed, task)] as failed_tasks,
         stop_reason is not distinct from 'http_500_boundary_after_data' as at_boundary,
@@ -267,8 +267,8 @@ offers as (
         partition by source_system, region_code order by started_at, run_id
         rows between unbounded preceding and 1 preceding)) as standing
     from regional where window_source = 'conf'
-        and run_id in (select run_id from tries where task_id = 'write_raw'
-            and task_state = 'success')
+        and run_id in (
+            select run_id from tries where task_id = 'write_raw' and task_state = 'success')
 ),
 changes as (
     select source_system, region_code, standing as old_watermark_value,

@@ -388,4 +388,16 @@ MARKET_CHANGES = Table(
     key=("region_norm", "profession_norm", "active_salary", "dt"),
 )
 
-TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+TABLES = {
+    table.name: table
+    for layer in (
+        (PAGES, FETCH_LOG, SCHEDULER_RUNS, TASK_ATTEMPTS, RUN_WRITES),
+        (STATUS_MAP, STATUS_MAP_EDITS, LEGACY_STATE),
+        (JOURNAL, QUARANTINE, VERSIONS, STATE),
+        (SNAPSHOT, MARKET, EMPLOYERS, MART_PROGRESS, REGION_TOTALS, VERSION_INTERVALS),
+        (RUNS, RUN_TOTALS, WATERMARKS, WATERMARK_HISTORY),
+        (HOURLY_VOLUMES, ERROR_WINDOWS, CLOSURES),
+        (CLOSURE_VERSIONS, MARKET_VERSIONS, MARKET_CHANGES),
+    )
+    for table in layer
+}

@@ -6,7 +6,7 @@ previous release untouched. Publishing needs an atomic folder rename, as HDFS an
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.latest import latest_per_key
+from hirescope.operators.merge import matching
 from hirescope.sources import files
 from hirescope.sources.schemas import Table
 from hirescope.sources.scratch import write_parquet
@@ -62,6 +63,11 @@ class Release:
         newest = latest_per_key(layered, table.key, ["_layer"]).drop("_layer")
         return newest.unionByName(untouched)
 
+    def read_matching(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The table's rows that share its key, or the given columns, with one of the rows."""
+        stored = self.read(table)
+        return matching(stored, rows, key or table.key) if self.holds(table) else stored
+
     def _layers(self, table: Table) -> list[list[str]]:
         return self.layout.get(table.name, [[]])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import non_empty
 from hirescope.functions.vacancy import STATUSES
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.checks import Rules
 from hirescope.operators.ordered import find_hot_keys, max_before, ordered_scan
 from hirescope.sources.schemas import STATE
@@ -82,7 +83,7 @@ def load_counts_by_run(journal: DataFrame) -> DataFrame:
         with_event_time(journal)
         .groupBy("vacancy_id", "run_id")
         .agg(F.max(F.struct("event_at", "ingested_at")).alias("version"))
-        .join(run_starts, "run_id")
+        .join(as_lookup(run_starts), "run_id")
     )
     offer, best = F.struct("version", "run_id"), F.col("best_earlier")
     hot = find_hot_keys(journal, ["vacancy_id"])

@@ -8,6 +8,7 @@ from hirescope.functions.json_fields import with_json_fields
 from hirescope.functions.salary import SALARY_COLUMNS, with_salary
 from hirescope.functions.text import UNKNOWN, first_non_empty, or_unknown
 from hirescope.monitoring.runs import DEFAULT_SOURCE
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.checks import Rules
 from hirescope.sources.schemas import STATE
 
@@ -55,7 +56,8 @@ def migrate(legacy: DataFrame, status_map: DataFrame) -> DataFrame:
         "raw_id": F.lit(None),
         "last_change": F.lit(MIGRATED),
     }
-    lookup = status_map.select("status_raw_norm", F.struct("status_norm", "is_active").alias("mapped"))
+    meaning = F.struct("status_norm", "is_active").alias("mapped")
+    lookup = as_lookup(status_map).select("status_raw_norm", meaning)
     is_entry = vacancy.status_key(F.col("status_raw")) == F.col("status_raw_norm")
     return STATE.conform(legacy.join(lookup, is_entry, "left").withColumns(migrated))
 

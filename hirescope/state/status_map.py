@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.vacancy import STATUSES
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.checks import Rules, conforming
 from hirescope.operators.latest import latest_per_key
 from hirescope.sources.schemas import STATUS_MAP_EDITS
@@ -20,7 +21,9 @@ DEFAULT_STATUS_TEXTS = {
 
 def default_edits(spark: SparkSession) -> DataFrame:
     """The edits that put the `DEFAULT_STATUS_TEXTS` into a lookup."""
-    entries = [(text, *meaning) for meaning, texts in DEFAULT_STATUS_TEXTS.items() for text in texts]
+    entries = [
+        (text, *meaning) for meaning, texts in DEFAULT_STATUS_TEXTS.items() for text in texts
+    ]
     rows = [(edit_id, *entry) for edit_id, entry in enumerate(entries)]
     return spark.createDataFrame(rows, STATUS_MAP_EDITS.ddl)
 
@@ -35,7 +38,9 @@ def apply_edits(status_map: DataFrame, edits: DataFrame) -> DataFrame:
     key, meaning = "status_raw_norm", F.struct("status_norm", "is_active")
     final_edits = latest_per_key(conforming(edits, status_map_rules()), [key], ["edit_id"])
     stored, edited = F.col("stored"), F.col("edited")
-    kind = F.when(stored.isNull(), "inserted").when(edited != stored, "updated").otherwise("unchanged")
+    kind = (
+        F.when(stored.isNull(), "inserted").when(edited != stored, "updated").otherwise("unchanged")
+    )
     return (
         status_map.select(key, meaning.alias("stored"))
         .join(final_edits.select(key, meaning.alias("edited")), key, "full")
@@ -53,8 +58,9 @@ def unmapped_statuses(versions: DataFrame, status_map: DataFrame) -> DataFrame:
     """The status keys that the lookup lacks, with how often and since when they occur."""
     statuses = materialize(versions.select("vacancy_id", *VERSION_ORDER, "status_key"))
     current = vacancies_per_status(latest_per_key(statuses, ["vacancy_id"], VERSION_ORDER))
+    is_entry = F.col("status_key") == F.col("status_raw_norm")
     occurrences = (
-        statuses.join(status_map, F.col("status_key") == F.col("status_raw_norm"), "left_anti")
+        statuses.join(as_lookup(status_map), is_entry, "left_anti")
         .groupBy("status_key")
         .agg(
             F.count("*").alias("version_count"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hirescope.functions.json_fields import with_json_fields
 from hirescope.functions.text import UNKNOWN
 from hirescope.functions.times import business_day
+from hirescope.operators.broadcasts import as_lookup, prefiltered
 from hirescope.operators.latest import latest_per_key
-from hirescope.operators.prefilter import prefiltered
 from hirescope.state.attributes import STANDARD, Attribute
 
 # The order of a vacancy's versions in time. `raw_id` is unique, so there are no ties.
@@ -68,7 +68,7 @@ def without_superseded(journal: DataFrame, since: date) -> DataFrame:
 
 def with_status(versions: DataFrame, status_map: DataFrame) -> DataFrame:
     """Look up each row's `status_key`. An unmapped status is 'UNKNOWN' with a null `is_active`."""
-    lookup = status_map.withColumnRenamed("status_raw_norm", "status_key")
+    lookup = as_lookup(status_map).withColumnRenamed("status_raw_norm", "status_key")
     status = F.coalesce("status_norm", F.lit(UNKNOWN))
     return versions.join(lookup, "status_key", "left").withColumn("status_norm", status)
 

@@ -12,10 +12,12 @@ from hirescope.jobs.ingest import store_records
 from hirescope.sources.schemas import ERROR_WINDOWS, HOURLY_VOLUMES, RECORD_KEY, VERSION_KEY
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
-from hirescope.streaming.runner import start_stream
+from hirescope.streaming.runner import start_stream, thinned
 
 
-def start_ingest(pages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    pages: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append each new version to the journal, and each reject to the quarantine, exactly once.
 
     The stored tables are the memory of what has been seen, so the stream keeps no state and
@@ -48,21 +50,26 @@ def hourly_volumes(pages: DataFrame) -> DataFrame:
     A stream cannot count distinct values inside an aggregate. So each record hands in two
     tickets, one for itself and one for its version, and only the first of equal tickets counts.
     """
-    tickets = F.array(
-        F.struct(F.struct(*RECORD_KEY).alias("record"), F.lit(None).alias("version")),
-        F.struct(F.lit(None).alias("record"), F.struct(*VERSION_KEY).alias("version")),
-    )
-    return (
+    tickets = {
+        **{name: F.when(F.col("for_record"), F.col(name)) for name in RECORD_KEY},
+        **{name: F.when(~F.col("for_record"), F.col(name)) for name in VERSION_KEY},
+    }
+    handed_in = (
         validate_records(unpack_pages(pages))
         .where(F.col("is_valid") & F.col("source_modified_at").isNotNull())
         .select(
             hour_start(F.col("source_modified_at")).alias("hour_start"),
             region_norm(F.col("region_code_raw")).alias("region_norm"),
-            F.inline(tickets),
+            *tickets,
         )
+        .withColumn("for_record", F.explode(F.lit([True, False])))
+        .withColumns(tickets)
+    )
+    return (
+        thinned(handed_in)
         .dropDuplicates()
         .groupBy("hour_start", "region_norm")
-        .agg(F.count("record").alias("record_count"), F.count("version").alias("version_count"))
+        .agg(F.count("page_id").alias("record_count"), F.count("vacancy_id").alias("version_count"))
     )
 
 
@@ -72,7 +79,7 @@ def start_error_windows(
     """Keep the sliding windows of requests and failures current, however late a line comes."""
     return start_stream(
         "error_windows",
-        error_windows(fetch_log),
+        error_windows(thinned(fetch_log)),
         warehouse,
         lambda update, windows: update.upsert(ERROR_WINDOWS, windows),
         interval,

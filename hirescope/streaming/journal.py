@@ -19,7 +19,6 @@ from hirescope.marts.market import MARKET_GROUPS, market_from_changes, salary_ch
 from hirescope.marts.snapshot import snapshot_versions, vacancy_spans
 from hirescope.operators.cards import stacked
 from hirescope.operators.daily import sum_changes
-from hirescope.operators.merge import matching
 from hirescope.sources.schemas import (
     CLOSURE_VERSIONS,
     CLOSURES,
@@ -74,7 +73,8 @@ def start_market(
     date_to: date | None = None,
 ) -> StreamingQuery:
     """Keep the market mart current through `date_to`, by default through the day of each batch."""
-    return start_stream("market", journal, warehouse, partial(market_batch, date_to=date_to), interval)
+    apply_batch = partial(market_batch, date_to=date_to)
+    return start_stream("market", journal, warehouse, apply_batch, interval)
 
 
 def market_batch(update: Update, journal: DataFrame, date_to: date | None = None) -> None:
@@ -112,7 +112,7 @@ def _remember(
     update: Update, table: Table, journal: DataFrame, versions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Store a batch's unseen versions. Return its vacancies' earlier versions, and the new ones."""
-    earlier = update.read(table)
+    earlier = update.read_matching(table, journal, ["vacancy_id"])
     if update.holds(table):
-        earlier = materialize(matching(earlier, journal, ["vacancy_id"]))
+        earlier = materialize(earlier)
     return earlier, update.append(table, versions.join(earlier, "raw_id", "left_anti"))

@@ -4,17 +4,16 @@ Spark's checkpoint guarantees that every batch is delivered at least once. Each
 package gives the same tables when a batch comes twice, which makes that exactly once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.session import session_setting
+from hirescope.session import session_settings
 from hirescope.sources.scratch import scratch_scope
 from hirescope.sources.warehouse import Update, Warehouse
 
-# No row is ever dropped for being late, so stream state keeps growing and belongs on disk.
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,5 +40,25 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(publish)
     )
-    with session_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
+    spark = stream.sparkSession
+    defaults = {
+        # No row is ever dropped for being late, so stream state keeps growing and belongs on disk.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    with session_settings(spark, {key: spark.conf.get(key, v) for key, v in defaults.items()}):
         return writer.start()
+
+
+def thinned(rows: DataFrame) -> DataFrame:
+    """The rows without most repeats inside each partition.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so all copies of a much repeated
+    row would otherwise meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())

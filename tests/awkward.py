@@ -20,7 +20,7 @@ from tests.builders import at
 TIMES = [at(number, hour) for number in (2, 9, 10, 12, 13, 14, 19, 20) for hour in (3, 20.99, 21)]
 SOURCES = ["job_portal", "job_portal", "agency_feed"]
 REGIONS = ["77", "7700000000000", "77", " 66 ", "7", "66a", "Москва ", "ALL", "", "  ", None]
-STATUSES = ["open", "open", " OPEN ", "Идёт набор", "closed", "closed", "\topen", " ", "", "x", None]
+STATUSES = [*["open"] * 2, " OPEN ", "Идёт набор", *["closed"] * 2, "\topen", " ", "", "x", None]
 TITLES = ["Cook", "cook ", "COOK", 'Повар, "шеф"', "", " ", None, 7]
 PROFESSIONS = ["Food", "Food", "Food", " Food ", "food", 'Еда,\r\n"кухня"\\', "", "  ", None]
 BOUNDS = [
@@ -230,7 +230,7 @@ def _run_writes(random: Random, run_ids: list[str]) -> list[dict]:
             started_at=pick(TIMES),
             finished_at=pick([*TIMES, None]),
             window_from=(start := pick(TIMES)),
-            window_to=pick([start + timedelta(hours=hours) for hours in (18, 18, 48, 0, -1)] + [None]),
+            window_to=pick([start + timedelta(hours=n) for n in (18, 18, 48, 0, -1)] + [None]),
             error_summary=pick(["it broke", None]),
             **{name: random.randrange(8) for name in schemas.RUN_COUNTERS},
         )

@@ -22,7 +22,7 @@ def sql_rows(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns and the same rows in any order. Only doubles may differ, in their last digits."""
+    """The same columns and rows, in any order. Only doubles may differ, in their last digits."""
     assert actual.column_names == expected.column_names
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for row, other in zip(got, wanted):

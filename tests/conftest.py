@@ -5,13 +5,20 @@ from pathlib import Path
 
 import pytest
 
+from hirescope.operators.broadcasts import BROADCAST_IDS_SETTING
 from hirescope.operators.ordered import ROWS_PER_KEY_SETTING
-from hirescope.operators.prefilter import BROADCAST_IDS_SETTING
-from hirescope.session import build_session, session_setting
+from hirescope.session import build_session, session_settings
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP
 from hirescope.sources.warehouse import Warehouse
 from tests.builders import STATUS_ENTRIES, frame
 
+AS_IF_LARGE = {
+    ROWS_PER_KEY_SETTING: "5",
+    BROADCAST_IDS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,13 +35,8 @@ def sample_tables() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the ways meant for large data: split hot keys, and broadcast nothing."""
-    with (
-        session_setting(spark, ROWS_PER_KEY_SETTING, "5"),
-        session_setting(spark, BROADCAST_IDS_SETTING, "0"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    """Take the ways meant for large data: split hot keys, and broadcast only tiny lookups."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

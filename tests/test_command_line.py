@@ -99,7 +99,8 @@ def test_a_signal_stops_a_backfill_after_whole_pages(warehouse, landing, monkeyp
 
     monkeypatch.setattr(backfill, "store_records", store_and_signal)
     window = ["--window-from", "2026-01-01", "--window-to", "2026-03-01T00:00:00Z"]
-    assert command(warehouse, "backfill", "--landing", landing, *window, "--records-per-commit", 1) == 0
+    arguments = ["--landing", landing, *window, "--records-per-commit", 1]
+    assert command(warehouse, "backfill", *arguments) == 0
     assert rows_of(warehouse.read(JOURNAL), "vacancy_id") == [("v1",)]
     assert rows_of(warehouse.read(RUNS), "run_status") == [("partial",)]
 

@@ -1,5 +1,7 @@
 """Every named dataset with an exact result against its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hirescope.cli import named_datasets
@@ -13,9 +15,11 @@ from hirescope.plans import (
     state_sql,
     streams_sql,
 )
+from hirescope.session import session_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.comparison import assert_same_rows, connect, sql_rows
+from tests.conftest import AS_IF_LARGE
 
 SQL_MODULES = (
     ingest_sql,
@@ -35,11 +39,15 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
+# The awkward tables go the ways meant for large data, in a session of another time zone.
+SETTINGS = {"awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/St_Johns"}}
+
 # Datasets that have rows, or take decisions, even when there is no input.
 ALWAYS_ANSWERING = (
     "kpi_cards",
     "top_regions",
     "report_exceptions",
+    "business_report_export",
     "state_dq_summary",
     "status_cards",
     "duplicate_key_audit",
@@ -52,31 +60,38 @@ ALWAYS_ANSWERING = (
 
 
 @pytest.fixture(scope="module")
-def awkward_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward tables"), awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-def rows_if_equal_to_sql(spark, name, folder) -> int:
-    actual = DATASETS[name](spark, str(folder)).toArrow()
-    assert_same_rows(actual, sql_rows(connect(folder), STATEMENTS[name]))
-    return actual.num_rows
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert rows_if_equal_to_sql(spark, name, sample_tables / "sf0.01") > 0
+def comparisons(request, spark, sample_tables, tmp_path_factory):
+    """The selected comparisons, running a few at a time because each leaves most cores idle."""
+    folders = {
+        "sample": sample_tables / "sf0.01",
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward tables"), awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+    def rows_if_equal(tables: str, name: str) -> int:
+        session = spark.newSession()
+        with session_settings(session, SETTINGS.get(tables, {})):
+            actual = DATASETS[name](session, str(folders[tables])).toArrow()
+        assert_same_rows(actual, sql_rows(connect(folders[tables]), STATEMENTS[name]))
+        return actual.num_rows
+
+    selected = [
+        (test.callspec.params["tables"], test.callspec.params["name"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(rows_if_equal, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_folder, as_if_large, name):
-    assert rows_if_equal_to_sql(spark, name, awkward_folder) > 0
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_dataset_equals_its_sql(comparisons, tables, name):
+    assert comparisons[tables, name].result() > 0
 
 
 @pytest.mark.parametrize("name", ALWAYS_ANSWERING)
-def test_on_empty_tables(spark, empty_folder, name):
-    rows_if_equal_to_sql(spark, name, empty_folder)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_a_dataset_without_input_equals_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -13,7 +13,7 @@ from hirescope.functions.json_walk import canonical_json, member_counts, payload
 from hirescope.functions.numbers import percent, percent_change
 from hirescope.functions.salary import SALARY_COLUMNS, with_salary
 from hirescope.functions.text import non_blank
-from hirescope.session import session_setting
+from hirescope.session import session_settings
 from tests.builders import frame, rows_of
 
 
@@ -32,7 +32,7 @@ def assert_maps(spark, function, cases: dict, kinds=("string",)):
 
 @pytest.fixture(params=["UTC", "America/St_Johns"])
 def any_session_zone(spark, request):
-    with session_setting(spark, "spark.sql.session.timeZone", request.param):
+    with session_settings(spark, {"spark.sql.session.timeZone": request.param}):
         yield
 
 
@@ -183,10 +183,16 @@ def test_only_strings_inside_an_array_are_its_string_elements(spark):
 @pytest.mark.parametrize(
     ("text", "canonical"),
     [
-        ('{"b": [2.50, 1.0, null], "a": {"y": 1, "x": 2}}', '{"a":{"x":2,"y":1},"b":[2.5,1.0,null]}'),
+        (
+            '{"b": [2.50, 1.0, null], "a": {"y": 1, "x": 2}}',
+            '{"a":{"x":2,"y":1},"b":[2.5,1.0,null]}',
+        ),
         (r'["я\/\u001F\n🔥"]', r'["я/\u001f\n🔥"]'),
         ('{"🔥": 1, "￿": 2}', '{"￿":2,"🔥":1}'),
-        ('{"b": [1.0E-5, 1.5E7], "a": 1E17}', '{"a":100000000000000000.0,"b":[0.00001,15000000.0]}'),
+        (
+            '{"b": [1.0E-5, 1.5E7], "a": 1E17}',
+            '{"a":100000000000000000.0,"b":[0.00001,15000000.0]}',
+        ),
     ],
 )
 def test_digest_is_of_canonical_json(spark, text, canonical):

@@ -129,7 +129,7 @@ def test_the_report_keeps_text_intact_under_display_labels(spark, store, tmp_pat
         with path.open(newline="") as lines:
             return list(csv.reader(lines))
 
-    assert sheet("Топ профессии") == [
+    assert sheet("top_professions") == [
         ["Дата", "Место", "Профессия", "Активные вакансии"],
         ["2026-02-01", "1", profession, "1"],
     ]
@@ -140,13 +140,14 @@ def test_the_report_keeps_text_intact_under_display_labels(spark, store, tmp_pat
     assert rows_of(report.read(spark, "top_employers"), "employer_key") == [(employer,)]
 
 
-def test_a_report_on_empty_marts_says_so(spark, warehouse, tmp_path):
-    report = export_report(warehouse.release(), str(tmp_path), at(5), file_format="parquet")
+def test_a_report_on_empty_marts_can_say_so(spark, warehouse, tmp_path):
+    config = ReportConfig(flag_empty_marts=True)
+    report = export_report(warehouse.release(), str(tmp_path), at(5), config, "parquet")
     assert (report.status, report.data_day) == ("no_data", None)
     assert ("Статус отчета", "no_data") in rows_of(report.read(spark, "legend"))
 
 
-@pytest.mark.parametrize("name", ["../elsewhere", "a/b", "_hidden", "", "Сводка"])
+@pytest.mark.parametrize("name", ["../elsewhere", "a/b", "_hidden", "", "summary"])
 def test_a_sheet_name_must_be_a_folder_of_its_own(name):
     with pytest.raises(ValueError):
         ReportConfig(sheet_names={"legend": name})

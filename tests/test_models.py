@@ -95,7 +95,8 @@ def test_closure_risk_ranks_closing_vacancies_higher(predict):
                 as data_split,
             if(data_split = 'score', null, exists (
                 from versions later where later.vacancy_id = earliest.vacancy_id
-                    and not later.is_active and later.event_at <= earliest.event_at + interval 336 hour
+                    and not later.is_active
+                        and later.event_at <= earliest.event_at + interval 336 hour
             )) as closed_in_14_days
         from (
             select distinct on (vacancy_id) * from versions order by event_at, ingested_at, raw_id
@@ -112,7 +113,8 @@ def test_the_forecast_beats_a_flat_baseline(predict):
     rows = predict(
         models.new_vacancy_forecast,
         """select region_norm, target as dt, count(*) filter (first_seen_dt = target) as actual_new,
-            count(*) filter (first_seen_dt between '2026-01-17' and '2026-02-13') / 28 as baseline_new
+            count(*) filter (first_seen_dt between '2026-01-17' and '2026-02-13') / 28
+                as baseline_new
         from (
             select region_norm, first_seen_dt, date '2026-02-14' + unnest(range(7))::int as target
             from snapshot where dt = first_seen_dt
@@ -120,7 +122,8 @@ def test_the_forecast_beats_a_flat_baseline(predict):
     )
 
     def errors(table):
-        return [(table[name] - table.actual_new).abs().sum() for name in ("forecast_new", "baseline_new")]
+        guesses = ("forecast_new", "baseline_new")
+        return [(table[guess] - table.actual_new).abs().sum() for guess in guesses]
 
     forecast, baseline = errors(rows.groupby("dt").sum(numeric_only=True))
     assert forecast <= 0.5 * baseline
@@ -145,7 +148,8 @@ def test_segments_explain_most_of_the_spread(predict):
     rows = predict(
         models.employer_segments,
         """select employer_key, count(*) as vacancy_count,
-            avg((is_active is true)::int) as active_share, count(salary_mid) / count(*) as salary_share
+            avg((is_active is true)::int) as active_share, count(salary_mid) / count(*)
+                as salary_share
         from state where not starts_with(employer_key, 'UNKNOWN_EMPLOYER:') group by all""",
     )
     points = rows[["active_share", "salary_share"]].assign(size=np.log(rows.vacancy_count))
@@ -159,7 +163,8 @@ def test_segments_explain_most_of_the_spread(predict):
 def test_fewer_distinct_employers_than_segments(spark):
     rows = [("a", True, 1), ("b", True, 1), ("c", True, 1), ("c", True, 1)]
     state = frame(spark, "employer_key string, is_active boolean, salary_mid int", rows)
-    assert rows_of(segment_employers(state), "employer_key", "segment") == [("a", 0), ("b", 0), ("c", 1)]
+    segments = rows_of(segment_employers(state), "employer_key", "segment")
+    assert segments == [("a", 0), ("b", 0), ("c", 1)]
 
 
 @pytest.mark.parametrize(
@@ -167,7 +172,8 @@ def test_fewer_distinct_employers_than_segments(spark):
 )
 def test_pay_indices_minimise_the_penalised_error(spark, options, precision):
     random = Random(5)
-    offers = [(random.choice("ABC"), random.choice("xyz"), random.randint(20, 90)) for _ in range(60)]
+    pick = random.choice
+    offers = [(pick("ABC"), pick("xyz"), random.randint(20, 90)) for _ in range(60)]
     offers += [("island", "only there", 300), ("A", "rare", 10)]
     schema = (
         "region_norm string, profession_norm string, salary_mid decimal(14,2),"
@@ -206,7 +212,8 @@ def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark):
     }
     vacancies += [(title, duties[occupation]) for title, occupation in variants.items()] * 2
     vacancies += [("Трубочист", None), ("№ 5", None), (" ", None), (None, None)]
-    rows = frame(spark, "title string, duty string, is_active boolean", [(*v, True) for v in vacancies])
+    schema = "title string, duty string, is_active boolean"
+    rows = frame(spark, schema, [(*texts, True) for texts in vacancies])
     taxonomy = learn_taxonomy(rows)
     odd_ones = {"Трубочист": "трубочист", "№ 5": "UNKNOWN"}
     assert dict(rows_of(taxonomy, "title", "occupation")) == expected | variants | odd_ones
@@ -215,7 +222,9 @@ def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark):
     assert rows_of(rank_occupations(rows, taxonomy, 1))[0][:4] == (1, "водитель", 56, 5)
 
 
-def test_sample_occupations_are_finer_than_professions_and_far_fewer_than_titles(spark, sample_tables):
+def test_sample_occupations_are_finer_than_professions_and_far_fewer_than_titles(
+    spark, sample_tables
+):
     titles = models.job_title_taxonomy(spark, str(sample_tables / "sf0.1")).toPandas()
     assert titles.title.is_unique
     assert 60 < titles.occupation.nunique() < len(titles) / 10
@@ -244,5 +253,6 @@ def test_awkward_rows_all_get_a_prediction(spark, tmp_path, model):
 )
 def test_with_nothing_to_learn_from(spark, tmp_path, model, expected):
     bare = version(1, "a", at(15), payload='{"status": "open"}')
-    result = model(spark, str(write_tables(tmp_path, {JOURNAL: [bare], STATUS_MAP: STATUS_ENTRIES})))
+    folder = write_tables(tmp_path, {JOURNAL: [bare], STATUS_MAP: STATUS_ENTRIES})
+    result = model(spark, str(folder))
     assert [value for (value,) in rows_of(result, PREDICTIONS[model])] == expected

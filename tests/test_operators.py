@@ -148,7 +148,9 @@ def test_groups_of_a_shuffled_chain_a_ring_and_a_hub(spark):
 
 def test_only_a_strictly_newer_row_is_taken(spark):
     schema = "key string, time int, note string"
-    stored = frame(spark, schema, [(key, 5, "stored") for key in ("older", "tied", "newer", "idle")])
+    stored = frame(
+        spark, schema, [(key, 5, "stored") for key in ("older", "tied", "newer", "idle")]
+    )
     offers = [("older", 4), ("tied", 5), ("newer", 6), ("unseen", 1)]
     incoming = frame(spark, schema, [(*offer, "incoming") for offer in offers])
     offered = offer_if_newer(incoming, stored, ["key"], ["time"], keep=["note"])

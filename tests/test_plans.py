@@ -39,7 +39,9 @@ def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(plan_of, as_if_l
     assert plan.count("from_json(StructField(value,") == 1
     assert "payload" not in shuffled_columns(plan)
     assert "row_number(), 1, Partial" in plan
-    assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    (broadcast,) = re.findall(r"\) BroadcastExchange\nInput.*", plan)
+    assert "status_key" in broadcast and "vacancy_id" not in broadcast
 
 
 def test_only_the_needed_payload_fields_are_parsed(plan_of):
@@ -47,8 +49,10 @@ def test_only_the_needed_payload_fields_are_parsed(plan_of):
     assert "salary_min" in plan and "companycode" not in plan
 
 
-def test_a_page_is_parsed_once(plan_of):
-    assert plan_of(ingest.page_records_extract).count("from_json(StructField(value,") == 1
+def test_a_page_and_a_record_are_each_parsed_once(plan_of):
+    plan = plan_of(ingest.page_records_extract)
+    first_members = re.findall(r"from_json\(StructField\(value,.*?StructField\((\w+)", plan)
+    assert first_members == ["meta", "id"]
 
 
 @pytest.mark.parametrize(

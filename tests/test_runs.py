@@ -94,7 +94,9 @@ def test_mart_runs(spark):
         task_try("broken", MARKER_TASK, "success", file_path="m.json"),
     ]
     names = ("fine", "no report", "broken", "silent")
-    started = frame(spark, SCHEDULER_RUNS, [scheduler_run(run, dag_id="stg_marts") for run in names])
+    started = frame(
+        spark, SCHEDULER_RUNS, [scheduler_run(run, dag_id="stg_marts") for run in names]
+    )
     runs = scheduled_mart_runs(started, frame(spark, TASK_ATTEMPTS, attempts))
     everything = (
         "upstream_failed_tasks=refresh_marts; warning_code=EXCEL_BUILD_FAILED; "

@@ -40,7 +40,8 @@ def test_salary_percentiles(spark, folder):
         f"""with {VERSIONS}, {SNAPSHOT}
         select dt, if(region_norm is null, 'total', 'region'), ifnull(region_norm, 'ALL'),
             list_sort(list(salary_mid))
-        from snapshot where is_active and salary_mid is not null group by dt, rollup (region_norm)"""
+        from snapshot where is_active and salary_mid is not null group by dt,
+            rollup (region_norm)"""
     )
     exact = sorted(groups.fetchall())
     sketched = rows_of(analytics.approx_salary_percentiles(spark, str(folder)))

@@ -47,7 +47,8 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
 def test_a_replay_delivers_every_row_unchanged_in_several_batches(spark, sample_tables, warehouse):
     tables, batches = TableFolder(spark, str(sample_tables / "sf0.001")), []
     stream = replay(tables, PAGES, "json", batches=3)
-    start_stream("copy", stream, warehouse, lambda _, rows: batches.append(rows_of(rows))).awaitTermination()
+    query = start_stream("copy", stream, warehouse, lambda _, rows: batches.append(rows_of(rows)))
+    query.awaitTermination()
     assert len(batches) == 3
     assert sorted(sum(batches, []), key=lambda row: row[0]) == rows_of(tables.read(PAGES))
 
@@ -75,7 +76,8 @@ def test_ingest(warehouse, deliver):
 def test_latest_state(store, deliver):
     warehouse = store()
     start = journal.start_latest_state
-    deliver(start, JOURNAL, version(5, "a", at(300)), version(6, "b", at(2), run_id="z"), crash=True)
+    first = version(5, "a", at(300)), version(6, "b", at(2), run_id="z")
+    deliver(start, JOURNAL, *first, crash=True)
     deliver(start, JOURNAL, version(7, "a", at(1)), version(8, "b", at(2), run_id="a"))
     assert rows_of(warehouse.read(schemas.STATE), "vacancy_id", "raw_id") == [("a", 5), ("b", 8)]
 

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from hirescope.session import in_parallel, session_setting
+from hirescope.session import in_parallel, session_settings
 from hirescope.sources.schemas import Table
 from hirescope.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from hirescope.sources.warehouse import MAX_LAYERS, ConcurrentUpdateError
@@ -97,11 +97,11 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     def location(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
 
-    with session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
-        with session_setting(spark, CHECKPOINT_SETTING, str(tmp_path)):
-            lasting = location(materialize(spark.range(3)))
-            with scratch_scope(spark):
-                passing = location(materialize(spark.range(3)))
-                assert passing.exists()
+    may_be_set_now = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with session_settings(spark, {**may_be_set_now, CHECKPOINT_SETTING: str(tmp_path)}):
+        lasting = location(materialize(spark.range(3)))
+        with scratch_scope(spark):
+            passing = location(materialize(spark.range(3)))
+            assert passing.exists()
     assert tmp_path in lasting.parents
     assert lasting.exists() and not passing.exists()
