@@ -34,7 +34,12 @@ from hirescope.sources.landing import Landing
 from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES, STATUS_MAP_EDITS, TABLES, Table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.state.status_map import default_edits
-from hirescope.streaming.ingest import start_error_windows, start_hourly_volumes, start_ingest
+from hirescope.streaming.ingest import (
+    start_cycle,
+    start_error_windows,
+    start_hourly_volumes,
+    start_ingest,
+)
 from hirescope.streaming.journal import start_closures, start_latest_state, start_market
 from hirescope.views import Views
 
@@ -43,6 +48,7 @@ Option = tuple[str, dict]
 
 STREAMS = {
     "ingest": (PAGES, start_ingest),
+    "cycle": (PAGES, start_cycle),
     "hourly-volumes": (PAGES, start_hourly_volumes),
     "error-windows": (FETCH_LOG, start_error_windows),
     "latest-state": (JOURNAL, start_latest_state),

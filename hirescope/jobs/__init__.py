@@ -1 +1 @@
-"""Batch jobs that change the warehouse. Each publishes all of its writes at once or none."""
+"""Batch jobs that change the warehouse. Each publishes its data at once or not at all."""

@@ -78,9 +78,7 @@ def backfill(
             with warehouse.update() as update:
                 outcomes = store_records(update, records.where(portion))
             finished.append(outcomes)
-        with warehouse.update() as update:
-            record = record_ingest_runs(update, counters(stop_reason), run)
-    return Backfill(stacked(*finished), record)
+    return Backfill(stacked(*finished), record_ingest_runs(warehouse, counters(stop_reason), run))
 
 
 def _page_ranges(records: DataFrame, size: int) -> list[Column]:

@@ -63,7 +63,8 @@ def _pending_work(release: Release, date_to: date) -> tuple[date, int | None]:
         first_days.append(progress.date_to + timedelta(days=1))
         done_raw_id = progress.last_raw_id
         journal = journal.where(F.col("raw_id") > done_raw_id)
-    first_new_day, last_raw_id = journal.agg(F.min("event_dt"), F.max("raw_id")).first()
-    if first_new_day is None:
-        return min(first_days), done_raw_id
-    return min(first_new_day, *first_days), last_raw_id
+    first_day, last_raw_id = journal.agg(
+        F.least(F.min("event_dt"), F.lit(min(first_days))),
+        F.coalesce(F.max("raw_id"), F.lit(done_raw_id)),
+    ).first()
+    return first_day, last_raw_id

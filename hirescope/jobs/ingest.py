@@ -29,17 +29,16 @@ log = logging.getLogger(__name__)
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, run: Run | None = None) -> DataFrame:
     """Ingest the pages and return the counters of every run that fetched one of them.
 
-    Journal, quarantine and the record of each of those runs are published together. Ingesting
-    the same pages again adds nothing and counts their valid records as skipped.
+    Journal and quarantine are published together, and then a record for each of those runs.
+    Ingesting the same pages again adds nothing and counts their valid records as skipped.
     """
     run = run or Run()
-    with (
-        recording_ingest_failure(warehouse, run, "INGEST_FAILED", lambda: _runs_of(pages, run)),
-        warehouse.update() as update,
-    ):
-        outcomes = store_records(update, materialize(page_records(pages, keep_empty_pages=True)))
+    with recording_ingest_failure(warehouse, run, "INGEST_FAILED", lambda: _runs_of(pages, run)):
+        records = materialize(page_records(pages, keep_empty_pages=True))
+        with warehouse.update() as update:
+            outcomes = store_records(update, records)
         counters = materialize(run_counters(outcomes))
-        record_ingest_runs(update, counters, run)
+    record_ingest_runs(warehouse, counters, run)
     return counters
 
 

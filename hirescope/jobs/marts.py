@@ -60,8 +60,11 @@ def refresh_marts(
     inputs = warehouse.release()
     is_known = F.lit(True) if ingested_before is None else F.col("ingested_at") < ingested_before
     if date_from is None or date_to is None:
-        first, last = event_day_range(inputs.read(JOURNAL).where(is_known))
-        date_from, date_to = date_from or first, date_to or last
+        known = with_event_time(inputs.read(JOURNAL).where(is_known))
+        date_from, date_to = known.agg(
+            F.coalesce(F.lit(date_from), F.min("event_dt")),
+            F.coalesce(F.lit(date_to), F.max("event_dt")),
+        ).first()
     if not _is_range(date_from, date_to):
         return Refresh(date_from, date_to, {table.name: 0 for table in marts})
     with warehouse.update(inputs) as update:
@@ -97,12 +100,6 @@ def refresh_from_snapshot(
         return _replace_days(update, marts, spans, date_from, date_to)
 
 
-def event_day_range(journal: DataFrame) -> tuple[date | None, date | None]:
-    """The first and last event day of the journal. No payload is read."""
-    first, last = with_event_time(journal).agg(F.min("event_dt"), F.max("event_dt")).first()
-    return first, last
-
-
 def _is_range(first: date | None, last: date | None) -> bool:
     return first is not None and last is not None and first <= last
 

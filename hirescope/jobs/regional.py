@@ -23,6 +23,7 @@ from hirescope.sources.schemas import WATERMARK_HISTORY, WATERMARKS
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
 
+_ERROR_CODE = "REGIONAL_INGEST_FAILED"
 _COUNTS = ["items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict"]
 
 
@@ -46,50 +47,39 @@ def ingest_regions(
 ) -> RegionalIngest:
     """Ingest the given regions, or all that have a watermark or a record, in one pass.
 
-    Versions, run records, watermarks and their history are published together, so a watermark
-    never passes versions that were not stored. Invalid records cannot be placed in a region's
-    window with certainty; they all go to the quarantine and count for no region.
+    Versions, watermarks and their history are published together, so a watermark never passes
+    versions that were not stored. Invalid records cannot be placed in a region's window with
+    certainty; they all go to the quarantine and count for no region.
     """
     run = run or Run()
     window_end = watermarks.safe_window_end(now, safety_lag_sec)
-    attempted = [one_row(warehouse.spark, run_id=run.run_id)]
-    with (
-        recording_ingest_failure(warehouse, run, "REGIONAL_INGEST_FAILED", lambda: attempted[-1]),
-        warehouse.update() as update,
-    ):
+    base = warehouse.release()
+
+    with recording_ingest_failure(warehouse, run, _ERROR_CODE, lambda: one_row(base.spark)):
         region_code = region_norm(F.col("region_code_raw"))
         records = materialize(page_records(pages).withColumn("region_code", region_code))
-        valid = records.where("is_valid").drop("run_id")
-        stored = update.read(WATERMARKS)
-        wanted = _wanted_regions(valid, stored, regions, run)
+        stored = base.read(WATERMARKS)
+        wanted = _wanted_regions(records.where("is_valid"), stored, regions, run)
         windows = materialize(
             watermarks.region_windows(
                 watermarks.with_watermark(wanted, stored, default_watermark), window_end
             ).withColumn("run_id", labelled(run.run_id + REGION_SUFFIX, F.col("region_code")))
         )
-        attempted.append(_per_run(windows.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))))
-
-        in_window = F.col("source_modified_at").between(F.col("window_from"), F.col("window_to"))
-        selected = valid.join(as_lookup(windows), list(REGION_KEY)).where(in_window)
-
-        def store() -> DataFrame:
-            outcomes = store_records(update, stacked(selected, records.where(~F.col("is_valid"))))
-            written = write_summary(outcomes.where("is_valid"), REGION_KEY)
-            counters = materialize(
-                windows.join(written, list(REGION_KEY), "left").fillna(0, _COUNTS)
-            )
-            record_ingest_runs(update, _per_run(counters), run)
-            return counters
-
-        offers = windows.select(
-            *REGION_KEY,
-            "run_id",
-            F.lit(now).alias("started_at"),
-            F.col("window_to").alias("offered"),
-        )
+
+    nothing_written = windows.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
+    offers = windows.select(
+        *REGION_KEY, "run_id", F.lit(now).alias("started_at"), F.col("window_to").alias("offered")
+    )
+    with (
+        recording_ingest_failure(warehouse, run, _ERROR_CODE, lambda: _per_run(nothing_written)),
+        warehouse.update(base) as update,
+    ):
         counters, _ = in_parallel(
-            warehouse.spark, store, lambda: advance_watermarks(update, offers, default_watermark)
+            base.spark,
+            lambda: _store_windows(update, records, windows),
+            lambda: advance_watermarks(update, offers, default_watermark),
         )
+    record_ingest_runs(warehouse, _per_run(counters), run)
     return RegionalIngest(counters, window_end)
 
 
@@ -106,6 +96,16 @@ def advance_watermarks(
     return changes
 
 
+def _store_windows(update: Update, records: DataFrame, windows: DataFrame) -> DataFrame:
+    """Store the records inside their region's window, and return the windows with counters."""
+    in_window = F.col("source_modified_at").between(F.col("window_from"), F.col("window_to"))
+    valid = records.where("is_valid").drop("run_id")
+    selected = valid.join(as_lookup(windows), list(REGION_KEY)).where(in_window)
+    outcomes = store_records(update, stacked(selected, records.where(~F.col("is_valid"))))
+    written = write_summary(outcomes.where("is_valid"), REGION_KEY)
+    return materialize(windows.join(written, list(REGION_KEY), "left").fillna(0, _COUNTS))
+
+
 def _wanted_regions(
     records: DataFrame, stored: DataFrame, regions: Sequence[str], run: Run
 ) -> DataFrame:

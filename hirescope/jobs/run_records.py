@@ -1,4 +1,8 @@
-"""Keeping the run table, also when a job fails."""
+"""Keeping the run table, also when a job fails.
+
+All jobs write to this table. So a record is published on its own, after the job's data, and a
+job that ends in the meantime never costs another one its work.
+"""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -22,7 +26,7 @@ from hirescope.monitoring.runs import (
     with_defaults,
 )
 from hirescope.sources.schemas import RUN_COUNTERS, RUN_RECORD_COLUMNS, RUNS
-from hirescope.sources.warehouse import Update, Warehouse
+from hirescope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +41,14 @@ class Run:
     started_at: datetime = field(default_factory=utc_now)
 
 
-def apply_run_writes(update: Update, writes: DataFrame) -> DataFrame:
+def apply_run_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """Upsert writes into the run table and return the records that they touched."""
-    return update.upsert(RUNS, apply_writes(writes, update.read_matching(RUNS, writes)))
+    return warehouse.apply(
+        lambda update: update.upsert(RUNS, apply_writes(writes, update.read_matching(RUNS, writes)))
+    )
 
 
-def record_runs(update: Update, records: DataFrame, run: Run, dag_id: str) -> DataFrame:
+def record_runs(warehouse: Warehouse, records: DataFrame, run: Run, dag_id: str) -> DataFrame:
     """Upsert one record per row. What the rows leave open comes from the run, or is 0 or null."""
     defaults = {
         **{name: F.lit(None).cast(RUNS.columns[name]) for name in RUN_RECORD_COLUMNS},
@@ -57,12 +63,12 @@ def record_runs(update: Update, records: DataFrame, run: Run, dag_id: str) -> Da
         defaults["finished_at"] = F.lit(utc_now())
     duration = F.coalesce("duration_sec", duration_sec(F.col("finished_at")))
     writes = with_defaults(records, defaults).withColumn("duration_sec", duration)
-    return apply_run_writes(update, writes)
+    return apply_run_writes(warehouse, writes)
 
 
-def record_ingest_runs(update: Update, counters: DataFrame, run: Run) -> DataFrame:
+def record_ingest_runs(warehouse: Warehouse, counters: DataFrame, run: Run) -> DataFrame:
     """Judge ingest runs by their counters and upsert their records."""
-    return record_runs(update, with_ingest_status(counters), run, INGEST_DAG)
+    return record_runs(warehouse, with_ingest_status(counters), run, INGEST_DAG)
 
 
 @contextmanager
@@ -76,8 +82,7 @@ def recording_ingest_failure(
         first_line = str(error).strip().partition("\n")[0]
         message = f"error_code={error_code} {type(error).__name__}: {first_line}"
         try:
-            with warehouse.update() as update:
-                record_ingest_runs(update, affected().withColumn("failures", F.lit([message])), run)
+            record_ingest_runs(warehouse, affected().withColumn("failures", F.lit([message])), run)
         except Exception:
             log.exception("could not record the failure of run %s", run.run_id)
         raise

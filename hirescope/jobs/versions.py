@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.sources.schemas import JOURNAL, STATUS_MAP, VERSIONS
+from hirescope.sources.schemas import JOURNAL, STATUS_MAP, VERSIONS, Table
 from hirescope.sources.warehouse import Release, Warehouse
 from hirescope.state.attributes import STANDARD, Attribute
 from hirescope.state.versions import all_versions, with_status
@@ -19,23 +19,26 @@ def normalise_journal(warehouse: Warehouse) -> DataFrame:
     """Store the versions that the journal has gained since the last time, and return them."""
     journal = warehouse.read(JOURNAL)
     with warehouse.update() as update:
-        return update.append(VERSIONS, all_versions(_not_stored(journal, update)))
+        return update.append(VERSIONS, all_versions(rows_after(journal, update, VERSIONS)))
 
 
 def read_versions(release: Release, attributes: Sequence[Attribute] = STANDARD) -> DataFrame:
     """Every version of the release's journal, with at least the attributes, and mapped status."""
     journal = release.read(JOURNAL)
     if release.holds(VERSIONS):
-        pending = VERSIONS.conform(all_versions(_not_stored(journal, release)))
+        pending = VERSIONS.conform(all_versions(rows_after(journal, release, VERSIONS)))
         versions = release.read(VERSIONS).unionByName(pending)
     else:
         versions = all_versions(journal, attributes)
     return with_status(versions, release.read(STATUS_MAP))
 
 
-def _not_stored(journal: DataFrame, release: Release) -> DataFrame:
-    """Ingest numbers new rows above all stored ones, so file statistics skip the rest."""
-    if not release.holds(VERSIONS):
+def rows_after(journal: DataFrame, release: Release, table: Table) -> DataFrame:
+    """The journal rows that came after all those in a table derived from it.
+
+    Ingest numbers new rows above all stored ones, so file statistics skip the rest.
+    """
+    if not release.holds(table):
         return journal
-    last_stored = release.read(VERSIONS).agg(F.max("raw_id")).first()[0]
+    last_stored = release.read(table).agg(F.max("raw_id")).first()[0]
     return journal if last_stored is None else journal.where(F.col("raw_id") > last_stored)

@@ -5,14 +5,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.numbers import MONEY
 from hirescope.jobs.cycle import run_cycle
 from hirescope.jobs.mart_run import MartSettings, run_marts
 from hirescope.jobs.marts import refresh_marts
 from hirescope.jobs.versions import normalise_journal
-from hirescope.marts.market import region_totals, salary_changes, salary_figures
-from hirescope.marts.snapshot import restatements, snapshot_as_spans
+from hirescope.marts.market import region_totals
+from hirescope.marts.snapshot import restatements
 from hirescope.monitoring.runs import MART_ROW_COUNTERS
 from hirescope.operators.cards import stacked
+from hirescope.operators.percentiles import counted, weighted_percentiles
 from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.schemas import (
@@ -117,10 +119,10 @@ def pages_to_marts_cycle(
         .groupBy(*key)
         .agg(*(F.sum(n).alias(n) for n in VACANCY_COUNTS), F.count("*").alias("employer_count"))
     )
-    spans = snapshot_as_spans(stored.read(SNAPSHOT), with_day_before=False)
-    changes = materialize(salary_changes(spans, ["region_norm"]))
-    medians = salary_figures(changes, ["region_norm"], {"salary_median": 50}, today)
-    return counts.join(medians.select(*key, "salary_median"), key)
+    paid = stored.read(SNAPSHOT).where("is_active")
+    amounts = materialize(counted(paid, [*key, "salary_mid"]))
+    medians = weighted_percentiles(amounts, key, "salary_mid", "copies", {"salary_median": 50})
+    return counts.join(medians.select(*key, F.col("salary_median").cast(MONEY)), key, "left")
 
 
 def late_version_restatement(

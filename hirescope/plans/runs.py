@@ -76,8 +76,7 @@ def ingest_run_status(
     """Classify each ingest run as success, partial or failed, and upsert its run record."""
     inputs = Inputs(spark, data_dir)
     runs = materialize(_ingest_runs(inputs, now))
-    with inputs.working_copy().update() as update:
-        record_runs(update, runs, Run(), INGEST_DAG)
+    record_runs(inputs.working_copy(), runs, Run(), INGEST_DAG)
     return runs.select(
         "run_id",
         "items_extracted",
@@ -96,9 +95,8 @@ def ingest_run_record(
     """The complete run record of each ingest run: settings, requests and what its pages wrote."""
     inputs = Inputs(spark, data_dir)
     written = write_summary(pending_outcomes(inputs), ["run_id"]).drop("items_extracted")
-    with inputs.working_copy().update() as update:
-        records = record_runs(update, _ingest_runs(inputs, now, written), Run(), INGEST_DAG)
-    return records.drop("write_count")
+    runs = _ingest_runs(inputs, now, written)
+    return record_runs(inputs.working_copy(), runs, Run(), INGEST_DAG).drop("write_count")
 
 
 def ingest_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +127,7 @@ def mart_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the run table from its writes, and return it in the types of the writes."""
     inputs = Inputs(spark, data_dir)
-    with inputs.working_copy().update() as update:
-        records = apply_run_writes(update, inputs.read(RUN_WRITES))
+    records = apply_run_writes(inputs.working_copy(), inputs.read(RUN_WRITES))
     counters = ("duration_sec", *RUN_COUNTERS)
     return records.withColumns({c: F.col(c).cast(RUN_WRITES.columns[c]) for c in counters})
 

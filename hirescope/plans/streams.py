@@ -1,83 +1,86 @@
 """The streams, each run over a replay of its whole input table until nothing is left."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
 from hirescope.plans.state import LOADED_COLUMNS
+from hirescope.session import session_settings
 from hirescope.sources import schemas
+from hirescope.sources.files import reads_less_than
 from hirescope.sources.landing import replay
-from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES, STATUS_MAP, VERSION_KEY
+from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES, STATUS_MAP, VERSION_KEY, Table
+from hirescope.sources.warehouse import Warehouse
 from hirescope.streaming import ingest, journal
 
 REPLAY_BATCHES = 3
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SMALL_INPUT_BYTES = 64 << 20
 
-def stream_ingest_pages(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pages as they land, and return the versions that were appended."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(JOURNAL)
-    ingest.start_ingest(replay(inputs, PAGES, "json", batches), warehouse).awaitTermination()
-    last_stored = inputs.read(JOURNAL).select(F.zeroifnull(F.max("raw_id"))).scalar()
-    appended = warehouse.read(JOURNAL).where(F.col("raw_id") > last_stored)
+    warehouse = _replayed(inputs, PAGES, ingest.start_ingest, JOURNAL)
+    stored_ids = inputs.read(JOURNAL).select(F.zeroifnull(F.max("raw_id")))
+    appended = warehouse.read(JOURNAL).where(F.col("raw_id") > stored_ids.first()[0])
     return appended.select(*VERSION_KEY, "source_modified_at", "page_id")
 
 
-def stream_latest_state(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the state table current from a stream of versions, and return its final rows."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(STATUS_MAP)
-    versions = replay(inputs, JOURNAL, "parquet", batches)
-    journal.start_latest_state(versions, warehouse).awaitTermination()
+    warehouse = _replayed(Inputs(spark, data_dir), JOURNAL, journal.start_latest_state, STATUS_MAP)
     return warehouse.read(schemas.STATE).select("vacancy_id", "raw_id", *LOADED_COLUMNS)
 
 
 def stream_market_kpis(
-    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
 ) -> DataFrame:
     """Keep the market mart current from a stream of versions, and return its final rows."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(STATUS_MAP)
-    versions = replay(inputs, JOURNAL, "parquet", batches)
-    journal.start_market(versions, warehouse, date_to=today).awaitTermination()
+    start = partial(journal.start_market, date_to=today)
+    warehouse = _replayed(Inputs(spark, data_dir), JOURNAL, start, STATUS_MAP)
     return warehouse.read(schemas.MARKET).drop("timezone_name")
 
 
-def stream_vacancy_closures(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def stream_vacancy_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track closures and reopenings from a stream of versions, and return the final counts."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(STATUS_MAP)
-    versions = replay(inputs, JOURNAL, "parquet", batches)
-    journal.start_closures(versions, warehouse).awaitTermination()
+    warehouse = _replayed(Inputs(spark, data_dir), JOURNAL, journal.start_closures, STATUS_MAP)
     return warehouse.read(schemas.CLOSURES)
 
 
-def stream_region_hourly_volumes(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def stream_region_hourly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count landing records and versions per region and hour, and return the final counts."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy()
-    pages = replay(inputs, PAGES, "json", batches)
-    ingest.start_hourly_volumes(pages, warehouse).awaitTermination()
+    warehouse = _replayed(Inputs(spark, data_dir), PAGES, ingest.start_hourly_volumes)
     return warehouse.read(schemas.HOURLY_VOLUMES)
 
 
-def stream_fetch_error_windows(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the request log in sliding hours, and return the final windows."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy()
-    lines = replay(inputs, FETCH_LOG, "json", batches)
-    ingest.start_error_windows(lines, warehouse).awaitTermination()
+    warehouse = _replayed(Inputs(spark, data_dir), FETCH_LOG, ingest.start_error_windows)
     return warehouse.read(schemas.ERROR_WINDOWS)
+
+
+def _replayed(
+    inputs: Inputs,
+    table: Table,
+    start: Callable[[DataFrame, Warehouse], StreamingQuery],
+    *stored: Table,
+) -> Warehouse:
+    """A working copy of the stored tables, after a stream has worked through the whole table."""
+    spark, warehouse = inputs.spark, inputs.working_copy(*stored)
+    partitions = int(spark.conf.get(_PARTITIONS_SETTING))
+    # Partitions of stream state are never merged, and each has a fixed cost in every batch.
+    if reads_less_than(inputs.read(table), _SMALL_INPUT_BYTES):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    rows = replay(inputs, table, "parquet" if table is JOURNAL else "json", REPLAY_BATCHES)
+    with session_settings(spark, {_PARTITIONS_SETTING: str(partitions)}):
+        query = start(rows, warehouse)
+    query.awaitTermination()
+    return warehouse

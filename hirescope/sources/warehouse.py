@@ -6,10 +6,11 @@ previous release untouched. Publishing needs an atomic folder rename, as HDFS an
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import date
 from functools import reduce
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from hirescope.sources.scratch import write_parquet
 # An upsert writes only its own rows, as a layer over the table. Beyond this many layers the
 # table is written anew, which keeps reading cheap.
 MAX_LAYERS = 8
+MAX_ATTEMPTS = 5
+
+T = TypeVar("T")
 
 # Per table its layers, oldest first; per layer its folders.
 Layout = dict[str, list[list[str]]]
@@ -176,8 +180,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish the rows as the table's whole content and return them as stored."""
-        with self.update() as update:
-            return update.replace(table, rows)
+        return self.apply(lambda update: update.replace(table, rows))
 
     @contextmanager
     def update(self, base: Release | None = None) -> Iterator[Update]:
@@ -191,6 +194,14 @@ class Warehouse:
         if update.layout != update.base.layout:
             self._publish(update)
 
+    def apply(self, change: Callable[[Update], T]) -> T:
+        """Publish a change that is quick to make, starting it over if another job came between."""
+        for _ in range(MAX_ATTEMPTS - 1):
+            with suppress(ConcurrentUpdateError), self.update() as update:
+                return change(update)
+        with self.update() as update:
+            return change(update)
+
     def obsolete_folders(self, keep_releases: int = 10) -> list[str]:
         """Data folders that none of the newest releases uses, for a retention policy to act on.
 

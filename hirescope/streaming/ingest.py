@@ -1,5 +1,7 @@
 """Streams over what the feed client lands: pages and the request log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +11,19 @@ from hirescope.functions.vacancy import region_norm
 from hirescope.ingest.fetch_log import error_windows
 from hirescope.ingest.pages import page_records, unpack_pages, validate_records
 from hirescope.jobs.ingest import store_records
-from hirescope.sources.schemas import ERROR_WINDOWS, HOURLY_VOLUMES, RECORD_KEY, VERSION_KEY
+from hirescope.jobs.versions import rows_after
+from hirescope.session import in_parallel
+from hirescope.sources.schemas import (
+    ERROR_WINDOWS,
+    HOURLY_VOLUMES,
+    JOURNAL,
+    MARKET_VERSIONS,
+    RECORD_KEY,
+    VERSION_KEY,
+)
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Update, Warehouse
+from hirescope.streaming.journal import closures_batch, market_batch, state_batch
 from hirescope.streaming.runner import start_stream, thinned
 
 
@@ -31,6 +43,30 @@ def ingest_batch(update: Update, pages: DataFrame) -> None:
     store_records(update, materialize(page_records(pages)))
 
 
+def start_cycle(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    date_to: date | None = None,
+) -> StreamingQuery:
+    """Ingest pages, and publish state, closures and market mart together with their versions.
+
+    Versions that reached the journal in any other way are taken up with the next batch.
+    """
+
+    def apply_batch(update: Update, batch: DataFrame) -> None:
+        ingest_batch(update, batch)
+        versions = rows_after(update.read(JOURNAL), update, MARKET_VERSIONS)
+        in_parallel(
+            update.spark,
+            lambda: state_batch(update, versions),
+            lambda: closures_batch(update, versions),
+            lambda: market_batch(update, versions, date_to),
+        )
+
+    return start_stream("cycle", pages, warehouse, apply_batch, interval)
+
+
 def start_hourly_volumes(
     pages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:

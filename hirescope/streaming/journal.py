@@ -1,4 +1,4 @@
-"""Streams over journal rows, which may arrive in any order.
+"""Streams over all rows of the journal, which may arrive in any order.
 
 A late version can change any part of its vacancy's past, so nothing may be forgotten. What has
 been seen is kept in narrow warehouse tables and not in per-key stream state, where one busy
@@ -101,7 +101,7 @@ def market_batch(update: Update, journal: DataFrame, date_to: date | None = None
     changes = update.replace(MARKET_CHANGES, summed.where(has_effect))
 
     first_missing = [day + timedelta(days=1) for day in update.days(MARKET)[-1:]]
-    first_touched = arrived.agg(F.min("event_dt")).first()[0]
+    first_touched = arrived.where(F.col("event_dt") <= date_to).agg(F.min("event_dt")).first()[0]
     first_day = min(filter(None, [first_touched, *first_missing]), default=None)
     if first_day and first_day <= date_to:
         rows = market_from_changes(changes, date_to, first_day).hint("rebalance", "dt")

@@ -31,8 +31,8 @@ def start_stream(
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.update() as update:
-            apply_batch(update, batch)
+        with scratch_scope(warehouse.spark):
+            warehouse.apply(lambda update: apply_batch(update, batch))
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -45,8 +45,7 @@ def built(spark, sample_tables, tmp_path_factory) -> Warehouse:
     command(warehouse, "normalise")
     command(warehouse, "load-state")
     command(warehouse, "refresh", "--date-to", clock.TODAY)
-    with warehouse.update() as update:
-        apply_run_writes(update, tables.read(RUN_WRITES))
+    apply_run_writes(warehouse, tables.read(RUN_WRITES))
     return warehouse
 
 

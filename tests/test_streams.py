@@ -105,6 +105,16 @@ def test_the_market_is_restated_and_moves_on(store, deliver):
     ]
 
 
+def test_the_cycle_carries_pages_through_to_the_market(store, deliver):
+    warehouse = store(version(1, "a", at(1)), version(2, "b", at(1)))
+    closing = record("a", at(2), status="closed", category={"specialisation": "Food"})
+    deliver(partial(ingest.start_cycle, date_to=day(2)), PAGES, page(1, closing), crash=True)
+    assert rows_of(warehouse.read(schemas.STATE), "raw_id", "is_active") == [(2, True), (3, False)]
+    assert rows_of(warehouse.read(schemas.CLOSURES), "closure_count") == [(0,), (1,)]
+    market = rows_of(warehouse.read(schemas.MARKET), "dt", "active_vacancies", "closed_vacancies")
+    assert market == [(day(1), 2, 0), (day(2), 1, 1)]
+
+
 def test_hourly_volumes(warehouse, deliver):
     first = page(1, record("a", at(1)), record("b", at(300)))
     deliver(ingest.start_hourly_volumes, PAGES, first)

@@ -52,6 +52,18 @@ def test_of_two_updates_of_one_table_the_later_fails(spark, warehouse):
     assert rows_of(warehouse.read(NOTES)) == [(1, "fast")]
 
 
+def test_a_quick_change_starts_over_when_another_job_came_between(spark, warehouse):
+    interruptions = [lambda: warehouse.replace(NOTES, frame(spark, NOTES, [(1, "other job")]))]
+
+    def change(update):
+        update.upsert(NOTES, frame(spark, NOTES, [(2, "this job")]))
+        if interruptions:
+            interruptions.pop()()
+
+    warehouse.apply(change)
+    assert rows_of(warehouse.read(NOTES)) == [(1, "other job"), (2, "this job")]
+
+
 def test_simultaneous_updates_of_different_tables_all_arrive(spark, warehouse, tmp_path):
     tables = [Table(f"table_{number}", NOTES.columns, key=("id",)) for number in range(12)]
 
