@@ -57,7 +57,7 @@ def refresh_marts(
     nothing. Closures on its first day are seen only with `look_back`. With `ingested_before`,
     the marts show what was known at that time.
     """
-    inputs = warehouse.release()
+    inputs, since = warehouse.release(), date_from
     is_known = F.lit(True) if ingested_before is None else F.col("ingested_at") < ingested_before
     if date_from is None or date_to is None:
         known = with_event_time(inputs.read(JOURNAL).where(is_known))
@@ -69,7 +69,7 @@ def refresh_marts(
         return Refresh(date_from, date_to, {table.name: 0 for table in marts})
     with warehouse.update(inputs) as update:
         needed = [each for each in STANDARD if any(each in _ATTRIBUTES[mart] for mart in marts)]
-        versions = snapshot_versions(read_versions(inputs, needed).where(is_known))
+        versions = snapshot_versions(read_versions(inputs, is_known, needed, since))
         spans = vacancy_spans(versions, date_to, date_from, look_back=look_back)
         if len(marts) > 1:
             spans = materialize(spans.drop("raw_id", "ingested_at", "event_dt", "status_key"))
@@ -111,7 +111,7 @@ def _replace_days(
         if table is SNAPSHOT:
             # The largest table is never shuffled. Its spans are, to spare each task many files.
             is_long = (date_to - date_from).days > 7
-            rows = daily_snapshot(partition_by_week(spans) if is_long else spans)
+            rows = daily_snapshot(partition_by_week(spans, "vacancy_id") if is_long else spans)
         else:
             build = market_kpis if table is MARKET else employer_kpis
             rows = build(spans, date_to).hint("rebalance", "dt")

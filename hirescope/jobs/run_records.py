@@ -67,7 +67,7 @@ def record_runs(warehouse: Warehouse, records: DataFrame, run: Run, dag_id: str)
 
 
 def record_ingest_runs(warehouse: Warehouse, counters: DataFrame, run: Run) -> DataFrame:
-    """Judge ingest runs by their counters and upsert their records."""
+    """Classify ingest runs by their counters and upsert their records."""
     return record_runs(warehouse, with_ingest_status(counters), run, INGEST_DAG)
 
 

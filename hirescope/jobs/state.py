@@ -36,7 +36,7 @@ def load_state(warehouse: Warehouse, run_id: str | None = None) -> StateLoad:
     journal = inputs.read(JOURNAL).where(of_run)
     latest = None
     if inputs.holds(VERSIONS):
-        latest = latest_per_key(read_versions(inputs).where(of_run), STATE.key, VERSION_ORDER)
+        latest = latest_per_key(read_versions(inputs, of_run), STATE.key, VERSION_ORDER)
     with warehouse.update(inputs) as update:
         return upsert_state(update, journal, latest=latest)
 

@@ -5,14 +5,15 @@ parsed on the fly. Statuses are looked up on reading, so edits of the lookup app
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP, VERSIONS, Table
 from hirescope.sources.warehouse import Release, Warehouse
 from hirescope.state.attributes import STANDARD, Attribute
-from hirescope.state.versions import all_versions, with_status
+from hirescope.state.versions import all_versions, with_status, without_superseded
 
 
 def normalise_journal(warehouse: Warehouse) -> DataFrame:
@@ -22,14 +23,24 @@ def normalise_journal(warehouse: Warehouse) -> DataFrame:
         return update.append(VERSIONS, all_versions(rows_after(journal, update, VERSIONS)))
 
 
-def read_versions(release: Release, attributes: Sequence[Attribute] = STANDARD) -> DataFrame:
-    """Every version of the release's journal, with at least the attributes, and mapped status."""
-    journal = release.read(JOURNAL)
+def read_versions(
+    release: Release,
+    selected: Column,
+    attributes: Sequence[Attribute] = STANDARD,
+    since: date | None = None,
+) -> DataFrame:
+    """The selected versions of the journal, with at least the attributes, and mapped status.
+
+    The condition may use ids and the ingest time. Versions that do not matter from the day
+    `since` on may be left out.
+    """
+    journal = release.read(JOURNAL).where(selected)
     if release.holds(VERSIONS):
         pending = VERSIONS.conform(all_versions(rows_after(journal, release, VERSIONS)))
-        versions = release.read(VERSIONS).unionByName(pending)
+        versions = release.read(VERSIONS).where(selected).unionByName(pending)
     else:
-        versions = all_versions(journal, attributes)
+        needed = without_superseded(journal, since) if since else journal
+        versions = all_versions(needed, attributes)
     return with_status(versions, release.read(STATUS_MAP))
 
 

@@ -21,8 +21,8 @@ def each_day(spans: DataFrame) -> DataFrame:
     return spans.withColumn("dt", _days(F.col("first_day"), F.col("last_day")))
 
 
-def partition_by_week(spans: DataFrame) -> DataFrame:
-    """The spans cut at week boundaries, in partitions of even size that each hold few weeks.
+def partition_by_week(spans: DataFrame, key: str) -> DataFrame:
+    """The spans cut at week boundaries, in even partitions by ranges of week and key.
 
     Laying these out by day grows no partition more than sevenfold, however long the spans are.
     """
@@ -33,7 +33,7 @@ def partition_by_week(spans: DataFrame) -> DataFrame:
         "last_day": F.least("last_day", F.date_add(week, 6)),
     }
     pieces = spans.withColumn("_week", F.explode(weeks)).withColumns(inside_week)
-    return pieces.hint("rebalance", "_week").drop("_week")
+    return pieces.repartitionByRange("_week", key).drop("_week")
 
 
 def span_changes(

@@ -21,7 +21,9 @@ class Inputs(TableFolder):
 
     def versions(self, *attributes: Attribute, since: date | None = None) -> DataFrame:
         """The normalised journal rows: all of them, or at least those that matter from a day on."""
-        journal = without_superseded(self.read(JOURNAL), since) if since else self.read(JOURNAL)
+        journal = self.read(JOURNAL)
+        if since:
+            journal = without_superseded(journal, since, keep_first=False)
         return self._mapped(all_versions(journal, attributes), attributes)
 
     def state(self, *attributes: Attribute) -> DataFrame:

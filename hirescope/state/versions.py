@@ -52,17 +52,21 @@ def latest_versions(
     return with_derived(latest, attributes)
 
 
-def without_superseded(journal: DataFrame, since: date) -> DataFrame:
+def without_superseded(journal: DataFrame, since: date, *, keep_first: bool = True) -> DataFrame:
     """The journal, if that is cheap, without the versions that cannot matter from a day on.
 
     What stays gives the same state, and the same snapshot for that day, the day before and all
-    later ones, except that vacancies known earlier may seem to have been first seen later.
+    later ones. Without `keep_first`, older vacancies may seem to have been first seen later.
     """
     period = F.greatest("event_dt", F.lit(since - timedelta(days=1)))
+    ends = [F.max("event_at"), F.min("event_at")] if keep_first else [F.max("event_at")]
     events = with_event_time(journal)
-    last_events = events.groupBy("vacancy_id", period).agg(F.max("event_at").alias("event_at"))
-    event = F.xxhash64("vacancy_id", "event_at")
-    remaining = prefiltered(events, event, last_events, bounded_by=journal)
+    kept = (
+        events.groupBy("vacancy_id", period)
+        .agg(F.array_distinct(F.array(*ends)).alias("ends"))
+        .withColumn("event_at", F.explode("ends"))
+    )
+    remaining = prefiltered(events, F.xxhash64("vacancy_id", "event_at"), kept, bounded_by=journal)
     return journal if remaining is None else remaining
 
 

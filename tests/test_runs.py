@@ -1,4 +1,4 @@
-"""The rules that judge runs, on cases worked out by hand."""
+"""The rules that classify runs, on cases worked out by hand."""
 
 from datetime import timedelta
 from decimal import Decimal
