@@ -4,6 +4,7 @@ The functions take normalised versions. `hot` names the vacancies with too many
 task; found on the journal itself, it costs no payload parsing.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -152,6 +153,8 @@ def closure_counts(versions: DataFrame, hot: HotKeys | None = None) -> DataFrame
     )
 
 
-def _along_history(versions: DataFrame, columns, hot: HotKeys | None, **outputs: Running):
+def _along_history(
+    versions: DataFrame, columns: Sequence[str], hot: HotKeys | None, /, **outputs: Running
+) -> DataFrame:
     needed = versions.select("vacancy_id", *VERSION_ORDER, *columns)
     return ordered_scan(needed, ["vacancy_id"], VERSION_ORDER, hot, **outputs)

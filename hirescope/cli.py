@@ -30,7 +30,7 @@ from hirescope.monitoring.runs import DEFAULT_SOURCE, FAILED, MANUAL, REGION_LOO
 from hirescope.plans import analytics, business, health, ingest, marts, models, runs, state, streams
 from hirescope.session import build_session
 from hirescope.sources import files
-from hirescope.sources.landing import Landing
+from hirescope.sources.landing import Landing, ResponseFiles
 from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES, STATUS_MAP_EDITS, TABLES, Table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.state.status_map import default_edits
@@ -102,15 +102,21 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def _time_argument(text: str) -> tuple[str, date | datetime]:
+    name, _, value = text.partition("=")
+    return name, _instant(value) if ":" in value else date.fromisoformat(value)
+
+
 WAREHOUSE = _option("--warehouse", required=True, help="root folder of the stored tables")
 LANDING = (
     _option("--landing", required=True, help="folder of landed files"),
-    _option("--landing-format", choices=("json", "parquet"), default="json"),
+    _option("--landing-format", choices=("json", "parquet", "responses"), default="json"),
 )
+SOURCE = _option("--source-system", default=DEFAULT_SOURCE)
 RUN = (
     _option("--run-id", help="give the same id again to retry a run"),
     _option("--run-type", choices=RUN_TYPES, default=MANUAL),
-    _option("--source-system", default=DEFAULT_SOURCE),
+    SOURCE,
 )
 REGIONS = _option("--region", action="append", default=[], help="may be repeated; default: all")
 NOW = _option("--now", type=_instant, help="the time to work as of; default: the clock")
@@ -331,6 +337,7 @@ def _cycle(spark: SparkSession, options: Options) -> int:
     _option("name", choices=STREAMS),
     WAREHOUSE,
     *LANDING,
+    SOURCE,
     _option("--interval", help="keep running, such as '1 minute'; default: catch up and end"),
     _option("--files-per-batch", type=int),
 )
@@ -357,12 +364,13 @@ def _sql(spark: SparkSession, options: Options) -> None:
 @_command(
     "dataset",
     _option("name", choices=sorted(named_datasets()), metavar="NAME"),
-    _option("--tables", required=True, help="folder of input tables"),
+    _option("--tables", required=True, help="a warehouse, or a folder of NAME.parquet"),
+    _option("--set", type=_time_argument, action="append", default=[], metavar="ARGUMENT=TIME"),
     *RESULT,
 )
 def _dataset(spark: SparkSession, options: Options) -> None:
-    """Show or save a named dataset of a folder of input tables."""
-    _deliver(named_datasets()[options.name](spark, options.tables), options)
+    """Show or save a named dataset. The input tables are not changed."""
+    _deliver(named_datasets()[options.name](spark, options.tables, **dict(options.set)), options)
 
 
 @_command("compact", WAREHOUSE, _option("table", choices=TABLES, metavar="TABLE"))
@@ -379,7 +387,11 @@ def _obsolete(spark: SparkSession, options: Options) -> None:
         print(folder)
 
 
-def _landing(spark: SparkSession, options: Options, table: Table) -> Landing:
+def _landing(spark: SparkSession, options: Options, table: Table) -> Landing | ResponseFiles:
+    if options.landing_format == "responses":
+        if table is not PAGES:
+            raise SystemExit(f"{table.name} does not land as response files")
+        return ResponseFiles(spark, options.landing, options.source_system)
     return Landing(spark, table, options.landing, options.landing_format)
 
 

@@ -8,7 +8,7 @@ import hashlib
 import json
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pandas as pd
@@ -94,7 +94,7 @@ _JSON_TYPES = {
 }
 
 
-def _shape_decoder():
+def _shape_decoder() -> Callable[[str | None], tuple]:
     """A function from JSON text to its shape: nested (name, type or shape) pairs.
 
     Most documents share a shape, so paths are listed once per shape and not once per document.

@@ -10,6 +10,7 @@ from hirescope.functions.json_fields import as_texts, json_object, once, with_fi
 from hirescope.functions.text import labelled, non_blank, non_empty
 from hirescope.functions.times import parse_modified_at
 from hirescope.functions.vacancy import region_norm
+from hirescope.sources.schemas import RECORD_KEY
 
 MISSING_REQUIRED_FIELD = "MISSING_REQUIRED_FIELD"
 
@@ -92,6 +93,15 @@ def page_records(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFra
     return validate_records(extract_records(pages, keep_empty_pages=keep_empty_pages))
 
 
+def record_outlines(pages: DataFrame, *columns: str) -> DataFrame:
+    """Just some columns of `page_records`, empty pages included, for counting without payloads.
+
+    Repeated deliveries are removed from these narrow rows, so no page body enters a shuffle.
+    """
+    records = validate_records(unpack_pages(pages, keep_empty_pages=True))
+    return records.select(*RECORD_KEY, *columns).distinct()
+
+
 def in_source_window(
     records: DataFrame, window_from: datetime, window_to: datetime, regions: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The window of modification times that each ingest run asks for, and the gaps between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import non_empty
@@ -30,7 +30,7 @@ def ingest_windows(scheduler_runs: DataFrame) -> DataFrame:
         .otherwise("invalid")
     )
 
-    def bound(typed, interval_end: str):
+    def bound(typed: Column, interval_end: str) -> Column:
         scheduled = F.coalesce(interval_end, "started_at")
         return F.when(source == "conf", typed).when(source == "interval", scheduled)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirescope.jobs.versions import read_versions
@@ -61,7 +61,7 @@ def upsert_state(
     offers = offer_if_newer(incoming, stored, STATE.key, order, PRESERVED_COLUMNS)
     changes = offers.where(action != KEPT)
 
-    def write_and_check():
+    def write_and_check() -> Row:
         written = update.upsert(STATE, changes.withColumn("last_change", action))
         inserted = F.count_if(F.col("last_change") == INSERTED).alias("inserted")
         return require(written, value_rules(), inserted)

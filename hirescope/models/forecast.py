@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import flag
-from hirescope.marts.snapshot import SNAPSHOT_ORDER
-from hirescope.operators.latest import latest_per_key
 from hirescope.sources.scratch import materialize
+from hirescope.state.attributes import REGION
+from hirescope.state.versions import latest_versions, with_event_time
 
 HORIZON_DAYS = 7
 BASELINE_DAYS = 28
@@ -19,11 +19,11 @@ _WEEKLY_DECAY = 0.6
 _SHARE_DECAY = 0.9
 
 
-def new_vacancy_counts(versions: DataFrame) -> DataFrame:
-    """Per `dt` and region, the vacancies first seen that day, from `snapshot_versions`."""
+def new_vacancy_counts(journal: DataFrame) -> DataFrame:
+    """Per `dt` and region, the number of `new` vacancies: those first seen on that day."""
     # The version that counts is the last one of the vacancy's first day.
-    ranked = versions.withColumn("earliness", -F.unix_date("event_dt"))
-    first_days = latest_per_key(ranked, ["vacancy_id"], ["earliness", *SNAPSHOT_ORDER])
+    ranked = with_event_time(journal).withColumn("earliness", -F.unix_date("event_dt"))
+    first_days = latest_versions(ranked, [REGION], ["earliness", "event_at", "raw_id"])
     day = F.col("event_dt").alias("dt")
     return first_days.groupBy("region_norm", day).agg(F.count("*").alias("new"))
 
@@ -38,7 +38,7 @@ def forecast_new_vacancies(counts: DataFrame, last_known: date) -> DataFrame:
     new, age = F.col("new"), F.date_diff(F.lit(last_known), "dt")
     past = counts.where(age >= 0)
 
-    def decayed_sum(decay: float):
+    def decayed_sum(decay: float) -> Column:
         return F.sum(new * F.pow(decay, F.floor(age / 7)))
 
     regions = past.groupBy("region_norm").agg(

@@ -36,10 +36,13 @@ def classify_professions(journal: DataFrame, test_from: date) -> DataFrame:
         )
     )
     train = features.training_rows(vacancies)
-    labels = StringIndexer(inputCol="actual_profession", outputCol="label").fit(train)
-    if not labels.labels:
+    professions = train.select("actual_profession").distinct().count()
+    if not professions:
         return vacancies.select(*shown, F.lit(None).cast("string").alias("predicted_profession"))
-    size = max(1, _MAX_WEIGHTS // len(labels.labels))
+    size = _MAX_WEIGHTS // professions
+    if not size:
+        raise ValueError(f"{professions} distinct professions are free text, not a set of classes")
+    labels = StringIndexer(inputCol="actual_profession", outputCol="label").fit(train)
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(train)
     bayes = NaiveBayes(smoothing=0.3, probabilityCol="", rawPredictionCol="")
     model = bayes.fit(labels.transform(encoder.transform(train)))

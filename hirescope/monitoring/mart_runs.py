@@ -64,7 +64,7 @@ def with_run_dates(runs: DataFrame) -> DataFrame:
     data interval, the start of the run. If its text cannot be read the run has no dates.
     """
 
-    def rule(source: str, first, last=None):
+    def rule(source: str, first: Column, last: Column | None = None) -> Column:
         days = (first.alias("first"), (first if last is None else last).alias("last"))
         return F.struct(F.lit(source).alias("source"), *days)
 

@@ -12,7 +12,7 @@ from hirescope.ingest.journal import (
     with_outcome,
     write_summary,
 )
-from hirescope.ingest.pages import extract_records, page_records
+from hirescope.ingest.pages import extract_records, page_records, record_outlines
 from hirescope.jobs.backfill import backfill
 from hirescope.jobs.ingest import ingest_pages, quarantine, store_records
 from hirescope.jobs.regional import ingest_regions
@@ -85,10 +85,8 @@ def journal_append_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_outcomes(inputs: Inputs) -> DataFrame:
     """What ingesting the landed pages would do with each record, without writing anything."""
-    records = page_records(inputs.read(PAGES), keep_empty_pages=True).select(
-        *RECORD_KEY, *VERSION_KEY, "run_id", "fetched_at", "source_modified_at", "is_valid"
-    )
-    records = materialize(records)
+    columns = (*VERSION_KEY, "run_id", "fetched_at", "source_modified_at", "is_valid")
+    records = materialize(record_outlines(inputs.read(PAGES), *columns))
     return with_outcome(records, new_versions(records, inputs.read(JOURNAL)))
 
 

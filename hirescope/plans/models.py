@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.marts.snapshot import snapshot_versions
 from hirescope.models.closure import closure_risks
 from hirescope.models.forecast import forecast_new_vacancies, new_vacancy_counts
 from hirescope.models.pay_index import pay_indices
@@ -54,8 +53,8 @@ def new_vacancy_forecast(
     spark: SparkSession, data_dir: str, *, last_known: date = clock.LAST_REFRESH_DAY
 ) -> DataFrame:
     """A week's forecast of new vacancies per region, beside a flat baseline and the actuals."""
-    versions = snapshot_versions(Inputs(spark, data_dir).versions(REGION))
-    return forecast_new_vacancies(new_vacancy_counts(versions), last_known)
+    counts = new_vacancy_counts(Inputs(spark, data_dir).read(JOURNAL))
+    return forecast_new_vacancies(counts, last_known)
 
 
 def employer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.times import request_time_text
 from hirescope.ingest.fetch_log import fetch_counters, stop_reasons
 from hirescope.ingest.journal import write_summary
-from hirescope.ingest.pages import page_records
+from hirescope.ingest.pages import record_outlines
 from hirescope.ingest.run_status import scheduled_ingest_runs
 from hirescope.ingest.watermarks import scheduled_offers
 from hirescope.ingest.windows import ingest_windows, window_gaps
@@ -169,7 +169,8 @@ def run_journal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_runs(inputs: Inputs, now: datetime, written: DataFrame | None = None) -> DataFrame:
     if written is None:
         rejects = F.count_if(~F.col("is_valid")).alias("quarantine_rows")
-        written = page_records(inputs.read(PAGES)).groupBy("run_id").agg(rejects)
+        records = record_outlines(inputs.read(PAGES), "run_id", "is_valid")
+        written = records.groupBy("run_id").agg(rejects)
     logs = map(inputs.read, (SCHEDULER_RUNS, FETCH_LOG, TASK_ATTEMPTS))
     return scheduled_ingest_runs(*logs, written, now)
 

@@ -3,12 +3,16 @@
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hirescope.sources.schemas import Table
 from hirescope.sources.scratch import scratch_folder
 from hirescope.sources.tables import TableFolder
 
+Reader = DataFrameReader | DataStreamReader
+
 # A line that is no delivery at all stops the job; skipping it would lose a page unnoticed.
 _READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "parquet": {}}
 # The default time format of JSON files stops at milliseconds.
@@ -31,22 +35,54 @@ class Landing:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files as they land, oldest first."""
-        reader = self._declare(self.spark.readStream)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a file is ignored when it is a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").load(self.folder)
+        return self._declare(_stream_reader(self.spark, files_per_batch)).load(self.folder)
 
     def deliver(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows to the folder as new files."""
         options = {"maxRecordsPerFile": rows_per_file, **_WRITE_OPTIONS[self.file_format]}
         self.table.conform(rows).write.save(self.folder, self.file_format, "append", **options)
 
-    def _declare(self, reader):
+    def _declare(self, reader: Reader) -> Reader:
         options = _READ_OPTIONS[self.file_format]
         return reader.format(self.file_format).schema(self.table.ddl).options(**options)
 
 
+@dataclass(frozen=True)
+class ResponseFiles:
+    """Response bodies saved just as they came, one per file, at `RUN_ID/PAGE_ID.json`.
+
+    They read as rows of the pages table. The time of a file serves as the time of its fetch.
+    """
+
+    spark: SparkSession
+    folder: str
+    source_system: str
+
+    def read(self) -> DataFrame:
+        """Every page that has landed so far."""
+        return self._pages(self.spark.read)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The pages as they land, oldest first."""
+        return self._pages(_stream_reader(self.spark, files_per_batch))
+
+    def _pages(self, reader: Reader) -> DataFrame:
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        page_id = F.regexp_extract(path, r"/([0-9]+)\.json\z", 1).try_cast("bigint")
+        misnamed = F.raise_error(F.concat(F.lit("not named PAGE_ID.json: "), path))
+        return reader.text(self.folder, wholetext=True, recursiveFileLookup=True).select(
+            F.coalesce(page_id, misnamed).alias("page_id"),
+            F.split_part(path, F.lit("/"), F.lit(-2)).alias("run_id"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.lit(self.source_system).alias("source_system"),
+            F.lit("").alias("endpoint"),
+            F.lit("{}").alias("request_params"),
+            path.alias("request_url"),
+            F.lit(200).alias("http_status"),
+            F.col("value").alias("body"),
+        )
+
+
 def land_archive(
     tables: TableFolder, table: Table, file_format: str = "json", rows_per_file: int = 0
 ) -> Landing:
@@ -62,12 +98,18 @@ def replay(tables: TableFolder, table: Table, file_format: str, batches: int) ->
     Every batch should have files enough to keep all cores busy. A Parquet table that has them is
     streamed from where it lies; any other is landed first.
     """
-    rows = tables.read(table)
+    rows, folders = tables.read(table), tables.release.folders(table)
     wanted_files = batches * tables.spark.sparkContext.defaultParallelism
-    if file_format == "parquet" and len(rows.inputFiles()) >= max(wanted_files, 2):
-        landing = Landing(tables.spark, table, tables.path(table), file_format)
+    if file_format == "parquet" and len(folders) == 1 and len(rows.inputFiles()) > wanted_files:
+        landing = Landing(tables.spark, table, folders[0], file_format)
     else:
         size = rows.count()
         files = batches * max(1, min(wanted_files, size // _MIN_ROWS_PER_FILE) // batches)
         landing = land_archive(tables, table, file_format, ceil(size / files))
     return landing.stream(ceil(len(landing.read().inputFiles()) / batches))
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file is ignored when it is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

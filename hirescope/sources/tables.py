@@ -1,33 +1,39 @@
-"""Input tables kept as NAME.parquet in one folder."""
+"""The input tables of the named datasets."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.sources.schemas import Table
+from hirescope.sources.schemas import TABLES, Table
 from hirescope.sources.scratch import scratch_folder
-from hirescope.sources.warehouse import Warehouse
+from hirescope.sources.warehouse import Release, Warehouse
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A read-only folder of input tables."""
+    """A folder that is only read: a warehouse, or plain tables kept as NAME.parquet."""
 
     spark: SparkSession
     folder: str
 
-    def path(self, table: Table) -> str:
-        """Where the table lies; it may be one file or a folder of files."""
-        return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
+    @cached_property
+    def release(self) -> Release:
+        """The tables as they were when the folder was first looked at."""
+        newest = Warehouse(self.spark, self.folder).release()
+        if newest.number:
+            return newest
+        layout = {name: [[f"{newest.root}/{name}.parquet"]] for name in TABLES}
+        return Release(self.spark, newest.root, 0, layout)
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema. Columns that the files lack are null."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.release.read(table)
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A scratch warehouse that starts out with these tables, without copying their files."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         with warehouse.update() as update:
             for table in tables:
-                update.adopt(table, self.path(table))
+                update.adopt(table, self.release)
         return warehouse

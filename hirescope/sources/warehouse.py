@@ -46,13 +46,17 @@ class Release:
         self.number = number
         self.layout = layout
 
+    def folders(self, table: Table) -> list[str]:
+        """Where the table's files lie."""
+        return [folder for layer in self._layers(table) for folder in layer]
+
     def holds(self, table: Table) -> bool:
         """Whether anything has been written to the table."""
-        return any(self._layers(table))
+        return bool(self.folders(table))
 
     def days(self, table: Table) -> list[date]:
         """The days on which a daily table has rows, in order."""
-        return sorted(_day_of(folder) for layer in self._layers(table) for folder in layer)
+        return sorted(map(_day_of, self.folders(table)))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
@@ -80,9 +84,10 @@ class Release:
             nulls = (f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(table.ddl)
-        if table.daily:
-            reader = reader.option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).selectExpr(*table.columns)
+        if not table.daily:
+            return reader.parquet(*folders)
+        days = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        return days.selectExpr(*table.columns)
 
 
 class Update(Release):
@@ -96,11 +101,17 @@ class Update(Release):
         self.base = base
         self.used: set[str] = set()
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet files the table's content. They stay where and as they are."""
+    def adopt(self, table: Table, source: str | Release) -> None:
+        """Make the Parquet files at a path, or in another release, the table's content.
+
+        The files stay where and as they are.
+        """
         if table.daily:
             raise ValueError(f"{table.name} is stored by day; write it with replace")
-        self._set(table, [[files.qualified(self.spark, path)]])
+        if isinstance(source, Release):
+            self._set(table, source._layers(table))
+        else:
+            self._set(table, [[files.qualified(self.spark, source)]])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content."""

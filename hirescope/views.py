@@ -1,6 +1,6 @@
 """The dashboards' views over one release of the stored tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -122,7 +122,7 @@ class Views:
         return run_log(self.release.read(RUNS))
 
     @cached_property
-    def _last_snapshot_day(self):
+    def _last_snapshot_day(self) -> date:
         return max(self.release.days(SNAPSHOT), default=self.today)
 
     def _newest(self, table: Table, as_in: Table | None = None) -> DataFrame:

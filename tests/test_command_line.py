@@ -11,7 +11,7 @@ from hirescope.jobs import backfill
 from hirescope.jobs.run_records import apply_run_writes
 from hirescope.plans import business_sql, clock, health_sql, runs_sql
 from hirescope.sources.landing import Landing
-from hirescope.sources.schemas import JOURNAL, MARKET, PAGES, RUN_WRITES, RUNS, STATE
+from hirescope.sources.schemas import JOURNAL, MARKET, PAGES, RUN_WRITES, RUNS, SNAPSHOT, STATE
 from hirescope.sources.tables import TableFolder
 from hirescope.sources.warehouse import Warehouse
 from hirescope.views import Views
@@ -70,6 +70,16 @@ def test_sql_reaches_tables_and_views(built, capsys):
     assert "Дата" in shown and "2026-02-20" in shown
 
 
+def test_a_dataset_reads_a_warehouse_as_of_a_given_day_and_leaves_it_alone(built, tmp_path):
+    before = built.release().number
+    arguments = ["--tables", built.root, "--set", "today=2026-02-03", "--save", str(tmp_path / "x")]
+    assert main(["dataset", "vacancies_daily", *arguments]) == 0
+    stored = built.read(SNAPSHOT).where("dt <= '2026-02-03'").groupBy("dt", "region_norm").count()
+    expected = stored.withColumnRenamed("count", "vacancies_count").toArrow()
+    assert_same_rows(pq.read_table(tmp_path / "x"), expected)
+    assert built.release().number == before
+
+
 def test_a_dry_report_writes_nothing(built, tmp_path, capsys):
     assert command(built, "report", "--output", tmp_path, "--dry-run") == 0
     assert "2026-02-20" in capsys.readouterr().out

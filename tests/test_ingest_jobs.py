@@ -11,7 +11,7 @@ from hirescope.jobs.backfill import backfill
 from hirescope.jobs.ingest import ingest_pages
 from hirescope.jobs.regional import ingest_regions
 from hirescope.jobs.run_records import Run
-from hirescope.sources.landing import Landing
+from hirescope.sources.landing import Landing, ResponseFiles
 from hirescope.sources.schemas import (
     JOURNAL,
     PAGES,
@@ -20,6 +20,7 @@ from hirescope.sources.schemas import (
     WATERMARK_HISTORY,
     WATERMARKS,
 )
+from hirescope.streaming.ingest import start_ingest
 from tests.builders import at, frame, page, record, rows_of, version
 
 COUNTERS = ("items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict", "quarantine_rows")
@@ -82,6 +83,22 @@ def test_an_unreadable_landing_file_fails_the_job(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(RUNS), "run_id", "run_status") == [("job", "failed")]
 
 
+def test_plain_response_files_read_as_pages(spark, warehouse, tmp_path):
+    folder = tmp_path / "responses" / "run 1+2"
+    folder.mkdir(parents=True)
+    body = {"results": {"vacancies": [record("я", at(1))]}}
+    (folder / "7.json").write_text(json.dumps(body, indent=2, ensure_ascii=False), "utf-8")
+    responses = ResponseFiles(spark, str(folder.parent), "feed")
+    start_ingest(responses.stream(), warehouse).awaitTermination()
+    stored = rows_of(warehouse.read(JOURNAL), "page_id", "run_id", "source_system", "vacancy_id")
+    assert stored == [(7, "run 1+2", "feed", "я")]
+    assert responses.read().dtypes == list(PAGES.columns.items())
+
+    (folder / "notes.txt").write_text("not a page")
+    with pytest.raises(Exception, match="not named PAGE_ID.json"):
+        responses.read().collect()
+
+
 def test_regions_resume_from_their_watermarks(warehouse, pages):
     lag = timedelta(seconds=300)
     early = ingest_regions(warehouse, pages, at(2) + lag, run=Run("early"))

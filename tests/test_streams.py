@@ -53,6 +53,16 @@ def test_a_replay_delivers_every_row_unchanged_in_several_batches(spark, sample_
     assert sorted(sum(batches, []), key=lambda row: row[0]) == rows_of(tables.read(PAGES))
 
 
+def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, warehouse, tmp_path):
+    rows = frame(spark, JOURNAL, [version(n, f"v{n}", at(1)) for n in range(40)])
+    rows.repartition(20).write.parquet(str(tmp_path / "vacancy_journal.parquet"))
+    stream, sources = replay(TableFolder(spark, str(tmp_path)), JOURNAL, "parquet", batches=2), []
+    paths = stream.select("_metadata.file_path")
+    query = start_stream("copy", paths, warehouse, lambda _, batch: sources.extend(rows_of(batch)))
+    query.awaitTermination()
+    assert len(sources) == 40 and all("vacancy_journal.parquet" in path for (path,) in sources)
+
+
 def test_streamed_ingest_appends_the_versions_of_the_batch_job(spark, sample_tables):
     folder = sample_tables / "sf0.01"
     appended = rows_of(stream_ingest_pages(spark, str(folder)), *schemas.VERSION_KEY, "page_id")
