@@ -373,11 +373,16 @@ def _dataset(spark: SparkSession, options: Options) -> None:
     _deliver(named_datasets()[options.name](spark, options.tables, **dict(options.set)), options)
 
 
-@_command("compact", WAREHOUSE, _option("table", choices=TABLES, metavar="TABLE"))
+@_command(
+    "compact",
+    WAREHOUSE,
+    _option("table", choices=TABLES, metavar="TABLE"),
+    _option("--newest", type=int, help="merge only so many of the newest appends"),
+)
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite a table in files of even size."""
     with Warehouse(spark, options.warehouse).update() as update:
-        update.compact(TABLES[options.table])
+        update.compact(TABLES[options.table], options.newest)
 
 
 @_command("obsolete", WAREHOUSE, _option("--keep-releases", type=int, default=10))

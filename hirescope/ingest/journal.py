@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.json_walk import payload_digest
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.latest import earliest_per_key
-from hirescope.operators.merge import matching
+from hirescope.operators.merge import key_filter
 from hirescope.operators.ordered import ordered_scan, rows_before
 from hirescope.sources.schemas import JOURNAL, QUARANTINE, RECORD_KEY, VERSION_KEY
 from hirescope.sources.scratch import materialize
@@ -23,7 +23,7 @@ def new_versions(records: DataFrame, journal: DataFrame) -> DataFrame:
     """
     candidates = records.where("is_valid").select(*VERSION_KEY, *RECORD_KEY)
     first_landed = earliest_per_key(candidates, VERSION_KEY, RECORD_KEY)
-    stored = matching(journal, candidates, VERSION_KEY)
+    stored = journal.transform(key_filter(candidates, VERSION_KEY))
     return first_landed.join(stored, list(VERSION_KEY), "left_anti").select(*RECORD_KEY)
 
 

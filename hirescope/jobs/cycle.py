@@ -15,7 +15,7 @@ from hirescope.marts.report import ReportConfig
 from hirescope.monitoring.runs import FAILED, INGEST_DAG
 from hirescope.operators.cards import one_row
 from hirescope.sources.schemas import JOURNAL, MART_PROGRESS
-from hirescope.sources.warehouse import Release, Warehouse
+from hirescope.sources.warehouse import Warehouse
 from hirescope.state.versions import with_event_time
 
 
@@ -45,8 +45,9 @@ def run_cycle(
     run = run or Run()
     ingest_runs = ingest_pages(warehouse, pages, run)
     normalise_journal(warehouse)
-    state = load_state(warehouse)
-    first_day, last_raw_id = _pending_work(warehouse.release(), date_to)
+    done_raw_id, done_day = warehouse.read(MART_PROGRESS).first() or (None, None)
+    first_day, last_raw_id = _pending_work(warehouse.read(JOURNAL), done_raw_id, done_day, date_to)
+    state = load_state(warehouse, after_raw_id=done_raw_id)
     settings = MartSettings(str(first_day), str(date_to), source_dag_id=INGEST_DAG, look_back=True)
     mart_run = run_marts(warehouse, settings, output_dir, run, report_config)
     if mart_run.first().run_status != FAILED:
@@ -55,16 +56,15 @@ def run_cycle(
     return Cycle(ingest_runs, state, mart_run)
 
 
-def _pending_work(release: Release, date_to: date) -> tuple[date, int | None]:
+def _pending_work(
+    journal: DataFrame, done_raw_id: int | None, done_day: date | None, date_to: date
+) -> tuple[date, int | None]:
     """The first day of the marts that is out of date, and the journal's greatest `raw_id`."""
-    journal = with_event_time(release.read(JOURNAL))
-    first_days, done_raw_id = [date_to], None
-    if progress := release.read(MART_PROGRESS).first():
-        first_days.append(progress.date_to + timedelta(days=1))
-        done_raw_id = progress.last_raw_id
+    if done_raw_id is not None:
         journal = journal.where(F.col("raw_id") > done_raw_id)
-    first_day, last_raw_id = journal.agg(
-        F.least(F.min("event_dt"), F.lit(min(first_days))),
+    first_missing = min(date_to, done_day + timedelta(days=1)) if done_day else date_to
+    pending = with_event_time(journal).agg(
+        F.least(F.min("event_dt"), F.lit(first_missing)),
         F.coalesce(F.max("raw_id"), F.lit(done_raw_id)),
-    ).first()
-    return first_day, last_raw_id
+    )
+    return tuple(pending.first())

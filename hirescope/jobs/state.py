@@ -29,14 +29,18 @@ class StateLoad:
     updated: int
 
 
-def load_state(warehouse: Warehouse, run_id: str | None = None) -> StateLoad:
-    """Upsert the latest versions of the whole journal, or of one run, into the state table."""
+def load_state(
+    warehouse: Warehouse, run_id: str | None = None, *, after_raw_id: int | None = None
+) -> StateLoad:
+    """Upsert the latest versions of the whole journal, of one run or of its newest rows."""
     inputs = warehouse.release()
-    of_run = F.lit(True) if run_id is None else F.col("run_id") == run_id
-    journal = inputs.read(JOURNAL).where(of_run)
+    selected = F.lit(True) if run_id is None else F.col("run_id") == run_id
+    if after_raw_id is not None:
+        selected &= F.col("raw_id") > after_raw_id
+    journal = inputs.read(JOURNAL).where(selected)
     latest = None
     if inputs.holds(VERSIONS):
-        latest = latest_per_key(read_versions(inputs, of_run), STATE.key, VERSION_ORDER)
+        latest = latest_per_key(read_versions(inputs, selected), STATE.key, VERSION_ORDER)
     with warehouse.update(inputs) as update:
         return upsert_state(update, journal, latest=latest)
 

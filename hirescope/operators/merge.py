@@ -1,6 +1,6 @@
 """Comparing incoming rows with a stored table that is usually far larger."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,15 @@ from hirescope.sources.scratch import materialize
 INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
 
 
-def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key also comes in.
+def key_filter(incoming: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the stored rows whose key also comes in.
 
     The distinct incoming keys are written down first, so Spark knows their size. Below its
-    broadcast threshold they filter the stored table as it is scanned, which is then never
+    broadcast threshold they filter a stored table as it is scanned, which is then never
     shuffled. Beyond that it is an ordinary shuffle join.
     """
     keys = materialize(incoming.select(*key).distinct())
-    return stored.join(keys, list(key), "left_semi")
+    return lambda stored: stored.join(keys, list(key), "left_semi")
 
 
 def offer_if_newer(

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,29 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The files behind the rows. Unlike `inputFiles`, this fetches no name until it is used."""
+    return rows._jdf.inputFiles()
+
+
+def size_of(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes in and under the paths."""
+    located = (locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def reads_less_than(rows: DataFrame, size_in_bytes: int) -> bool:
     """Whether the rows come from a few files that are smaller than this altogether."""
-    paths = rows.inputFiles()
+    paths = input_files(rows)
     if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
         return False
-    located = (locate(rows.sparkSession, unquote(path)) for path in paths)
-    return sum(system.getFileStatus(path).getLen() for system, path in located) < size_in_bytes
+    return size_of(rows.sparkSession, map(unquote, paths)) < size_in_bytes
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hirescope.sources.files import input_files
 from hirescope.sources.schemas import Table
 from hirescope.sources.scratch import scratch_folder
 from hirescope.sources.tables import TableFolder
@@ -100,13 +101,13 @@ def replay(tables: TableFolder, table: Table, file_format: str, batches: int) ->
     """
     rows, folders = tables.read(table), tables.release.folders(table)
     wanted_files = batches * tables.spark.sparkContext.defaultParallelism
-    if file_format == "parquet" and len(folders) == 1 and len(rows.inputFiles()) > wanted_files:
+    if file_format == "parquet" and len(folders) == 1 and len(input_files(rows)) > wanted_files:
         landing = Landing(tables.spark, table, folders[0], file_format)
     else:
         size = rows.count()
         files = batches * max(1, min(wanted_files, size // _MIN_ROWS_PER_FILE) // batches)
         landing = land_archive(tables, table, file_format, ceil(size / files))
-    return landing.stream(ceil(len(landing.read().inputFiles()) / batches))
+    return landing.stream(ceil(len(input_files(landing.read())) / batches))
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -9,22 +9,26 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
-from functools import reduce
+from itertools import chain
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.operators.cards import stacked
 from hirescope.operators.latest import latest_per_key
-from hirescope.operators.merge import matching
+from hirescope.operators.merge import key_filter
 from hirescope.sources import files
 from hirescope.sources.schemas import Table
 from hirescope.sources.scratch import write_parquet
 
-# An upsert writes only its own rows, as a layer over the table. Beyond this many layers the
-# table is written anew, which keeps reading cheap.
+# An upsert writes only its own rows, as a layer over the table. Beyond so many layers they are
+# merged into one, and into the table itself once they have grown to this share of its size.
 MAX_LAYERS = 8
+MAX_LAYER_SHARE = 0.2
+
+# How often `Warehouse.apply` tries a change that other jobs keep overtaking.
 MAX_ATTEMPTS = 5
 
 T = TypeVar("T")
@@ -60,21 +64,15 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
-        base, *upserts = [self._scan(table, layer) for layer in self._layers(table)]
-        if not upserts:
-            return base
-        layered = reduce(
-            DataFrame.unionByName,
-            (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(upserts)),
-        )
-        untouched = base.join(layered, list(table.key), "left_anti")
-        newest = latest_per_key(layered, table.key, ["_layer"]).drop("_layer")
-        return newest.unionByName(untouched)
+        return _overlay(table, [self._scan(table, layer) for layer in self._layers(table)])
 
     def read_matching(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """The table's rows that share its key, or the given columns, with one of the rows."""
-        stored = self.read(table)
-        return matching(stored, rows, key or table.key) if self.holds(table) else stored
+        """The stored rows that share the key, or other unchanging columns, with a given row."""
+        if not self.holds(table):
+            return self.read(table)
+        only_matching = key_filter(rows, key or table.key)
+        layers = [only_matching(self._scan(table, layer)) for layer in self._layers(table)]
+        return _overlay(table, layers)
 
     def _layers(self, table: Table) -> list[list[str]]:
         return self.layout.get(table.name, [[]])
@@ -93,7 +91,7 @@ class Release:
 class Update(Release):
     """A release in the making. It reads its own writes, which nobody else sees yet.
 
-    Every writing method returns the rows that it wrote, as read back from their files.
+    The methods that take rows return them as read back from the files that they wrote.
     """
 
     def __init__(self, base: Release):
@@ -133,7 +131,7 @@ class Update(Release):
         folders = self._write(table, rows)
         self._set(table, [*self._layers(table), folders])
         if len(self._layers(table)) > MAX_LAYERS:
-            self.compact(table)
+            self._merge_layers(table)
         return self._scan(table, folders)
 
     def replace_days(self, table: Table, rows: DataFrame, first: date, last: date) -> DataFrame:
@@ -149,10 +147,24 @@ class Update(Release):
         self._set(table, [kept + folders])
         return self._scan(table, folders)
 
-    def compact(self, table: Table) -> DataFrame:
-        """Write the table anew in files of even size, after many small appends or upserts."""
-        by_day = ["dt"] if table.daily else []
-        return self.replace(table, self.read(table).hint("rebalance", *by_day))
+    def compact(self, table: Table, newest: int | None = None) -> None:
+        """Write the table anew in files of even size, or only so many of its newest appends."""
+        if newest and not table.daily:
+            base, *upserts = self._layers(table)
+            merged = self._write(table, self._scan(table, base[-newest:]).hint("rebalance"))
+            self._set(table, [base[:-newest] + merged, *upserts])
+        else:
+            by_day = ["dt"] if table.daily else []
+            self.replace(table, self.read(table).hint("rebalance", *by_day))
+
+    def _merge_layers(self, table: Table) -> None:
+        base, *upserts = self._layers(table)
+        upserted_bytes = files.size_of(self.spark, chain(*upserts))
+        if upserted_bytes > MAX_LAYER_SHARE * files.size_of(self.spark, base):
+            self.compact(table)
+        else:
+            merged = _overlay(table, [self._scan(table, layer) for layer in upserts])
+            self._set(table, [base, self._write(table, merged)])
 
     def _layers(self, table: Table) -> list[list[str]]:
         self.used.add(table.name)
@@ -179,11 +191,15 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self._releases = f"{self.root}/_releases"
+        self._last_seen = 0
 
     def release(self) -> Release:
         """The newest release. Hold on to it to read several tables in the same state."""
-        numbers = self._release_numbers()
-        return self._load(numbers[-1]) if numbers else Release(self.spark, self.root, 0, {})
+        number = self._last_seen or max(self._release_numbers(), default=0)
+        while files.exists(self.spark, self._release_folder(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self._load(number) if number else Release(self.spark, self.root, 0, {})
 
     def read(self, table: Table) -> DataFrame:
         """The table in the newest release."""
@@ -266,5 +282,15 @@ class Warehouse:
         return Release(self.spark, self.root, number, json.loads(text))
 
 
+def _overlay(table: Table, layers: Sequence[DataFrame]) -> DataFrame:
+    """Each key's row from the last layer that has one. The first layer is not sorted."""
+    base, *upserts = layers
+    if not upserts:
+        return base
+    later = stacked(*(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(upserts)))
+    untouched = base.join(later, list(table.key), "left_anti")
+    return stacked(latest_per_key(later, table.key, ["_layer"]).drop("_layer"), untouched)
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("/dt=")[2])

@@ -22,7 +22,8 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g"})
+    settings = {"spark.driver.memory": "4g", "spark.stage.maxConsecutiveAttempts": "50"}
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

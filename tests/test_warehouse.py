@@ -90,6 +90,30 @@ def test_upserts_replace_by_key_and_are_folded_together_in_time(spark, warehouse
     assert len(warehouse.release().layout[NOTES.name]) == 2
 
 
+def test_small_upserts_leave_the_files_of_a_large_table_alone(spark, warehouse):
+    large = spark.range(20_000).selectExpr("id", "md5(string(id)) as text")
+    warehouse.replace(NOTES, large)
+    (base,) = warehouse.release().folders(NOTES)
+    with warehouse.update() as update:
+        for step in range(MAX_LAYERS):
+            update.upsert(NOTES, frame(spark, NOTES, [(step % 2, f"step {step}")]))
+    release = warehouse.release()
+    assert release.folders(NOTES)[0] == base and len(release.folders(NOTES)) == 2
+    assert release.read(NOTES).count() == 20_000
+    matching = release.read_matching(NOTES, frame(spark, "id int", [(0,), (1,), (1,), (-5,)]))
+    assert rows_of(matching) == [(0, "step 6"), (1, "step 7")]
+
+
+def test_only_the_newest_appends_can_be_compacted(spark, warehouse):
+    with warehouse.update() as update:
+        for step in range(4):
+            update.append(NOTES, frame(spark, NOTES, [(step, "text")]))
+        oldest = update.folders(NOTES)[0]
+        update.compact(NOTES, newest=3)
+    assert warehouse.release().folders(NOTES)[:-1] == [oldest]
+    assert rows_of(warehouse.read(NOTES), "id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_replacing_days_empties_the_range_and_spares_the_rest(spark, warehouse):
     warehouse.replace(DAILY, frame(spark, DAILY, [(day(n), "old") for n in (1, 2, 3, 4)]))
     with warehouse.update() as update:
