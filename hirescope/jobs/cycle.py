@@ -21,7 +21,7 @@ from hirescope.state.versions import with_event_time
 
 @dataclass(frozen=True)
 class Cycle:
-    """What each stage reported: counters per ingest run, the state load and the mart run's row."""
+    """What each stage reported: the ingest runs' records, the state load and the mart run."""
 
     ingest_runs: DataFrame
     state: StateLoad

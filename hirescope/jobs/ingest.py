@@ -20,26 +20,28 @@ from hirescope.jobs.run_records import Run, record_ingest_runs, recording_ingest
 from hirescope.operators.cards import one_row
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import JOURNAL, QUARANTINE
-from hirescope.sources.scratch import materialize
+from hirescope.sources.scratch import materialize, scratch_scope
 from hirescope.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
 
+_ERROR_CODE = "INGEST_FAILED"
+
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, run: Run | None = None) -> DataFrame:
-    """Ingest the pages and return the counters of every run that fetched one of them.
+    """Ingest the pages and return the record of every run that fetched one of them.
 
     Journal and quarantine are published together, and then a record for each of those runs.
     Ingesting the same pages again adds nothing and counts their valid records as skipped.
     """
     run = run or Run()
-    with recording_ingest_failure(warehouse, run, "INGEST_FAILED", lambda: _runs_of(pages, run)):
-        records = materialize(page_records(pages, keep_empty_pages=True))
-        with warehouse.update() as update:
-            outcomes = store_records(update, records)
-        counters = materialize(run_counters(outcomes))
-    record_ingest_runs(warehouse, counters, run)
-    return counters
+    with scratch_scope(warehouse.spark):
+        with recording_ingest_failure(warehouse, run, _ERROR_CODE, lambda: _runs_of(pages, run)):
+            records = materialize(page_records(pages, keep_empty_pages=True))
+            with warehouse.update() as update:
+                outcomes = store_records(update, records)
+            counters = materialize(run_counters(outcomes))
+        return record_ingest_runs(warehouse, counters, run)
 
 
 def store_records(update: Update, records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from hirescope.marts.snapshot import (
 from hirescope.operators.daily import partition_by_week
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import EMPLOYERS, JOURNAL, MARKET, SNAPSHOT, Table
-from hirescope.sources.scratch import materialize
+from hirescope.sources.scratch import materialize, scratch_scope
 from hirescope.sources.warehouse import Update, Warehouse
 from hirescope.state.attributes import EMPLOYER, PROFESSION, REGION, SALARY, STANDARD, STATUS
 from hirescope.state.versions import with_event_time
@@ -67,7 +67,7 @@ def refresh_marts(
         ).first()
     if not _is_range(date_from, date_to):
         return Refresh(date_from, date_to, {table.name: 0 for table in marts})
-    with warehouse.update(inputs) as update:
+    with scratch_scope(warehouse.spark), warehouse.update(inputs) as update:
         needed = [each for each in STANDARD if any(each in _ATTRIBUTES[mart] for mart in marts)]
         versions = snapshot_versions(read_versions(inputs, is_known, needed, since))
         spans = vacancy_spans(versions, date_to, date_from, look_back=look_back)
@@ -88,7 +88,7 @@ def refresh_from_snapshot(
 
     The range defaults to the snapshot's first and last day.
     """
-    with warehouse.update() as update:
+    with scratch_scope(warehouse.spark), warehouse.update() as update:
         days = update.days(SNAPSHOT)
         date_from = date_from or min(days, default=None)
         date_to = date_to or max(days, default=None)

@@ -78,7 +78,7 @@ def export_report(
         "top_employers": lambda: views.top_employers().drop(*_DASHBOARD_ONLY),
         "exceptions": lambda: exceptions_sheet(views.market_dynamics_daily(), status),
     }
-    path = f"{output_dir}/business_health_{now:%Y-%m-%d_%H-%M-%S}_{uuid4().hex[:8]}"
+    path = f"{output_dir}/market_report_{now:%Y-%m-%d_%H-%M-%S}_{uuid4().hex[:8]}"
     folders = {sheet: f"{path}/{config.sheet_name(sheet)}" for sheet in sheets}
 
     def write(sheet: str) -> StructType:

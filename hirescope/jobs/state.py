@@ -12,7 +12,7 @@ from hirescope.operators.latest import latest_per_key
 from hirescope.operators.merge import INSERTED, KEPT, offer_if_newer
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import JOURNAL, LEGACY_STATE, STATE, STATUS_MAP, VERSIONS
-from hirescope.sources.scratch import materialize
+from hirescope.sources.scratch import materialize, scratch_scope
 from hirescope.sources.warehouse import Update, Warehouse
 from hirescope.state import legacy
 from hirescope.state.current import NEWER_BY_RUN, PRESERVED_COLUMNS, state_rows, value_rules
@@ -41,7 +41,7 @@ def load_state(
     latest = None
     if inputs.holds(VERSIONS):
         latest = latest_per_key(read_versions(inputs, selected), STATE.key, VERSION_ORDER)
-    with warehouse.update(inputs) as update:
+    with scratch_scope(warehouse.spark), warehouse.update(inputs) as update:
         return upsert_state(update, journal, latest=latest)
 
 

@@ -96,6 +96,7 @@ def legend_sheet(
 ) -> DataFrame:
     """What the report is, when it was made and from which day, as parameter and value rows."""
     local_time = now.astimezone(ZoneInfo(BUSINESS_ZONE))
+    # The legend's parameters, under the names that its readers know.
     entries = {
         "Название отчета": config.title,
         "Дата/время формирования": f"{local_time:%Y-%m-%d %H:%M:%S %Z}",

@@ -17,10 +17,10 @@ from hirescope.sources.files import reads_less_than
 from hirescope.sources.scratch import materialize
 
 ROWS_PER_KEY_SETTING = "spark.hirescope.maxRowsPerKey"
-DEFAULT_ROWS_PER_KEY = 250_000
+DEFAULT_ROWS_PER_KEY = 100_000
 
 # Files that one task could take as a whole are not worth a count of their keys.
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 80
 
 
 @dataclass(frozen=True)

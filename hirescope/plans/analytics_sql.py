@@ -204,3 +204,23 @@ from members join (
     select group_id, count(distinct vacancy_id) as group_vacancies
     from mentions join members using (identifier) group by all
 ) using (group_id)"""
+
+# The exact figures that the sketches estimate.
+
+SORTED_DAILY_SALARIES = f"""
+with {VERSIONS}, {SNAPSHOT}
+select dt, if(region_norm is null, 'total', 'region') as group_level,
+    ifnull(region_norm, 'ALL') as region, list_sort(list(salary_mid)) as salaries
+from snapshot where is_active and salary_mid is not null group by dt, rollup (region_norm)"""
+
+TRAILING_WEEK_COUNTS = f"""
+with {VERSIONS}
+select dt, region_norm, count(*) as version_count, count(distinct employer_key) as employers,
+    count(distinct vacancy_id) as vacancies
+from (select *, event_dt + unnest(range(7))::int as dt from versions)
+where dt <= {TODAY} group by all"""
+
+TITLE_COUNTS = f"""
+with {VERSIONS}
+select lower(trim(title, ' ')) as folded, count(*) as version_count
+from versions where folded <> '' group by all"""

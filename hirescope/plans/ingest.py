@@ -20,7 +20,7 @@ from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.landing import land_archive
 from hirescope.sources.schemas import JOURNAL, PAGES, RECORD_KEY, VERSION_KEY, WATERMARKS
-from hirescope.sources.scratch import materialize
+from hirescope.sources.scratch import materialize, scratch_scope
 
 
 def page_records_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,10 @@ def page_write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_vacancy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job on a landing folder of the pages, and return each run's counters."""
     inputs = Inputs(spark, data_dir)
-    counters = ingest_pages(inputs.working_copy(JOURNAL), land_archive(inputs, PAGES).read())
-    return counters.selectExpr(
+    warehouse = inputs.working_copy(JOURNAL)
+    with scratch_scope(spark):
+        records = ingest_pages(warehouse, land_archive(inputs, PAGES).read())
+    return records.selectExpr(
         "run_id",
         "requests_total as page_count",
         "parse_error_count",

@@ -5,6 +5,14 @@ from hirescope.plans.ingest_sql import RECORDS
 from hirescope.plans.inputs_sql import MARKET, SNAPSHOT, STATE, VERSIONS, percent, region
 from hirescope.plans.state_sql import LOADED_COLUMNS
 
+# Any page with a valid record of a new version may be the one that a stream takes it from.
+PAGES_OF_NEW_VERSIONS = f"""
+with {RECORDS}
+select distinct source_system, vacancy_id, source_modified_at_raw,
+    epoch_us(source_modified_at) as modified_micros, page_id
+from records anti join vacancy_journal using (source_system, vacancy_id, source_modified_at_raw)
+where is_valid"""
+
 STREAM_LATEST_STATE = f"""
 with {VERSIONS}, {STATE} select vacancy_id, raw_id, {LOADED_COLUMNS} from state"""
 

@@ -47,7 +47,7 @@ def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, as a stream must per batch."""
+    """Remove the scratch folders made inside the block when it ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -9,13 +9,12 @@ import pandas as pd
 import pytest
 
 from hirescope.models.forecast import forecast_new_vacancies
-from hirescope.models.pay_index import RIDGE, pay_indices
+from hirescope.models.pay_index import DIMENSIONS, RIDGE, pay_indices
 from hirescope.models.profession import classify_professions
 from hirescope.models.salary import estimate_salaries
 from hirescope.models.segments import segment_employers
 from hirescope.models.taxonomy import learn_taxonomy, rank_occupations
-from hirescope.plans import models
-from hirescope.plans.inputs_sql import SNAPSHOT, STATE, VERSIONS, field
+from hirescope.plans import models, models_sql
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP
 from tests.awkward import awkward_tables
 from tests.builders import STATUS_ENTRIES, at, day, frame, rows_of, version, write_tables
@@ -30,10 +29,6 @@ PREDICTIONS = {
     models.salary_region_profession_index: "pay_index",
     models.job_title_taxonomy: "occupation",
 }
-TIME_SPLIT = """
-    case when actual is null then 'score'
-        when (select min(event_dt) from versions where vacancy_id = state.vacancy_id) < '2026-02-10'
-        then 'train' else 'test' end"""
 
 
 @pytest.fixture
@@ -43,7 +38,7 @@ def predict(spark, sample_tables):
     def run(model, sql: str) -> pd.DataFrame:
         folder = sample_tables / "sf0.1"
         result = model(spark, str(folder)).toArrow()
-        expected = sql_rows(connect(folder), f"with {VERSIONS}, {STATE}, {SNAPSHOT} {sql}")
+        expected = sql_rows(connect(folder), sql)
         assert_same_rows(result.drop_columns(PREDICTIONS[model]), expected)
         assert result[PREDICTIONS[model]].null_count == 0
         return result.to_pandas()
@@ -52,24 +47,15 @@ def predict(spark, sample_tables):
 
 
 def test_salary_estimates_beat_the_median(predict):
-    rows = predict(
-        models.salary_imputation_model,
-        f"""select vacancy_id, {TIME_SPLIT} as data_split, actual as actual_salary from (
-            select *, if(currency = 'RUB' and salary_mid between 5000 and 1e6, salary_mid, null)
-                as actual from state) state""",
-    ).astype({"actual_salary": float})
+    rows = predict(models.salary_imputation_model, models_sql.STATED_SALARIES)
+    rows = rows.astype({"actual_salary": float})
     train, test = rows.query("data_split == 'train'"), rows.query("data_split == 'test'")
     error = (test.actual_salary - test.predicted_salary).abs().mean()
     assert error <= 0.6 * (test.actual_salary - train.actual_salary.median()).abs().mean()
 
 
 def test_professions_are_mostly_right(predict):
-    rows = predict(
-        models.profession_classifier,
-        f"""select vacancy_id, {TIME_SPLIT} as data_split, actual as actual_profession from (
-            select *, nullif(lower(trim({field("doc", "category.specialisation")}, ' ')), '')
-                as actual from state) state""",
-    )
+    rows = predict(models.profession_classifier, models_sql.STATED_PROFESSIONS)
     train, test = rows.query("data_split == 'train'"), rows.query("data_split == 'test'")
     assert set(rows.predicted_profession) <= set(train.actual_profession)
     assert (test.predicted_profession == test.actual_profession).mean() >= 0.85
@@ -88,20 +74,7 @@ def test_held_out_labels_do_not_reach_the_models(spark):
 
 
 def test_closure_risk_ranks_closing_vacancies_higher(predict):
-    rows = predict(
-        models.closure_risk_model,
-        """select vacancy_id, event_dt as first_seen_dt,
-            if(event_dt < '2026-01-26', 'train', if(event_dt <= '2026-02-05', 'test', 'score'))
-                as data_split,
-            if(data_split = 'score', null, exists (
-                from versions later where later.vacancy_id = earliest.vacancy_id
-                    and not later.is_active
-                        and later.event_at <= earliest.event_at + interval 336 hour
-            )) as closed_in_14_days
-        from (
-            select distinct on (vacancy_id) * from versions order by event_at, ingested_at, raw_id
-        ) earliest where is_active""",
-    )
+    rows = predict(models.closure_risk_model, models_sql.EARLY_CLOSURES)
     assert rows.closure_probability.between(0, 1).all()
     test = rows.query("data_split == 'test'")
     closed = test.closed_in_14_days.astype(bool)
@@ -110,16 +83,7 @@ def test_closure_risk_ranks_closing_vacancies_higher(predict):
 
 
 def test_the_forecast_beats_a_flat_baseline(predict):
-    rows = predict(
-        models.new_vacancy_forecast,
-        """select region_norm, target as dt, count(*) filter (first_seen_dt = target) as actual_new,
-            count(*) filter (first_seen_dt between '2026-01-17' and '2026-02-13') / 28
-                as baseline_new
-        from (
-            select region_norm, first_seen_dt, date '2026-02-14' + unnest(range(7))::int as target
-            from snapshot where dt = first_seen_dt
-        ) group by 1, 2 having min(first_seen_dt) <= '2026-02-13'""",
-    )
+    rows = predict(models.new_vacancy_forecast, models_sql.NEW_VACANCY_BASELINES)
 
     def errors(table):
         guesses = ("forecast_new", "baseline_new")
@@ -145,13 +109,7 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
 
 
 def test_segments_explain_most_of_the_spread(predict):
-    rows = predict(
-        models.employer_segments,
-        """select employer_key, count(*) as vacancy_count,
-            avg((is_active is true)::int) as active_share, count(salary_mid) / count(*)
-                as salary_share
-        from state where not starts_with(employer_key, 'UNKNOWN_EMPLOYER:') group by all""",
-    )
+    rows = predict(models.employer_segments, models_sql.EMPLOYER_PROFILES)
     points = rows[["active_share", "salary_share"]].assign(size=np.log(rows.vacancy_count))
     assert rows.groupby([points[axis] for axis in points]).segment.nunique().max() == 1
     points = (points - points.mean()) / points.std(ddof=0)
@@ -190,6 +148,19 @@ def test_pay_indices_minimise_the_penalised_error(spark, options, precision):
     assert [index for _, _, index in found] == pytest.approx(np.exp(effects), rel=precision)
 
 
+def test_sample_pay_indices_leave_no_slope_in_the_penalised_error(spark, sample_tables):
+    folder = sample_tables / "sf0.01"
+    indices = models.salary_region_profession_index(spark, str(folder)).toPandas()
+    indices = indices.set_index(["dimension", "member"]).sort_index()
+    offers = connect(folder).sql(models_sql.PLAUSIBLE_OFFERS).df()
+    effects = {name: np.log(offers[name].map(indices.pay_index[name])) for name in DIMENSIONS}
+    residual = np.log(offers.salary) - np.log(offers.salary).mean() - sum(effects.values())
+    for name, effect in effects.items():
+        by_member = (residual - RIDGE * effect).groupby(offers[name])
+        assert by_member.size().to_dict() == indices.vacancy_count[name].to_dict()
+        assert by_member.mean().abs().max() < 1e-11
+
+
 def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark):
     kitchen = ("повар", "кондитер", "пекарь", "официант", "мойщик посуды")
     duties = {

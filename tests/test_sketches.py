@@ -13,8 +13,7 @@ from hirescope.analytics.sketches import (
     recent_activity,
     sketched_salary_percentiles,
 )
-from hirescope.plans import analytics
-from hirescope.plans.inputs_sql import SNAPSHOT, TODAY, VERSIONS
+from hirescope.plans import analytics, analytics_sql
 from tests.awkward import awkward_tables
 from tests.builders import day, frame, rows_of, write_tables
 from tests.comparison import connect
@@ -36,14 +35,7 @@ def assert_within_one_percent_in_rank(found, values):
 
 
 def test_salary_percentiles(spark, folder):
-    groups = connect(folder).sql(
-        f"""with {VERSIONS}, {SNAPSHOT}
-        select dt, if(region_norm is null, 'total', 'region'), ifnull(region_norm, 'ALL'),
-            list_sort(list(salary_mid))
-        from snapshot where is_active and salary_mid is not null group by dt,
-            rollup (region_norm)"""
-    )
-    exact = sorted(groups.fetchall())
+    exact = sorted(connect(folder).sql(analytics_sql.SORTED_DAILY_SALARIES).fetchall())
     sketched = rows_of(analytics.approx_salary_percentiles(spark, str(folder)))
     assert [row[:3] for row in sketched] == [row[:3] for row in exact]
     for row, (*_, values) in zip(sketched, exact):
@@ -65,13 +57,7 @@ def test_salary_percentiles_of_far_more_values_than_a_sketch_holds(spark):
 
 
 def test_distinct_employers(spark, folder):
-    windows = connect(folder).sql(
-        f"""with {VERSIONS}
-        select dt, region_norm, count(*), count(distinct employer_key), count(distinct vacancy_id)
-        from (select *, event_dt + unnest(range(7))::int as dt from versions)
-        where dt <= {TODAY} group by all"""
-    )
-    exact = sorted(windows.fetchall())
+    exact = sorted(connect(folder).sql(analytics_sql.TRAILING_WEEK_COUNTS).fetchall())
     sketched = rows_of(analytics.approx_distinct_employers(spark, str(folder)))
     assert [row[:3] for row in sketched] == [row[:3] for row in exact]
     for row, truth in zip(sketched, exact):
@@ -100,8 +86,7 @@ def assert_frequent_titles(reported, counts: Counter):
 
 
 def test_frequent_titles(spark, folder):
-    titles = connect(folder).sql(f"with {VERSIONS} select lower(trim(title, ' ')) from versions")
-    counts = Counter(title for (title,) in titles.fetchall() if title)
+    counts = Counter(dict(connect(folder).sql(analytics_sql.TITLE_COUNTS).fetchall()))
     assert_frequent_titles(rows_of(analytics.approx_frequent_titles(spark, str(folder))), counts)
 
 

@@ -4,8 +4,9 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from hirescope.plans import ingest_sql
+from hirescope.plans import streams_sql
 from hirescope.plans.streams import stream_ingest_pages
 from hirescope.sources import schemas
 from hirescope.sources.landing import Landing, replay
@@ -65,14 +66,12 @@ def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, warehouse,
 
 def test_streamed_ingest_appends_the_versions_of_the_batch_job(spark, sample_tables):
     folder = sample_tables / "sf0.01"
-    appended = rows_of(stream_ingest_pages(spark, str(folder)), *schemas.VERSION_KEY, "page_id")
-    records = connect(folder).sql(
-        f"""with {ingest_sql.RECORDS}, {ingest_sql.OUTCOMES}
-        select {", ".join(schemas.VERSION_KEY)}, page_id, outcome from outcomes where is_valid"""
-    )
-    valid = records.fetchall()
-    assert [row[:3] for row in appended] == sorted(row[:3] for row in valid if row[4] == "inserted")
-    assert set(appended) <= {row[:4] for row in valid}
+    streamed = stream_ingest_pages(spark, str(folder))
+    micros = F.unix_micros("source_modified_at")
+    appended = rows_of(streamed.withColumn("source_modified_at", micros))
+    possible = connect(folder).sql(streams_sql.PAGES_OF_NEW_VERSIONS).fetchall()
+    assert [row[:3] for row in appended] == sorted({row[:3] for row in possible})
+    assert set(appended) <= set(possible)
 
 
 def test_ingest(warehouse, deliver):
