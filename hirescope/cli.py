@@ -189,8 +189,7 @@ def _ingest_regions(spark: SparkSession, options: Options) -> int:
         source_run_id=run.run_id,
         source_dag_id=REGION_LOOP_DAG,
     )
-    mart_run = Run(f"{run.run_id}__marts", run.run_type, run.source_system)
-    return _exit_code(run_marts(warehouse, settings, options.output, mart_run, config))
+    return _exit_code(run_marts(warehouse, settings, options.output, run.then("marts"), config))
 
 
 @_command(

@@ -48,8 +48,14 @@ def run_cycle(
     done_raw_id, done_day = warehouse.read(MART_PROGRESS).first() or (None, None)
     first_day, last_raw_id = _pending_work(warehouse.read(JOURNAL), done_raw_id, done_day, date_to)
     state = load_state(warehouse, after_raw_id=done_raw_id)
-    settings = MartSettings(str(first_day), str(date_to), source_dag_id=INGEST_DAG, look_back=True)
-    mart_run = run_marts(warehouse, settings, output_dir, run, report_config)
+    settings = MartSettings(
+        date_from=str(first_day),
+        date_to=str(date_to),
+        source_run_id=run.run_id,
+        source_dag_id=INGEST_DAG,
+        look_back=True,
+    )
+    mart_run = run_marts(warehouse, settings, output_dir, run.then("marts"), report_config)
     if mart_run.first().run_status != FAILED:
         progress = one_row(warehouse.spark, last_raw_id=last_raw_id, date_to=date_to)
         warehouse.replace(MART_PROGRESS, progress)

@@ -48,7 +48,7 @@ def store_records(update: Update, records: DataFrame) -> DataFrame:
     """Append new versions and new rejects, and return the records with their `outcome`.
 
     The records are read several times, so they should be stored. Which of them are new is
-    decided on their keys alone; payloads move only once, into the journal.
+    decided on their keys alone, and no stored payload is read.
     """
     journal = update.read(JOURNAL)
 

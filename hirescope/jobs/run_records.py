@@ -40,6 +40,10 @@ class Run:
     source_system: str = DEFAULT_SOURCE
     started_at: datetime = field(default_factory=utc_now)
 
+    def then(self, stage: str) -> "Run":
+        """The run of a following stage, which starts now and has a record of its own."""
+        return Run(f"{self.run_id}__{stage}", self.run_type, self.source_system)
+
 
 def apply_run_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """Upsert writes into the run table and return the records that they touched."""

@@ -26,18 +26,19 @@ CYRILLIC_ORIGINALS = "асеорхук"
 
 # Shorter words differ too easily by one letter, and longer runs of letters are not words.
 MIN_CORRECTED_LENGTH, MAX_CORRECTED_LENGTH = 6, 40
+# How many times commoner than a word its correction must be.
 MIN_CORRECTION_RATIO = 10
+# How many different titles a word must decorate to count as a qualifier.
 MIN_DECORATED_TITLES = 3
-MAX_CORE_WORDS = 6
-# A phrase this many times rarer than a core that it contains is a variant of that core.
-VARIANT_RATIO = 20
+# A phrase this many times rarer than a short core that it contains is a variant of that core.
+VARIANT_RATIO, MAX_CORE_WORDS = 20, 6
 
-PROFILE_WORDS = 12
-MIN_WORD_VACANCIES = 3
-FAMILY_SIMILARITY = 0.5
-SYNONYM_SIMILARITY = 0.95
-MIN_SYNONYM_VACANCIES = 20
-MAX_SYNONYM_FAMILY = 3
+# A duty profile holds so many words, each used by at least so many vacancies.
+PROFILE_WORDS, MIN_WORD_VACANCIES = 12, 3
+# The cosine of two profiles from which their cores are related, and from which they are the same.
+FAMILY_SIMILARITY, SYNONYM_SIMILARITY = 0.5, 0.95
+# Synonyms need this much evidence. Duties that more cores share describe a whole field.
+MIN_SYNONYM_VACANCIES, MAX_SYNONYM_FAMILY = 20, 3
 
 
 def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
     vacancies = vacancies.where(F.trim("title") != "")
     counts = materialize(vacancies.groupBy("title").agg(F.count("*").alias("vacancy_count")))
     words = materialize(_respelled(_title_words(counts)))
-    cores = _cores(materialize(_main_phrases(words.join(_qualifiers(words), "word", "left_anti"))))
+    naming = words.join(materialize(_qualifiers(words)), "word", "left_anti")
+    cores = _cores(materialize(_main_phrases(naming)))
     titles = materialize(counts.join(cores, "title", "left").fillna(UNKNOWN, "core"))
     duties = vacancies.join(titles.select("title", "core"), "title")
     occupations = materialize(_occupations(_duty_profiles(duties)))
@@ -71,7 +73,7 @@ def rank_occupations(vacancies: DataFrame, taxonomy: DataFrame, size: int) -> Da
 
 def _letter_runs(text: Column) -> Column:
     lowered = F.translate(F.lower(F.coalesce(text, F.lit(""))), "ё", "е")
-    return F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}+#]*(?:-\p{L}+)*"), 0)
+    return F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}+#]*(?:-\p{L}++)*+"), 0)
 
 
 def _title_words(titles: DataFrame) -> DataFrame:

@@ -202,6 +202,13 @@ def test_sample_occupations_are_finer_than_professions_and_far_fewer_than_titles
     assert not titles.occupation.str.contains("старший|младший|ведущий|разряда|участок").any()
 
 
+def test_very_long_titles_are_read_to_their_end(spark):
+    chain, rambling = "-".join(["ab"] * 20_000), "очень " * 10_000 + "повар"
+    texts = [(chain, chain), (rambling, None), *[("повар", None)] * 30]
+    taxonomy = learn_taxonomy(frame(spark, "title string, duty string", texts))
+    assert rows_of(taxonomy, "occupation") == [(chain,), ("повар",), ("повар",)]
+
+
 @pytest.mark.parametrize("model", PREDICTIONS)
 def test_awkward_rows_all_get_a_prediction(spark, tmp_path, model):
     result = model(spark, str(write_tables(tmp_path, awkward_tables(seed=4))))
