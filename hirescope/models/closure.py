@@ -1,8 +1,9 @@
 """The chance that a newly posted vacancy closes soon."""
 
 from datetime import date
+from functools import partial
+from itertools import product
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from hirescope.functions.text import labelled
 from hirescope.functions.times import within_hours
 from hirescope.models import features
 from hirescope.models.features import SCORE, TEST, TRAIN
+from hirescope.session import in_parallel
 from hirescope.sources.scratch import materialize
 from hirescope.state.attributes import PROFESSION, REGION, SALARY, STATUS, TERMS
 from hirescope.state.versions import (
@@ -24,10 +26,11 @@ from hirescope.state.versions import (
 
 HORIZON_HOURS = 336
 
-# The ridge penalty, in vacancies. Outcomes are noisy and depend mostly on the profession, so
-# all other traits are held back firmly until there is much evidence for them.
-_PRIOR_VACANCIES = 32.0
-_PROFESSION_WEIGHT = 4
+# What is tried on a slice of the train rows: the ridge penalty, in vacancies, and how much more
+# freely than the other traits the profession may act.
+_PRIOR_VACANCIES = (4.0, 40.0, 400.0)
+_PROFESSION_WEIGHTS = (1, 5)
+_VALIDATION_SLICES = 4
 
 
 def closure_risks(
@@ -36,6 +39,7 @@ def closure_risks(
     """Each vacancy that began as active, with its `closure_probability` within two weeks.
 
     A logistic regression on first versions, learned from vacancies first seen before `test_from`.
+    Its penalties are chosen on a quarter of those, so the later ones have no say in the model.
     From `score_from` on the two weeks have not been observed in full, so the outcome is null.
     """
     day = F.col("event_dt")
@@ -50,21 +54,36 @@ def closure_risks(
             day.alias("first_seen_dt"),
             split.alias("data_split"),
             F.when(day < score_from, closed).alias("closed_in_14_days"),
-            features.job_traits(pay_band, profession_weight=_PROFESSION_WEIGHT).alias("traits"),
+            *(
+                features.job_traits(pay_band, profession_weight=weight).alias(f"traits_{weight}")
+                for weight in _PROFESSION_WEIGHTS
+            ),
         )
+    ).withColumn("label", F.col("closed_in_14_days").cast("double"))
+    train = features.training_rows(vacancies)
+    is_held_out = F.pmod(F.xxhash64("vacancy_id"), F.lit(_VALIDATION_SLICES)) == 0
+
+    def log_loss(choice: tuple[float, int]) -> float:
+        judged = _predict(train.where(is_held_out), train.where(~is_held_out), *choice)
+        miss = F.abs(F.col("label") - F.col("closure_probability"))
+        return judged.agg(F.zeroifnull(F.sum(-F.log(1 + 1e-12 - miss)))).first()[0]
+
+    choices = list(product(_PRIOR_VACANCIES, _PROFESSION_WEIGHTS))
+    losses = in_parallel(journal.sparkSession, *(partial(log_loss, each) for each in choices))
+    return _predict(vacancies, train, *choices[losses.index(min(losses))]).select(
+        "vacancy_id", "first_seen_dt", "data_split", "closed_in_14_days", "closure_probability"
     )
-    shown, outcome = vacancies.drop("traits").columns, F.col("closed_in_14_days")
-    train = features.training_rows(vacancies).withColumn("label", outcome.cast("double"))
-    train_rows, closures = train.agg(F.count("*"), F.count_if(outcome)).first()
+
+
+def _predict(rows: DataFrame, train: DataFrame, prior: float, profession_weight: int) -> DataFrame:
+    """The rows with the `closure_probability` that a model of the train rows gives them."""
+    train_rows, closures = train.agg(F.count("*"), F.count_if("closed_in_14_days")).first()
     if closures in (0, train_rows):
-        base_rate = (closures + 1) / (train_rows + 2)
-        return vacancies.select(*shown, F.lit(base_rate).alias("closure_probability"))
-    regression = LogisticRegression(
-        regParam=_PRIOR_VACANCIES / train_rows, standardization=False, maxIter=50, tol=1e-4
-    )
-    model = Pipeline(stages=[features.trait_encoder(train_rows), regression]).fit(train)
-    probability = vector_to_array(F.col("probability"))[1].alias("closure_probability")
-    return model.transform(vacancies).select(*shown, probability)
+        return rows.withColumn("closure_probability", F.lit((closures + 1) / (train_rows + 2)))
+    encode = features.trait_encoder(train, f"traits_{profession_weight}")
+    regression = LogisticRegression(regParam=prior / train_rows, standardization=False, tol=1e-4)
+    predicted = regression.fit(encode(train)).transform(encode(rows))
+    return predicted.withColumn("closure_probability", vector_to_array(F.col("probability"))[1])
 
 
 def _first_versions(journal: DataFrame, status_map: DataFrame) -> DataFrame:

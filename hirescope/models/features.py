@@ -1,8 +1,9 @@
 """Features that the vacancy models share."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +14,9 @@ from hirescope.state.versions import first_seen
 
 TRAIN, TEST, SCORE = "train", "test", "score"
 
-# Up to 4,096 features Spark solves a linear regression exactly, in a single pass over the data.
-MAX_TRAITS = 2048
-MIN_TRAIT_VACANCIES = 3
+# A regression has so many weights for each trait. With more traits than fit, they share weights.
+_WEIGHTS_PER_TRAIT = 16
+MAX_WEIGHTS = 1 << 22
 
 
 def labelled_words(label: str, text: Column) -> Column:
@@ -29,19 +30,20 @@ def job_traits(*also: Column, profession_weight: int = 1) -> Column:
     A trait that is listed n times is penalised n squared times less by a ridge regression.
     """
     named = ("region_norm", *["specialisation"] * profession_weight, *TERMS.fields)
-    # The constant trait keeps the vocabulary from being empty.
-    traits = present(F.lit("vacancy"), *(labelled(f"{n}:", folded(F.col(n))) for n in named), *also)
+    traits = present(*(labelled(f"{n}:", folded(F.col(n))) for n in named), *also)
     return F.concat(traits, labelled_words("title", F.col("job_name")))
 
 
-def trait_encoder(train_rows: int) -> CountVectorizer:
-    """Counts the commonest `traits` into `features`; rare and unseen ones are ignored."""
-    return CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        vocabSize=MAX_TRAITS,
-        minDF=min(MIN_TRAIT_VACANCIES, train_rows),
-    )
+def trait_encoder(train: DataFrame, traits: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that hashes every one of a row's traits into `features`, however rare it is.
+
+    A trait takes two places, so it can still be told from one that it meets in either.
+    """
+    distinct = train.select(F.explode(traits)).distinct().count()
+    width = min(_WEIGHTS_PER_TRAIT * (distinct + 1), MAX_WEIGHTS)
+    hashing = HashingTF(inputCol="places", outputCol="features", numFeatures=width)
+    places = F.concat(traits, F.transform(traits, lambda trait: labelled("twin:", trait)))
+    return lambda rows: hashing.transform(rows.withColumn("places", places))
 
 
 def with_time_split(rows: DataFrame, journal: DataFrame, label: str, test_from: date) -> DataFrame:

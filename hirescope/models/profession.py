@@ -2,29 +2,28 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.json_fields import string_elements
 from hirescope.functions.text import folded, non_empty, words
 from hirescope.models import features
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.sources.scratch import materialize
 from hirescope.state.attributes import DESCRIPTION, PROFESSION, SKILLS
 from hirescope.state.versions import latest_versions
 
 # A title word says more about the profession than any other word.
 _TITLE_WEIGHT = 3
-# The model holds one weight per profession and term; the vocabulary is sized to stay below this.
-_MAX_WEIGHTS = 4_000_000
+_SMOOTHING = 0.3
 
 
 def classify_professions(journal: DataFrame, test_from: date) -> DataFrame:
     """Each vacancy's stated and `predicted_profession`, learned from those seen before a day.
 
-    Multinomial naive Bayes over the words of title, duties, requirements and skills, which is
-    trained by a single aggregation.
+    Multinomial naive Bayes over the words of title, duties, requirements and skills. Its weights
+    are a table with every term of the train rows, and vacancies are scored by a join with it. A
+    vacancy without any known term gets the commonest profession.
     """
     latest = latest_versions(journal, [PROFESSION, DESCRIPTION, SKILLS]).withColumn(
         "actual_profession", non_empty(folded(F.col("specialisation")))
@@ -36,29 +35,57 @@ def classify_professions(journal: DataFrame, test_from: date) -> DataFrame:
         )
     )
     train = features.training_rows(vacancies)
-    professions = train.select("actual_profession").distinct().count()
-    if not professions:
-        return vacancies.select(*shown, F.lit(None).cast("string").alias("predicted_profession"))
-    size = _MAX_WEIGHTS // professions
-    if not size:
-        raise ValueError(f"{professions} distinct professions are free text, not a set of classes")
-    labels = StringIndexer(inputCol="actual_profession", outputCol="label").fit(train)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(train)
-    bayes = NaiveBayes(smoothing=0.3, probabilityCol="", rawPredictionCol="")
-    model = bayes.fit(labels.transform(encoder.transform(train)))
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_profession", labels=labels.labels
+    sizes = materialize(
+        train.groupBy(F.col("actual_profession").alias("profession")).agg(
+            F.count("*").alias("vacancies"), F.sum(F.size("terms")).alias("all_uses")
+        )
+    )
+    commonest = sizes.select(F.max(F.struct("vacancies", "profession"))["profession"]).scalar()
+    best = _best_professions(vacancies, _term_weights(train, sizes))
+    return vacancies.join(best, "vacancy_id", "left").select(
+        *shown, F.coalesce("profession", commonest).alias("predicted_profession")
+    )
+
+
+def _term_weights(train: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per `term`, the `weights` of the professions that use it.
+
+    A profession's log-probability is its `prior`, plus its `base` for each known term of a
+    vacancy, plus the `gain` of those that it has used itself.
+    """
+    uses = materialize(
+        train.selectExpr("explode(terms) as term", "actual_profession as profession")
+        .groupBy("term", "profession")
+        .count()
+    )
+    vocabulary = uses.select("term").distinct().count()
+    logarithms = {
+        "prior": F.log("vacancies"),
+        "base": -F.log(F.col("all_uses") / _SMOOTHING + vocabulary),
+        "gain": F.log1p(F.col("count") / _SMOOTHING),
+    }
+    # Integers add up alike in any order, so equal texts get equal predictions.
+    exact = ((value * 1e6).cast("bigint").alias(name) for name, value in logarithms.items())
+    weights = F.collect_list(F.struct("profession", *exact)).alias("weights")
+    return materialize(uses.join(as_lookup(sizes), "profession").groupBy("term").agg(weights))
+
+
+def _best_professions(vacancies: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per vacancy, the likeliest `profession` of those that share a term with it."""
+    score = F.max(F.col("prior") + F.col("base") * F.col("known_terms")) + F.sum("gain")
+    return (
+        vacancies.select("vacancy_id", F.explode("terms").alias("term"))
+        .join(as_lookup(weights), "term")
+        .withColumn("known_terms", F.count("*").over(Window.partitionBy("vacancy_id")))
+        .select("vacancy_id", "known_terms", F.inline("weights"))
+        .groupBy("vacancy_id", "profession")
+        .agg(score.alias("score"))
+        .groupBy("vacancy_id")
+        .agg(F.max(F.struct("score", "profession"))["profession"].alias("profession"))
     )
-    predicted = names.transform(model.transform(encoder.transform(vacancies)))
-    return predicted.select(*shown, "predicted_profession")
 
 
 def _terms() -> Column:
     title = features.labelled_words("title", F.col("job_name"))
     body = F.concat_ws(" ", "duty", "requirements", string_elements(F.col("skills")))
-    # The constant term keeps the vocabulary from being empty.
-    return F.concat(
-        F.array(F.lit("vacancy:")),
-        F.flatten(F.array_repeat(title, _TITLE_WEIGHT)),
-        F.array_distinct(words(body)),
-    )
+    return F.concat(F.flatten(F.array_repeat(title, _TITLE_WEIGHT)), F.array_distinct(words(body)))

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from hirescope.sources.scratch import materialize
 from hirescope.state.attributes import PROFESSION, REGION, SALARY, TERMS
 from hirescope.state.versions import latest_versions
 
-# The ridge penalty, in vacancies: about so many of them with no effect are assumed per trait.
+# The ridge penalty, in vacancies: about so many of them with no effect are assumed per weight.
 _PRIOR_VACANCIES = 0.5
 
 
@@ -33,11 +32,14 @@ def estimate_salaries(journal: DataFrame, test_from: date) -> DataFrame:
         )
     )
     train = features.training_rows(vacancies).withColumn("label", F.log("actual_salary"))
-    train_rows = train.count()
+    train_rows, spread = train.agg(F.count("*"), F.stddev_pop("label")).first()
     if not train_rows:
         return vacancies.select(*shown, F.lit(None).cast("double").alias("predicted_salary"))
-    regression = LinearRegression(regParam=_PRIOR_VACANCIES / train_rows, standardization=False)
-    model = Pipeline(stages=[features.trait_encoder(train_rows), regression]).fit(train)
+    # Spark divides the penalty by the spread of the labels.
+    penalty = _PRIOR_VACANCIES * spread / train_rows
+    encode = features.trait_encoder(train, "traits")
+    regression = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs")
+    model = regression.fit(encode(train))
     least, greatest = map(F.lit, PLAUSIBLE_ROUBLES)
     estimate = F.greatest(least, F.least(greatest, F.exp("prediction")))
-    return model.transform(vacancies).select(*shown, estimate.alias("predicted_salary"))
+    return model.transform(encode(vacancies)).select(*shown, estimate.alias("predicted_salary"))
