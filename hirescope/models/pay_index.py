@@ -1,17 +1,13 @@
 """Pay indices of regions and professions, each adjusted for the other's mix.
 
 The logarithm of a salary is modelled as the overall mean plus a region's and a profession's
-effect, with a ridge penalty per vacancy. Spark reduces the vacancies to a count and a sum per
-pair of region and profession, which is all that the solution depends on. The effects are then
-found by successive over-relaxation: regions and professions take turns adjusting to each other.
+effect, with a ridge penalty per vacancy. The vacancies are reduced to a count and a sum per pair
+of region and profession, which is all that the solution depends on. The best effects of the
+regions follow directly from those of the professions, and those are found by preconditioned
+conjugate gradients. Each step joins the pairs with one written table and fetches three numbers.
 """
 
-import math
-from itertools import count
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.salary import has_plausible_rouble_salary
@@ -20,78 +16,81 @@ from hirescope.sources.scratch import materialize
 
 RIDGE = 0.01
 DIMENSIONS = ("region", "profession")
-# With more pairs than this, the sweeps run as Spark joins and not on a local array.
-MAX_LOCAL_PAIRS = 200_000
 
-# The penalty bounds the spectral radius by 1 / (1 + RIDGE). That gives the best relaxation
-# factor w, with which n sweeps leave an error below _START_ERROR * n * (w - 1) ** n.
-_RELAXATION = 2 / (1 + math.sqrt(1 - (1 + RIDGE) ** -2))
-_START_ERROR = 10
-_SCHEMA = "dimension string, member string, vacancy_count bigint, effect double"
+# The penalty keeps the condition number near 50, so even the worst mix needs about 100 steps.
+_MAX_STEPS = 500
+
 
+def pay_indices(state: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Each region and profession with its active rouble vacancies and its `pay_index`.
 
-def pay_indices(
-    state: DataFrame, tolerance: float = 1e-12, max_local_pairs: int = MAX_LOCAL_PAIRS
-) -> DataFrame:
-    """Each region and profession with its active rouble vacancies and its `pay_index`."""
+    The search ends when no member's mean residual, penalty included, exceeds the tolerance.
+    """
     pairs = materialize(
         state.where(F.col("is_active") & has_plausible_rouble_salary())
         .groupBy(*(F.col(f"{dimension}_norm").alias(dimension) for dimension in DIMENSIONS))
         .agg(F.count("*").alias("vacancies"), F.sum(F.log("salary_mid")).alias("log_pay"))
     )
-    pair_count, mean = pairs.agg(F.count("*"), F.sum("log_pay") / F.sum("vacancies")).first()
-    pairs = pairs.withColumn("excess", F.col("log_pay") - F.col("vacancies") * (mean or 0.0))
-    sweeps = next(n for n in count(1) if _START_ERROR * n * (_RELAXATION - 1) ** n <= tolerance)
-    solve = _solve_locally if pair_count <= max_local_pairs else _solve_with_joins
-    return solve(pairs, sweeps).withColumn("pay_index", F.exp("effect")).drop("effect")
-
-
-def _relaxed(effect, unexplained, vacancies):
-    """A member's next effect, for Spark columns and for arrays alike."""
-    return effect + _RELAXATION * (unexplained / (vacancies * (1 + RIDGE)) - effect)
+    (mean,) = pairs.agg(F.sum("log_pay") / F.sum("vacancies")).first()
+    excess = F.col("log_pay") - F.col("vacancies") * (mean or 0.0)
+    professions = _profession_effects(pairs, excess, tolerance)
+    unexplained = excess - F.col("vacancies") * F.col("effect")
+    regions = _region_effects(pairs.join(professions, "profession"), unexplained)
+    return stacked(
+        *(
+            effects.select(
+                F.lit(dimension).alias("dimension"),
+                F.col(dimension).alias("member"),
+                "vacancy_count",
+                F.exp("effect").alias("pay_index"),
+            )
+            for dimension, effects in zip(DIMENSIONS, (regions, professions))
+        )
+    )
 
 
-def _solve_locally(pairs: DataFrame, sweeps: int) -> DataFrame:
-    table = pairs.toPandas()
-    vacancies, excess = table["vacancies"].to_numpy(float), table["excess"].to_numpy(float)
-    codes, members = zip(*(pd.factorize(table[dimension]) for dimension in DIMENSIONS))
-    sizes = [np.bincount(code, vacancies) for code in codes]
-    effects = [np.zeros(len(size)) for size in sizes]
-    for _ in range(sweeps):
-        for own, other in ((0, 1), (1, 0)):
-            unexplained = np.bincount(codes[own], excess - vacancies * effects[other][codes[other]])
-            effects[own] = _relaxed(effects[own], unexplained, sizes[own])
-    solved = pd.concat(
-        pd.DataFrame({"dimension": d, "member": m, "vacancy_count": n.astype("int64"), "effect": e})
-        for d, m, n, e in zip(DIMENSIONS, members, sizes, effects)
+def _region_effects(pairs: DataFrame, pay: Column) -> DataFrame:
+    """Per region, the `effect` that best explains a sum of log pay in each of its pairs."""
+    return pairs.groupBy("region").agg(
+        F.sum("vacancies").alias("vacancy_count"),
+        (F.sum(pay) / F.sum("vacancies") / (1 + RIDGE)).alias("effect"),
     )
-    return pairs.sparkSession.createDataFrame(solved, _SCHEMA)
 
 
-def _solve_with_joins(pairs: DataFrame, sweeps: int) -> DataFrame:
-    effects = {
-        dimension: materialize(
-            pairs.groupBy(dimension)
-            .agg(F.sum("vacancies").alias("vacancy_count"))
-            .withColumn("effect", F.lit(0.0))
-        )
-        for dimension in DIMENSIONS
-    }
-    effect = F.col("effect")
-    for _ in range(sweeps):
-        for own, other in (DIMENSIONS, DIMENSIONS[::-1]):
-            unexplained = (
-                pairs.join(effects[other], other)
-                .groupBy(own)
-                .agg(F.sum(F.col("excess") - F.col("vacancies") * effect).alias("unexplained"))
-            )
-            step = _relaxed(effect, F.col("unexplained"), F.col("vacancy_count")).alias("effect")
-            effects[own] = materialize(
-                effects[own].join(unexplained, own).select(own, "vacancy_count", step)
-            )
-    return stacked(
-        *(
-            rows.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "member")
-            for name, rows in effects.items()
-        )
+def _profession_effects(pairs: DataFrame, excess: Column, tolerance: float) -> DataFrame:
+    """Conjugate gradients in the form of Chronopoulos and Gear, which sums only once per step."""
+    vacancies, residual = F.col("vacancies"), F.col("residual")
+    by_regions = vacancies * F.col("effect")
+    # The preconditioned residual: how far a profession would move if all others stood still.
+    nudge = residual / F.col("vacancy_count") / (1 + RIDGE)
+    members = (
+        pairs.join(_region_effects(pairs, excess), "region")
+        .groupBy("profession")
+        .agg(F.sum(vacancies).alias("vacancy_count"), F.sum(excess - by_regions).alias("residual"))
+        .withColumns(dict.fromkeys(("effect", "direction", "direction_response"), F.lit(0.0)))
     )
+    size_before, length = float("inf"), 1.0
+    for _ in range(_MAX_STEPS):
+        reaction = _region_effects(pairs.join(members, "profession"), vacancies * nudge)
+        absorbed = pairs.join(reaction, "region").groupBy("profession").agg(
+            F.sum(by_regions).alias("absorbed")
+        )
+        members = materialize(members.join(absorbed, "profession"))
+        response = residual - F.col("absorbed")
+        worst, size, curvature = members.agg(
+            F.zeroifnull(F.max(F.abs(nudge))), F.sum(nudge * residual), F.sum(nudge * response)
+        ).first()
+        if worst <= tolerance:
+            return members.select("profession", "vacancy_count", "effect")
+        momentum = size / size_before
+        length, size_before = size / (curvature - momentum * size / length), size
+        turned = {
+            "direction": nudge + momentum * F.col("direction"),
+            "direction_response": response + momentum * F.col("direction_response"),
+        }
+        moved = {
+            "effect": F.col("effect") + length * F.col("direction"),
+            "residual": residual - length * F.col("direction_response"),
+        }
+        members = members.withColumns(turned).withColumns(moved).drop("absorbed")
+    raise ArithmeticError(f"the pay indices did not settle to within {tolerance}")
