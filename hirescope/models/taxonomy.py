@@ -1,19 +1,23 @@
 """Occupations learned from free-text titles and duties, without a word list.
 
 1. Spelling: a rare word becomes a far commoner one that is a single typing error away.
-2. Qualifiers: a word that can be dropped from many titles and leave another title, such as a
-   grade or a rank, names no occupation. Neither does an aside set off by brackets or a comma.
+2. Qualifiers: a word that can be dropped from the titles of several occupations, such as a grade
+   or a rank, names no occupation. Neither does an aside set off by brackets or a comma.
 3. What remains is the title's core, unless it merely extends a far commoner core.
-4. Cores whose duties use the same telling words form a duty family. In a family of very few
-   cores, those with nearly the same duties are synonyms and take the commonest name.
+4. Cores whose duties use the same telling words form a duty family. Those with nearly the same
+   duties are synonyms and take the commonest name, unless their whole field has these duties.
 
-All steps work on distinct titles and words, and compare them only through shared keys.
+Steps 1 and 3 merge nothing whose duties disagree. Rules look at ratios of vacancies and at numbers
+of distinct titles, so more of the same vacancies changes nothing. All steps work on distinct titles
+and words, of any length, and compare them only through shared keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import UNKNOWN
+from hirescope.models.duties import Duties, letter_runs, similarities
+from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.cards import stacked
 from hirescope.operators.graph import forest_roots
 from hirescope.operators.latest import latest_per_key
@@ -24,42 +28,47 @@ from hirescope.sources.scratch import materialize
 LATIN_LOOKALIKES = "aceopxyk"
 CYRILLIC_ORIGINALS = "асеорхук"
 
-# Shorter words differ too easily by one letter, and longer runs of letters are not words.
-MIN_CORRECTED_LENGTH, MAX_CORRECTED_LENGTH = 6, 40
+# Shorter words differ too easily by one letter.
+MIN_CORRECTED_LENGTH = 6
 # How many times commoner than a word its correction must be.
 MIN_CORRECTION_RATIO = 10
-# How many different titles a word must decorate to count as a qualifier.
+# How many different plain titles a word must decorate to count as a qualifier.
 MIN_DECORATED_TITLES = 3
-# A phrase this many times rarer than a short core that it contains is a variant of that core.
-VARIANT_RATIO, MAX_CORE_WORDS = 20, 6
+# A phrase this many times rarer than a core that it contains may be a variant of that core.
+VARIANT_RATIO = 20
 
-# A duty profile holds so many words, each used by at least so many vacancies.
-PROFILE_WORDS, MIN_WORD_VACANCIES = 12, 3
+# A core looks for its relatives under so many of its most telling duty words.
+SEARCH_TERMS = 12
 # The cosine of two profiles from which their cores are related, and from which they are the same.
 FAMILY_SIMILARITY, SYNONYM_SIMILARITY = 0.5, 0.95
-# Synonyms need this much evidence. Duties that more cores share describe a whole field.
-MIN_SYNONYM_VACANCIES, MAX_SYNONYM_FAMILY = 20, 3
+# From this cosine with its field's profile on, a core's duties say nothing of its own.
+FIELD_SIMILARITY = 0.9
 
 
 def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
     """Each distinct `title` of the vacancies with its `occupation`, `duty_family` and count.
 
-    The vacancies have a `title` and a `duty`. They are read twice, so they should be stored.
+    The vacancies have a `title`, a `duty` and perhaps the broader `field` that they are filed
+    under. They are read twice, so they should be stored.
     """
-    vacancies = vacancies.where(F.trim("title") != "")
-    counts = materialize(vacancies.groupBy("title").agg(F.count("*").alias("vacancy_count")))
-    words = materialize(_respelled(_title_words(counts)))
-    naming = words.join(materialize(_qualifiers(words)), "word", "left_anti")
-    cores = _cores(materialize(_main_phrases(naming)))
-    titles = materialize(counts.join(cores, "title", "left").fillna(UNKNOWN, "core"))
-    duties = vacancies.join(titles.select("title", "core"), "title")
-    occupations = materialize(_occupations(_duty_profiles(duties)))
-    return titles.join(occupations, "core", "left").select(
-        "title",
-        F.coalesce("occupation", "core").alias("occupation"),
-        F.coalesce("duty_family", "core").alias("duty_family"),
-        "vacancy_count",
+    if "field" not in vacancies.columns:
+        vacancies = vacancies.withColumn("field", F.lit(None).cast("string"))
+    # Each word of a title becomes a row, so a long title must not travel with them.
+    vacancies = vacancies.where(F.trim("title") != "").withColumn("title_id", F.md5("title"))
+    counts = materialize(
+        vacancies.groupBy("title", "title_id").agg(F.count("*").alias("vacancy_count"))
     )
+    duties = Duties.of(vacancies)
+    words = materialize(_respelled(materialize(_title_words(counts)), duties))
+    marked = words.join(as_lookup(materialize(_qualifiers(words))), "word", "left")
+    cores = _cores(materialize(_main_phrases(marked)), duties)
+    titles = materialize(counts.join(cores, "title_id", "left").fillna(UNKNOWN, "core"))
+    links = materialize(_duty_links(titles.where(F.col("core") != UNKNOWN), duties))
+    for name, followed in (("occupation", links.where("is_synonym")), ("duty_family", links)):
+        roots = forest_roots(followed).selectExpr("node as core", f"root as {name}")
+        titles = titles.join(as_lookup(roots), "core", "left")
+        titles = titles.withColumn(name, F.coalesce(name, "core"))
+    return titles.select("title", "occupation", "duty_family", "vacancy_count")
 
 
 def rank_occupations(vacancies: DataFrame, taxonomy: DataFrame, size: int) -> DataFrame:
@@ -71,11 +80,6 @@ def rank_occupations(vacancies: DataFrame, taxonomy: DataFrame, size: int) -> Da
     return top_with_share(per_title.join(taxonomy, "title"), ["occupation"], measures, size)
 
 
-def _letter_runs(text: Column) -> Column:
-    lowered = F.translate(F.lower(F.coalesce(text, F.lit(""))), "ё", "е")
-    return F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}+#]*(?:-\p{L}++)*+"), 0)
-
-
 def _title_words(titles: DataFrame) -> DataFrame:
     """One row per `word` of each title, with its `segment` between punctuation and its `place`."""
     word = F.col("word")
@@ -83,172 +87,173 @@ def _title_words(titles: DataFrame) -> DataFrame:
     was_mistyped = word.rlike(r"\p{IsCyrillic}") & ~cyrillic.rlike("[a-z]")
     return (
         titles.select("*", F.posexplode(F.split("title", r"[(),;/|]")).alias("segment", "text"))
-        .select("*", F.posexplode(_letter_runs(F.col("text"))).alias("place", "word"))
+        .select("*", F.posexplode(letter_runs(F.col("text"))).alias("place", "word"))
         .withColumn("word", F.when(was_mistyped, cyrillic).otherwise(word))
-        .drop("text")
+        .drop("title", "text")
     )
 
 
-def _respelled(words: DataFrame) -> DataFrame:
+def _respelled(words: DataFrame, duties: Duties) -> DataFrame:
     """The title words with misspelled ones replaced.
 
     Words that are one error apart become equal when at most one letter is dropped from each.
     Every such shortened form nominates only its commonest word, so no pairs are formed.
     """
     word, uses = F.col("word"), F.col("uses")
-    without_one_letter = F.transform(
-        F.sequence(F.lit(1), F.length(word) + 1),
-        lambda place: F.overlay(word, F.lit(""), place, 1),
-    )
-    forms = (
-        words.where(F.length(word).between(MIN_CORRECTED_LENGTH - 1, MAX_CORRECTED_LENGTH))
+    vocabulary = (
+        words.where(F.length(word) >= MIN_CORRECTED_LENGTH - 1)
         .groupBy(word)
         .agg(F.sum("vacancy_count").alias("uses"))
-        .withColumn("form", F.explode(without_one_letter))
+        .withColumn("id", F.xxhash64(word))
     )
+    forms = materialize(_shortened_forms(vocabulary))
     nominees = (
-        forms.where(F.length(word) >= MIN_CORRECTED_LENGTH)
+        forms.where(F.col("length") >= MIN_CORRECTED_LENGTH)
         .groupBy("form")
-        .agg(F.max(F.struct(uses, word)).alias("nominee"))
+        .agg(F.max(F.struct(uses, "id")).alias("nominee"))
     )
-    corrections = materialize(
+    candidates = (
         forms.join(nominees, "form")
         .where(F.col("nominee.uses") >= uses * MIN_CORRECTION_RATIO)
-        .groupBy(word)
-        .agg(F.max("nominee")["word"].alias("correction"))
+        .groupBy("id")
+        .agg(F.max("nominee")["id"].alias("target_id"))
+        .join(vocabulary, "id")
+        .join(vocabulary.selectExpr("id as target_id", "word as target"), "target_id")
     )
-    corrected = words.join(corrections, "word", "left")
-    return corrected.withColumn("word", F.coalesce("correction", word)).drop("correction")
+    corrections = duties.without_conflicts(candidates, "word", words)
+    corrected = words.join(as_lookup(corrections), "word", "left")
+    return corrected.withColumn("word", F.coalesce("target", word)).drop("target")
+
+
+def _shortened_forms(vocabulary: DataFrame) -> DataFrame:
+    """Per word `id`, a hash (`form`) of the word itself and of it without each of its letters.
+
+    The hash is the exclusive-or of all letters at their places, so two running totals give every
+    form, and a long word costs no more than its length. Dropping a final blank leaves the word.
+    """
+
+    def letters(shift: int, order: Column) -> Column:
+        others = Window.partitionBy("id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        placed = F.when(F.col("letter") != " ", F.xxhash64("letter", F.col("place") - shift))
+        return F.zeroifnull(F.bit_xor(placed).over(others))
+
+    spelled = F.posexplode(F.split(F.concat("word", F.lit(" ")), "")).alias("place", "letter")
+    form = letters(0, F.asc("place")).bitwiseXOR(letters(1, F.desc("place")))
+    rows = vocabulary.select("id", "uses", F.length("word").alias("length"), "word")
+    return rows.select("*", spelled).select("id", "uses", "length", form.alias("form"))
 
 
 def _qualifiers(words: DataFrame) -> DataFrame:
-    """The words that decorate more titles than they name vacancies on their own."""
+    """The words that decorate several plain titles, each with whether it `is_title` by itself.
+
+    A title is plain unless it decorates another. A word that only ever follows one occupation, in
+    however many grades, therefore narrows that occupation and is no qualifier.
+    """
     # A phrase is known by the exclusive-or of its words' hashes, so a word is quickly taken out.
     code = F.xxhash64("word")
 
     def phrases(*extent: str) -> DataFrame:
-        return words.groupBy(*extent, "vacancy_count").agg(
+        return words.groupBy(*extent).agg(
             F.bit_xor(code).alias("code"), F.collect_set("word").alias("words")
         )
 
-    known = materialize(phrases("title").groupBy("code").agg(F.sum("vacancy_count").alias("uses")))
-    return (
-        stacked(phrases("title"), phrases("title", "segment"))
+    known = materialize(phrases("title_id").selectExpr("code as rest", "true as is_title").distinct())
+    decorations = materialize(
+        stacked(phrases("title_id"), phrases("title_id", "segment"))
         .select("code", F.explode("words").alias("word"))
-        .withColumn("code", F.col("code").bitwiseXOR(code))
-        .where(F.col("code") != 0)
+        .withColumn("rest", F.col("code").bitwiseXOR(code))
+        .where(F.col("rest") != 0)
         .distinct()
-        .join(known, "code", "left_semi")
+        .join(known, "rest", "left_semi")
+    )
+    return (
+        decorations.join(decorations.selectExpr("code as rest"), "rest", "left_anti")
         .groupBy("word")
-        .agg(F.count("*").alias("decorated"))
-        .withColumn("code", code)
-        .join(known, "code", "left")
-        .where(F.col("decorated") >= F.greatest(F.col("uses") + 1, F.lit(MIN_DECORATED_TITLES)))
+        .count()
+        .where(F.col("count") >= MIN_DECORATED_TITLES)
+        .join(known, code == F.col("rest"), "left")
+        .select("word", F.col("is_title").isNotNull().alias("is_title"))
     )
 
 
 def _main_phrases(words: DataFrame) -> DataFrame:
-    """Each title with the `words` of its first segment that has any."""
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "place", "word")))
-    leading = F.filter("all", lambda entry: entry["segment"] == F.col("all")[0]["segment"])
+    """Each title with the `words`, other than qualifiers, of its first segment that has any.
+
+    A title of nothing but qualifiers keeps those that are titles by themselves, such as a trainee.
+    """
+    rank = F.struct(F.col("is_title").isNotNull().alias("is_qualifier"), "segment").alias("rank")
+    in_order = F.sort_array(F.collect_list(F.struct(rank, "place", "word")))
+    leading = F.filter("all", lambda entry: entry["rank"] == F.col("all")[0]["rank"])
     return (
-        words.groupBy("title", "vacancy_count")
+        words.where("is_title is not false")
+        .groupBy("title_id", "vacancy_count")
         .agg(in_order.alias("all"))
-        .select("title", "vacancy_count", leading["word"].alias("words"))
+        .select("title_id", "vacancy_count", leading["word"].alias("words"))
     )
 
 
-def _cores(titles: DataFrame) -> DataFrame:
+def _cores(titles: DataFrame, duties: Duties) -> DataFrame:
     """Each title's `core`: its phrase, or the longest far commoner phrase inside it."""
     titles = titles.withColumn("phrase", F.array_join("words", " "))
     phrases = titles.groupBy("phrase", "words").agg(F.sum("vacancy_count").alias("uses"))
-    common = phrases.where(F.col("uses") >= VARIANT_RATIO).selectExpr(
-        "phrase as part", "uses as part_uses"
-    )
-    start, length, size = F.col("start"), F.col("length"), F.size("words")
-    lengths = F.sequence(F.lit(1), F.least(F.lit(MAX_CORE_WORDS), size - start + 1))
-    variants = (
-        phrases.withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("length", F.explode(lengths))
-        .withColumn("part", F.array_join(F.slice("words", start, length), " "))
-        .join(materialize(common), "part")
-        .where(F.col("uses") * VARIANT_RATIO <= F.col("part_uses"))
-        .groupBy("phrase")
-        .agg(F.max_by("part", F.struct(length, -start)).alias("core"))
-    )
-    core = F.coalesce("core", "phrase").alias("core")
-    return titles.join(materialize(variants), "phrase", "left").select("title", core)
-
-
-def _duty_profiles(duties: DataFrame) -> DataFrame:
-    """Per core: its `vacancies` and a unit vector (`profile`) of its most telling duty words."""
-    word, uses = F.col("word"), F.col("uses")
-    # Every vacancy also has the empty word once, which counts the vacancies themselves.
-    words = F.array_union(_letter_runs(F.col("duty")), F.array(F.lit("")))
-    usage = materialize(
-        duties.select("core", F.explode(words).alias("word"))
-        .groupBy("core", word)
-        .agg(F.count("*").alias("uses"))
+    # No rarer phrase can be far commoner than another.
+    common = materialize(
+        phrases.where(F.col("uses") >= VARIANT_RATIO).selectExpr(
+            "xxhash64(phrase) as part", "phrase as target", "size(words) as length", "uses as more"
+        )
     )
-    sizes = usage.where(word == "").select("core", uses.alias("vacancies"))
-    everywhere = materialize(usage.groupBy(word).agg(F.sum(uses).alias("all_uses")))
-    own_rate = uses / F.col("vacancies")
-    lift = own_rate / (F.col("all_uses") / sizes.select(F.sum("vacancies")).scalar())
-    telling = (
-        usage.where(uses >= MIN_WORD_VACANCIES)
-        .join(everywhere, "word")
-        .join(sizes, "core")
-        .withColumn("lift", lift)
-        .where(F.col("lift") > 1)
-        .withColumn("weight", own_rate * F.log("lift"))
+    length = F.col("length")
+    parts = F.transform(
+        F.sequence(F.lit(1), F.size("words") - length + 1),
+        lambda start: F.xxhash64(F.array_join(F.slice("words", start, length), " ")),
     )
-    return materialize(
-        top_per_group(telling, ["core"], "weight", "word", PROFILE_WORDS)
-        .groupBy("core", "vacancies")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(word, "weight"))).alias("profile"),
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"),
-        )
-        .withColumn("profile", F.transform_values("profile", lambda _, w: w / F.col("norm")))
+    candidates = (
+        phrases.withColumn("lengths", common.select(F.collect_set(length)).scalar())
+        .withColumn("length", F.explode("lengths"))
+        .where(length < F.size("words"))
+        .select("phrase", "uses", F.posexplode(F.array_distinct(parts)).alias("place", "part"))
+        .join(as_lookup(common), "part")
+        .where(F.col("uses") * VARIANT_RATIO <= F.col("more"))
+        .groupBy("phrase")
+        .agg(F.max_by("target", F.struct(length, -F.col("place"))).alias("target"))
     )
+    variants = duties.without_conflicts(candidates, "phrase", titles)
+    core = F.coalesce("target", "phrase").alias("core")
+    return titles.join(as_lookup(variants), "phrase", "left").select("title_id", core)
 
 
-def _occupations(profiles: DataFrame) -> DataFrame:
-    """The `occupation` and `duty_family` of each core that has duties like a commoner core.
+def _duty_links(titles: DataFrame, duties: Duties) -> DataFrame:
+    """Each core (`node`) that has duties like a commoner `parent`, and whether it `is_synonym`.
 
     A core is compared with the commonest core of each of its telling words, and is linked to the
     most similar of them. Links always lead to a commoner core, so they form trees.
     """
-    own = F.struct("vacancies", "core")
-    by_word = profiles.select(own.alias("own"), F.explode(F.map_keys("profile")).alias("word"))
-    leaders = by_word.groupBy("word").agg(F.max("own")["core"].alias("parent"))
-    shared = F.map_zip_with("profile", "parent_profile", lambda _, a, b: F.zeroifnull(a * b))
-    similarity = F.aggregate(F.map_values(shared), F.lit(0.0), lambda a, b: a + b)
-    compared = (
-        by_word.join(leaders, "word")
-        .select("own.core", "parent")
-        .where(F.col("core") != F.col("parent"))
-        .distinct()
-        .join(profiles, "core")
-        .join(profiles.selectExpr("core as parent", "profile as parent_profile"), "parent")
-        .select(F.col("core").alias("node"), "parent", "vacancies", similarity.alias("similarity"))
-        .where(F.col("similarity") >= FAMILY_SIMILARITY)
-    )
-    links = materialize(latest_per_key(compared, ["node"], ["similarity", "parent"]))
-    members = forest_roots(links)
-    families = members.groupBy("root").agg((F.count("*") + 1).alias("cores"))
-    is_synonym = (
-        (F.col("depth") == 1)
-        & (F.col("cores") <= MAX_SYNONYM_FAMILY)
-        & (F.col("similarity") >= SYNONYM_SIMILARITY)
-        & (F.col("vacancies") >= MIN_SYNONYM_VACANCIES)
+    profiles = duties.profiles("core", titles)
+    core = F.col("core").alias("unit")
+    sizes = titles.groupBy(core).agg(F.sum("vacancy_count").alias("vacancies"))
+    telling = top_per_group(profiles.where("weight > 0"), ["unit"], "weight", "term", SEARCH_TERMS)
+    commonest = F.max(F.struct("vacancies", "unit"))["unit"].alias("target")
+    leaders = telling.join(sizes, "unit").groupBy("term").agg(commonest)
+    pairs = telling.join(leaders, "term").select("unit", "target").where("unit != target")
+    compared = similarities(pairs.distinct(), profiles, profiles)
+    related = compared.where(F.col("similarity") >= FAMILY_SIMILARITY)
+
+    main_fields = (
+        duties.usage.where("term = '' and field is not null")
+        .join(titles, "title_id")
+        .groupBy(core, "field")
+        .agg(F.sum("count").alias("vacancies"))
+        .groupBy("unit")
+        .agg(F.max(F.struct("vacancies", "field"))["field"].alias("target"))
     )
+    like_field = similarities(main_fields, profiles, duties.profiles("field"))
+    is_distinct = F.zeroifnull("field_similarity") < FIELD_SIMILARITY
     return (
-        members.join(links, "node")
-        .join(families, "root")
+        latest_per_key(related, ["unit"], ["similarity", "target"])
+        .join(like_field.selectExpr("unit", "similarity as field_similarity"), "unit", "left")
         .select(
-            F.col("node").alias("core"),
-            F.when(is_synonym, F.col("root")).otherwise(F.col("node")).alias("occupation"),
-            F.col("root").alias("duty_family"),
+            F.col("unit").alias("node"),
+            F.col("target").alias("parent"),
+            ((F.col("similarity") >= SYNONYM_SIMILARITY) & is_distinct).alias("is_synonym"),
         )
     )

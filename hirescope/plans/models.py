@@ -2,8 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirescope.functions.text import folded, non_empty
 from hirescope.models.closure import closure_risks
 from hirescope.models.forecast import forecast_new_vacancies, new_vacancy_counts
 from hirescope.models.pay_index import pay_indices
@@ -65,11 +67,15 @@ def employer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_title_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupation behind every distinct title of the current vacancies."""
     state = Inputs(spark, data_dir).state(PROFESSION, DESCRIPTION)
-    return learn_taxonomy(materialize(state.select("title", "duty")))
+    return learn_taxonomy(materialize(state.select("title", "duty", _field())))
 
 
 def top_occupations(spark: SparkSession, data_dir: str, *, size: int = 30) -> DataFrame:
     """The learned occupations with the most active vacancies, a finer list than by profession."""
     state = Inputs(spark, data_dir).state(PROFESSION, DESCRIPTION, STATUS)
-    vacancies = materialize(state.select("title", "duty", "is_active"))
+    vacancies = materialize(state.select("title", "duty", _field(), "is_active"))
     return rank_occupations(vacancies, learn_taxonomy(vacancies), size)
+
+
+def _field() -> Column:
+    return non_empty(folded(F.col("specialisation"))).alias("field")

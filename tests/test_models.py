@@ -73,6 +73,21 @@ def test_held_out_labels_do_not_reach_the_models(spark):
     assert rows_of(classified.select("predicted_profession").distinct()) == [("food",)]
 
 
+def test_rare_titles_are_learned_as_well_as_common_ones(spark):
+    def vacancy(n, title, first_seen):
+        texts = {"job-name": f"title{title}", "category": {"specialisation": f"p{title % 900}"}}
+        return version(n, str(n), at(first_seen), salary_min=20_000 + title * 37 % 60_000, **texts)
+
+    seen = [*range(6000), *range(6000), *[n % 100 for n in range(2000)]]
+    rows = [vacancy(n, title, 1) for n, title in enumerate(seen)]
+    journal = frame(spark, JOURNAL, rows + [vacancy(20_000 + n, n, 15) for n in range(6000)])
+    salaries = estimate_salaries(journal, day(10)).where("data_split = 'test'").toPandas()
+    ratios = salaries.predicted_salary / salaries.actual_salary.astype(float)
+    assert ratios.between(0.8, 1.25).all()
+    classified = classify_professions(journal, day(10))
+    assert classified.where("predicted_profession != actual_profession").isEmpty()
+
+
 def test_closure_risk_ranks_closing_vacancies_higher(predict):
     rows = predict(models.closure_risk_model, models_sql.EARLY_CLOSURES)
     assert rows.closure_probability.between(0, 1).all()
@@ -125,10 +140,7 @@ def test_fewer_distinct_employers_than_segments(spark):
     assert segments == [("a", 0), ("b", 0), ("c", 1)]
 
 
-@pytest.mark.parametrize(
-    ("options", "precision"), [({}, 1e-9), ({"max_local_pairs": 0, "tolerance": 1e-3}, 2e-2)]
-)
-def test_pay_indices_minimise_the_penalised_error(spark, options, precision):
+def test_pay_indices_minimise_the_penalised_error(spark):
     random = Random(5)
     pick = random.choice
     offers = [(pick("ABC"), pick("xyz"), random.randint(20, 90)) for _ in range(60)]
@@ -138,14 +150,14 @@ def test_pay_indices_minimise_the_penalised_error(spark, options, precision):
         " is_active boolean, currency string"
     )
     state = frame(spark, schema, [(r, p, Decimal(pay * 1000), True, "RUB") for r, p, pay in offers])
-    found = rows_of(pay_indices(state, **options), "member", "vacancy_count", "pay_index")
+    found = rows_of(pay_indices(state), "member", "vacancy_count", "pay_index")
 
     design = np.array([[member in offer[:2] for member, _, _ in found] for offer in offers], float)
     pay = np.log([offer[2] for offer in offers])
     normal = design.T @ design + RIDGE * np.diag(design.sum(axis=0))
     effects = np.linalg.solve(normal, design.T @ (pay - pay.mean()))
     assert [count for _, count, _ in found] == list(design.sum(axis=0))
-    assert [index for _, _, index in found] == pytest.approx(np.exp(effects), rel=precision)
+    assert [index for _, _, index in found] == pytest.approx(np.exp(effects), rel=1e-9)
 
 
 def test_sample_pay_indices_leave_no_slope_in_the_penalised_error(spark, sample_tables):
@@ -161,16 +173,21 @@ def test_sample_pay_indices_leave_no_slope_in_the_penalised_error(spark, sample_
         assert by_member.mean().abs().max() < 1e-11
 
 
-def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark):
+@pytest.mark.parametrize("repeats", [1, 100])
+def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark, repeats):
     kitchen = ("повар", "кондитер", "пекарь", "официант", "мойщик посуды")
+    drivers = ("водитель", "шофер", "возница", "дальнобойщик")
     duties = {
-        **dict.fromkeys(kitchen, "готовить блюда, убирать кухню"),
-        **dict.fromkeys(("водитель", "шофер"), "возить грузы, чинить машину"),
-        "оператор": "принимать звонки",
-        "оператор погрузчика": "поднимать паллеты",
+        **dict.fromkeys(kitchen, ("готовить блюда, убирать кухню", "food")),
+        **dict.fromkeys(drivers, ("возить грузы, чинить машину", "transport")),
+        "оператор": ("принимать звонки, записывать заказы", "transport"),
+        "оператор погрузчика": ("поднимать паллеты", "transport"),
+        "сварщик": ("варить швы на трубах", "industry"),
+        "варщик": ("варить сахарный сироп", "industry"),
     }
-    expected = {title: title for title in duties} | {"шофер": "водитель"}
-    vacancies = [(title, duty) for title, duty in duties.items() for _ in range(25)]
+    expected = {title: title for title in duties} | dict.fromkeys(drivers, "водитель")
+    sizes = {"оператор": 200, "оператор погрузчика": 3, "варщик": 2}
+    vacancies = [(title, *duties[title]) for title in duties for _ in range(sizes.get(title, 25))]
     variants = {
         **{f"Старший {title}": title for title in (*kitchen, "водитель", "оператор погрузчика")},
         **{f"Младший {title}": title for title in kitchen[2:]},
@@ -180,17 +197,19 @@ def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark):
         "офицант": "официант",
         "Младший кондитре": "кондитер",
         "Шофёр": "водитель",
+        **{f"Стажер {title}": title for title in kitchen[:3]},
+        "Оператор в ночь": "оператор",
     }
-    vacancies += [(title, duties[occupation]) for title, occupation in variants.items()] * 2
-    vacancies += [("Трубочист", None), ("№ 5", None), (" ", None), (None, None)]
-    schema = "title string, duty string, is_active boolean"
-    rows = frame(spark, schema, [(*texts, True) for texts in vacancies])
+    vacancies += [(title, *duties[occupation]) for title, occupation in variants.items()] * 2
+    vacancies += [(title, None, None) for title in ("Трубочист", "Стажер", "№ 5", " ", None)]
+    schema = "title string, duty string, field string, is_active boolean"
+    rows = frame(spark, schema, [(*texts, True) for texts in vacancies] * repeats)
     taxonomy = learn_taxonomy(rows)
-    odd_ones = {"Трубочист": "трубочист", "№ 5": "UNKNOWN"}
+    odd_ones = {"Трубочист": "трубочист", "Стажер": "стажер", "№ 5": "UNKNOWN"}
     assert dict(rows_of(taxonomy, "title", "occupation")) == expected | variants | odd_ones
     families = dict(rows_of(taxonomy, "title", "duty_family"))
     assert len({families[title] for title in kitchen}) == 1
-    assert rows_of(rank_occupations(rows, taxonomy, 1))[0][:4] == (1, "водитель", 56, 5)
+    assert rows_of(rank_occupations(rows, taxonomy, 2))[1][:4] == (2, "водитель", 106 * repeats, 7)
 
 
 def test_sample_occupations_are_finer_than_professions_and_far_fewer_than_titles(
@@ -200,6 +219,19 @@ def test_sample_occupations_are_finer_than_professions_and_far_fewer_than_titles
     assert titles.title.is_unique
     assert 60 < titles.occupation.nunique() < len(titles) / 10
     assert not titles.occupation.str.contains("старший|младший|ведущий|разряда|участок").any()
+    narrower = titles[titles.title.str.fullmatch("(Оператор|Помощник) [а-я]+")]
+    assert len(narrower) == 6 and (narrower.occupation == narrower.title.str.lower()).all()
+
+
+def test_top_occupations_count_active_vacancies_under_all_their_titles(spark, tmp_path):
+    titles = ["Cook", "COOK", "Cook (Tver)", "Baker", "Baker", "Baker", "Porter"]
+    rows = [version(n, str(n), at(1), **{"job-name": title}) for n, title in enumerate(titles)]
+    rows.append(version(9, "5", at(2), status="closed", **{"job-name": "Baker"}))
+    folder = write_tables(tmp_path, {JOURNAL: rows, STATUS_MAP: STATUS_ENTRIES})
+    assert rows_of(models.top_occupations(spark, str(folder), size=2)) == [
+        (1, "cook", 3, 3, Decimal("50.00")),
+        (2, "baker", 2, 1, Decimal("33.33")),
+    ]
 
 
 def test_very_long_titles_are_read_to_their_end(spark):
