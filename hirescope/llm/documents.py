@@ -40,6 +40,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def columns_of(row: Column) -> Column:
+    """The inverse of `whole_row`, for rows that have passed generators.
+
+    With `row.*`, Catalyst would push each field down through those and can lose one on the way.
+    """
+    return F.inline(F.array(row))
+
+
 def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document whose `identity` is in `wanted`.
 

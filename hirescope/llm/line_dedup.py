@@ -30,6 +30,7 @@ from hirescope.llm.cuckoo import CuckooFilter
 from hirescope.llm.documents import (
     IDENTITY_TYPE,
     WHITESPACE,
+    columns_of,
     document_id,
     document_text,
     identity,
@@ -154,7 +155,7 @@ class LineIndex:
             .join(dropped, "identity", "left")
             .withColumn("dropped", F.coalesce("dropped", F.array()))
             .withColumn("lines", F.split("row.text", "\n"))
-            .select(F.inline(F.array(row)))
+            .select(columns_of(row))
         )
 
     def _changed(

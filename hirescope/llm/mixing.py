@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.documents import identity, whole_row
+from hirescope.llm.documents import columns_of, identity, whole_row
 from hirescope.llm.spreading import key_range, random_key, shuffle_partitions, with_copies
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.sources.scratch import materialize
@@ -90,8 +90,7 @@ def mix_sources(
         copies.withColumn("shuffle_key", random_key(F.lit(seed), "identity", "copy"))
         .repartitionById(tasks, key_range(F.col("shuffle_key"), tasks))
         .sortWithinPartitions("shuffle_key")
-        .select(row.alias("row"))
-        .select("row.*")
+        .select(columns_of(row))
     )
 
 
