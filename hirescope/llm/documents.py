@@ -5,6 +5,8 @@ id together with its text, so null and reused ids do no harm; a null id sorts be
 Further columns may have any names: they are ignored, or travel packed into one struct.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ def document_text() -> Column:
 
 def identity() -> Column:
     """A narrow key that is equal for repeats of a row, sorts by id and is never null."""
-    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.struct(document_id(), text_hash.alias("text_hash")).alias("identity")
+    text_hash = F.xxhash64(document_text()).alias("text_hash")
+    return F.struct(document_id(), text_hash).alias("identity")
 
 
 IDENTITY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -40,12 +42,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def columns_of(row: Column) -> Column:
-    """The inverse of `whole_row`, for rows that have passed generators.
-
-    With `row.*`, Catalyst would push each field down through those and can lose one on the way.
-    """
-    return F.inline(F.array(row))
+def unpacked(names: Sequence[str], **added: Column) -> list[Column]:
+    """The named columns out of `whole_row`. Added ones replace those of their name, or follow."""
+    # `withField` would be shorter, but Catalyst expands it too late to prune generators rightly.
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return [*(columns | {name: value.alias(name) for name, value in added.items()}).values()]
 
 
 def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:

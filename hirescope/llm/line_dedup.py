@@ -30,10 +30,10 @@ from hirescope.llm.cuckoo import CuckooFilter
 from hirescope.llm.documents import (
     IDENTITY_TYPE,
     WHITESPACE,
-    columns_of,
     document_id,
     document_text,
     identity,
+    unpacked,
     whole_row,
 )
 from hirescope.llm.spreading import salted_join, shuffle_partitions
@@ -144,18 +144,14 @@ class LineIndex:
             )
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         text = F.concat_ws("\n", F.transform(staying, lambda line: F.get("lines", line)))
-        row = (
-            F.col("row")
-            .withField("text", text)
-            .withField("n_lines", F.size("lines").cast("bigint"))
-            .withField("n_dropped", F.size("dropped").cast("bigint"))
-        )
+        counts = {f"n_{name}": F.size(name).cast("bigint") for name in ("lines", "dropped")}
         return (
-            docs.select(identity(), whole_row().withField("text", document_text()).alias("row"))
+            docs.withColumn("text", document_text())
+            .select(identity(), whole_row())
             .join(dropped, "identity", "left")
             .withColumn("dropped", F.coalesce("dropped", F.array()))
             .withColumn("lines", F.split("row.text", "\n"))
-            .select(columns_of(row))
+            .select(unpacked(docs.columns, text=text, **counts))
         )
 
     def _changed(

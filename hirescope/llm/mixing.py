@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.documents import columns_of, identity, whole_row
+from hirescope.llm.documents import identity, unpacked, whole_row
 from hirescope.llm.spreading import key_range, random_key, shuffle_partitions, with_copies
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.sources.scratch import materialize
@@ -81,16 +81,14 @@ def mix_sources(
     is_steep = not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty()
     copies = with_copies(drawn, "n_copies", run_length=_COPIES_PER_TASK if is_steep else None)
 
-    row = F.col("row")
-    for name in ("copy", "n_copies", "shuffle_key") if annotate else ():
-        row = row.withField(name, F.col(name))
+    added = {name: F.col(name) for name in ("copy", "n_copies", "shuffle_key") if annotate}
     # The keys are uniform, so equal ranges balance without a pass that samples them.
     tasks = shuffle_partitions(spark)
     return (
         copies.withColumn("shuffle_key", random_key(F.lit(seed), "identity", "copy"))
         .repartitionById(tasks, key_range(F.col("shuffle_key"), tasks))
         .sortWithinPartitions("shuffle_key")
-        .select(columns_of(row))
+        .select(unpacked(docs.columns, **added))
     )
 
 

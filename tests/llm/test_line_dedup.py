@@ -60,6 +60,7 @@ def test_shared_lines_stay_only_with_their_owner(spark):
     by_hand = {(*rows[0], 6, 0), (2, "nine char\né is not folded\n\n", 6, 2), (3, "", 1, 1)}
     assert by_hand <= set(found)
     assert result.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert Counter((*row[:2], *row[-2:]) for row in result.collect()) == found
 
 
 def test_insertions_and_deletions_in_any_order_equal_a_fresh_start(spark, tmp_path):
