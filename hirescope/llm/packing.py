@@ -19,6 +19,8 @@ from hirescope.llm.workspace import workspace
 from hirescope.sources.scratch import materialize
 
 _COPIES_PER_TASK = 10_000
+# Chunks cost several times more per byte, so only texts that would hold up a task are cut.
+_CHARS_PER_TASK = 1 << 18
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, **options: int) -> DataFrame:
@@ -26,8 +28,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, **options: int) -> DataFra
 
     A null or empty text is a sequence of just the end id.
     """
-    lengths = count_tokens(docs, encoder).withColumn("n_tokens", F.col("n_tokens") + 1)
-    return pack_batches(lengths, **options)
+    counts = count_tokens(docs, encoder, chunk_chars=_CHARS_PER_TASK)
+    return pack_batches(counts.withColumn("n_tokens", F.col("n_tokens") + 1), **options)
 
 
 def pack_batches(
