@@ -18,9 +18,10 @@ from hirescope.jobs.backfill import DEFAULT_RECORDS_PER_COMMIT, backfill
 from hirescope.jobs.cycle import run_cycle
 from hirescope.jobs.ingest import ingest_pages
 from hirescope.jobs.mart_run import MartSettings, run_marts
-from hirescope.jobs.marts import ALL_MARTS, refresh_from_snapshot, refresh_marts
+from hirescope.jobs.marts import ALL_MARTS, refresh_directory, refresh_from_snapshot, refresh_marts
 from hirescope.jobs.regional import ingest_regions
 from hirescope.jobs.report import REPORT_FORMATS, export_report
+from hirescope.jobs.restatement import restate_statuses
 from hirescope.jobs.run_records import Run
 from hirescope.jobs.versions import normalise_journal
 from hirescope.marts.labels import with_display_labels
@@ -31,7 +32,17 @@ from hirescope.plans import analytics, business, health, ingest, marts, models,
 from hirescope.session import build_session
 from hirescope.sources import files
 from hirescope.sources.landing import Landing, ResponseFiles
-from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES, STATUS_MAP_EDITS, TABLES, Table
+from hirescope.sources.lookup import find_versions
+from hirescope.sources.schemas import (
+    FETCH_LOG,
+    JOURNAL,
+    PAGES,
+    SCHEDULER_RUNS,
+    STATUS_MAP_EDITS,
+    TABLES,
+    TASK_ATTEMPTS,
+    Table,
+)
 from hirescope.sources.warehouse import Warehouse
 from hirescope.state.status_map import default_edits
 from hirescope.streaming.ingest import (
@@ -39,6 +50,7 @@ from hirescope.streaming.ingest import (
     start_error_windows,
     start_hourly_volumes,
     start_ingest,
+    start_run_records,
 )
 from hirescope.streaming.journal import start_closures, start_latest_state, start_market
 from hirescope.views import Views
@@ -112,6 +124,11 @@ LANDING = (
     _option("--landing", required=True, help="folder of landed files"),
     _option("--landing-format", choices=("json", "parquet", "responses"), default="json"),
 )
+REQUEST_LOG = _option("--request-log", help="folder of the feed client's log, as JSON lines")
+PACE = (
+    _option("--interval", help="keep running, such as '1 minute'; default: catch up and end"),
+    _option("--files-per-batch", type=int),
+)
 SOURCE = _option("--source-system", default=DEFAULT_SOURCE)
 RUN = (
     _option("--run-id", help="give the same id again to retry a run"),
@@ -147,13 +164,23 @@ def _edit_statuses(spark: SparkSession, options: Options) -> None:
     state_jobs.edit_status_map(Warehouse(spark, options.warehouse), edits).show(100)
 
 
-@_command("ingest", WAREHOUSE, *LANDING, *RUN)
+@_command("restate", WAREHOUSE, _option("--edits", required=True, help="Parquet edits"), *RESULT)
+def _restate(spark: SparkSession, options: Options) -> None:
+    """Edit the status lookup for all history, and show the market rows that this changes."""
+    edits = Landing(spark, STATUS_MAP_EDITS, options.edits, "parquet").read()
+    restatement = restate_statuses(Warehouse(spark, options.warehouse), edits)
+    print("rows changed:", restatement.rows_changed)
+    _deliver(restatement.market_changes, options)
+
+
+@_command("ingest", WAREHOUSE, *LANDING, REQUEST_LOG, *RUN)
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Ingest the landed pages; with a run id, only the pages of that run."""
-    pages = _landing(spark, options, PAGES).read()
+    pages, lines = _landing(spark, options, PAGES).read(), _request_log(spark, options)
     if options.run_id:
-        pages = pages.where(F.col("run_id") == options.run_id)
-    ingest_pages(Warehouse(spark, options.warehouse), pages, _run(options)).show()
+        is_own = F.col("run_id") == options.run_id
+        pages, lines = pages.where(is_own), None if lines is None else lines.where(is_own)
+    ingest_pages(Warehouse(spark, options.warehouse), pages, _run(options), lines).show()
 
 
 @_command(
@@ -316,7 +343,7 @@ def _report(spark: SparkSession, options: Options) -> None:
     print(f"{report.status}: {report.reason} Day {report.data_day}, in {report.output_path}")
 
 
-@_command("cycle", WAREHOUSE, *LANDING, OUTPUT, *RUN, NOW, REPORT_CONFIG)
+@_command("cycle", WAREHOUSE, *LANDING, REQUEST_LOG, OUTPUT, *RUN, NOW, REPORT_CONFIG)
 def _cycle(spark: SparkSession, options: Options) -> int:
     """Ingest the landed pages, load the state and bring the marts and the report up to today."""
     cycle = run_cycle(
@@ -326,8 +353,9 @@ def _cycle(spark: SparkSession, options: Options) -> int:
         options.output,
         _run(options),
         _report_config(spark, options),
+        _request_log(spark, options),
     )
-    print(cycle.state)
+    print(f"{cycle.state}; marts refreshed from {cycle.first_day}")
     return _exit_code(cycle.mart_run)
 
 
@@ -337,8 +365,7 @@ def _cycle(spark: SparkSession, options: Options) -> int:
     WAREHOUSE,
     *LANDING,
     SOURCE,
-    _option("--interval", help="keep running, such as '1 minute'; default: catch up and end"),
-    _option("--files-per-batch", type=int),
+    *PACE,
 )
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a stream from a landing folder, resuming where it last stopped."""
@@ -347,6 +374,58 @@ def _stream(spark: SparkSession, options: Options) -> None:
     start(rows, Warehouse(spark, options.warehouse), options.interval).awaitTermination()
 
 
+@_command(
+    "stream-runs",
+    WAREHOUSE,
+    *LANDING,
+    SOURCE,
+    *(
+        _option(flag, required=True, help="folder of JSON lines")
+        for flag in ("--request-log", "--task-attempts", "--scheduler-runs")
+    ),
+    *PACE,
+)
+def _stream_runs(spark: SparkSession, options: Options) -> None:
+    """Ingest pages as they land, keeping the records of the scheduler's runs current."""
+    start_run_records(
+        _landing(spark, options, PAGES).stream(options.files_per_batch),
+        Landing(spark, FETCH_LOG, options.request_log).stream(options.files_per_batch),
+        Landing(spark, TASK_ATTEMPTS, options.task_attempts).stream(options.files_per_batch),
+        Landing(spark, SCHEDULER_RUNS, options.scheduler_runs).read(),
+        Warehouse(spark, options.warehouse),
+        options.interval,
+    ).awaitTermination()
+
+
+@_command("directory", WAREHOUSE)
+def _directory(spark: SparkSession, options: Options) -> None:
+    """Build the directory of employers from the journal."""
+    print(refresh_directory(Warehouse(spark, options.warehouse)).count(), "employers stored")
+
+
+@_command(
+    "lookup",
+    WAREHOUSE,
+    _option("--run-id"),
+    _option("--ingested", type=_instant, nargs=2, metavar=("FROM", "BEFORE")),
+    _option("--modified", type=_instant, nargs=2, metavar=("FROM", "BEFORE")),
+    _option("--region-code", help="as the feed sent it"),
+    _option("--version-keys", help="Parquet files with the three columns of the key"),
+    *RESULT,
+)
+def _lookup(spark: SparkSession, options: Options) -> None:
+    """Show or save the journal's versions that meet all the given conditions."""
+    versions = find_versions(
+        Warehouse(spark, options.warehouse).release(),
+        run_id=options.run_id,
+        ingested=options.ingested,
+        modified=options.modified,
+        region_code=options.region_code,
+        version_keys=spark.read.parquet(options.version_keys) if options.version_keys else None,
+    )
+    _deliver(versions, options)
+
+
 @_command("view", _option("name", choices=Views.NAMES), WAREHOUSE, NOW, *RESULT)
 def _view(spark: SparkSession, options: Options) -> None:
     """Show or save a dashboard view of the stored tables."""
@@ -399,6 +478,10 @@ def _landing(spark: SparkSession, options: Options, table: Table) -> Landing | R
     return Landing(spark, table, options.landing, options.landing_format)
 
 
+def _request_log(spark: SparkSession, options: Options) -> DataFrame | None:
+    return Landing(spark, FETCH_LOG, options.request_log).read() if options.request_log else None
+
+
 def _run(options: Options) -> Run:
     return Run(options.run_id or Run().run_id, options.run_type, options.source_system)
 

@@ -1,8 +1,9 @@
 """Reading fields out of untrusted JSON text with one parse per document."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import getitem
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,21 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "doubt",
 }
+# Text that no document can foresee.
+_MARK = token_hex(12)
+
 _SCIENTIFIC = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
-_PLAIN_DIGITS = "0.0" + "#" * 40
+_PRINTED_DOUBLE = r'\A(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
+# A whole JSON value with too many digits, or too large an exponent, to be safe in a double.
+_FRAGILE_NUMBER = (
+    r"(?=-?[0-9.]{17}|-?[0-9.]++[eE][+-]?[0-9]{3})"
+    r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_FRAGILE_NUMBER})[0-9-][0-9.eE+-]*+)*+)'
+    rf"({_FRAGILE_NUMBER})"
+)
+_MAX_SPELLED_EXPONENT = 9999
 
 
 def with_json_fields(
@@ -39,7 +53,8 @@ def with_json_fields(
 
     def pick(parsed: Column) -> Column:
         values = {name: reduce(getitem, path.split("."), parsed) for name, path in paths.items()}
-        texts = as_texts((values[name] for name in text_names), document)
+        members = [(paths[name].rpartition(".")[2], values[name]) for name in text_names]
+        texts = as_texts(members, column)
         return F.struct(texts, *(values[name].alias(name) for name in types))
 
     return with_fields_of(rows, json_object(document, _members(tree), pick), text_names)
@@ -53,42 +68,83 @@ def json_object(
     A member of another JSON type is null and leaves its siblings intact. The result is null
     unless the whole text is one well-formed object: nothing is salvaged from a broken one.
     """
-    # Spark stops reading after the first value. Inside a frame, whatever trails it is noticed.
-    framed = F.concat(F.lit('{"value":['), text, F.lit('],"complete":true}'))
-    schema = f"value array<struct<{members}>>, complete boolean, doubt string"
+    # Spark stops reading after the first value, so the text is framed by two marks. Whatever
+    # trails the value, or tries to close the frame, keeps one of them from its place.
+    mark = f'{{"frame_mark":"{_MARK}"}}'
+    framed = F.concat(F.lit(f'{{"value":[{mark},'), text, F.lit(f",{mark}]}}"))
+    schema = f"value array<struct<{members}, frame_mark: string>>, doubt string"
 
     def if_readable(frame: Column) -> Column:
         # Spark doubts wrong types and broken syntax alike; a second look tells those few apart.
-        second_look = F.from_json(frame["doubt"], "complete boolean", _STRICT)
-        is_complete = F.when(frame["doubt"].isNull(), frame["complete"]).otherwise(
-            second_look["complete"]
-        )
-        parsed = F.get(frame["value"], 0)
-        is_one_object = (F.size(frame["value"]) == 1) & parsed.isNotNull()
-        return F.when(is_complete & is_one_object, pick(parsed))
+        doubt, values = frame["doubt"], frame["value"]
+        again = F.from_json(doubt, "doubt string, value array<struct<frame_mark: string>>", _STRICT)
+        marks = F.when(doubt.isNull(), values["frame_mark"]).otherwise(again["value"]["frame_mark"])
+        is_whole = once(marks, lambda m: (F.size(m) == 3) & (m[0] == _MARK) & (m[2] == _MARK))
+        parsed = F.get(values, 1)
+        return F.when(is_whole & parsed.isNotNull(), pick(parsed))
 
     return once(F.from_json(framed, schema, _STRICT), if_readable)
 
 
+def with_numbers_shielded(document: Column) -> Column:
+    """JSON text in which the numbers that a double would alter are marked strings."""
+    shielded = F.regexp_replace(document, _UP_TO_FRAGILE_NUMBER, f'$1"<{_MARK}$2>{_MARK}"')
+    return F.when(document.rlike(rf"[:\[,]\s*+{_FRAGILE_NUMBER}"), shielded).otherwise(document)
+
+
+def with_numbers_restored(document: Column) -> Column:
+    """JSON text, taken from `with_numbers_shielded`, with its numbers as they were written."""
+    return F.replace(F.replace(document, F.lit(f'"<{_MARK}')), F.lit(f'>{_MARK}"'))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value worked out once however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
-def as_texts(values: Iterable[Column], document: Column) -> Column:
-    """Parsed values as an array called `texts`, with numbers in plain digits.
+def as_texts(members: Sequence[tuple[str, Column]], document: str) -> Column:
+    """Named, parsed members of a column as an array called `texts`, with numbers in plain digits.
 
-    Spark prints a fraction such as 12345678.5 as 1.23456785E7. Such text is spelled out again,
-    unless the document really holds it as a string.
+    Spark reads a fraction through a double, which loses digits and prints 12345678.5 as
+    1.23456785E7. Such a number is looked up in the document and spelled out, unless the document
+    really holds that text as a string.
     """
 
-    def spelled_out(value: Column) -> Column:
+    def exact(value: Column, member: Column) -> Column:
         quoted = F.concat(F.lit('"'), value, F.lit('"'))
-        rewritten = value.contains("E") & value.rlike(_SCIENTIFIC) & ~document.contains(quoted)
-        digits = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DIGITS))
-        return F.when(rewritten, digits).otherwise(value)
-
-    return F.transform(F.array(*values), spelled_out).alias("texts")
+        is_number = value.rlike(_PRINTED_DOUBLE) & (
+            ~value.rlike(_SCIENTIFIC) | ~F.contains(document, quoted)
+        )
+        printed = F.btrim(value, F.lit('"')).try_cast("double")
+        sources = F.filter(
+            F.regexp_extract_all(document, member), lambda text: text.try_cast("double") == printed
+        )
+        number = once(F.coalesce(F.get(sources, 0), value), plain_digits)
+        return F.when(is_number, number).otherwise(value)
+
+    if not members:
+        return F.array().alias("texts")
+    patterns = "\n".join(rf'"\Q{name}\E"\s*+:\s*+({_FRAGILE_NUMBER})' for name, _ in members)
+    values = F.array(*(value for _, value in members))
+    return F.zip_with(values, F.split(F.lit(patterns), "\n"), exact).alias("texts")
+
+
+def plain_digits(number: Column) -> Column:
+    """The text of a JSON number without its exponent, if it has one that can be written out."""
+    spelled_out = f"""parts -> if(
+        abs(try_cast(get(parts, 1) as double)) <= {_MAX_SPELLED_EXPONENT},
+        if(parts[0] like '-%', '-', '') || regexp_replace(
+            overlay(
+                repeat('0', 1 - int(parts[1])) || translate(parts[0], '-.', '')
+                    || repeat('0', 1 + int(parts[1])),
+                '.',
+                1 + length(replace(substring_index(parts[0], '.', 1), '-'))
+                    + greatest(int(parts[1]), 1),
+                0),
+            '^0+(?=[0-9])|(?<=[1-9]|[.]0)0++$', ''),
+        null)"""
+    spelled = F.call_function("transform", F.array(F.split(number, "[eE]")), F.expr(spelled_out))
+    return F.coalesce(spelled[0], number)
 
 
 def with_fields_of(rows: DataFrame, struct: Column, text_names: Iterable[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 # The functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Beyond this, a few bytes of input would become any number of zeros.
+_MAX_SPELLED_EXPONENT = 9999
+# Without traps, an exponent that not even a Decimal can hold gives NaN and no error.
+_LENIENT = Context(traps=[])
+
 
 def payload_digest(payload: Column) -> Column:
     """Hex SHA-256 of a document's canonical JSON, the same for any key order or layout."""
@@ -65,9 +70,9 @@ def _digests(payloads: pd.Series) -> pd.Series:
 
 
 def _fraction(token: str) -> float | Decimal:
-    """A float, or a Decimal where Python would print the float with an exponent."""
+    """A float if Python prints it in plain digits and without loss, and otherwise a Decimal."""
     value = float(token)
-    return Decimal(repr(value)) if "e" in repr(value) else value
+    return value if repr(value) == token and "e" not in token else Decimal(token, _LENIENT)
 
 
 def _encode(value: object) -> str:
@@ -80,8 +85,10 @@ def _encode(value: object) -> str:
             return "{" + ",".join(members) + "}"
         if isinstance(value, list):
             return "[" + ",".join(map(_encode, value)) + "]"
-        digits = f"{value:f}"
-        return digits if "." in digits else f"{digits}.0"
+        if abs(value.adjusted()) > _MAX_SPELLED_EXPONENT:
+            return str(value)
+        whole, _, decimals = f"{value:f}".partition(".")
+        return f"{whole}.{decimals.rstrip('0') or '0'}"
 
 
 _JSON_TYPES = {

@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from hirescope.functions.json_walk import payload_digest
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.latest import earliest_per_key
-from hirescope.operators.merge import key_filter
 from hirescope.operators.ordered import ordered_scan, rows_before
-from hirescope.sources.schemas import JOURNAL, QUARANTINE, RECORD_KEY, VERSION_KEY
+from hirescope.sources.lookup import find_versions
+from hirescope.sources.schemas import JOURNAL, QUARANTINE, RECORD_KEY, RECORD_PLACE, VERSION_KEY
 from hirescope.sources.scratch import materialize
+from hirescope.sources.warehouse import Release
 
 INSERTED, SKIPPED, QUARANTINED = "inserted", "skipped", "quarantined"
 
 
-def new_versions(records: DataFrame, journal: DataFrame) -> DataFrame:
+def new_versions(records: DataFrame, release: Release) -> DataFrame:
     """Page and position of the record that supplies each version that the journal lacks.
 
     A stored version always wins, and among new records the first to land does.
     """
     candidates = records.where("is_valid").select(*VERSION_KEY, *RECORD_KEY)
     first_landed = earliest_per_key(candidates, VERSION_KEY, RECORD_KEY)
-    stored = journal.transform(key_filter(candidates, VERSION_KEY))
+    stored = find_versions(release, version_keys=candidates)
     return first_landed.join(stored, list(VERSION_KEY), "left_anti").select(*RECORD_KEY)
 
 
-def with_raw_ids(versions: DataFrame, journal: DataFrame) -> DataFrame:
+def with_raw_ids(versions: DataFrame, release: Release) -> DataFrame:
     """Number new versions in landing order, continuing after the journal's greatest `raw_id`."""
-    last_stored = journal.select(F.zeroifnull(F.max("raw_id"))).scalar()
+    last_stored = release.read_last_append(JOURNAL).select(F.zeroifnull(F.max("raw_id"))).scalar()
     numbered = ordered_scan(versions, [], RECORD_KEY, raw_id=rows_before())
     return numbered.withColumn("raw_id", last_stored + F.col("raw_id") + 1)
 
@@ -79,7 +80,7 @@ def fingerprints(records: DataFrame) -> DataFrame:
     """Each valid record's digest, and how many different contents its version was sent with."""
     digests = materialize(
         records.where("is_valid").select(
-            *RECORD_KEY, *VERSION_KEY, payload_digest(F.col("payload")).alias("payload_sha256")
+            *RECORD_PLACE, *VERSION_KEY, payload_digest(F.col("payload")).alias("payload_sha256")
         )
     )
     # Few versions differ from themselves, so only those are joined back.
@@ -91,5 +92,5 @@ def fingerprints(records: DataFrame) -> DataFrame:
     return (
         digests.join(as_lookup(conflicting), list(VERSION_KEY), "left")
         .fillna(1, "content_variants")
-        .select(*RECORD_KEY, "vacancy_id", "payload_sha256", "content_variants")
+        .select(*RECORD_PLACE, "vacancy_id", "payload_sha256", "content_variants")
     )

@@ -6,11 +6,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.json_fields import as_texts, json_object, once, with_fields_of
+from hirescope.functions.json_fields import (
+    as_texts,
+    json_object,
+    once,
+    with_fields_of,
+    with_numbers_restored,
+    with_numbers_shielded,
+)
 from hirescope.functions.text import labelled, non_blank, non_empty
 from hirescope.functions.times import parse_modified_at
 from hirescope.functions.vacancy import region_norm
-from hirescope.sources.schemas import RECORD_KEY
+from hirescope.sources.schemas import INGESTED_PAGES, RECORD_KEY
 
 MISSING_REQUIRED_FIELD = "MISSING_REQUIRED_FIELD"
 
@@ -30,7 +37,8 @@ _REQUIRED = {
 
 def extract_records(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFrame:
     """The records of the pages, counting a page that was delivered twice only once."""
-    return unpack_pages(pages.dropDuplicates(["page_id"]), keep_empty_pages=keep_empty_pages)
+    distinct = pages.dropDuplicates(list(INGESTED_PAGES.key))
+    return unpack_pages(distinct, keep_empty_pages=keep_empty_pages)
 
 
 def unpack_pages(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFrame:
@@ -41,17 +49,18 @@ def unpack_pages(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFra
     page without records gives one row whose position is null.
     """
     page_columns = [name for name in pages.columns if name != "body"]
-    parsed = pages.withColumn("page", json_object(F.col("body"), _ENVELOPE))
+    parsed = pages.withColumn("page", json_object(with_numbers_shielded(F.col("body")), _ENVELOPE))
     total = F.try_element_at("page.meta", F.lit("total"))
     one_per_object = F.inline_outer if keep_empty_pages else F.inline
     elements = parsed.withColumns(
         {
             "page_readable": F.col("page").isNotNull(),
-            "response_meta": F.to_json("page.meta"),
+            "response_meta": with_numbers_restored(F.to_json("page.meta")),
             "meta_total": F.when(F.schema_of_variant(total) == "BIGINT", total.try_cast("bigint")),
         }
     ).select(
         *page_columns,
+        F.col("run_id").alias("fetched_by"),
         "page_readable",
         "response_meta",
         "meta_total",
@@ -122,7 +131,9 @@ def _object_elements(elements: Column, body: Column) -> Column:
     masked_body = F.regexp_replace(body, r'"(?:\{|\\u007[bB])', '"_')
     masked = F.from_json(masked_body, f"struct<{_ELEMENTS}>")["results"]["vacancies"]
     kinds = F.when(body.contains('"{') | body.contains('"\\u007'), masked).otherwise(elements)
-    objects = F.zip_with(elements, kinds, lambda text, kind: F.when(kind.startswith("{"), text))
+    objects = F.zip_with(
+        elements, kinds, lambda text, kind: F.when(kind.like("{%"), with_numbers_restored(text))
+    )
     numbered = F.transform(
         objects, lambda text, index: F.struct(index.alias("position"), text.alias("element"))
     )
@@ -141,8 +152,9 @@ def _with_record(elements: DataFrame) -> DataFrame:
     cut_out = F.when(element.startswith(_WRAPPER), inside.cast("string"))
 
     def fields(record: Column, found_as: Column) -> Column:
-        values = (record["id"], record["date_modify"], record["region"]["region_code"])
-        return F.struct(as_texts(values, element), found_as.alias("form"))
+        parents = {"id": record, "date_modify": record, "region_code": record["region"]}
+        members = [(name, parent[name]) for name, parent in parents.items()]
+        return F.struct(as_texts(members, "element"), found_as.alias("form"))
 
     def of_either_form(bare: Column) -> Column:
         found_as = F.when(bare["vacancy"].isNotNull(), "member").otherwise("bare")

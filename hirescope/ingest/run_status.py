@@ -23,12 +23,20 @@ from hirescope.monitoring.runs import (
     final_tries,
     with_defaults,
 )
+from hirescope.sources.schemas import RECORD_COUNTERS
 
 INGEST_TASKS = ("compute_window", "fetch_pages", "extract_items", "write_raw")
 STOP_REQUESTED = "stop_requested"
 MAX_SUMMARY_LENGTH = 1000
 MAX_SUMMARY_MESSAGES = 3
 
+_WRITTEN = (
+    "raw_rows_inserted",
+    "raw_rows_skipped_conflict",
+    "quarantine_rows",
+    "max_source_modified_at",
+    "max_ingested_at",
+)
 _CLIENT_ERRORS = (
     "http_429_count",
     "terminal_http_error_count",
@@ -44,7 +52,7 @@ def with_ingest_status(runs: DataFrame) -> DataFrame:
     They follow from a run's counters, its `stop_reason` and the messages of its `failures`.
     Columns that are null or absent mean that nothing of the kind happened.
     """
-    counters = (*_CLIENT_ERRORS, "http_5xx_count", "items_extracted", "quarantine_rows")
+    counters = (*_CLIENT_ERRORS, "http_5xx_count", *RECORD_COUNTERS)
     runs = with_defaults(
         runs,
         {
@@ -57,8 +65,9 @@ def with_ingest_status(runs: DataFrame) -> DataFrame:
     server_failed = (F.col("http_5xx_count") > 0) & ~reason.eqNullSafe(PAGING_BOUNDARY)
     is_critical, had_errors = F.col("has_critical_error"), F.col("had_errors")
     cut_short = reason.isin(MAX_PAGES_REACHED, MAX_ITEMS_REACHED, STOP_REQUESTED)
+    made_progress = F.greatest("items_extracted", "raw_rows_inserted") > 0
     status = (
-        F.when(is_critical | (had_errors & (F.col("items_extracted") <= 0)), FAILED)
+        F.when(is_critical | (had_errors & ~made_progress), FAILED)
         .when(had_errors | (F.col("quarantine_rows") > 0) | cut_short, PARTIAL)
         .otherwise(SUCCESS)
     )
@@ -80,7 +89,7 @@ def scheduled_ingest_runs(
 ) -> DataFrame:
     """Every ingest run that the scheduler started, with window, counters, status and duration.
 
-    `written` holds what each run wrote, at least its `quarantine_rows`. A run that has not
+    `written` holds what each run wrote; its items are those of the request log. A run that has not
     finished is measured up to `now`.
     """
     failures = F.transform(
@@ -90,13 +99,32 @@ def scheduled_ingest_runs(
         ingest_windows(scheduler_runs)
         .join(fetch_counters(fetch_log), "run_id", "left")
         .join(final_tries(task_attempts, INGEST_TASKS), "run_id", "left")
-        .join(written, "run_id", "left")
+        .join(written.select("run_id", *_WRITTEN), "run_id", "left")
         .withColumn("failures", failures)
     )
     end = F.coalesce("finished_at", F.lit(now))
     return with_ingest_status(with_stop_reason(runs)).withColumn("duration_sec", duration_sec(end))
 
 
+def with_request_log(
+    landed: DataFrame, fetch_log: DataFrame, scheduler_runs: DataFrame
+) -> DataFrame:
+    """Runs' counters from their landed pages, completed by what the request log knows.
+
+    Only the log knows of requests that landed no page, and so of runs that landed none at all.
+    Records are still counted from the pages, so that they add up to what was written.
+    """
+    both = ("requests_total", "requests_success", "parse_error_count")
+    limits = scheduler_runs.select("run_id", "conf")
+    logged = (
+        with_stop_reason(fetch_counters(fetch_log).join(limits, "run_id", "left"))
+        .drop("items_extracted")
+        .withColumnsRenamed({name: f"logged_{name}" for name in both})
+    )
+    counts = {name: F.greatest(name, f"logged_{name}") for name in both}
+    return landed.join(logged, "run_id", "full").withColumns(counts)
+
+
 def _error_summary() -> Column:
     def counted(label: str, counter: str) -> Column:
         return labelled(f"{label}=", F.nullifzero(counter))

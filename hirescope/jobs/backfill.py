@@ -16,7 +16,6 @@ from hirescope.jobs.ingest import store_records
 from hirescope.jobs.run_records import Run, record_ingest_runs, recording_ingest_failure
 from hirescope.monitoring.runs import BACKFILL
 from hirescope.operators.cards import stacked
-from hirescope.sources.schemas import JOURNAL
 from hirescope.sources.scratch import materialize
 from hirescope.sources.warehouse import Warehouse
 
@@ -65,7 +64,7 @@ def backfill(
 
     if dry_run:
         records = materialize(selected.drop("payload"))
-        finished.append(with_outcome(records, new_versions(records, warehouse.read(JOURNAL))))
+        finished.append(with_outcome(records, new_versions(records, warehouse.release())))
         return Backfill(finished[-1], with_ingest_status(counters()))
 
     stop_reason = None

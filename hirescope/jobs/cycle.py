@@ -21,11 +21,15 @@ from hirescope.state.versions import with_event_time
 
 @dataclass(frozen=True)
 class Cycle:
-    """What each stage reported: the ingest runs' records, the state load and the mart run."""
+    """What each stage reported: the ingest runs' records, the state load and the mart run.
+
+    `first_day` is the day from which the marts were refreshed.
+    """
 
     ingest_runs: DataFrame
     state: StateLoad
     mart_run: DataFrame
+    first_day: date
 
 
 def run_cycle(
@@ -35,6 +39,7 @@ def run_cycle(
     output_dir: str,
     run: Run | None = None,
     report_config: ReportConfig | None = None,
+    fetch_log: DataFrame | None = None,
 ) -> Cycle:
     """Ingest and normalise the pages, load the state, then bring the marts up to `date_to`.
 
@@ -43,7 +48,7 @@ def run_cycle(
     it was published, and may be repeated without effect: after a stop, run the cycle again.
     """
     run = run or Run()
-    ingest_runs = ingest_pages(warehouse, pages, run)
+    ingest_runs = ingest_pages(warehouse, pages, run, fetch_log)
     normalise_journal(warehouse)
     done_raw_id, done_day = warehouse.read(MART_PROGRESS).first() or (None, None)
     first_day, last_raw_id = _pending_work(warehouse.read(JOURNAL), done_raw_id, done_day, date_to)
@@ -59,7 +64,7 @@ def run_cycle(
     if mart_run.first().run_status != FAILED:
         progress = one_row(warehouse.spark, last_raw_id=last_raw_id, date_to=date_to)
         warehouse.replace(MART_PROGRESS, progress)
-    return Cycle(ingest_runs, state, mart_run)
+    return Cycle(ingest_runs, state, mart_run, first_day)
 
 
 def _pending_work(

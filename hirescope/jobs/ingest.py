@@ -1,6 +1,7 @@
 """The ingest job: landed pages into the journal and the quarantine."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,32 +17,76 @@ from hirescope.ingest.journal import (
     write_summary,
 )
 from hirescope.ingest.pages import page_records
-from hirescope.jobs.run_records import Run, record_ingest_runs, recording_ingest_failure
-from hirescope.operators.cards import one_row
+from hirescope.ingest.run_status import with_ingest_status, with_request_log
+from hirescope.jobs.run_records import Run, recording_ingest_failure, revise_ingest_runs
+from hirescope.operators.cards import one_row, stacked
 from hirescope.session import in_parallel
-from hirescope.sources.schemas import JOURNAL, QUARANTINE
+from hirescope.sources.schemas import (
+    FETCH_LOG,
+    INGESTED_PAGES,
+    JOURNAL,
+    QUARANTINE,
+    RECORD_COUNTERS,
+    SCHEDULER_RUNS,
+    Table,
+)
 from hirescope.sources.scratch import materialize, scratch_scope
-from hirescope.sources.warehouse import Update, Warehouse
+from hirescope.sources.warehouse import Release, Update, Warehouse
 
 log = logging.getLogger(__name__)
 
 _ERROR_CODE = "INGEST_FAILED"
 
 
-def ingest_pages(warehouse: Warehouse, pages: DataFrame, run: Run | None = None) -> DataFrame:
-    """Ingest the pages and return the record of every run that fetched one of them.
+def ingest_pages(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    run: Run | None = None,
+    fetch_log: DataFrame | None = None,
+) -> DataFrame:
+    """Ingest the pages that are new, and return the run records that this adds or changes.
 
-    Journal and quarantine are published together, and then a record for each of those runs.
-    Ingesting the same pages again adds nothing and counts their valid records as skipped.
+    Journal, quarantine and the list of ingested pages are published together. A run's record is
+    then summed up from all its pages so far and from its lines in the `fetch_log`, which tell of
+    throttling, safety stops and runs without a page. So a record stays as it is unless its run
+    has something new. Pages that come again are not parsed; the job's own run books their valid
+    records as skipped.
     """
-    run = run or Run()
+    run, before = run or Run(), warehouse.release()
+    at_stake = partial(_runs_with_new_pages, pages, before, run)
     with scratch_scope(warehouse.spark):
-        with recording_ingest_failure(warehouse, run, _ERROR_CODE, lambda: _runs_of(pages, run)):
-            records = materialize(page_records(pages, keep_empty_pages=True))
-            with warehouse.update() as update:
-                outcomes = store_records(update, records)
-            counters = materialize(run_counters(outcomes))
-        return record_ingest_runs(warehouse, counters, run)
+        with (
+            recording_ingest_failure(warehouse, run, _ERROR_CODE, at_stake),
+            warehouse.update(before) as update,
+        ):
+            new, repeated = store_pages(update, pages)
+            touched = stacked(new, repeated).select("run_id")
+            if fetch_log is not None:
+                append_unseen(update, FETCH_LOG, fetch_log)
+                touched = touched.union(fetch_log.select("run_id"))
+
+        def revise(records: Update) -> DataFrame:
+            counters = run_counters(records, touched)
+            if before.holds(INGESTED_PAGES):
+                counters = stacked(counters, _replay_counters(records, repeated, touched, run))
+            return revise_ingest_runs(records, with_ingest_status(counters), run)
+
+        return warehouse.apply(revise)
+
+
+def store_pages(update: Update, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the records of new pages. Return the summaries of those and of the repeated pages."""
+    repeated = update.read_matching(INGESTED_PAGES, pages)
+    if update.holds(INGESTED_PAGES):
+        repeated = materialize(repeated)
+        pages = pages.join(repeated, list(INGESTED_PAGES.key), "left_anti")
+    outcomes = store_records(update, materialize(page_records(pages, keep_empty_pages=True)))
+    page_columns = ["source_system", "page_readable", "http_status", "request_params"]
+    windows = {"window_from": "modifiedFrom", "window_to": "modifiedTo"}
+    summaries = with_json_fields(
+        write_summary(outcomes, [*INGESTED_PAGES.key, *page_columns]), "request_params", windows
+    ).withColumns({name: parse_setting_time(F.col(name)) for name in windows})
+    return update.append(INGESTED_PAGES, summaries), repeated
 
 
 def store_records(update: Update, records: DataFrame) -> DataFrame:
@@ -50,11 +95,10 @@ def store_records(update: Update, records: DataFrame) -> DataFrame:
     The records are read several times, so they should be stored. Which of them are new is
     decided on their keys alone, and no stored payload is read.
     """
-    journal = update.read(JOURNAL)
 
     def append_versions() -> DataFrame:
-        versions = materialize(new_versions(records, journal))
-        update.append(JOURNAL, journal_rows(records, with_raw_ids(versions, journal)))
+        versions = materialize(new_versions(records, update))
+        update.append(JOURNAL, journal_rows(records, with_raw_ids(versions, update)))
         return versions
 
     versions, _ = in_parallel(update.spark, append_versions, lambda: quarantine(update, records))
@@ -63,42 +107,61 @@ def store_records(update: Update, records: DataFrame) -> DataFrame:
 
 def quarantine(update: Update, records: DataFrame) -> DataFrame:
     """Append the invalid records that the quarantine does not hold yet, by page and position."""
-    rejects = quarantine_rows(records)
-    stored = update.read_matching(QUARANTINE, rejects)
-    return update.append(QUARANTINE, rejects.join(stored, list(QUARANTINE.key), "left_anti"))
+    return _append_absent(update, QUARANTINE, quarantine_rows(records))
+
+
+def append_unseen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    """Append each row of a log once, however often it is delivered."""
+    return _append_absent(update, table, rows.dropDuplicates(list(table.key)))
 
 
-def run_counters(outcomes: DataFrame) -> DataFrame:
+def run_counters(release: Release, runs: DataFrame) -> DataFrame:
+    """The counters of the runs, from all that is stored of their pages and their request log."""
+    landed = page_totals(release.read_matching(INGESTED_PAGES, runs, ["run_id"]))
+    if not release.holds(FETCH_LOG):
+        return landed
+    lines = release.read_matching(FETCH_LOG, runs, ["run_id"])
+    return with_request_log(landed, lines, release.read(SCHEDULER_RUNS))
+
+
+def page_totals(ingested_pages: DataFrame) -> DataFrame:
     """Per run: its pages, the window that they were requested for, and what was written."""
-    page_columns = ["source_system", "page_readable", "http_status", "request_params"]
-    pages = with_json_fields(
-        write_summary(outcomes, ["run_id", "page_id", *page_columns]),
-        "request_params",
-        {"modified_from": "modifiedFrom", "modified_to": "modifiedTo"},
-    )
-    counts = (
-        "items_extracted",
-        "raw_rows_inserted",
-        "raw_rows_skipped_conflict",
-        "quarantine_rows",
-    )
-    return pages.groupBy("run_id").agg(
+    return ingested_pages.groupBy("run_id").agg(
         F.count("*").alias("requests_total"),
         F.count_if(F.col("http_status") < 400).alias("requests_success"),
         F.count_if(~F.col("page_readable")).alias("parse_error_count"),
-        *(F.sum(name).alias(name) for name in counts),
-        *(F.max(name).alias(name) for name in ("max_source_modified_at", "max_ingested_at")),
-        F.min("source_system").alias("source_system"),
-        F.min(parse_setting_time(F.col("modified_from"))).alias("window_from"),
-        F.max(parse_setting_time(F.col("modified_to"))).alias("window_to"),
+        *(F.sum(name).alias(name) for name in RECORD_COUNTERS),
+        *(F.max(n).alias(n) for n in ("max_source_modified_at", "max_ingested_at", "window_to")),
+        *(F.min(name).alias(name) for name in ("source_system", "window_from")),
+    )
+
+
+def _append_absent(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    stored = update.read_matching(table, rows)
+    return update.append(table, rows.join(stored, list(table.key), "left_anti"))
+
+
+def _replay_counters(
+    release: Release, repeated: DataFrame, touched: DataFrame, run: Run
+) -> DataFrame:
+    """The job's own counters for pages that came again; none if it is a run that fetched."""
+    valid = F.col("raw_rows_inserted") + F.col("raw_rows_skipped_conflict")
+    counters = repeated.groupBy(F.lit(run.run_id).alias("run_id")).agg(
+        F.sum(valid).alias("items_extracted"),
+        F.sum(valid).alias("raw_rows_skipped_conflict"),
+        F.max("max_source_modified_at").alias("max_source_modified_at"),
     )
+    fetching = stacked(touched, release.read(INGESTED_PAGES)).where(F.col("run_id") == run.run_id)
+    return counters if fetching.isEmpty() else counters.limit(0)
 
 
-def _runs_of(pages: DataFrame, run: Run) -> DataFrame:
-    """The runs that fetched the pages, or the job's own if the pages are what cannot be read."""
+def _runs_with_new_pages(pages: DataFrame, before: Release, run: Run) -> DataFrame:
+    """The runs that fetched new pages, or the job's own if there are none or none can be read."""
     try:
-        source = F.min("source_system").alias("source_system")
-        return materialize(pages.groupBy("run_id").agg(source))
+        new = pages.join(before.read(INGESTED_PAGES), list(INGESTED_PAGES.key), "left_anti")
+        runs = materialize(new.groupBy("run_id").agg(F.min("source_system").alias("source_system")))
+        if not runs.isEmpty():
+            return runs
     except Exception:
         log.warning("the landed pages cannot be read; recording run %s as failed", run.run_id)
-        return one_row(pages.sparkSession, run_id=run.run_id)
+    return one_row(pages.sparkSession, run_id=run.run_id)

@@ -8,20 +8,40 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.jobs.versions import read_versions
+from hirescope.jobs.versions import read_versions, versions_from
+from hirescope.marts.directory import directory_rows
 from hirescope.marts.market import employer_kpis, market_kpis
 from hirescope.marts.snapshot import (
     daily_snapshot,
     snapshot_as_spans,
+    snapshot_as_versions,
     snapshot_versions,
     vacancy_spans,
 )
+from hirescope.operators.cards import one_row, stacked
 from hirescope.operators.daily import partition_by_week
 from hirescope.session import in_parallel
-from hirescope.sources.schemas import EMPLOYERS, JOURNAL, MARKET, SNAPSHOT, Table
+from hirescope.sources.schemas import (
+    EMPLOYER_DIRECTORY,
+    EMPLOYERS,
+    JOURNAL,
+    MARKET,
+    SNAPSHOT,
+    SNAPSHOT_BASIS,
+    STATUS_MAP,
+    Table,
+)
 from hirescope.sources.scratch import materialize, scratch_scope
-from hirescope.sources.warehouse import Update, Warehouse
-from hirescope.state.attributes import EMPLOYER, PROFESSION, REGION, SALARY, STANDARD, STATUS
+from hirescope.sources.warehouse import Release, Update, Warehouse
+from hirescope.state.attributes import (
+    EMPLOYER,
+    PROFESSION,
+    REGION,
+    SALARY,
+    STANDARD,
+    STATUS,
+    Attribute,
+)
 from hirescope.state.versions import with_event_time
 
 ALL_MARTS = (SNAPSHOT, MARKET, EMPLOYERS)
@@ -56,6 +76,9 @@ def refresh_marts(
     The range defaults to the journal's first and last event day; an empty or reversed one writes
     nothing. Closures on its first day are seen only with `look_back`. With `ingested_before`,
     the marts show what was known at that time.
+
+    Where an earlier day of the snapshot is stored, the refresh goes on from there, and reads only
+    the versions of later days and those that have arrived since. The result is the same.
     """
     inputs, since = warehouse.release(), date_from
     is_known = F.lit(True) if ingested_before is None else F.col("ingested_at") < ingested_before
@@ -69,11 +92,17 @@ def refresh_marts(
         return Refresh(date_from, date_to, {table.name: 0 for table in marts})
     with scratch_scope(warehouse.spark), warehouse.update(inputs) as update:
         needed = [each for each in STANDARD if any(each in _ATTRIBUTES[mart] for mart in marts)]
-        versions = snapshot_versions(read_versions(inputs, is_known, needed, since))
+        versions = None if ingested_before else _since_stored_day(inputs, date_from, needed)
+        if versions is None:
+            versions = snapshot_versions(read_versions(inputs, is_known, needed, since))
         spans = vacancy_spans(versions, date_to, date_from, look_back=look_back)
         if len(marts) > 1:
             spans = materialize(spans.drop("raw_id", "ingested_at", "event_dt", "status_key"))
-        return _replace_days(update, marts, spans, date_from, date_to)
+        writes = [partial(replace_mart_days, update, marts, spans, date_from, date_to)]
+        if SNAPSHOT in marts:
+            is_whole = ingested_before is None
+            writes.append(partial(_note_basis, update, inputs, date_from, date_to, is_whole))
+        return in_parallel(update.spark, *writes)[0]
 
 
 def refresh_from_snapshot(
@@ -97,16 +126,21 @@ def refresh_from_snapshot(
         first_read = date_from - timedelta(days=1) if look_back else date_from
         snapshot = update.read(SNAPSHOT).where(F.col("dt").between(first_read, date_to))
         spans = snapshot_as_spans(snapshot).where(F.col("first_day") >= date_from)
-        return _replace_days(update, marts, spans, date_from, date_to)
+        return replace_mart_days(update, marts, spans, date_from, date_to)
 
 
-def _is_range(first: date | None, last: date | None) -> bool:
-    return first is not None and last is not None and first <= last
+def refresh_directory(warehouse: Warehouse) -> DataFrame:
+    """Build the employer directory anew. The previous one stays readable until that succeeds."""
+    journal, status_map = map(warehouse.release().read, (JOURNAL, STATUS_MAP))
+    with scratch_scope(warehouse.spark):
+        return warehouse.replace(EMPLOYER_DIRECTORY, directory_rows(journal, status_map))
 
 
-def _replace_days(
+def replace_mart_days(
     update: Update, marts: Sequence[Table], spans: DataFrame, date_from: date, date_to: date
 ) -> Refresh:
+    """Make the spans, which lie inside the range, the content of those days in the marts."""
+
     def write(table: Table) -> int:
         if table is SNAPSHOT:
             # The largest table is never shuffled. Its spans are, to spare each task many files.
@@ -119,3 +153,37 @@ def _replace_days(
 
     counts = in_parallel(update.spark, *(partial(write, table) for table in marts))
     return Refresh(date_from, date_to, {table.name: n for table, n in zip(marts, counts)})
+
+
+def _is_range(first: date | None, last: date | None) -> bool:
+    return first is not None and last is not None and first <= last
+
+
+def _since_stored_day(
+    inputs: Release, date_from: date, attributes: Sequence[Attribute]
+) -> DataFrame | None:
+    """Versions that are enough for the days from `date_from` on, if an earlier day can help."""
+    if not inputs.holds(SNAPSHOT_BASIS):
+        return None
+    usable = inputs.read(SNAPSHOT_BASIS).where(
+        (F.col("dt") < date_from) & (F.col("status_map") == _edition(inputs, STATUS_MAP))
+    )
+    basis = usable.dropna().orderBy(F.desc("dt")).first()
+    if basis is None:
+        return None
+    stored = inputs.read(SNAPSHOT).where(F.col("dt") == basis.dt)
+    later = versions_from(inputs, basis.dt + timedelta(days=1), basis.last_raw_id, attributes)
+    return stacked(snapshot_as_versions(stored, basis.last_raw_id), snapshot_versions(later))
+
+
+def _note_basis(update: Update, inputs: Release, first: date, last: date, is_whole: bool) -> None:
+    """Record what the snapshot's new days rest on. Days from part of the journal rest on null."""
+    newest = inputs.read_last_append(JOURNAL).select(F.max("raw_id")).scalar() if is_whole else None
+    basis = one_row(update.spark, last_raw_id=newest, status_map=_edition(inputs, STATUS_MAP))
+    days = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    update.upsert(SNAPSHOT_BASIS, basis.withColumn("dt", days))
+
+
+def _edition(release: Release, table: Table) -> str:
+    """A text that changes whenever the table does."""
+    return " ".join(release.folders(table))

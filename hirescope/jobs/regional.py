@@ -1,10 +1,12 @@
 """The regional job: ingest every region from its watermark on, then advance the watermarks."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import labelled
@@ -15,13 +17,15 @@ from hirescope.ingest.pages import page_records
 from hirescope.ingest.watermarks import REGION_KEY
 from hirescope.jobs.ingest import store_records
 from hirescope.jobs.run_records import Run, record_ingest_runs, recording_ingest_failure
-from hirescope.monitoring.runs import REGION_SUFFIX
+from hirescope.monitoring.runs import DEFAULT_SOURCE, REGION_SUFFIX
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.cards import one_row, stacked
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import WATERMARK_HISTORY, WATERMARKS
 from hirescope.sources.scratch import materialize
-from hirescope.sources.warehouse import Update, Warehouse
+from hirescope.sources.warehouse import Release, Update, Warehouse
+
+log = logging.getLogger(__name__)
 
 _ERROR_CODE = "REGIONAL_INGEST_FAILED"
 _COUNTS = ["items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict"]
@@ -48,8 +52,10 @@ def ingest_regions(
     """Ingest the given regions, or all that have a watermark or a record, in one pass.
 
     Versions, watermarks and their history are published together, so a watermark never passes
-    versions that were not stored. Invalid records cannot be placed in a region's window with
-    certainty; they all go to the quarantine and count for no region.
+    versions that were not stored. If the one pass fails, the regions are ingested in turn: those
+    before the one at fault keep their progress, the others are recorded as failed, and the error
+    is raised. Invalid records cannot be placed in a region's window with certainty; they all go
+    to the quarantine and count for no region.
     """
     run = run or Run()
     window_end = watermarks.safe_window_end(now, safety_lag_sec)
@@ -63,24 +69,36 @@ def ingest_regions(
         windows = materialize(
             watermarks.region_windows(
                 watermarks.with_watermark(wanted, stored, default_watermark), window_end
-            ).withColumn("run_id", labelled(run.run_id + REGION_SUFFIX, F.col("region_code")))
+            ).withColumn("run_id", _regional_run_id(run))
         )
 
-    nothing_written = windows.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
-    offers = windows.select(
-        *REGION_KEY, "run_id", F.lit(now).alias("started_at"), F.col("window_to").alias("offered")
-    )
-    with (
-        recording_ingest_failure(warehouse, run, _ERROR_CODE, lambda: _per_run(nothing_written)),
-        warehouse.update(base) as update,
-    ):
-        counters, _ = in_parallel(
-            base.spark,
-            lambda: _store_windows(update, records, windows),
-            lambda: advance_watermarks(update, offers, default_watermark),
-        )
-    record_ingest_runs(warehouse, _per_run(counters), run)
-    return RegionalIngest(counters, window_end)
+    def ingest(chosen: DataFrame, release: Release) -> DataFrame:
+        offers = chosen.withColumns({"started_at": F.lit(now), "offered": F.col("window_to")})
+        offers = offers.select(*REGION_KEY, "run_id", "started_at", "offered")
+        with warehouse.update(release) as update:
+            counters, _ = in_parallel(
+                base.spark,
+                lambda: _store_windows(update, records, chosen),
+                lambda: advance_watermarks(update, offers, default_watermark),
+            )
+        return counters
+
+    try:
+        finished = [ingest(windows, base)]
+    except Exception:
+        if windows.isEmpty():
+            raise
+        log.exception("the regions of run %s failed together; trying them in turn", run.run_id)
+        finished = []
+        for (run_id,) in windows.select("run_id").orderBy("run_id").toLocalIterator():
+            unfinished = partial(windows.where, F.col("run_id") >= run_id)
+            with recording_ingest_failure(warehouse, run, _ERROR_CODE, unfinished):
+                counters = ingest(windows.where(F.col("run_id") == run_id), warehouse.release())
+            record_ingest_runs(warehouse, counters, run)
+            finished.append(counters)
+    else:
+        record_ingest_runs(warehouse, finished[0], run)
+    return RegionalIngest(stacked(*finished), window_end)
 
 
 def advance_watermarks(
@@ -120,16 +138,7 @@ def _wanted_regions(
     return known.distinct()
 
 
-def _per_run(regions: DataFrame) -> DataFrame:
-    """One row per regional run id. A region fed by several sources is shown under its busiest."""
-    busiest = F.max(F.struct("items_extracted", "source_system", "window_from", "window_to"))
-    newest = [name for name in regions.columns if name.startswith("max_")]
-    return (
-        regions.groupBy("run_id")
-        .agg(
-            busiest.dropFields("items_extracted").alias("busiest"),
-            *(F.sum(name).alias(name) for name in _COUNTS),
-            *(F.max(name).alias(name) for name in newest),
-        )
-        .select("run_id", "busiest.*", *_COUNTS, *newest)
-    )
+def _regional_run_id(run: Run) -> Column:
+    """The id under which a source and region is recorded. The usual source is not named."""
+    source = labelled("__", F.nullif("source_system", F.lit(DEFAULT_SOURCE)))
+    return F.concat_ws("", F.lit(run.run_id), source, F.lit(REGION_SUFFIX), "region_code")

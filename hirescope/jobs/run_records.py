@@ -26,7 +26,8 @@ from hirescope.monitoring.runs import (
     with_defaults,
 )
 from hirescope.sources.schemas import RUN_COUNTERS, RUN_RECORD_COLUMNS, RUNS
-from hirescope.sources.warehouse import Warehouse
+from hirescope.sources.scratch import materialize
+from hirescope.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,25 @@ def apply_run_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
 
 def record_runs(warehouse: Warehouse, records: DataFrame, run: Run, dag_id: str) -> DataFrame:
     """Upsert one record per row. What the rows leave open comes from the run, or is 0 or null."""
+    return apply_run_writes(warehouse, _as_writes(records, run, dag_id))
+
+
+def revise_ingest_runs(update: Update, records: DataFrame, run: Run) -> DataFrame:
+    """Upsert and return those records that say anything new about what their run did."""
+    # The times and the type that a job supplies are no reason to write a record again.
+    of_the_job = ("run_type", "started_at", "finished_at", "duration_sec")
+    findings = F.struct(*(name for name in RUN_RECORD_COLUMNS if name not in of_the_job))
+    writes, stored = _as_writes(records, run, INGEST_DAG), None
+    if update.holds(RUNS):
+        writes = materialize(writes.select(*RUN_RECORD_COLUMNS, "write_id"))
+        stored = update.read_matching(RUNS, writes)
+        known = stored.select(findings.alias("findings"))
+        writes = writes.withColumn("findings", findings).join(known, "findings", "left_anti")
+        stored = stored.join(writes, "run_id", "left_semi")
+    return update.upsert(RUNS, apply_writes(writes, stored))
+
+
+def _as_writes(records: DataFrame, run: Run, dag_id: str) -> DataFrame:
     defaults = {
         **{name: F.lit(None).cast(RUNS.columns[name]) for name in RUN_RECORD_COLUMNS},
         **dict.fromkeys((*RUN_COUNTERS, "write_id"), F.lit(0)),
@@ -66,8 +86,7 @@ def record_runs(warehouse: Warehouse, records: DataFrame, run: Run, dag_id: str)
     if "finished_at" not in records.columns:
         defaults["finished_at"] = F.lit(utc_now())
     duration = F.coalesce("duration_sec", duration_sec(F.col("finished_at")))
-    writes = with_defaults(records, defaults).withColumn("duration_sec", duration)
-    return apply_run_writes(warehouse, writes)
+    return with_defaults(records, defaults).withColumn("duration_sec", duration)
 
 
 def record_ingest_runs(warehouse: Warehouse, counters: DataFrame, run: Run) -> DataFrame:

@@ -15,7 +15,13 @@ from hirescope.sources.schemas import JOURNAL, LEGACY_STATE, STATE, STATUS_MAP,
 from hirescope.sources.scratch import materialize, scratch_scope
 from hirescope.sources.warehouse import Update, Warehouse
 from hirescope.state import legacy
-from hirescope.state.current import NEWER_BY_RUN, PRESERVED_COLUMNS, state_rows, value_rules
+from hirescope.state.current import (
+    NEWER_BY_ROW,
+    NEWER_BY_RUN,
+    PRESERVED_COLUMNS,
+    state_rows,
+    value_rules,
+)
 from hirescope.state.status_map import apply_edits
 from hirescope.state.versions import VERSION_ORDER, latest_versions, with_status
 
@@ -41,8 +47,9 @@ def load_state(
     latest = None
     if inputs.holds(VERSIONS):
         latest = latest_per_key(read_versions(inputs, selected), STATE.key, VERSION_ORDER)
+    order = NEWER_BY_RUN if after_raw_id is None else NEWER_BY_ROW
     with scratch_scope(warehouse.spark), warehouse.update(inputs) as update:
-        return upsert_state(update, journal, latest=latest)
+        return upsert_state(update, journal, order, latest)
 
 
 def upsert_state(

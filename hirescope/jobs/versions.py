@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.times import day_start
 from hirescope.sources.schemas import JOURNAL, STATUS_MAP, VERSIONS, Table
 from hirescope.sources.warehouse import Release, Warehouse
 from hirescope.state.attributes import STANDARD, Attribute
@@ -35,12 +36,29 @@ def read_versions(
     `since` on may be left out.
     """
     journal = release.read(JOURNAL).where(selected)
-    if release.holds(VERSIONS):
-        pending = VERSIONS.conform(all_versions(rows_after(journal, release, VERSIONS)))
-        versions = release.read(VERSIONS).where(selected).unionByName(pending)
-    else:
-        needed = without_superseded(journal, since) if since else journal
-        versions = all_versions(needed, attributes)
+    if since and not release.holds(VERSIONS):
+        journal = without_superseded(journal, since)
+    versions = _normalised(release, journal, selected, attributes)
+    return with_status(versions, release.read(STATUS_MAP))
+
+
+def stored_versions(release: Release) -> DataFrame:
+    """All versions in the columns of the stored table, without mapped status."""
+    return _normalised(release, release.read(JOURNAL), F.lit(True), STANDARD)
+
+
+def versions_from(
+    release: Release, day: date, after_raw_id: int, attributes: Sequence[Attribute]
+) -> DataFrame:
+    """Like `read_versions`, for those that take effect from a day on or came after a `raw_id`.
+
+    The conditions are spelled so that file statistics can skip all others.
+    """
+    start, modified = day_start(F.lit(day)), F.col("source_modified_at")
+    is_new = F.col("raw_id") > after_raw_id
+    is_recent = (modified >= start) | (modified.isNull() & (F.col("ingested_at") >= start))
+    journal = release.read(JOURNAL).where(is_new | is_recent)
+    versions = _normalised(release, journal, is_new | (F.col("event_dt") >= day), attributes)
     return with_status(versions, release.read(STATUS_MAP))
 
 
@@ -53,3 +71,13 @@ def rows_after(journal: DataFrame, release: Release, table: Table) -> DataFrame:
         return journal
     last_stored = release.read(table).agg(F.max("raw_id")).first()[0]
     return journal if last_stored is None else journal.where(F.col("raw_id") > last_stored)
+
+
+def _normalised(
+    release: Release, journal: DataFrame, same_rows: Column, attributes: Sequence[Attribute]
+) -> DataFrame:
+    """Some journal rows as versions. `same_rows` picks them among those that are stored."""
+    if not release.holds(VERSIONS):
+        return all_versions(journal, attributes)
+    pending = VERSIONS.conform(all_versions(rows_after(journal, release, VERSIONS)))
+    return release.read(VERSIONS).where(same_rows).unionByName(pending)

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.functions.times import business_day
 from hirescope.functions.vacancy import is_active
 from hirescope.operators.broadcasts import prefiltered
 from hirescope.operators.daily import each_day
@@ -42,6 +43,20 @@ def snapshot_versions(versions: DataFrame) -> DataFrame:
     return renamed.select("vacancy_id", "raw_id", "ingested_at", "event_dt", *fields)
 
 
+def snapshot_as_versions(one_day: DataFrame, last_raw_id: int) -> DataFrame:
+    """`snapshot_versions` that can stand in for all those behind one day of the stored snapshot.
+
+    For later days, only a vacancy's first day and its version in force matter. Versions that came
+    after `last_raw_id` win their ties with it, as they would with the real one.
+    """
+    in_force = one_day.withColumn("event_dt", business_day(F.col("source_modified_at")))
+    first = {"event_dt": F.col("first_seen_dt"), "source_modified_at": F.lit(None)}
+    openings = in_force.where("first_seen_dt < event_dt").withColumns(first)
+    return in_force.unionByName(openings).select(
+        "vacancy_id", F.lit(last_raw_id).alias("raw_id"), "event_dt", *SNAPSHOT_FIELDS
+    )
+
+
 def vacancy_spans(
     versions: DataFrame, date_to: date, date_from: date | None = None, *, look_back: bool = False
 ) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirescope.operators.broadcasts import as_lookup
-from hirescope.sources.files import reads_less_than
+from hirescope.sources.files import is_plain_scan, reads_less_than
 from hirescope.sources.scratch import materialize
 
 ROWS_PER_KEY_SETTING = "spark.hirescope.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
 
-# Files that one task could take as a whole are not worth a count of their keys.
+# Files that one task could take as a whole are not worth a count of their keys. Without a key, all
+# rows would meet in one task, so they are always counted.
 _STORED_BYTES_PER_ROW = 80
 
 
@@ -88,7 +89,7 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per key, now, and name the keys above `spark.hirescope.maxRowsPerKey`."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-    if reads_less_than(rows, limit * _STORED_BYTES_PER_ROW):
+    if keys and reads_less_than(rows, limit * _STORED_BYTES_PER_ROW):
         return HotKeys(keys, None)
     sizes = rows.groupBy(_key_hash(keys).alias("_hash")).count()
     hot = sizes.where(F.col("count") > limit).select("_hash")
@@ -111,7 +112,7 @@ def ordered_scan(
     hot = hot or find_hot_keys(rows, keys)
     if hot.hashes is None:
         return _scan_whole_keys(rows, keys, order, outputs)
-    rows = materialize(rows)
+    rows = rows if is_plain_scan(rows) else materialize(rows)
     is_hot = _key_hash(hot.columns) == F.col("_hash")
     ordinary = _scan_whole_keys(rows.join(hot.hashes, is_hot, "left_anti"), keys, order, outputs)
     split = _scan_in_blocks(rows.join(hot.hashes, is_hot, "left_semi"), keys, order, outputs)

@@ -18,6 +18,7 @@ from hirescope.state.attributes import (
     STATUS,
 )
 from hirescope.state.versions import first_seen
+from hirescope.state.versions import all_versions
 
 
 def vacancy_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax numbers, company codes and ids that belong to one firm."""
-    return employers.identity_groups(Inputs(spark, data_dir).versions(EMPLOYER))
+    journal = Inputs(spark, data_dir).read(JOURNAL)
+    return employers.identity_groups(all_versions(journal, [EMPLOYER]))
 
 
 def approx_salary_percentiles(

@@ -23,6 +23,10 @@ PENDING_END = datetime(2026, 2, 28, tzinfo=timezone.utc)
 BACKFILL_FROM = datetime(2026, 1, 15, tzinfo=timezone.utc)
 BACKFILL_TO = datetime(2026, 2, 22, 23, 59, 59, tzinfo=timezone.utc)
 
+# What is looked up in the journal: the ingests of the last two days, and one morning's changes.
+RECENT_INGESTS = tuple(datetime(2026, 2, day, 21, tzinfo=timezone.utc) for day in (18, 20))
+INSPECTED_CHANGES = tuple(datetime(2026, 2, 15, hour, tzinfo=timezone.utc) for hour in (0, 12))
+
 # From which first day on the models hold vacancies out, and from which closures are not yet known.
 HOLD_OUT_FROM = date(2026, 2, 10)
 CLOSURE_HOLD_OUT_FROM = date(2026, 1, 26)

@@ -12,21 +12,24 @@ from hirescope.ingest.journal import (
     with_outcome,
     write_summary,
 )
+from hirescope.ingest.losses import triage
 from hirescope.ingest.pages import extract_records, page_records, record_outlines
 from hirescope.jobs.backfill import backfill
 from hirescope.jobs.ingest import ingest_pages, quarantine, store_records
 from hirescope.jobs.regional import ingest_regions
+from hirescope.operators.cards import stacked
 from hirescope.plans import clock
 from hirescope.plans.inputs import Inputs
 from hirescope.sources.landing import land_archive
-from hirescope.sources.schemas import JOURNAL, PAGES, RECORD_KEY, VERSION_KEY, WATERMARKS
+from hirescope.sources.lookup import find_versions
+from hirescope.sources.schemas import JOURNAL, PAGES, RECORD_PLACE, VERSION_KEY, WATERMARKS
 from hirescope.sources.scratch import materialize, scratch_scope
 
 
 def page_records_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per vacancy record in the landed pages, with its page's metadata."""
     return extract_records(Inputs(spark, data_dir).read(PAGES)).select(
-        *RECORD_KEY,
+        *RECORD_PLACE,
         "run_id",
         "fetched_at",
         "source_system",
@@ -45,7 +48,7 @@ def page_records_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     with inputs.working_copy().update() as update:
         quarantine(update, records)
     return records.select(
-        *RECORD_KEY,
+        *RECORD_PLACE,
         "vacancy_id",
         "source_modified_at_raw",
         "source_modified_at",
@@ -60,7 +63,7 @@ def append_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid records, and return the stored rows without their payloads."""
     inputs = Inputs(spark, data_dir)
     with inputs.working_copy().update() as update:
-        return quarantine(update, page_records(inputs.read(PAGES))).drop("payload")
+        return quarantine(update, page_records(inputs.read(PAGES))).drop("payload", "fetched_by")
 
 
 def payload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +82,15 @@ def journal_append_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "region_code_raw",
         "run_id",
         F.col("fetched_at").alias("ingested_at"),
-        *RECORD_KEY,
+        *RECORD_PLACE,
     )
 
 
 def pending_outcomes(inputs: Inputs) -> DataFrame:
     """What ingesting the landed pages would do with each record, without writing anything."""
     columns = (*VERSION_KEY, "run_id", "fetched_at", "source_modified_at", "is_valid")
-    records = materialize(record_outlines(inputs.read(PAGES), *columns))
-    return with_outcome(records, new_versions(records, inputs.read(JOURNAL)))
+    records = materialize(record_outlines(inputs.read(PAGES), *columns, "error_reason"))
+    return with_outcome(records, new_versions(records, inputs.release))
 
 
 def page_write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,4 +169,48 @@ def backfill_window(
     """Run the backfill job for a window, and return what became of each record in it."""
     inputs = Inputs(spark, data_dir)
     replayed = backfill(inputs.working_copy(JOURNAL), inputs.read(PAGES), window_from, window_to)
-    return replayed.outcomes.select(*RECORD_KEY, "vacancy_id", "source_modified_at", "outcome")
+    return replayed.outcomes.select(*RECORD_PLACE, "vacancy_id", "source_modified_at", "outcome")
+
+
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rejected records the journal makes good, once the landed versions are in it too."""
+    inputs = Inputs(spark, data_dir)
+    outcomes = pending_outcomes(inputs)
+    appended = outcomes.where(F.col("outcome") == INSERTED)
+    journal = stacked(inputs.read(JOURNAL), appended.withColumnRenamed("fetched_at", "ingested_at"))
+    return triage(materialize(outcomes.where("not is_valid")), journal)
+
+
+def journal_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ingested_from: datetime = clock.RECENT_INGESTS[0],
+    ingested_to: datetime = clock.RECENT_INGESTS[1],
+    modified_from: datetime = clock.INSPECTED_CHANGES[0],
+    modified_to: datetime = clock.INSPECTED_CHANGES[1],
+    region_code: str = "6600000000000",
+) -> DataFrame:
+    """Store the journal, and fetch versions from it in each of the five ways.
+
+    The run is the one that wrote last, and the version keys are those of the landed records.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy()
+    journal = warehouse.replace(JOURNAL, inputs.read(JOURNAL))
+    landed = record_outlines(inputs.read(PAGES), *VERSION_KEY, "is_valid").where("is_valid")
+    lookups = {
+        "run": {"run_id": journal.agg(F.max_by("run_id", "raw_id")).first()[0]},
+        "ingested": {"ingested": (ingested_from, ingested_to)},
+        "modified": {"modified": (modified_from, modified_to)},
+        "region": {"region_code": region_code},
+        "version_key": {"version_keys": landed},
+    }
+    found = (
+        find_versions(warehouse.release(), **lookup).withColumn("lookup_kind", F.lit(kind))
+        for kind, lookup in lookups.items()
+    )
+    return stacked(*found).select(
+        *("lookup_kind", "raw_id", "run_id", "ingested_at", *VERSION_KEY),
+        *("source_modified_at", "region_code_raw", "payload"),
+    )

@@ -1,7 +1,7 @@
 """The page and ingest datasets as DuckDB SQL."""
 
 from hirescope.plans import clock
-from hirescope.plans.inputs_sql import field, readable, region
+from hirescope.plans.inputs_sql import day_of, field, readable, region
 
 _VISIBLE = r"'[^\t-\r\x{85}\p{Z}]'"
 _EXACT_TIME = (
@@ -49,14 +49,14 @@ records as materialized (
 )"""
 
 
-def outcomes_of(records: str) -> str:
+def outcomes_of(records: str, order: str = "page_id, position") -> str:
     """`outcomes`: the records with what an ingest of exactly these records does with them."""
     return f"""
 outcomes as materialized (
     select *, case
         when not is_valid then 'quarantined'
         when is_stored or row_number() over (
-            partition by is_valid, {_VERSION_KEY} order by page_id, position) > 1 then 'skipped'
+            partition by is_valid, {_VERSION_KEY} order by {order}) > 1 then 'skipped'
         else 'inserted' end as outcome
     from {records}
     left join (select distinct {_VERSION_KEY}, true as is_stored from vacancy_journal)
@@ -141,3 +141,39 @@ selected as (
 ),
 {outcomes_of("selected")}
 select page_id, position, vacancy_id, source_modified_at, outcome from outcomes"""
+
+QUARANTINE_TRIAGE = f"""
+with {RECORDS}, {OUTCOMES},
+journal as materialized (
+    select {_VERSION_KEY}, ifnull(source_modified_at, ingested_at) as event_at from vacancy_journal
+    union all
+    select {_VERSION_KEY}, ifnull(source_modified_at, fetched_at)
+    from outcomes where outcome = 'inserted'
+)
+select page_id, position, run_id, vacancy_id, error_reason,
+    ifnull(source_modified_at, fetched_at) as record_at, latest_event_at,
+    case when vacancy_id is null then 'unidentified' when is_held then 'stored'
+        when latest_event_at is null then 'missing'
+        when latest_event_at >= record_at then 'superseded' else 'stale' end as verdict
+from records
+left join (select distinct {_VERSION_KEY}, true as is_held from journal) using ({_VERSION_KEY})
+left join (select vacancy_id, max(event_at) as latest_event_at from journal group by all)
+    using (vacancy_id)
+where not is_valid"""
+
+JOURNAL_LOOKUP = f"""
+with {RECORDS}
+select lookup_kind, raw_id, run_id, ingested_at, {_VERSION_KEY}, source_modified_at,
+    region_code_raw, payload
+from (
+    select 'run' as lookup_kind, * from vacancy_journal
+    where run_id = (select arg_max(run_id, raw_id) from vacancy_journal)
+    union all select 'ingested', * from vacancy_journal
+    where {day_of("ingested_at")} in ('2026-02-19', '2026-02-20')
+    union all select 'modified', * from vacancy_journal
+    where source_modified_at >= '2026-02-15 00:00:00Z'
+        and source_modified_at < '2026-02-15 12:00:00Z'
+    union all select 'region', * from vacancy_journal where region_code_raw = '6600000000000'
+    union all select 'version_key', * from vacancy_journal
+    semi join (from records where is_valid) using ({_VERSION_KEY})
+)"""

@@ -1,26 +1,39 @@
 """The derived inputs that many named datasets share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hirescope.marts.snapshot import snapshot_on, snapshot_versions, vacancy_spans
+from hirescope.jobs.versions import stored_versions
+from hirescope.marts.snapshot import SNAPSHOT_ORDER, snapshot_on, snapshot_versions, vacancy_spans
 from hirescope.monitoring.runs import apply_writes
-from hirescope.sources.schemas import JOURNAL, RUN_WRITES, STATUS_MAP
+from hirescope.operators.latest import latest_per_key
+from hirescope.sources.schemas import JOURNAL, RUN_WRITES, RUNS, STATUS_MAP, VERSIONS
 from hirescope.sources.tables import TableFolder
-from hirescope.state.attributes import STATUS, Attribute
+from hirescope.state.attributes import STANDARD, STATUS, Attribute
 from hirescope.state.current import with_state_times
-from hirescope.state.versions import all_versions, latest_versions, with_status, without_superseded
+from hirescope.state.versions import (
+    VERSION_ORDER,
+    all_versions,
+    latest_versions,
+    with_status,
+    without_superseded,
+)
 
 
 class Inputs(TableFolder):
     """A folder of input tables, and the layers that follow from them without being stored.
 
-    Each layer holds the columns of the attributes that are asked for.
+    Each layer holds the columns of the attributes that are asked for. In a warehouse, the standard
+    attributes come from the stored versions, without the payload fields that they were made of.
     """
 
     def versions(self, *attributes: Attribute, since: date | None = None) -> DataFrame:
         """The normalised journal rows: all of them, or at least those that matter from a day on."""
+        if self._are_stored(attributes):
+            return self._mapped(stored_versions(self.release), attributes)
         journal = self.read(JOURNAL)
         if since:
             journal = without_superseded(journal, since, keep_first=False)
@@ -28,7 +41,10 @@ class Inputs(TableFolder):
 
     def state(self, *attributes: Attribute) -> DataFrame:
         """The latest state of every vacancy."""
-        latest = latest_versions(self.read(JOURNAL), attributes)
+        if self._are_stored(attributes):
+            latest = latest_per_key(stored_versions(self.release), ["vacancy_id"], VERSION_ORDER)
+        else:
+            latest = latest_versions(self.read(JOURNAL), attributes)
         return with_state_times(self._mapped(latest, attributes))
 
     def spans(self, date_to: date, *attributes: Attribute, since: date | None = None) -> DataFrame:
@@ -38,11 +54,18 @@ class Inputs(TableFolder):
 
     def snapshot_day(self, day: date, *attributes: Attribute) -> DataFrame:
         """One day of the snapshot."""
+        if self._are_stored(attributes):
+            known = self.versions(*attributes).where(F.col("event_dt") <= day)
+            in_force = latest_per_key(snapshot_versions(known), ["vacancy_id"], SNAPSHOT_ORDER)
+            return in_force.withColumn("dt", F.lit(day))
         return self._mapped(snapshot_on(self.read(JOURNAL), day, attributes), attributes)
 
     def runs(self) -> DataFrame:
-        """The run table."""
-        return apply_writes(self.read(RUN_WRITES))
+        """The run table: the records that jobs have stored, with any pending writes applied."""
+        return apply_writes(self.read(RUN_WRITES), self.read(RUNS) if self.stores(RUNS) else None)
+
+    def _are_stored(self, attributes: Sequence[Attribute]) -> bool:
+        return self.stores(VERSIONS) and set(attributes) <= set(STANDARD)
 
     def _mapped(self, versions: DataFrame, attributes: tuple[Attribute, ...]) -> DataFrame:
         return with_status(versions, self.read(STATUS_MAP)) if STATUS in attributes else versions

@@ -1,16 +1,19 @@
 """The stored marts and the jobs that refresh them."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import MONEY
+from hirescope.functions.times import day_start
 from hirescope.jobs.cycle import run_cycle
 from hirescope.jobs.mart_run import MartSettings, run_marts
-from hirescope.jobs.marts import refresh_marts
+from hirescope.jobs.marts import refresh_directory, refresh_marts
+from hirescope.jobs.restatement import restate_statuses
+from hirescope.jobs.state import load_state
 from hirescope.jobs.versions import normalise_journal
-from hirescope.marts.market import region_totals
+from hirescope.marts.market import MARKET_PERCENTILES, region_totals
 from hirescope.marts.snapshot import restatements
 from hirescope.monitoring.runs import MART_ROW_COUNTERS
 from hirescope.operators.cards import stacked
@@ -25,6 +28,7 @@ from hirescope.sources.schemas import (
     REGION_TOTALS,
     SNAPSHOT,
     STATUS_MAP,
+    STATUS_MAP_EDITS,
     VACANCY_COUNTS,
     Table,
 )
@@ -125,6 +129,44 @@ def pages_to_marts_cycle(
     return counts.join(medians.select(*key, F.col("salary_median").cast(MONEY)), key, "left")
 
 
+def cycle_changed_days(
+    spark: SparkSession, data_dir: str, *, today: date = clock.PENDING_DAY
+) -> DataFrame:
+    """Run yesterday's cycle and then today's; return the market mart with today's days marked."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, output = inputs.working_copy(JOURNAL, STATUS_MAP), scratch_folder(spark, "output")
+    pages = inputs.read(PAGES)
+    until_yesterday = pages.where(F.col("fetched_at") < day_start(F.lit(today)))
+    run_cycle(warehouse, until_yesterday, today - timedelta(days=1), output)
+    cycle = run_cycle(warehouse, pages, today, output)
+    market = warehouse.read(MARKET).drop("timezone_name")
+    refreshed = (F.col("dt") >= cycle.first_day).alias("refreshed")
+    return market.select(*MARKET.key, refreshed, *market.drop(*MARKET.key).columns)
+
+
+def status_map_restatement(
+    spark: SparkSession, data_dir: str, *, today: date = clock.TODAY
+) -> DataFrame:
+    """Build state and marts, apply the pending status edits, and list the changed market rows."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(JOURNAL, STATUS_MAP)
+    normalise_journal(warehouse)
+    load_state(warehouse)
+    refresh_marts(warehouse, date_to=today)
+    compared = ("active_vacancies", "closed_vacancies", "salary_median")
+    restated = (*compared[:2], "salary_coverage_pct", *MARKET_PERCENTILES)
+    return restate_statuses(warehouse, inputs.read(STATUS_MAP_EDITS)).market_changes.select(
+        *MARKET.key,
+        *(F.col(f"old.{name}").alias(f"old_{name}") for name in compared),
+        *(f"new.{name}" for name in restated),
+    )
+
+
+def employer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the name, registration details and reach of each employer that the marts know."""
+    return refresh_directory(Inputs(spark, data_dir).working_copy(JOURNAL, STATUS_MAP))
+
+
 def late_version_restatement(
     spark: SparkSession,
     data_dir: str,

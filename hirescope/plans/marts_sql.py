@@ -1,21 +1,25 @@
 """The mart datasets as DuckDB SQL."""
 
 from hirescope.plans import clock
-from hirescope.plans.ingest_sql import OUTCOMES, RECORDS
+from hirescope.plans.ingest_sql import RECORDS, outcomes_of
 from hirescope.plans.inputs_sql import (
     ACTIVE_SALARY,
     EMPLOYERS,
     MARKET,
     SNAPSHOT,
+    STATE,
     TODAY,
     VACANCY_COUNTS,
     VERSIONS,
+    day_of,
+    field,
     money_percentile,
     percent,
     snapshot_of,
     versions_of,
 )
 from hirescope.plans.runs_sql import QUALITY_GATE
+from hirescope.plans.state_sql import STATUS_MAP_UPSERT
 
 _LAST_REFRESH_DAY = f"date '{clock.LAST_REFRESH_DAY}'"
 _REFRESH_FROM = f"date '{clock.REFRESH_FROM}'"
@@ -25,6 +29,33 @@ _OLD_SNAPSHOT = f"""
 old_versions as (from versions where ingested_at < timestamptz '{clock.LAST_REFRESH_AT}'),
 {snapshot_of("old_versions", _LAST_REFRESH_DAY, "old_snapshot")}"""
 
+
+def _after_ingest(order: str) -> str:
+    """The `snapshot` once the landed records have been ingested in the given order."""
+    return f"""
+{RECORDS}, {outcomes_of("records", order)},
+enlarged as (
+    from vacancy_journal
+    union all by name
+    select (select ifnull(max(raw_id), 0) from vacancy_journal)
+            + row_number() over (order by {order}) as raw_id,
+        run_id, fetched_at as ingested_at, source_system, payload::varchar as payload, vacancy_id,
+        source_modified_at, region_code_raw
+    from outcomes where outcome = 'inserted'
+),
+{versions_of("enlarged")}, {snapshot_of("versions", _PENDING_DAY)}"""
+
+
+def _last_stated(member: str, kinds: str) -> str:
+    """A company's member as trimmed text, from the last version that has it in one of the kinds."""
+    text = f"trim({field('doc', f'company.{member}')}, ' ')"
+    return f"""last({text} order by event_at, ingested_at, raw_id)
+        filter (json_type(doc, '$.company.{member}') in ({kinds}) and {text} <> '')"""
+
+
+_TEXT_KINDS = "'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'"
+_FETCHED_TODAY = f"{day_of('fetched_at')} >= {_PENDING_DAY}"
+
 # Aggregates over market rows.
 QUALITY_MEASURES = f"""
     count(*) filter ('UNKNOWN' in (region_norm, profession_norm)) as unknown_bucket_rows,
@@ -73,17 +104,7 @@ select * exclude (was_checked), {QUALITY_GATE},
 from measured"""
 
 PAGES_TO_MARTS_CYCLE = f"""
-with {RECORDS}, {OUTCOMES},
-enlarged as (
-    from vacancy_journal
-    union all by name
-    select (select ifnull(max(raw_id), 0) from vacancy_journal)
-            + row_number() over (order by page_id, position) as raw_id,
-        run_id, fetched_at as ingested_at, source_system, payload::varchar as payload, vacancy_id,
-        source_modified_at, region_code_raw
-    from outcomes where outcome = 'inserted'
-),
-{versions_of("enlarged")}, {snapshot_of("versions", _PENDING_DAY)}
+with {_after_ingest("page_id, position")}
 select dt, region_norm, {VACANCY_COUNTS}, count(distinct employer_key) as employer_count,
     {money_percentile(ACTIVE_SALARY, "0.50")} as salary_median
 from snapshot group by dt, region_norm"""
@@ -101,3 +122,38 @@ select dt, vacancy_id, if(was.first_seen_dt is null, 'added', 'changed') as chan
     was.salary_mid as old_salary_mid, restated.salary_mid as new_salary_mid,
     was.first_seen_dt as old_first_seen_dt, restated.first_seen_dt as new_first_seen_dt
 from restated left join old_snapshot was using (dt, vacancy_id)"""
+
+CYCLE_CHANGED_DAYS = f"""
+with {_after_ingest(f"{_FETCHED_TODAY}, page_id, position")}, {MARKET}
+select dt, region_norm, profession_norm, dt >= (
+        select least(min({day_of("ifnull(source_modified_at, fetched_at)")}), {_PENDING_DAY})
+        from outcomes where outcome = 'inserted' and {_FETCHED_TODAY}
+    ) as refreshed,
+    * exclude (dt, region_norm, profession_norm, timezone_name)
+from market"""
+
+STATUS_MAP_RESTATEMENT = f"""
+with published as materialized ({MARKET_DAILY_KPIS}),
+edited as materialized ({STATUS_MAP_UPSERT}),
+restated as (
+    with status_map as (select status_raw_norm, status_norm, is_active from edited),
+    {VERSIONS}, {SNAPSHOT}, {MARKET}
+    from market except from published
+)
+select dt, region_norm, profession_norm, published.active_vacancies as old_active_vacancies,
+    published.closed_vacancies as old_closed_vacancies,
+    published.salary_median as old_salary_median,
+    restated.* exclude (
+        dt, region_norm, profession_norm, vacancies_total, new_vacancies, timezone_name)
+from restated join published using (dt, region_norm, profession_norm)"""
+
+EMPLOYER_DIRECTORY = f"""
+with {VERSIONS}, {STATE}
+select employer_key, {_last_stated("name", _TEXT_KINDS)} as employer_name,
+    {_last_stated("ogrn", _TEXT_KINDS)} as ogrn, {_last_stated("kpp", _TEXT_KINDS)} as kpp,
+    {_last_stated("url", _TEXT_KINDS)} as url,
+    ({_last_stated("hr-agency", "'BOOLEAN'")})::boolean as is_agency,
+    min(event_at) as first_seen_at, max(event_at) as last_seen_at,
+    count(distinct vacancy_id) as vacancy_count, count(distinct region_norm) as region_count,
+    count(*) filter (raw_id in (select raw_id from state where is_active)) as active_vacancies
+from versions where not starts_with(employer_key, 'UNKNOWN_EMPLOYER:') group by employer_key"""

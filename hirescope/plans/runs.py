@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.times import request_time_text
 from hirescope.ingest.fetch_log import fetch_counters, stop_reasons
-from hirescope.ingest.journal import write_summary
+from hirescope.ingest.journal import with_outcome, write_summary
+from hirescope.ingest.losses import shortfalls
 from hirescope.ingest.pages import record_outlines
 from hirescope.ingest.run_status import scheduled_ingest_runs
-from hirescope.ingest.watermarks import scheduled_offers
+from hirescope.ingest.watermarks import scheduled_offers, watermark_changes
 from hirescope.ingest.windows import ingest_windows, window_gaps
 from hirescope.jobs.regional import advance_watermarks
 from hirescope.jobs.run_records import Run, apply_run_writes, record_runs
@@ -24,6 +25,7 @@ from hirescope.sources.schemas import (
     FETCH_LOG,
     JOURNAL,
     PAGES,
+    RECORD_COUNTERS,
     RUN_COUNTERS,
     RUN_TOTALS,
     RUN_WRITES,
@@ -75,12 +77,11 @@ def ingest_run_status(
 ) -> DataFrame:
     """Classify each ingest run as success, partial or failed, and upsert its run record."""
     inputs = Inputs(spark, data_dir)
-    runs = materialize(_ingest_runs(inputs, now))
+    runs = materialize(_ingest_runs(inputs, pending_outcomes(inputs), now))
     record_runs(inputs.working_copy(), runs, Run(), INGEST_DAG)
     return runs.select(
         "run_id",
-        "items_extracted",
-        "quarantine_rows",
+        *RECORD_COUNTERS,
         "stop_reason",
         "has_critical_error",
         "had_errors",
@@ -94,14 +95,17 @@ def ingest_run_record(
 ) -> DataFrame:
     """The complete run record of each ingest run: settings, requests and what its pages wrote."""
     inputs = Inputs(spark, data_dir)
-    written = write_summary(pending_outcomes(inputs), ["run_id"]).drop("items_extracted")
-    runs = _ingest_runs(inputs, now, written)
+    runs = _ingest_runs(inputs, pending_outcomes(inputs), now)
     return record_runs(inputs.working_copy(), runs, Run(), INGEST_DAG).drop("write_count")
 
 
 def ingest_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest run's errors in one line."""
-    runs = _ingest_runs(Inputs(spark, data_dir), clock.PENDING_END)
+    inputs = Inputs(spark, data_dir)
+    # The summary names only the rejects, so the journal need not be asked about the other records.
+    columns = ("run_id", "fetched_at", "source_modified_at", "is_valid")
+    records = record_outlines(inputs.read(PAGES), *columns)
+    runs = _ingest_runs(inputs, with_outcome(records, records.limit(0)), clock.PENDING_END)
     return runs.select("run_id", "error_summary")
 
 
@@ -166,11 +170,21 @@ def run_journal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_runs(inputs.read(JOURNAL), inputs.runs())
 
 
-def _ingest_runs(inputs: Inputs, now: datetime, written: DataFrame | None = None) -> DataFrame:
-    if written is None:
-        rejects = F.count_if(~F.col("is_valid")).alias("quarantine_rows")
-        records = record_outlines(inputs.read(PAGES), "run_id", "is_valid")
-        written = records.groupBy("run_id").agg(rejects)
+def ingest_shortfall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest runs, each with how many announced records it did not land and what follows."""
+    inputs = Inputs(spark, data_dir)
+    runs = inputs.read(SCHEDULER_RUNS)
+    offers = materialize(scheduled_offers(runs, inputs.read(TASK_ATTEMPTS)))
+    return shortfalls(
+        ingest_windows(runs),
+        record_outlines(inputs.read(PAGES), "run_id", "meta_total"),
+        stop_reasons(inputs.read(FETCH_LOG), runs),
+        watermark_changes(offers, inputs.read(WATERMARKS)),
+    )
+
+
+def _ingest_runs(inputs: Inputs, outcomes: DataFrame, now: datetime) -> DataFrame:
+    written = write_summary(outcomes, ["run_id"])
     logs = map(inputs.read, (SCHEDULER_RUNS, FETCH_LOG, TASK_ATTEMPTS))
     return scheduled_ingest_runs(*logs, written, now)
 

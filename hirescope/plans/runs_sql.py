@@ -87,25 +87,28 @@ failures as (
 )"""
 
 _INGEST_RUNS = f"""
-{RECORDS}, {_FETCHES}, {_STOPS}, {_WINDOWS}, {_TRIES},
+{RECORDS}, {OUTCOMES}, {_FETCHES}, {_STOPS}, {_WINDOWS}, {_TRIES},
+written as (select run_id, {WRITTEN} from outcomes group by all),
 measured as (
     select windows.*, fetches.* exclude (run_id, items_extracted), stop_reason,
         ifnull(fetches.items_extracted, 0) as items_extracted,
-        ifnull(rejects, 0) as quarantine_rows,
+        ifnull(raw_rows_inserted, 0) as raw_rows_inserted,
+        ifnull(raw_rows_skipped_conflict, 0) as raw_rows_skipped_conflict,
+        ifnull(quarantine_rows, 0) as quarantine_rows, max_source_modified_at, max_ingested_at,
         [task for task in ['compute_window', 'fetch_pages', 'extract_items', 'write_raw']
             if list_contains(failed, task)] as failed_tasks,
         stop_reason is not distinct from 'http_500_boundary_after_data' as at_boundary,
         ifnull(stop_reason in ('max_pages_reached', 'max_items_reached'), false) as at_limit
     from windows left join fetches using (run_id) left join stops using (run_id)
     left join failures using (run_id)
-    left join (select run_id, count(*) as rejects from records where not is_valid group by all)
-        using (run_id)
+    left join written using (run_id)
 ),
 ingest_runs as (
     select *, len(failed_tasks) > 0 as has_critical_error,
         ifnull(http_429_count + if(at_boundary, 0, http_5xx_count) + terminal_http_error_count
             + timeout_count + connection_error_count + parse_error_count, 0) > 0 as had_errors,
-        case when has_critical_error or (had_errors and items_extracted <= 0) then 'failed'
+        case when has_critical_error or had_errors and items_extracted <= 0
+                and raw_rows_inserted <= 0 then 'failed'
             when had_errors or quarantine_rows > 0 or at_limit then 'partial'
             else 'success' end as run_status,
         greatest(0, {seconds("started_at", f"ifnull(finished_at, '{clock.PENDING_END}')")})
@@ -179,20 +182,19 @@ select run_id, {_as_sent("conf.window_from")} as modified_from,
 from scheduler_runs"""
 
 INGEST_RUN_RECORD = f"""
-with {_INGEST_RUNS}, {OUTCOMES}
+with {_INGEST_RUNS}
 select run_id, dag_id, run_type, run_status, started_at, finished_at, duration_sec, window_from,
     window_to, source_system, ifnull(requests_total, 0) as requests_total,
     ifnull(requests_success, 0) as requests_success, ifnull(http_429_count, 0) as http_429_count,
     ifnull(http_5xx_count, 0) as http_5xx_count, ifnull(parse_error_count, 0) as parse_error_count,
-    items_extracted, ifnull(raw_rows_inserted, 0) as raw_rows_inserted,
-    ifnull(raw_rows_skipped_conflict, 0) as raw_rows_skipped_conflict, ingest_runs.quarantine_rows,
+    items_extracted, raw_rows_inserted, raw_rows_skipped_conflict, quarantine_rows,
     max_source_modified_at, max_ingested_at, error_summary
-from ingest_runs left join (select run_id, {WRITTEN} from outcomes group by all) using (run_id)"""
+from ingest_runs"""
 
 INGEST_RUN_STATUS = f"""
 with {_INGEST_RUNS}
-select run_id, items_extracted, quarantine_rows, stop_reason, has_critical_error, had_errors,
-    run_status, duration_sec
+select run_id, items_extracted, raw_rows_inserted, raw_rows_skipped_conflict, quarantine_rows,
+    stop_reason, has_critical_error, had_errors, run_status, duration_sec
 from ingest_runs"""
 
 INGEST_ERROR_SUMMARY = f"with {_INGEST_RUNS} select run_id, error_summary from ingest_runs"
@@ -321,3 +323,22 @@ full join (
     select run_id, count(*) as stored, max(ingested_at) as last_ingested_at
     from vacancy_journal group by all
 ) using (run_id)"""
+
+INGEST_SHORTFALL_AUDIT = f"""
+with {RECORDS}, {_FETCHES}, {_STOPS}, {_WINDOWS},
+totals as (
+    select run_id, max(total) filter (total between 0 and 999999999999999999) as announced_total
+    from (
+        select run_id, try_cast(json_extract_string(doc, '$.meta.total') as bigint) as total
+        from landed where json_type(doc, '$.meta.total') in ('BIGINT', 'UBIGINT')
+    ) group by run_id
+)
+select run_id, source_system, conf.region_code, window_from, window_to, stop_reason,
+    announced_total, ifnull(found, 0) as landed_records,
+    if(announced_total < landed_records, 0, announced_total - landed_records) as missing_records,
+    case when announced_total is null then 'unknown' when missing_records = 0 then 'complete'
+        when run_id in (select changed_by_run_id from ({WATERMARK_HISTORY}))
+            then 'watermark_passed'
+        else 'short' end as verdict
+from windows left join stops using (run_id) left join totals using (run_id)
+left join (select run_id, count(*) as found from records group by all) using (run_id)"""

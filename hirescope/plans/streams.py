@@ -1,7 +1,7 @@
 """The streams, each run over a replay of its whole input table until nothing is left."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,19 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select(*VERSION_KEY, "source_modified_at", "page_id")
 
 
+def stream_run_records(
+    spark: SparkSession, data_dir: str, *, now: datetime = clock.PENDING_END
+) -> DataFrame:
+    """Follow pages, request log and task tries as they land, and return the final run table."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, runs = inputs.working_copy(JOURNAL), inputs.read(schemas.SCHEDULER_RUNS)
+    with scratch_scope(spark):
+        tables = (PAGES, FETCH_LOG, schemas.TASK_ATTEMPTS)
+        streams = [replay(inputs, table, "json", REPLAY_BATCHES) for table in tables]
+        ingest.start_run_records(*streams, runs, warehouse, now=now).awaitTermination()
+    return warehouse.read(schemas.RUNS).drop("write_count")
+
+
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the state table current from a stream of versions, and return its final rows."""
     warehouse = _replayed(Inputs(spark, data_dir), JOURNAL, journal.start_latest_state, STATUS_MAP)

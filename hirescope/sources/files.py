@@ -25,6 +25,11 @@ def input_files(rows: DataFrame) -> Sequence[str]:
     return rows._jdf.inputFiles()
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are just what some files hold, and so are cheap to read again."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def size_of(spark: SparkSession, paths: Iterable[str]) -> int:
     """The bytes in and under the paths."""
     located = (locate(spark, path) for path in paths)

@@ -12,13 +12,17 @@ from hirescope.functions.numbers import MONEY
 class Table:
     """A table's name, its column types in order, and the columns that identify a row.
 
-    A `daily` table is stored in one folder per value of its `dt` column.
+    A `daily` table is stored in one folder per value of its `dt` column. Another table may be
+    filed by a `key_day`, an SQL expression that gives a date from its key alone. Files are ordered
+    by the `sorted_by` columns, so that their statistics can skip rows.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     daily: bool = False
+    key_day: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -37,17 +41,22 @@ def _all(kind: str, *names: str) -> dict[str, str]:
 
 
 VERSION_KEY = ("source_system", "vacancy_id", "source_modified_at_raw")
-RECORD_KEY = ("page_id", "position")
+RECORD_PLACE = ("page_id", "position")
+# Page ids may start over in every run, so a record also belongs to the run that fetched it.
+RECORD_KEY = ("page_id", "fetched_by", "position")
+RECORD_COUNTERS = (
+    "items_extracted",
+    "raw_rows_inserted",
+    "raw_rows_skipped_conflict",
+    "quarantine_rows",
+)
 RUN_COUNTERS = (
     "requests_total",
     "requests_success",
     "http_429_count",
     "http_5xx_count",
     "parse_error_count",
-    "items_extracted",
-    "raw_rows_inserted",
-    "raw_rows_skipped_conflict",
-    "quarantine_rows",
+    *RECORD_COUNTERS,
 )
 VACANCY_COUNTS = ("vacancies_total", "active_vacancies", "new_vacancies", "closed_vacancies")
 
@@ -170,6 +179,25 @@ JOURNAL = Table(
         "page_id": "bigint",
     },
     key=VERSION_KEY,
+    # The day as the feed wrote it. Texts that begin with no plausible day share one folder.
+    key_day="try_cast(regexp_extract(source_modified_at_raw, '^20[0-9-]{8}', 0) as date)",
+    sorted_by=("region_code_raw", "vacancy_id"),
+)
+
+# Every page that has been ingested, with the window that it was requested for and what it added.
+INGESTED_PAGES = Table(
+    "ingested_pages",
+    {
+        "run_id": "string",
+        "page_id": "bigint",
+        "source_system": "string",
+        "http_status": "int",
+        "page_readable": "boolean",
+        **_all("timestamp", "window_from", "window_to"),
+        **_all("bigint", *RECORD_COUNTERS),
+        **_all("timestamp", "max_source_modified_at", "max_ingested_at"),
+    },
+    key=("run_id", "page_id"),
 )
 
 QUARANTINE = Table(
@@ -181,7 +209,7 @@ QUARANTINE = Table(
         "ingested_at": "timestamp",
         **_all("string", "source_system", "endpoint", "request_params", "request_url"),
         "http_status": "int",
-        **_all("string", "payload", "error_type", "error_reason", "vacancy_id_raw"),
+        **_all("string", "payload", "error_type", "error_reason", "vacancy_id_raw", "fetched_by"),
     },
     key=RECORD_KEY,
 )
@@ -200,6 +228,7 @@ VERSIONS = Table(
         "currency": "string",
     },
     key=("raw_id",),
+    sorted_by=("event_dt",),
 )
 
 STATE = Table(
@@ -261,6 +290,23 @@ EMPLOYERS = Table(
 # One row: how far into the journal, and through which day, the last cycle brought the marts.
 MART_PROGRESS = Table("mart_progress", {"last_raw_id": "bigint", "date_to": "date"}, key=())
 
+# Per day of the snapshot: how far into the journal it reaches, and which status lookup it follows.
+SNAPSHOT_BASIS = Table(
+    "snapshot_basis", {"dt": "date", "last_raw_id": "bigint", "status_map": "string"}, key=("dt",)
+)
+
+EMPLOYER_DIRECTORY = Table(
+    "employer_directory",
+    {
+        **_all("string", "employer_key", "employer_name", "ogrn", "kpp", "url"),
+        "is_agency": "boolean",
+        **_all("timestamp", "first_seen_at", "last_seen_at"),
+        **_all("bigint", "vacancy_count", "region_count", "active_vacancies"),
+    },
+    key=("employer_key",),
+    sorted_by=("employer_key",),
+)
+
 REGION_TOTALS = Table(
     "vacancies_daily",
     {"dt": "date", "region_norm": "string", "vacancies_count": "bigint"},
@@ -377,6 +423,7 @@ MARKET_VERSIONS = Table(
     key=("raw_id",),
 )
 
+# Rows of one key add up.
 MARKET_CHANGES = Table(
     "market_stream_changes",
     {
@@ -386,6 +433,7 @@ MARKET_CHANGES = Table(
         **_all("bigint", *VACANCY_COUNTS),
     },
     key=("region_norm", "profession_norm", "active_salary", "dt"),
+    sorted_by=("region_norm", "profession_norm"),
 )
 
 TABLES = {
@@ -393,8 +441,9 @@ TABLES = {
     for layer in (
         (PAGES, FETCH_LOG, SCHEDULER_RUNS, TASK_ATTEMPTS, RUN_WRITES),
         (STATUS_MAP, STATUS_MAP_EDITS, LEGACY_STATE),
-        (JOURNAL, QUARANTINE, VERSIONS, STATE),
-        (SNAPSHOT, MARKET, EMPLOYERS, MART_PROGRESS, REGION_TOTALS, VERSION_INTERVALS),
+        (JOURNAL, INGESTED_PAGES, QUARANTINE, VERSIONS, STATE),
+        (SNAPSHOT, MARKET, EMPLOYERS, MART_PROGRESS, SNAPSHOT_BASIS),
+        (EMPLOYER_DIRECTORY, REGION_TOTALS, VERSION_INTERVALS),
         (RUNS, RUN_TOTALS, WATERMARKS, WATERMARK_HISTORY),
         (HOURLY_VOLUMES, ERROR_WINDOWS, CLOSURES),
         (CLOSURE_VERSIONS, MARKET_VERSIONS, MARKET_CHANGES),

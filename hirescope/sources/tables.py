@@ -30,6 +30,10 @@ class TableFolder:
         """The table under its declared schema. Columns that the files lack are null."""
         return self.release.read(table)
 
+    def stores(self, table: Table) -> bool:
+        """Whether the folder is a warehouse to which a job has written the table."""
+        return bool(self.release.number) and self.release.holds(table)
+
     def working_copy(self, *tables: Table) -> Warehouse:
         """A scratch warehouse that starts out with these tables, without copying their files."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))

@@ -6,10 +6,10 @@ previous release untouched. Publishing needs an atomic folder rename, as HDFS an
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
-from itertools import chain
+from itertools import chain, groupby
 from typing import TypeVar
 from uuid import uuid4
 
@@ -27,10 +27,15 @@ from hirescope.sources.scratch import write_parquet
 # merged into one, and into the table itself once they have grown to this share of its size.
 MAX_LAYERS = 8
 MAX_LAYER_SHARE = 0.2
+# An append adds a folder. Beyond so many, the newest and smallest ones are merged.
+MAX_FOLDERS = 16
 
 # How often `Warehouse.apply` tries a change that other jobs keep overtaking.
 MAX_ATTEMPTS = 5
 
+# How the name of a folder begins whose rows are filed by their table's `key_day`.
+_FILED = "/write=d"
+
 T = TypeVar("T")
 
 # Per table its layers, oldest first; per layer its folders.
@@ -66,6 +71,18 @@ class Release:
         """The table's rows; none if it has never been written."""
         return _overlay(table, [self._scan(table, layer) for layer in self._layers(table)])
 
+    def read_key_days(self, table: Table, days: Collection[date | None]) -> DataFrame:
+        """At least the rows whose `key_day` is one of these. Other days' files are not opened."""
+        return _overlay(table, [self._scan(table, layer, days) for layer in self._layers(table)])
+
+    def read_unlike(self, other: "Release", table: Table) -> DataFrame:
+        """The rows in those of the table's folders that another release does not use."""
+        return self._scan(table, sorted(set(self.folders(table)) - set(other.folders(table))))
+
+    def read_last_append(self, table: Table) -> DataFrame:
+        """At least the rows that were appended last."""
+        return self._scan(table, self._layers(table)[0][-1:])
+
     def read_matching(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share the key, or other unchanging columns, with a given row."""
         if not self.holds(table):
@@ -77,15 +94,25 @@ class Release:
     def _layers(self, table: Table) -> list[list[str]]:
         return self.layout.get(table.name, [[]])
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(
+        self, table: Table, folders: list[str], key_days: Collection[date | None] | None = None
+    ) -> DataFrame:
         if not folders:
             nulls = (f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(table.ddl)
-        if not table.daily:
-            return reader.parquet(*folders)
-        days = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        return days.selectExpr(*table.columns)
+        if table.daily:
+            reader = self.spark.read.schema(table.ddl)
+            days = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+            return days.selectExpr(*table.columns)
+        # Adopted files are not filed by day, or lie under the root of another warehouse.
+        parts = []
+        for root, alike in groupby(folders, lambda folder: folder.rpartition(_FILED)[0]):
+            if not root:
+                parts.append(self.spark.read.schema(table.ddl).parquet(*alike))
+                continue
+            reader = self.spark.read.schema(f"{table.ddl}, dt date").option("basePath", root)
+            parts.append(reader.parquet(*alike).where(_is_one_of(key_days)).drop("dt"))
+        return stacked(*parts)
 
 
 class Update(Release):
@@ -122,6 +149,8 @@ class Update(Release):
         folders = self._write(table, rows)
         base, *upserts = self._layers(table)
         self._set(table, [base + folders, *upserts])
+        if not table.daily and len(base + folders) > MAX_FOLDERS:
+            self.compact(table, self._smallest_newest(base + folders))
         return self._scan(table, folders)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -149,13 +178,25 @@ class Update(Release):
 
     def compact(self, table: Table, newest: int | None = None) -> None:
         """Write the table anew in files of even size, or only so many of its newest appends."""
+        # A table that is filed by day is evened out whenever it is written.
+        def evened(rows: DataFrame) -> DataFrame:
+            return rows if table.key_day else rows.hint("rebalance", *["dt"] * table.daily)
+
         if newest and not table.daily:
             base, *upserts = self._layers(table)
-            merged = self._write(table, self._scan(table, base[-newest:]).hint("rebalance"))
+            merged = self._write(table, evened(self._scan(table, base[-newest:])))
             self._set(table, [base[:-newest] + merged, *upserts])
         else:
-            by_day = ["dt"] if table.daily else []
-            self.replace(table, self.read(table).hint("rebalance", *by_day))
+            self.replace(table, evened(self.read(table)))
+
+    def _smallest_newest(self, folders: list[str]) -> int:
+        """How many of the newest folders to merge: up to one that is larger than all after it."""
+        count, size = 2, files.size_of(self.spark, folders[-2:])
+        for folder in reversed(folders[1:-2]):
+            if (older := files.size_of(self.spark, [folder])) > size:
+                break
+            count, size = count + 1, size + older
+        return count
 
     def _merge_layers(self, table: Table) -> None:
         base, *upserts = self._layers(table)
@@ -175,13 +216,19 @@ class Update(Release):
         self.layout[table.name] = layers
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{self.root}/{table.name}/write=w{uuid4().hex}"
-        if not table.daily:
-            write_parquet(table.conform(rows), folder)
+        rows, by_day = table.conform(rows), ["dt"] if table.daily or table.key_day else []
+        folder = f"{self.root}/{table.name}{_FILED if table.key_day else '/write=w'}{uuid4().hex}"
+        if table.key_day:
+            rows = rows.withColumn("dt", F.expr(table.key_day)).hint("rebalance", "dt")
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*by_day, *table.sorted_by)
+        write_parquet(rows, folder, *by_day)
+        if not by_day:
             return [folder]
-        write_parquet(table.conform(rows), folder, "dt")
-        names = files.list_names(self.spark, folder)
-        return [f"{folder}/{name}" for name in names if name.startswith("dt=")]
+        days = [name for name in files.list_names(self.spark, folder) if name.startswith("dt=")]
+        if table.daily:
+            return [f"{folder}/{name}" for name in days]
+        return [folder] if days else []
 
 
 class Warehouse:
@@ -294,3 +341,10 @@ def _overlay(table: Table, layers: Sequence[DataFrame]) -> DataFrame:
 
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("/dt=")[2])
+
+
+def _is_one_of(days: Collection[date | None] | None) -> str:
+    if days is None:
+        return "true"
+    listed = ", ".join(f"date '{day}'" for day in days if day) or "null"
+    return f"dt in ({listed})" + " or dt is null" * (None in days)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.text import UNKNOWN
 from hirescope.functions.vacancy import STATUSES
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.checks import Rules, conforming
@@ -49,6 +50,21 @@ def apply_edits(status_map: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def changed_meanings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `status_key` that now means something else, with that and `activity_changed`.
+
+    A key without an entry has always been unknown, so entering it as such changes nothing.
+    """
+    earlier = before.toDF("status_raw_norm", "old_norm", "was_active")
+    activity_changed = ~F.col("is_active").eqNullSafe(F.col("was_active"))
+    return (
+        after.join(earlier, "status_raw_norm", "left")
+        .where(activity_changed | (F.col("status_norm") != F.coalesce("old_norm", F.lit(UNKNOWN))))
+        .withColumns({"status_key": F.col("status_raw_norm"), "activity_changed": activity_changed})
+        .select("status_key", "status_norm", "is_active", "activity_changed")
+    )
+
+
 def vacancies_per_status(latest: DataFrame) -> DataFrame:
     """Per `status_key`, the number of latest versions that have it."""
     return latest.groupBy("status_key").agg(F.count("*").alias("current_vacancy_count"))

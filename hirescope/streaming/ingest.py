@@ -1,27 +1,36 @@
 """Streams over what the feed client lands: pages and the request log."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.functions.times import hour_start
+from hirescope.functions.times import hour_start, utc_now
 from hirescope.functions.vacancy import region_norm
 from hirescope.ingest.fetch_log import error_windows
-from hirescope.ingest.pages import page_records, unpack_pages, validate_records
-from hirescope.jobs.ingest import store_records
+from hirescope.ingest.pages import unpack_pages, validate_records
+from hirescope.ingest.run_status import scheduled_ingest_runs, with_ingest_status
+from hirescope.jobs.ingest import append_unseen, page_totals, run_counters, store_pages
+from hirescope.jobs.run_records import Run, revise_ingest_runs
 from hirescope.jobs.versions import rows_after
+from hirescope.monitoring.runs import INGEST_DAG
+from hirescope.operators.cards import stacked
 from hirescope.session import in_parallel
 from hirescope.sources.schemas import (
     ERROR_WINDOWS,
+    FETCH_LOG,
     HOURLY_VOLUMES,
+    INGESTED_PAGES,
     JOURNAL,
     MARKET_VERSIONS,
     RECORD_KEY,
+    RUNS,
+    TASK_ATTEMPTS,
     VERSION_KEY,
 )
-from hirescope.sources.scratch import materialize
+from hirescope.sources.scratch import materialize, scratch_scope
 from hirescope.sources.warehouse import Update, Warehouse
 from hirescope.streaming.journal import closures_batch, market_batch, state_batch
 from hirescope.streaming.runner import start_stream, thinned
@@ -39,8 +48,65 @@ def start_ingest(
 
 
 def ingest_batch(update: Update, pages: DataFrame) -> None:
-    """Store the records of one batch of pages."""
-    store_records(update, materialize(page_records(pages)))
+    """Store the records of one batch of pages, and bring their runs' records up to date."""
+    new, _ = store_pages(update, pages)
+    revise_ingest_runs(update, with_ingest_status(run_counters(update, new)), Run())
+
+
+def start_run_records(
+    pages: DataFrame,
+    fetch_log: DataFrame,
+    task_attempts: DataFrame,
+    scheduler_runs: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    now: datetime | None = None,
+) -> StreamingQuery:
+    """Ingest pages, and keep the record of each of the scheduler's ingest runs current.
+
+    Pages, log lines and task tries are streams, in any order. Each row is stored once, and a run's
+    record is summed up anew from all that is stored for it, so nothing is late or counts twice.
+    A run that has not finished is measured up to `now`, by default the time of the batch.
+    """
+    streams = {"page": pages, "line": fetch_log, "attempt": task_attempts}
+    arrivals = stacked(*(rows.select(F.struct("*").alias(kind)) for kind, rows in streams.items()))
+    runs = scheduler_runs.where(F.col("dag_id") == INGEST_DAG)
+    # A run for which nothing ever arrives has a record too.
+    with scratch_scope(warehouse.spark):
+        warehouse.apply(
+            lambda update: _revise(update, runs.join(update.read(RUNS), "run_id", "left_anti"), now)
+        )
+    apply_batch = partial(run_records_batch, scheduler_runs=runs, now=now)
+    return start_stream("run_records", arrivals, warehouse, apply_batch, interval)
+
+
+def run_records_batch(
+    update: Update, arrivals: DataFrame, scheduler_runs: DataFrame, now: datetime | None
+) -> None:
+    """Store one batch of rows that each hold a `page`, a log `line` or a task's `attempt`."""
+    arrivals = materialize(arrivals)
+
+    def of_kind(kind: str) -> DataFrame:
+        return arrivals.where(F.isnotnull(f"{kind}.run_id")).select(f"{kind}.*")
+
+    stored = in_parallel(
+        update.spark,
+        lambda: store_pages(update, of_kind("page"))[0],
+        lambda: append_unseen(update, FETCH_LOG, of_kind("line")),
+        lambda: append_unseen(update, TASK_ATTEMPTS, of_kind("attempt")),
+    )
+    touched = stacked(*(rows.select("run_id") for rows in stored))
+    _revise(update, scheduler_runs.join(touched.distinct(), "run_id", "left_semi"), now)
+
+
+def _revise(update: Update, scheduler_runs: DataFrame, now: datetime | None) -> None:
+    runs = materialize(scheduler_runs)
+    pages, lines, attempts = (
+        update.read(table).join(runs, "run_id", "left_semi")
+        for table in (INGESTED_PAGES, FETCH_LOG, TASK_ATTEMPTS)
+    )
+    records = scheduled_ingest_runs(runs, lines, attempts, page_totals(pages), now or utc_now())
+    revise_ingest_runs(update, records, Run())
 
 
 def start_cycle(

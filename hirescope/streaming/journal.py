@@ -81,7 +81,8 @@ def market_batch(update: Update, journal: DataFrame, date_to: date | None = None
     """Restate the market mart from the earliest day that one batch affects.
 
     The mart's daily changes are additive. What the touched vacancies used to contribute is taken
-    back and what they contribute now is added, without looking at any other vacancy.
+    back and what they contribute now is added, without looking at any other vacancy. Only the
+    groups that this changes are worked out again; the others keep their stored figures.
     """
     date_to = date_to or business_date(utc_now())
     parsed = all_versions(journal, [REGION, PROFESSION, STATUS, SALARY])
@@ -92,20 +93,30 @@ def market_batch(update: Update, journal: DataFrame, date_to: date | None = None
         return salary_changes(vacancy_spans(history, _FAR_FUTURE), MARKET_GROUPS)
 
     taken_back = contribution(earlier).withColumns({name: -F.col(name) for name in VACANCY_COUNTS})
-    summed = sum_changes(
-        stacked(update.read(MARKET_CHANGES), taken_back, contribution(stacked(earlier, arrived))),
-        [*MARKET_GROUPS, "active_salary"],
-        VACANCY_COUNTS,
-    )
-    has_effect = F.greatest(*map(F.abs, VACANCY_COUNTS)) > 0
-    changes = update.replace(MARKET_CHANGES, summed.where(has_effect))
-
-    first_missing = [day + timedelta(days=1) for day in update.days(MARKET)[-1:]]
-    first_touched = arrived.where(F.col("event_dt") <= date_to).agg(F.min("event_dt")).first()[0]
-    first_day = min(filter(None, [first_touched, *first_missing]), default=None)
-    if first_day and first_day <= date_to:
-        rows = market_from_changes(changes, date_to, first_day).hint("rebalance", "dt")
-        update.replace_days(MARKET, rows, first_day, date_to)
+    added = contribution(stacked(earlier, arrived))
+    deltas = update.append(MARKET_CHANGES, _net(taken_back, added))
+
+    last_stored = max((day for day in update.days(MARKET) if day <= date_to), default=None)
+    first_changed = deltas.agg(F.min("dt")).first()[0]
+    if last_stored and first_changed and first_changed <= last_stored:
+        groups = materialize(deltas.select(*MARKET_GROUPS).distinct())
+        changes = update.read(MARKET_CHANGES).join(groups, groups.columns, "left_semi")
+        restated = market_from_changes(materialize(_net(changes)), last_stored, first_changed)
+        stored = update.read(MARKET).where(F.col("dt").between(first_changed, last_stored))
+        rows = stacked(restated, stored.join(groups, groups.columns, "left_anti"))
+        update.replace_days(MARKET, rows.hint("rebalance", "dt"), first_changed, last_stored)
+    # A new day needs a row of every group.
+    if last_stored != date_to:
+        first_new = last_stored and last_stored + timedelta(days=1)
+        changes = materialize(_net(update.read(MARKET_CHANGES)))
+        rows = market_from_changes(changes, date_to, first_new).hint("rebalance", "dt")
+        update.replace_days(MARKET, rows, first_new or date.min, date_to)
+
+
+def _net(*changes: DataFrame) -> DataFrame:
+    """The changes added up, without those that cancel out."""
+    summed = sum_changes(stacked(*changes), [*MARKET_GROUPS, "active_salary"], VACANCY_COUNTS)
+    return summed.where(F.greatest(*map(F.abs, VACANCY_COUNTS)) > 0)
 
 
 def _remember(

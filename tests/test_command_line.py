@@ -11,12 +11,22 @@ from hirescope.jobs import backfill
 from hirescope.jobs.run_records import apply_run_writes
 from hirescope.plans import business_sql, clock, health_sql, runs_sql
 from hirescope.sources.landing import Landing
-from hirescope.sources.schemas import JOURNAL, MARKET, PAGES, RUN_WRITES, RUNS, SNAPSHOT, STATE
+from hirescope.sources.schemas import (
+    EMPLOYER_DIRECTORY,
+    JOURNAL,
+    MARKET,
+    PAGES,
+    RUN_WRITES,
+    RUNS,
+    SNAPSHOT,
+    STATE,
+)
 from hirescope.sources.tables import TableFolder
 from hirescope.sources.warehouse import Warehouse
 from hirescope.views import Views
 from tests.builders import at, day, frame, page, record, rows_of
 from tests.comparison import assert_same_rows, connect, sql_rows
+from tests.test_datasets import DATASETS, STATEMENTS
 
 VIEW_STATEMENTS = {
     **{
@@ -123,3 +133,20 @@ def test_a_streamed_journal_can_be_compacted_and_loaded(warehouse, landing, caps
     command(warehouse, "obsolete", "--keep-releases", 1)
     (obsolete,) = capsys.readouterr().out.splitlines()
     assert "/vacancy_journal/write=" in obsolete
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dq_daily", "top_regions", "state_snapshot_mismatches", "employer_identity_groups"],
+)
+def test_datasets_of_a_normalised_warehouse_equal_their_sql(spark, built, sample_tables, name):
+    expected = sql_rows(connect(sample_tables / "sf0.001"), STATEMENTS[name])
+    assert_same_rows(DATASETS[name](spark, built.root).toArrow(), expected)
+
+
+def test_directory_and_lookup(built, tmp_path):
+    assert command(built, "directory") == 0
+    assert not built.read(EMPLOYER_DIRECTORY).isEmpty()
+    command(built, "lookup", "--region-code", "7700000000000", "--save", tmp_path / "found")
+    codes = pq.read_table(tmp_path / "found")["region_code_raw"].to_pylist()
+    assert set(codes) == {"7700000000000"}

@@ -208,3 +208,19 @@ def test_members_are_counted_at_any_depth(spark):
     counts = rows_of(member_counts(rows, "batch", "text").drop("batch"))
     assert len(counts) == 62
     assert counts[-3:] == [(".".join("k" * 60), "array", 1), ("x", "string", 1), (None, None, 4)]
+
+
+def test_json_numbers_are_read_with_all_their_digits(spark):
+    cases = {
+        '{"other": 100.005, "n": 100.004999999999999999}': "100.004999999999999999",
+        '{"other": 100.004999999999999999, "n": 100.005}': "100.005",
+        '{"n": -1.00004999999999999999e2}': "-100.004999999999999999",
+        '{"n": 1e400}': "1" + "0" * 400 + ".0",
+        '{"n": 0.00001}': "0.00001",
+        '{"n": "Infinity"}': "Infinity",
+        '{"n": 1}],"complete":true} <html>': None,
+    }
+    rows = with_json_fields(frame(spark, "text string", zip(cases)), "text", {"n": "n"})
+    assert dict(rows_of(rows)) == cases
+    salaries = with_salary(rows.where("n like '100.%'"), F.col("n"), F.col("n"), F.lit(""))
+    assert rows_of(salaries, "salary_mid") == [(Decimal("100.00"),), (Decimal("100.01"),)]

@@ -1,18 +1,21 @@
 """The ingest, regional and backfill jobs: what they store, and how they fail and resume."""
 
 import json
+import re
 from datetime import timedelta
 
 import pytest
 
 from hirescope.ingest.watermarks import ADVANCED, CREATED, DEFAULT_WATERMARK
-from hirescope.jobs import ingest
+from hirescope.jobs import ingest, regional
 from hirescope.jobs.backfill import backfill
 from hirescope.jobs.ingest import ingest_pages
 from hirescope.jobs.regional import ingest_regions
 from hirescope.jobs.run_records import Run
 from hirescope.sources.landing import Landing, ResponseFiles
+from hirescope.sources.lookup import find_versions
 from hirescope.sources.schemas import (
+    FETCH_LOG,
     JOURNAL,
     PAGES,
     QUARANTINE,
@@ -21,7 +24,7 @@ from hirescope.sources.schemas import (
     WATERMARKS,
 )
 from hirescope.streaming.ingest import start_ingest
-from tests.builders import at, frame, page, record, rows_of, version
+from tests.builders import at, frame, log_line, page, record, rows_of, version
 
 COUNTERS = ("items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict", "quarantine_rows")
 
@@ -55,11 +58,77 @@ def test_ingest_appends_once_and_a_replay_adds_nothing(store, pages):
     recorded = rows_of(warehouse.read(RUNS), "run_id", "run_status", "error_summary")
     assert recorded == [("run", "partial", "quarantine_rows=1")]
 
-    assert rows_of(ingest_pages(warehouse, pages), *COUNTERS) == [(5, 0, 4, 1)]
+    first_record = rows_of(warehouse.read(RUNS))
+    replay = ingest_pages(warehouse, pages, Run("replay"))
+    assert rows_of(replay, "run_id", *COUNTERS) == [("replay", 4, 0, 4, 0)]
     assert warehouse.read(JOURNAL).count() == 3
     rejects = rows_of(warehouse.read(QUARANTINE), "page_id", "position", "error_reason")
     assert rejects == [(1, 2, "missing required fields: id")]
-    assert rows_of(warehouse.read(RUNS), "write_count") == [(2,)]
+    assert rows_of(warehouse.read(RUNS).where("run_id = 'run'")) == first_record
+
+
+def test_a_run_whose_pages_come_in_two_jobs_is_recorded_in_full(spark, warehouse, pages):
+    ingest_pages(warehouse, pages.where("page_id = 1"))
+    ingest_pages(warehouse, pages, Run("run"))
+    assert rows_of(warehouse.read(RUNS), "run_id", "requests_total", *COUNTERS) == [
+        ("run", 2, 5, 3, 1, 1)
+    ]
+
+
+def test_the_request_log_tells_of_throttled_cut_and_fruitless_runs(spark, warehouse):
+    names = ("calm", "cut", "throttled")
+    pages = frame(spark, PAGES, [page(1, record(name, at(1)), run_id=name) for name in names])
+    lines = [
+        log_line("calm", 1, http_status=200, item_count=1),
+        log_line("cut", 1, http_status=200, item_count=50_000),
+        log_line("down", 1, error_kind="timeout"),
+        log_line("throttled", 1, http_status=429),
+        log_line("throttled", 2, http_status=200, item_count=1),
+    ]
+    ingest_pages(warehouse, pages, fetch_log=frame(spark, FETCH_LOG, lines * 2))
+    ingest_pages(warehouse, pages, Run("without the log"))
+    shown = ("run_id", "run_status", "requests_total", "error_summary")
+    assert rows_of(warehouse.read(RUNS), *shown) == [
+        ("calm", "success", 1, None),
+        ("cut", "partial", 1, "safety stop reached: max_items_reached"),
+        ("down", "failed", 1, "timeouts=1"),
+        ("throttled", "partial", 2, "http_429=1"),
+        ("without the log", "success", 0, None),
+    ]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_runs_may_number_their_pages_alike(spark, warehouse, tmp_path, streamed):
+    for name in ("runA", "runB"):
+        (tmp_path / "responses" / name).mkdir(parents=True)
+        body = page(1, record(f"of {name}", at(1)), record("", at(1)))["body"]
+        (tmp_path / "responses" / name / "1.json").write_text(body)
+    responses = ResponseFiles(spark, str(tmp_path / "responses"), "feed")
+    if streamed:
+        start_ingest(responses.stream(files_per_batch=1), warehouse).awaitTermination()
+    else:
+        ingest_pages(warehouse, responses.read())
+    assert rows_of(warehouse.read(JOURNAL), "vacancy_id") == [("of runA",), ("of runB",)]
+    assert rows_of(warehouse.read(QUARANTINE), "run_id") == [("runA",), ("runB",)]
+    assert rows_of(warehouse.read(RUNS), *COUNTERS) == [(2, 1, 0, 1)] * 2
+
+
+def test_version_keys_are_looked_up_in_the_folders_of_their_days(spark, store, capsys):
+    undated = version(9, "undated", None, ingested_at=at(9))
+    misdated = version(8, "misdated", at(2), source_modified_at=None)
+    warehouse = store(*(version(n, f"v{n}", at(n)) for n in range(1, 5)), misdated, undated)
+    keys = frame(spark, JOURNAL, [version(0, "v2", at(2)), misdated, undated, undated])
+    found = find_versions(warehouse.release(), version_keys=keys)
+    assert rows_of(found, "raw_id") == [(2,), (8,), (9,)]
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*dt#\d+ = 2026-02-02.*isnull", capsys.readouterr().out)
+
+    again = record("undated", at(1), date_modify=undated["source_modified_at_raw"])
+    landed = page(1, again, record("misdated", at(2)), record("new", at(400), region="6600"))
+    ingest_pages(warehouse, frame(spark, PAGES, [landed]))
+    assert rows_of(warehouse.read(RUNS), *COUNTERS) == [(3, 1, 2, 0)]
+    later = find_versions(warehouse.release(), region_code="6600", modified=(at(400), at(401)))
+    assert rows_of(later, "raw_id") == [(10,)]
 
 
 def test_a_failed_ingest_stores_nothing_but_its_record(warehouse, pages, break_quarantine):
@@ -136,6 +205,27 @@ def test_no_watermark_moves_when_the_ingest_fails(warehouse, pages, break_quaran
     assert recorded == [("loop__region_66", "failed"), ("loop__region_77", "failed")]
 
 
+def test_finished_regions_keep_their_watermark_when_a_later_one_fails(
+    spark, warehouse, monkeypatch
+):
+    def store_all_but_77(update, records, windows, store=regional._store_windows):
+        if not windows.where("region_code = '77'").isEmpty():
+            raise OSError("disk is full")
+        return store(update, records, windows)
+
+    own = page(1, record("a", at(1), "66"), record("b", at(1), "77"))
+    agency = page(2, record("c", at(1), "66"), record("d", at(1), "66"), source_system="agency")
+    monkeypatch.setattr(regional, "_store_windows", store_all_but_77)
+    with pytest.raises(OSError):
+        ingest_regions(warehouse, frame(spark, PAGES, [own, agency]), at(9), run=Run("loop"))
+    assert rows_of(warehouse.read(WATERMARKS), "region_code") == [("66",), ("66",)]
+    assert rows_of(warehouse.read(RUNS), "run_id", "run_status", "raw_rows_inserted") == [
+        ("loop__agency__region_66", "success", 2),
+        ("loop__region_66", "success", 1),
+        ("loop__region_77", "failed", 0),
+    ]
+
+
 def test_a_dry_backfill_counts_and_writes_nothing(warehouse, pages):
     dry = backfill(warehouse, pages, at(2), at(9), regions=["77"], dry_run=True)
     assert rows_of(dry.summary, *COUNTERS) == [(3, 1, 1, 1)]

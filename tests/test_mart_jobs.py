@@ -6,16 +6,32 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from hirescope.jobs import cycle, mart_run, marts
+from hirescope.jobs import cycle, mart_run, marts, restatement
 from hirescope.jobs.cycle import run_cycle
 from hirescope.jobs.mart_run import MartSettings, run_marts
 from hirescope.jobs.marts import ALL_MARTS, refresh_from_snapshot, refresh_marts
 from hirescope.jobs.report import export_report
 from hirescope.jobs.run_records import Run
+from hirescope.jobs.state import load_state
 from hirescope.marts.business import market_dynamics
 from hirescope.marts.report import ReportConfig
-from hirescope.sources.schemas import EMPLOYERS, JOURNAL, MARKET, PAGES, RUNS, SNAPSHOT, STATE
+from hirescope.plans.health import freshness_current
+from hirescope.plans.runs import last_runs, run_journal_reconciliation
+from hirescope.sources.schemas import (
+    EMPLOYERS,
+    JOURNAL,
+    MARKET,
+    PAGES,
+    RUNS,
+    SNAPSHOT,
+    STATE,
+    STATUS_MAP,
+    STATUS_MAP_EDITS,
+)
+from hirescope.sources.tables import TableFolder
+from hirescope.views import Views
 from tests.builders import at, day, frame, page, record, rows_of, version
 
 COUNTS = ("dt", "vacancies_total", "active_vacancies", "new_vacancies", "closed_vacancies")
@@ -179,3 +195,63 @@ def test_the_cycle_resumes_and_restates_only_the_days_that_late_versions_touch(
     later_days = [(day(3), 2, 0, 0, 2), (day(4), 3, 1, 1, 0), (day(5), 3, 1, 0, 0)]
     assert rows_of(daily) == THREE_DAYS[:2] + later_days
     assert (filled.read(JOURNAL).count(), filled.read(STATE).count()) == (5, 3)
+
+
+def test_a_second_cycle_equals_a_rebuild_and_its_runs_are_monitored(spark, store, tmp_path):
+    warehouse = store()
+    monday = page(1, record("a", at(1)), record("b", at(2)), record("c", at(2)), run_id="monday")
+    late = record("a", at(2), "66"), record("b", at(3), status="closed")
+    run_cycle(warehouse, frame(spark, PAGES, [monday]), day(3), str(tmp_path))
+    first_record = rows_of(warehouse.read(RUNS).where("run_id = 'monday'"))
+    first_day_files = warehouse.release().folders(MARKET)[0]
+    pages = frame(spark, PAGES, [monday, page(1, *late, run_id="tuesday")])
+    assert run_cycle(warehouse, pages, day(4), str(tmp_path)).first_day == day(2)
+    assert first_day_files in warehouse.release().folders(MARKET)
+    assert rows_of(warehouse.read(RUNS).where("run_id = 'monday'")) == first_record
+
+    rebuilt = TableFolder(spark, warehouse.root).working_copy(JOURNAL, STATUS_MAP)
+    refresh_marts(rebuilt, date_to=day(4))
+    for mart in ALL_MARTS:
+        assert rows_of(warehouse.read(mart)) == rows_of(rebuilt.read(mart))
+    views = Views(warehouse.release(), at(4))
+    assert rows_of(last_runs(spark, warehouse.root)) == rows_of(views.last_runs()) != []
+    freshness = freshness_current(spark, warehouse.root, now=at(4))
+    assert rows_of(freshness) == rows_of(views.freshness_current())
+    verdicts = run_journal_reconciliation(spark, warehouse.root)
+    assert rows_of(verdicts, "verdict") == [("match",)] * 3
+
+
+def test_a_refresh_goes_on_from_a_stored_day_without_its_history(spark, filled, store, as_if_large):
+    refresh_marts(filled, date_to=day(3))
+    tie, older = version(4, "b", at(2), salary_min=7), version(5, "a", at(0))
+    store(tie, older, version(6, "c", None, ingested_at=at(5)), version(7, "d", at(4)))
+    rebuilt = TableFolder(spark, filled.root).working_copy(JOURNAL, STATUS_MAP)
+    refresh_marts(rebuilt, day(5), day(5), look_back=True)
+
+    # If any payload behind the stored day were parsed again, this would show.
+    blanked = F.when(F.col("raw_id") > 3, F.col("payload"))
+    filled.replace(JOURNAL, filled.read(JOURNAL).withColumn("payload", blanked))
+    refresh_marts(filled, day(5), day(5), look_back=True)
+    for mart in ALL_MARTS:
+        assert rows_of(filled.read(mart).where("dt = '2026-02-05'")) == rows_of(rebuilt.read(mart))
+
+
+def test_status_edits_restate_state_and_marts_together(spark, filled, monkeypatch):
+    load_state(filled)
+    refresh_marts(filled, date_to=day(4))
+    edits = [(1, "closed", "ACTIVE", True), (2, "never seen", "INACTIVE", False)]
+    edits, before = frame(spark, STATUS_MAP_EDITS, edits), filled.release()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(restatement, "replace_mart_days", fail)
+        restatement.restate_statuses(filled, edits)
+    assert filled.release().number == before.number
+
+    restated = restatement.restate_statuses(filled, edits)
+    changed = {STATUS_MAP: 2, STATE: 1, SNAPSHOT: 2, MARKET: 2, EMPLOYERS: 2}
+    assert restated.rows_changed == {table.name: count for table, count in changed.items()}
+    formerly_closed = rows_of(restated.market_changes, "dt", "old.closed_vacancies")
+    assert formerly_closed == [(day(3), 1), (day(4), 0)]
+    assert rows_of(filled.read(MARKET), *COUNTS)[2:] == [(day(3), 2, 2, 0, 0), (day(4), 2, 2, 0, 0)]
+    assert filled.release().folders(MARKET)[:2] == before.folders(MARKET)[:2]
+    assert rows_of(filled.read(STATE), "status_norm") == [("ACTIVE",)] * 2
+    assert not any(restatement.restate_statuses(filled, edits).rows_changed.values())

@@ -3,10 +3,12 @@
 import hashlib
 import json
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from hirescope.ingest.journal import fingerprints
 from hirescope.ingest.pages import page_records
 from hirescope.plans.ingest import page_records_extract, payload_fingerprints
 from hirescope.sources.schemas import PAGES
@@ -98,3 +100,35 @@ def test_rejects_name_their_missing_fields(spark):
         (2, False, at(1), "missing required fields: region.region_code"),
         (3, False, None, "missing required fields: id, date_modify, region.region_code"),
     ]
+
+
+def test_numbers_keep_all_their_digits(spark):
+    canonical = {
+        "0.12345678901234567891": "0.12345678901234567891",
+        "0.12345678901234567892000": "0.12345678901234567892",
+        "1e400": "1" + "0" * 400 + ".0",
+        "-1.5E-400": "-0." + "0" * 399 + "15",
+        "2.50": "2.5",
+    }
+    content = record("a", at(1), x="NUMBER", y=["NUMBER"], z='"[1.23456789012345678901]')
+    plain = json.dumps(content, sort_keys=True, separators=",:")
+    landed = page(1, *[content] * len(canonical))
+    for number in canonical:
+        landed["body"] = landed["body"].replace('"NUMBER"', number, 2)
+    records = page_records(frame(spark, PAGES, [landed]))
+    payloads = rows_of(records, "position", "payload")
+    for (_, payload), number in zip(payloads, canonical, strict=True):
+        sent = plain.replace('"NUMBER"', number)
+        assert json.loads(payload, parse_float=Decimal) == json.loads(sent, parse_float=Decimal)
+    texts = (plain.replace('"NUMBER"', digits) for digits in canonical.values())
+    expected = [(n, hashlib.sha256(text.encode()).hexdigest(), 5) for n, text in enumerate(texts)]
+    found = rows_of(fingerprints(records), "position", "payload_sha256", "content_variants")
+    assert found == expected
+
+
+def test_a_body_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # Hostile endings, made up for this test.
+    good = page(1, record("a", at(1)))["body"]
+    endings = ('],"complete":true} <html>junk', ',{}],"x":[1', f'],"value":[{{}},{good}', ",{}]}")
+    pages = [page(n, body=good + ending) for n, ending in enumerate(("", *endings))]
+    assert rows_of(page_records(frame(spark, PAGES, pages)), "page_id") == [(0,)]

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hirescope.plans import streams_sql
-from hirescope.plans.streams import stream_ingest_pages
+from hirescope.plans.runs import ingest_run_record
+from hirescope.plans.streams import stream_ingest_pages, stream_run_records
 from hirescope.sources import schemas
 from hirescope.sources.landing import Landing, replay
 from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES
@@ -15,7 +16,18 @@ from hirescope.sources.tables import TableFolder
 from hirescope.sources.warehouse import Warehouse
 from hirescope.streaming import ingest, journal
 from hirescope.streaming.runner import start_stream
-from tests.builders import at, day, frame, log_line, page, record, rows_of, version
+from tests.builders import (
+    at,
+    day,
+    frame,
+    log_line,
+    page,
+    record,
+    rows_of,
+    scheduler_run,
+    task_try,
+    version,
+)
 from tests.comparison import connect
 
 
@@ -82,6 +94,38 @@ def test_ingest(warehouse, deliver):
     assert warehouse.read(schemas.QUARANTINE).count() == 1
 
 
+def test_run_records_follow_pages_lines_and_tries_in_any_order(spark, warehouse, tmp_path):
+    runs = frame(spark, schemas.SCHEDULER_RUNS, [scheduler_run("run"), scheduler_run("silent")])
+    tables = (PAGES, FETCH_LOG, schemas.TASK_ATTEMPTS)
+    landings = [Landing(spark, table, str(tmp_path / table.name)) for table in tables]
+
+    def after(*arrivals):
+        for landing, rows in zip(landings, arrivals):
+            landing.deliver(frame(spark, landing.table, rows))
+        streams = (landing.stream() for landing in landings)
+        ingest.start_run_records(*streams, runs, warehouse, now=at(22)).awaitTermination()
+        shown = ("run_id", "run_status", "requests_total", "raw_rows_inserted")
+        return rows_of(warehouse.read(schemas.RUNS), *shown, "raw_rows_skipped_conflict")
+
+    landed, line = page(1, record("a", at(1))), log_line("run", 1, http_status=200, item_count=1)
+    failure = task_try("run", "write_raw", "failed")
+    retry = task_try("run", "write_raw", "success", 2)
+    silent = ("silent", "success", 0, 0, 0)
+    assert after([landed], [], [failure]) == [("run", "failed", 0, 1, 0), silent]
+    assert after([landed], [line, line], [retry, failure]) == [("run", "success", 1, 1, 0), silent]
+
+
+def test_streamed_run_records_equal_the_batch_job_but_for_who_inserted(spark, sample_tables):
+    def comparable(dataset):
+        records = dataset(spark, str(sample_tables / "sf0.01"))
+        valid = F.col("raw_rows_inserted") + F.col("raw_rows_skipped_conflict")
+        rest = records.withColumn("raw_rows_skipped_conflict", valid)
+        inserted = records.agg(F.sum("raw_rows_inserted")).first()[0]
+        return inserted, rows_of(rest.drop("raw_rows_inserted", "max_ingested_at", "run_status"))
+
+    assert comparable(stream_run_records) == comparable(ingest_run_record)
+
+
 def test_latest_state(store, deliver):
     warehouse = store()
     start = journal.start_latest_state
@@ -114,6 +158,32 @@ def test_the_market_is_restated_and_moves_on(store, deliver):
     ]
 
 
+def test_a_late_version_recomputes_only_its_own_group(spark, store, monkeypatch):
+    warehouse, recomputed = store(), set()
+
+    def apply(*versions):
+        batch = frame(spark, JOURNAL, versions)
+        warehouse.apply(lambda update: journal.market_batch(update, batch, day(3)))
+
+    def watched(changes, *days, compute=journal.market_from_changes):
+        recomputed.update(rows_of(changes, "region_norm"))
+        return compute(changes, *days)
+
+    apply(version(1, "a", at(2)), version(2, "b", at(2), region_code_raw="66"))
+    (stored_changes,) = warehouse.release().folders(schemas.MARKET_CHANGES)
+    monkeypatch.setattr(journal, "market_from_changes", watched)
+    apply(version(3, "c", at(1)))
+    assert recomputed == {("77",)}
+    assert stored_changes in warehouse.release().folders(schemas.MARKET_CHANGES)
+    assert rows_of(warehouse.read(schemas.MARKET), "region_norm", "dt", "active_vacancies") == [
+        ("66", day(2), 1),
+        ("66", day(3), 1),
+        ("77", day(1), 1),
+        ("77", day(2), 2),
+        ("77", day(3), 2),
+    ]
+
+
 def test_the_cycle_carries_pages_through_to_the_market(store, deliver):
     warehouse = store(version(1, "a", at(1)), version(2, "b", at(1)))
     closing = record("a", at(2), status="closed", category={"specialisation": "Food"})

@@ -4,11 +4,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.session import in_parallel, session_settings
 from hirescope.sources.schemas import Table
 from hirescope.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
-from hirescope.sources.warehouse import MAX_LAYERS, ConcurrentUpdateError
+from hirescope.sources.warehouse import MAX_FOLDERS, MAX_LAYERS, ConcurrentUpdateError
 from tests.builders import day, frame, rows_of
 
 NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
@@ -21,6 +22,17 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
     assert warehouse.read(DAILY).isEmpty()
 
 
+def test_many_small_appends_are_merged_and_spare_the_large_one(spark, warehouse):
+    warehouse.replace(NOTES, spark.range(1000, 9000).withColumn("text", F.lit("old")))
+    (large,) = warehouse.release().folders(NOTES)
+    for number in range(50):
+        with warehouse.update() as update:
+            update.append(NOTES, frame(spark, NOTES, [(number, "new")]))
+    folders = warehouse.release().folders(NOTES)
+    assert len(folders) <= MAX_FOLDERS and folders[0] == large
+    assert rows_of(warehouse.read(NOTES), "id") == [(n,) for n in (*range(50), *range(1000, 9000))]
+
+
 def test_writes_become_visible_together(spark, warehouse):
     with warehouse.update() as update:
         update.append(NOTES, frame(spark, NOTES, [(1, "a")]))
