@@ -2,11 +2,9 @@
 
 They need `doc_id` and `text`. A null text counts as empty. A document is told from others by its
 id together with its text, so null and reused ids do no harm; a null id sorts before all others.
-Further columns may have any names: they are ignored, or travel packed into one struct.
+Further columns may have any names: they are ignored, or travel under other names.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +35,19 @@ def identity() -> Column:
 IDENTITY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
-def whole_row() -> Column:
-    """All columns in one struct, where they cannot clash with an operator's own."""
-    return F.struct("*").alias("row")
+def carried(docs: DataFrame) -> list[Column]:
+    """All columns, under names that cannot clash with an operator's own."""
+    # One struct would do too, but Catalyst can prune the wrong field of it around a generator.
+    quoted = (name.replace("`", "``") for name in docs.columns)
+    return [F.col(f"`{name}`").alias(f"_carried_{place}") for place, name in enumerate(quoted)]
 
 
-def unpacked(names: Sequence[str], **added: Column) -> list[Column]:
-    """The named columns out of `whole_row`. Added ones replace those of their name, or follow."""
-    # `withField` would be shorter, but Catalyst expands it too late to prune generators rightly.
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+def restored(docs: DataFrame, **added: Column) -> list[Column]:
+    """The `carried` columns under their own names. Added ones replace their namesakes or follow."""
+    columns = {
+        name.lower(): F.col(f"_carried_{place}").alias(name)
+        for place, name in enumerate(docs.columns)
+    }
     return [*(columns | {name: value.alias(name) for name, value in added.items()}).values()]
 
 
@@ -55,12 +57,12 @@ def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Of rows that agree in id and text, the one whose other columns sort first as JSON stays.
     Repeats are thinned out before the shuffle.
     """
-    others = F.to_json(F.col("row").dropFields("text"))
+    others = F.to_json(F.struct(*restored(docs, text=F.lit(""))))
     place = F.row_number().over(Window.partitionBy("identity").orderBy(others))
     return (
-        docs.select(identity(), whole_row())
+        docs.select(identity(), *carried(docs))
         .withColumn("place", place)
         .where("place = 1")
         .join(wanted.select("identity"), "identity", "left_semi")
-        .select("row.*")
+        .select(restored(docs))
     )

@@ -30,11 +30,11 @@ from hirescope.llm.cuckoo import CuckooFilter
 from hirescope.llm.documents import (
     IDENTITY_TYPE,
     WHITESPACE,
+    carried,
     document_id,
     document_text,
     identity,
-    unpacked,
-    whole_row,
+    restored,
 )
 from hirescope.llm.spreading import salted_join, shuffle_partitions
 from hirescope.llm.workspace import workspace
@@ -146,12 +146,11 @@ class LineIndex:
         text = F.concat_ws("\n", F.transform(staying, lambda line: F.get("lines", line)))
         counts = {f"n_{name}": F.size(name).cast("bigint") for name in ("lines", "dropped")}
         return (
-            docs.withColumn("text", document_text())
-            .select(identity(), whole_row())
+            docs.select(identity(), document_text(), *carried(docs))
             .join(dropped, "identity", "left")
             .withColumn("dropped", F.coalesce("dropped", F.array()))
-            .withColumn("lines", F.split("row.text", "\n"))
-            .select(unpacked(docs.columns, text=text, **counts))
+            .withColumn("lines", F.split("text", "\n"))
+            .select(restored(docs, text=text, **counts))
         )
 
     def _changed(

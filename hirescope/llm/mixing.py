@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.documents import identity, unpacked, whole_row
+from hirescope.llm.documents import carried, identity, restored
 from hirescope.llm.spreading import key_range, random_key, shuffle_partitions, with_copies
 from hirescope.operators.broadcasts import as_lookup
 from hirescope.sources.scratch import materialize
@@ -74,9 +74,9 @@ def mix_sources(
     key = F.struct(_source()).alias("key")
     uniform = (F.shiftright(random_key(F.lit(seed), "identity"), 11) + 0.5) / 2.0**52
     drawn = (
-        docs.select(key, identity(), whole_row())
+        docs.select(key, identity(), *carried(docs))
         .join(as_lookup(rates.select(key, "rate")), "key")
-        .select("identity", "row", poisson_quantile(uniform, F.col("rate")).alias("n_copies"))
+        .withColumn("n_copies", poisson_quantile(uniform, F.col("rate")))
     )
     is_steep = not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty()
     copies = with_copies(drawn, "n_copies", run_length=_COPIES_PER_TASK if is_steep else None)
@@ -88,7 +88,7 @@ def mix_sources(
         copies.withColumn("shuffle_key", random_key(F.lit(seed), "identity", "copy"))
         .repartitionById(tasks, key_range(F.col("shuffle_key"), tasks))
         .sortWithinPartitions("shuffle_key")
-        .select(unpacked(docs.columns, **added))
+        .select(restored(docs, **added))
     )
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.documents import WHITESPACE, document_id, document_text, whole_row
+from hirescope.llm.documents import WHITESPACE, carried, document_id, document_text, restored
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,8 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
 
 def drop_rejected(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The rows that the policy keeps, unchanged and repeats included. No text is shuffled."""
-    return apply_policy(_measured(docs, whole_row()), policy).where("kept").select("row.*")
+    judged = apply_policy(_measured(docs, *carried(docs)), policy)
+    return judged.where("kept").select(restored(docs))
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
@@ -135,9 +136,10 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
 
-def _measured(docs: DataFrame, carried: Column) -> DataFrame:
+def _measured(docs: DataFrame, *columns: Column) -> DataFrame:
     # No filter is pushed through a generator, so later steps cannot cause a second measuring.
-    measured = docs.select(carried, F.inline(F.transform(F.array(document_text()), _measurements)))
+    measurements = F.inline(F.transform(F.array(document_text()), _measurements))
+    measured = docs.select(*columns, measurements)
     failures = (F.shiftleft(F.expr(rule.fails_when).cast("bigint"), rule.bit) for rule in RULES)
     return measured.withColumn("failure_bits", reduce(lambda a, b: a.bitwiseOR(b), failures))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = ("an", "ble", "cor", "di", "é", "fu", "ing", "ka", "lo", "mü", "ne", "or", "tion")
 # Names that the operators use themselves, and one that needs quoting.
-CLASHING = ("row", "identity", "kept", "digest", "size", "copy", "n_tokens", "_salt", "a.b")
+CLASHING = ("_carried_0", "identity", "kept", "size", "copy", "n_tokens", "_salt", "a.b")
 
 Row = tuple[int | None, str | None]
 
