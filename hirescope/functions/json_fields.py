@@ -1,7 +1,7 @@
 """Reading fields out of untrusted JSON text with one parse per document."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import getitem
 from secrets import token_hex
 
@@ -42,22 +42,9 @@ def with_json_fields(
     Fields read as text unless `types` gives the name another type. JSON null, an absent path,
     a path through a non-object and unreadable JSON all give null.
     """
-    types = types or {}
-    document = F.col(column)
-    text_names = [name for name in paths if name not in types]
-    tree: dict = {}
-    for name, path in paths.items():
-        *parents, leaf = path.split(".")
-        node = reduce(lambda branch, parent: branch.setdefault(parent, {}), parents, tree)
-        node[leaf] = types.get(name, "string")
-
-    def pick(parsed: Column) -> Column:
-        values = {name: reduce(getitem, path.split("."), parsed) for name, path in paths.items()}
-        members = [(paths[name].rpartition(".")[2], values[name]) for name in text_names]
-        texts = as_texts(members, column)
-        return F.struct(texts, *(values[name].alias(name) for name in types))
-
-    return with_fields_of(rows, json_object(document, _members(tree), pick), text_names)
+    fields = tuple((name, path, (types or {}).get(name)) for name, path in paths.items())
+    text_names = [name for name, _, kind in fields if not kind]
+    return with_fields_of(rows, _parsed_fields(column, fields), text_names)
 
 
 def json_object(
@@ -165,6 +152,28 @@ def string_elements(variant: Column) -> Column:
     return F.coalesce(texts, F.array().cast("array<string>"))
 
 
+# Building this takes hundreds of calls into the JVM, and a stream asks for it in every batch.
+@cache
+def _parsed_fields(column: str, fields: tuple[tuple[str, str, str | None], ...]) -> Column:
+    tree: dict = {}
+    for _, path, kind in fields:
+        *parents, leaf = path.split(".")
+        node = reduce(lambda branch, parent: branch.setdefault(parent, {}), parents, tree)
+        node[leaf] = kind or "string"
+
+    def pick(parsed: Column) -> Column:
+        texts, typed = [], []
+        for name, path, kind in fields:
+            value = reduce(getitem, path.split("."), parsed)
+            if kind:
+                typed.append(value.alias(name))
+            else:
+                texts.append((path.rpartition(".")[2], value))
+        return F.struct(as_texts(texts, column), *typed)
+
+    return json_object(F.col(column), _members(tree), pick)
+
+
 def _members(tree: Mapping) -> str:
     return ", ".join(
         f"`{name}`: {node if isinstance(node, str) else f'struct<{_members(node)}>'}"

@@ -157,9 +157,10 @@ def _qualifiers(words: DataFrame) -> DataFrame:
             F.bit_xor(code).alias("code"), F.collect_set("word").alias("words")
         )
 
-    known = materialize(phrases("title_id").selectExpr("code as rest", "true as is_title").distinct())
+    titles = phrases("title_id")
+    known = materialize(titles.selectExpr("code as rest", "true as is_title").distinct())
     decorations = materialize(
-        stacked(phrases("title_id"), phrases("title_id", "segment"))
+        stacked(titles, phrases("title_id", "segment"))
         .select("code", F.explode("words").alias("word"))
         .withColumn("rest", F.col("code").bitwiseXOR(code))
         .where(F.col("rest") != 0)

@@ -34,8 +34,7 @@ def find_versions(
     else:
         # Written down, the keys have a known size, so they are broadcast only if they are few.
         keys = materialize(version_keys.select(*VERSION_KEY).distinct())
-        days = [day for (day,) in keys.selectExpr(JOURNAL.key_day).distinct().collect()]
-        versions = release.read_key_days(JOURNAL, days).join(keys, list(VERSION_KEY), "left_semi")
+        versions = release.read_key_days(JOURNAL, keys).join(keys, list(VERSION_KEY), "left_semi")
     for column, value in (("run_id", run_id), ("region_code_raw", region_code)):
         if value is not None:
             versions = versions.where(F.col(column) == value)

@@ -71,8 +71,11 @@ class Release:
         """The table's rows; none if it has never been written."""
         return _overlay(table, [self._scan(table, layer) for layer in self._layers(table)])
 
-    def read_key_days(self, table: Table, days: Collection[date | None]) -> DataFrame:
-        """At least the rows whose `key_day` is one of these. Other days' files are not opened."""
+    def read_key_days(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows that share their `key_day` with a key. Other days are not opened."""
+        if not any(_FILED in folder for folder in self.folders(table)):
+            return self.read(table)
+        days = [day for (day,) in keys.selectExpr(table.key_day).distinct().collect()]
         return _overlay(table, [self._scan(table, layer, days) for layer in self._layers(table)])
 
     def read_unlike(self, other: "Release", table: Table) -> DataFrame:
@@ -178,9 +181,11 @@ class Update(Release):
 
     def compact(self, table: Table, newest: int | None = None) -> None:
         """Write the table anew in files of even size, or only so many of its newest appends."""
-        # A table that is filed by day is evened out whenever it is written.
+        by_day = ["dt"] if table.daily else []
+
         def evened(rows: DataFrame) -> DataFrame:
-            return rows if table.key_day else rows.hint("rebalance", *["dt"] * table.daily)
+            # A table that is filed by its key's day is evened out whenever it is written.
+            return rows if table.key_day else rows.hint("rebalance", *by_day)
 
         if newest and not table.daily:
             base, *upserts = self._layers(table)

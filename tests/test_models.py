@@ -176,16 +176,16 @@ def test_sample_pay_indices_leave_no_slope_in_the_penalised_error(spark, sample_
 @pytest.mark.parametrize("repeats", [1, 100])
 def test_the_taxonomy_merges_variants_and_synonyms_but_not_colleagues(spark, repeats):
     kitchen = ("повар", "кондитер", "пекарь", "официант", "мойщик посуды")
-    drivers = ("водитель", "шофер", "возница", "дальнобойщик")
+    hauliers = ("водитель", "шофер", "возница", "дальнобойщик")
     duties = {
         **dict.fromkeys(kitchen, ("готовить блюда, убирать кухню", "food")),
-        **dict.fromkeys(drivers, ("возить грузы, чинить машину", "transport")),
+        **dict.fromkeys(hauliers, ("возить грузы, чинить машину", "transport")),
         "оператор": ("принимать звонки, записывать заказы", "transport"),
         "оператор погрузчика": ("поднимать паллеты", "transport"),
         "сварщик": ("варить швы на трубах", "industry"),
         "варщик": ("варить сахарный сироп", "industry"),
     }
-    expected = {title: title for title in duties} | dict.fromkeys(drivers, "водитель")
+    expected = {title: title for title in duties} | dict.fromkeys(hauliers, "водитель")
     sizes = {"оператор": 200, "оператор погрузчика": 3, "варщик": 2}
     vacancies = [(title, *duties[title]) for title in duties for _ in range(sizes.get(title, 25))]
     variants = {
