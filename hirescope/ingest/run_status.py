@@ -89,9 +89,10 @@ def scheduled_ingest_runs(
 ) -> DataFrame:
     """Every ingest run that the scheduler started, with window, counters, status and duration.
 
-    `written` holds what each run wrote; its items are those of the request log. A run that has not
-    finished is measured up to `now`.
+    `written` holds what each run wrote, at least its `quarantine_rows`; items are counted from
+    the request log. A run that has not finished is measured up to `now`.
     """
+    given = written.columns
     failures = F.transform(
         failed_tasks(INGEST_TASKS), lambda task: labelled("upstream task failed: ", task)
     )
@@ -99,7 +100,7 @@ def scheduled_ingest_runs(
         ingest_windows(scheduler_runs)
         .join(fetch_counters(fetch_log), "run_id", "left")
         .join(final_tries(task_attempts, INGEST_TASKS), "run_id", "left")
-        .join(written.select("run_id", *_WRITTEN), "run_id", "left")
+        .join(written.select("run_id", *(n for n in _WRITTEN if n in given)), "run_id", "left")
         .withColumn("failures", failures)
     )
     end = F.coalesce("finished_at", F.lit(now))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.times import request_time_text
 from hirescope.ingest.fetch_log import fetch_counters, stop_reasons
-from hirescope.ingest.journal import with_outcome, write_summary
+from hirescope.ingest.journal import write_summary
 from hirescope.ingest.losses import shortfalls
 from hirescope.ingest.pages import record_outlines
 from hirescope.ingest.run_status import scheduled_ingest_runs
@@ -77,7 +77,7 @@ def ingest_run_status(
 ) -> DataFrame:
     """Classify each ingest run as success, partial or failed, and upsert its run record."""
     inputs = Inputs(spark, data_dir)
-    runs = materialize(_ingest_runs(inputs, pending_outcomes(inputs), now))
+    runs = materialize(_ingest_runs(inputs, now))
     record_runs(inputs.working_copy(), runs, Run(), INGEST_DAG)
     return runs.select(
         "run_id",
@@ -95,7 +95,7 @@ def ingest_run_record(
 ) -> DataFrame:
     """The complete run record of each ingest run: settings, requests and what its pages wrote."""
     inputs = Inputs(spark, data_dir)
-    runs = _ingest_runs(inputs, pending_outcomes(inputs), now)
+    runs = _ingest_runs(inputs, now)
     return record_runs(inputs.working_copy(), runs, Run(), INGEST_DAG).drop("write_count")
 
 
@@ -103,9 +103,9 @@ def ingest_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest run's errors in one line."""
     inputs = Inputs(spark, data_dir)
     # The summary names only the rejects, so the journal need not be asked about the other records.
-    columns = ("run_id", "fetched_at", "source_modified_at", "is_valid")
-    records = record_outlines(inputs.read(PAGES), *columns)
-    runs = _ingest_runs(inputs, with_outcome(records, records.limit(0)), clock.PENDING_END)
+    rejects = F.count_if(~F.col("is_valid")).alias("quarantine_rows")
+    records = record_outlines(inputs.read(PAGES), "run_id", "is_valid")
+    runs = _ingest_runs(inputs, clock.PENDING_END, records.groupBy("run_id").agg(rejects))
     return runs.select("run_id", "error_summary")
 
 
@@ -183,8 +183,9 @@ def ingest_shortfall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ingest_runs(inputs: Inputs, outcomes: DataFrame, now: datetime) -> DataFrame:
-    written = write_summary(outcomes, ["run_id"])
+def _ingest_runs(inputs: Inputs, now: datetime, written: DataFrame | None = None) -> DataFrame:
+    if written is None:
+        written = write_summary(pending_outcomes(inputs), ["run_id"])
     logs = map(inputs.read, (SCHEDULER_RUNS, FETCH_LOG, TASK_ATTEMPTS))
     return scheduled_ingest_runs(*logs, written, now)
 

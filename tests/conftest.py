@@ -1,6 +1,7 @@
 """Fixtures: one local session, the sample tables, and warehouses filled by hand."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from hirescope.sources.schemas import JOURNAL, STATUS_MAP
 from hirescope.sources.warehouse import Warehouse
 from tests.builders import STATUS_ENTRIES, frame
 
+LOSSES = 12
 AS_IF_LARGE = {
     ROWS_PER_KEY_SETTING: "5",
     BROADCAST_IDS_SETTING: "0",
@@ -61,3 +63,20 @@ def store(spark, warehouse):
         return warehouse
 
     return append
+
+
+@pytest.fixture
+def losing_shuffle_outputs(spark):
+    """Drop all shuffle outputs again and again, as happens when an executor is lost."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if not done.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -13,18 +13,21 @@ from hirescope.plans import business_sql, clock, health_sql, runs_sql
 from hirescope.sources.landing import Landing
 from hirescope.sources.schemas import (
     EMPLOYER_DIRECTORY,
+    FETCH_LOG,
     JOURNAL,
     MARKET,
     PAGES,
     RUN_WRITES,
     RUNS,
+    SCHEDULER_RUNS,
     SNAPSHOT,
     STATE,
+    TASK_ATTEMPTS,
 )
 from hirescope.sources.tables import TableFolder
 from hirescope.sources.warehouse import Warehouse
 from hirescope.views import Views
-from tests.builders import at, day, frame, page, record, rows_of
+from tests.builders import at, day, frame, log_line, page, record, rows_of, scheduler_run, task_try
 from tests.comparison import assert_same_rows, connect, sql_rows
 from tests.test_datasets import DATASETS, STATEMENTS
 
@@ -150,3 +153,19 @@ def test_directory_and_lookup(built, tmp_path):
     command(built, "lookup", "--region-code", "7700000000000", "--save", tmp_path / "found")
     codes = pq.read_table(tmp_path / "found")["region_code_raw"].to_pylist()
     assert set(codes) == {"7700000000000"}
+
+
+def test_commands_that_follow_the_request_log(spark, warehouse, landing, tmp_path):
+    logs = {
+        "--request-log": (FETCH_LOG, [log_line("run", 1, http_status=429)]),
+        "--task-attempts": (TASK_ATTEMPTS, [task_try("run", "write_raw", "failed")]),
+        "--scheduler-runs": (SCHEDULER_RUNS, [scheduler_run("run")]),
+    }
+    options = ["--landing", landing]
+    for flag, (table, rows) in logs.items():
+        Landing(spark, table, str(tmp_path / table.name)).deliver(frame(spark, table, rows))
+        options += [flag, tmp_path / table.name]
+    command(warehouse, "ingest", *options[:4])
+    assert rows_of(warehouse.read(RUNS), "run_status", "raw_rows_inserted") == [("partial", 2)]
+    command(warehouse, "stream-runs", *options)
+    assert rows_of(warehouse.read(RUNS), "run_status", "raw_rows_inserted") == [("failed", 2)]

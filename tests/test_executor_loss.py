@@ -1,30 +1,10 @@
 """Results stay the same while shuffle outputs keep disappearing, as they do with an executor."""
 
-import threading
-
 import pytest
 
 from tests.comparison import assert_same_rows, connect, sql_rows
 from tests.test_datasets import DATASETS, STATEMENTS
 
-LOSSES = 12
-
-
-@pytest.fixture
-def losing_shuffle_outputs(spark):
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not done.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["vacancy_version_intervals", "vacancy_daily_snapshot"])
 def test_range_shuffles_survive(spark, sample_tables, as_if_large, losing_shuffle_outputs, name):
