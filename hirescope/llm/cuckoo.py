@@ -9,7 +9,7 @@ import numpy as np
 
 _SLOTS_PER_BUCKET = 4
 _INITIAL_LOAD = 0.75
-_MAX_EVICTION_ROUNDS = 500
+_MAX_EVICTIONS = 500
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class CuckooFilter:
         """Insert hashes that are no members yet. On False it is too full and must be rebuilt."""
         buckets, prints = self._places(hashes)
         chance = np.random.default_rng(0)
-        for _ in range(_MAX_EVICTION_ROUNDS):
+        for _ in range(_MAX_EVICTIONS):
             if not len(prints):
                 break
             # One fingerprint per bucket moves in, and whatever it evicts tries its other bucket.

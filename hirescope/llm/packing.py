@@ -117,14 +117,14 @@ def fill_sequences(layout: DataFrame, segments: DataFrame, *, pad_id: int) -> Da
 def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending lengths of at most so many buckets that need the least padding in all.
 
-    The best start of a bucket never moves back as its end moves on, so each round of the
+    The best start of a bucket never moves back as its end moves on, so each layer of the
     recurrence is solved by divide and conquer. Among equally good starts, the earliest is taken.
     """
     lengths = sorted(histogram)
     shorter = np.cumsum([0, *(histogram[length] for length in lengths)], dtype=np.int64)
     # The padded tokens of the i shortest lengths, at first in a single bucket.
     cost = shorter * np.array([0, *lengths])
-    rounds = [np.zeros(len(cost), np.int64)]
+    layers = [np.zeros(len(cost), np.int64)]
     for _ in range(min(buckets, len(lengths)) - 1):
         better, starts = np.zeros_like(cost), np.zeros_like(cost)
         open_ranges = [(1, len(lengths), 0, len(lengths))]
@@ -139,12 +139,12 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
             better[end], starts[end] = costs.min(), start
             open_ranges += [(low, end - 1, earliest, start), (end + 1, high, start, latest)]
         cost = better
-        rounds.append(starts)
+        layers.append(starts)
 
     chosen, end = [], len(lengths)
     while end:
         chosen.append(lengths[end - 1])
-        end = rounds.pop()[end]
+        end = layers.pop()[end]
     return chosen[::-1]
 
 

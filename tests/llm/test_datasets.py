@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from hirescope.llm import datasets, datasets_sql
+from hirescope.llm.__main__ import main
 from hirescope.llm.documents import read_documents
 from tests.comparison import assert_same_rows, sql_rows
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -37,6 +38,19 @@ def test_the_standard_policy_agrees_with_the_labels(spark, sample_tables):
     assert verdicts[1, False] <= 0.05 * verdicts[1, True]
 
 
+@pytest.mark.parametrize(
+    "name", ["token_store", "token_counts", "source_mix", "length_buckets", "balanced_shards"]
+)
+def test_the_command_gives_the_same_rows_while_shuffle_outputs_are_lost(
+    request, spark, sample_tables, tmp_path, name
+):
+    folder = str(sample_tables / "sf0.001")
+    expected = bag(getattr(datasets, name)(spark, folder))
+    request.getfixturevalue("losing_shuffle_outputs")
+    main([name, "--tables", folder, "--save", str(tmp_path / name)])
+    assert bag(spark.read.parquet(str(tmp_path / name))) == expected != {}
+
+
 def test_every_stage_takes_effect(spark, tmp_path, plain_ids):
     clean = [(n, prose(n, 100), "web" if n % 10 else "books") for n in range(200)]
     # Junk and copies, made up for the test.
