@@ -17,7 +17,7 @@ from hirescope.functions.json_fields import (
 from hirescope.functions.text import labelled, non_blank, non_empty
 from hirescope.functions.times import parse_modified_at
 from hirescope.functions.vacancy import region_norm
-from hirescope.sources.schemas import INGESTED_PAGES, RECORD_KEY
+from hirescope.sources.schemas import RECORD_KEY
 
 MISSING_REQUIRED_FIELD = "MISSING_REQUIRED_FIELD"
 
@@ -37,7 +37,7 @@ _REQUIRED = {
 
 def extract_records(pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFrame:
     """The records of the pages, counting a page that was delivered twice only once."""
-    distinct = pages.dropDuplicates(list(INGESTED_PAGES.key))
+    distinct = pages.dropDuplicates(["run_id", "page_id"])
     return unpack_pages(distinct, keep_empty_pages=keep_empty_pages)
 
 

@@ -190,6 +190,7 @@ INGESTED_PAGES = Table(
     {
         "run_id": "string",
         "page_id": "bigint",
+        "fetched_at": "timestamp",
         "source_system": "string",
         "http_status": "int",
         "page_readable": "boolean",
@@ -197,7 +198,8 @@ INGESTED_PAGES = Table(
         **_all("bigint", *RECORD_COUNTERS),
         **_all("timestamp", "max_source_modified_at", "max_ingested_at"),
     },
-    key=("run_id", "page_id"),
+    # A run that is tried again may fetch other content under the same page id.
+    key=("run_id", "page_id", "fetched_at"),
 )
 
 QUARANTINE = Table(

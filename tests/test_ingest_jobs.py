@@ -75,6 +75,13 @@ def test_a_run_whose_pages_come_in_two_jobs_is_recorded_in_full(spark, warehouse
     ]
 
 
+def test_a_page_that_a_retried_run_fetches_anew_is_not_taken_for_a_repeat(spark, warehouse):
+    for name, hour in (("first", 9), ("second", 10)):
+        landed = page(1, record(name, at(1)), fetched_at=at(21, hour))
+        ingest_pages(warehouse, frame(spark, PAGES, [landed]))
+    assert rows_of(warehouse.read(JOURNAL), "vacancy_id") == [("first",), ("second",)]
+
+
 def test_the_request_log_tells_of_throttled_cut_and_fruitless_runs(spark, warehouse):
     names = ("calm", "cut", "throttled")
     pages = frame(spark, PAGES, [page(1, record(name, at(1)), run_id=name) for name in names])
