@@ -16,8 +16,8 @@ of arrays. The shards are also taken in a few waves, which bounds the shuffle fi
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
@@ -26,7 +26,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.batches import as_lists, flattened, run_starts, sorted_distinct, text_slices
+from hirescope.llm.batches import (
+    as_lists,
+    bounds_of,
+    flattened,
+    run_starts,
+    stable_order,
+    text_slices,
+)
 from hirescope.llm.documents import document_id, document_text
 from hirescope.llm.spreading import shuffle_partitions
 from hirescope.llm.words import Words
@@ -45,7 +52,7 @@ _SETTINGS = "order int, shards bigint, n_words bigint"
 class Sizing:
     """How the work is cut up. None of it changes a score."""
 
-    block_bytes: int = 6 << 20
+    block_bytes: int = 4 << 20
     grams_per_shard: int = 1_000_000
     waves: int = 4
 
@@ -56,33 +63,46 @@ class Sizing:
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """Per `shard`, the ascending hashes of the `grams` up to some order, and their `counts`."""
+class Shape:
+    """A model's longest n-gram, the number of its count tables, and the words that it has seen."""
 
-    counts: DataFrame
     order: int
     shards: int
     n_words: int
 
+
+@dataclass(frozen=True)
+class NgramModel:
+    """Per `shard`, the ascending hashes of the `grams` up to some order, and their `counts`."""
+
+    counts: DataFrame
+    shape: Shape
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NgramModel":
         """The model that `save` wrote."""
         settings = spark.read.parquet(f"{path}/settings").first()
-        return cls(spark.read.schema(_COUNTS).parquet(f"{path}/counts"), *settings)
+        return cls(spark.read.schema(_COUNTS).parquet(f"{path}/counts"), Shape(*settings))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. It can be loaded only once all of it is there."""
         spark = self.counts.sparkSession
         with workspace(spark):
             self.counts.write.parquet(f"{path}/counts")
-        settings = spark.createDataFrame([(self.order, self.shards, self.n_words)], _SETTINGS)
+        settings = spark.createDataFrame([astuple(self.shape)], _SETTINGS)
         settings.coalesce(1).write.parquet(f"{path}/settings")
 
 
 def train(corpus: DataFrame, *, order: int = 3, sizing: Sizing = Sizing()) -> NgramModel:
     """Count all n-grams of all rows, repeats included. None spans two documents."""
     with workspace(corpus.sparkSession) as keep:
-        return _count(_blocks(corpus, sizing), order, sizing, keep, min_count=1)
+        blocks = _blocks(corpus, sizing)
+        shape = _shape_for(blocks, order, sizing)
+        tables = [
+            keep(_count_tables(_explode(blocks, shape, wave)))
+            for wave in sizing.shard_ranges(shape.shards)
+        ]
+        return NgramModel(reduce(DataFrame.unionByName, tables), shape)
 
 
 def score(
@@ -99,7 +119,11 @@ def score(
     null ids each get their own row, no rows give none, and other columns are ignored.
     """
     with workspace(docs.sparkSession) as keep:
-        return keep(_score(_blocks(docs, sizing), model, backoff, sizing, leave_out=False))
+        blocks, joined = _blocks(docs, sizing), []
+        for wave in sizing.shard_ranges(model.shape.shards):
+            tables = model.counts.where(F.col("shard").between(wave[0], wave[-1]))
+            joined.append(_join(_explode(blocks, model.shape, wave).drop("counts"), tables))
+        return keep(_sum_up(blocks, joined, model.shape, backoff, leave_out=False))
 
 
 def score_against_rest(
@@ -112,12 +136,16 @@ def score_against_rest(
     """Like `score`, with each row judged by a model of all the other rows.
 
     A row's own n-grams are taken off the counts, or it would always predict itself. Its copies do
-    count. An n-gram that occurs once is then of use to no row, so it need not be stored.
+    count. An n-gram that occurs once is then of use to no row, so the tables omit it.
     """
     with workspace(docs.sparkSession) as keep:
-        blocks = _blocks(docs, sizing)
-        model = _count(blocks, order, sizing, materialize, min_count=2)
-        return keep(_score(blocks, model, backoff, sizing, leave_out=True))
+        blocks, joined = _blocks(docs, sizing), []
+        shape = _shape_for(blocks, order, sizing)
+        for wave in sizing.shard_ranges(shape.shards):
+            # Both sides of the join read the same shuffle, so the texts are exploded only once.
+            exploded = _explode(blocks, shape, wave)
+            joined.append(_join(exploded, _count_tables(exploded, min_count=2)))
+        return keep(_sum_up(blocks, joined, shape, backoff, leave_out=True))
 
 
 def _blocks(docs: DataFrame, sizing: Sizing) -> DataFrame:
@@ -140,14 +168,15 @@ def _blocks(docs: DataFrame, sizing: Sizing) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _count(
-    blocks: DataFrame,
-    order: int,
-    sizing: Sizing,
-    store: Callable[[DataFrame], DataFrame],
-    *,
-    min_count: int,
-) -> NgramModel:
+def _shape_for(blocks: DataFrame, order: int, sizing: Sizing) -> Shape:
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    n_words = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
+    one_per_task = sizing.waves * shuffle_partitions(blocks.sparkSession)
+    return Shape(order, max(order * n_words // sizing.grams_per_shard, one_per_task), n_words)
+
+
+def _count_tables(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     def add_up(shard: pa.Table) -> pa.Table:
         grams, counts = flattened(shard["grams"])[0], flattened(shard["counts"])[0]
         ascending = np.argsort(grams)
@@ -158,66 +187,52 @@ def _count(
         row = {"grams": [grams[starts][stays]], "counts": [totals[stays]]}
         return pa.table({"shard": shard["shard"][:1], **row})
 
-    if order < 1:
-        raise ValueError("the order must be at least 1")
-    n_words = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
-    shards = max(
-        order * n_words // sizing.grams_per_shard + 1,
-        sizing.waves * shuffle_partitions(blocks.sparkSession),
+    return exploded.groupBy("shard").applyInArrow(add_up, _COUNTS)
+
+
+def _join(exploded: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per `block`, the tables' `counts` of its exploded n-grams, stored."""
+    return materialize(
+        exploded.groupBy("shard")
+        .cogroup(tables.groupBy("shard"))
+        .applyInArrow(_left_join, "block bigint, shard bigint, counts array<bigint>")
+        .groupBy("block")
+        .applyInArrow(_gather, "block bigint, shard bigint, counts binary")
     )
-    tables = [
-        store(_explode(blocks, order, shards, wave).groupBy("shard").applyInArrow(add_up, _COUNTS))
-        for wave in sizing.shard_ranges(shards)
-    ]
-    return NgramModel(reduce(DataFrame.unionByName, tables), order, shards, n_words)
 
 
-def _score(
-    blocks: DataFrame, model: NgramModel, backoff: float, sizing: Sizing, *, leave_out: bool
+def _sum_up(
+    blocks: DataFrame, joined: list[DataFrame], shape: Shape, backoff: float, *, leave_out: bool
 ) -> DataFrame:
-    if not 0 < backoff <= 1:
-        raise ValueError("the back-off factor must lie in (0, 1]")
-    order, corpus_words = model.order, model.n_words
-
     def sum_up(block: pa.Table, waves: pa.Table) -> pa.Table:
-        found = [_expanded(wave.as_py(), np.int64) for wave in waves.sort_by("shard")["counts"]]
+        found = (_expanded(wave.as_py(), np.int64) for wave in waves.sort_by("shard")["counts"])
         counts = np.concatenate([np.zeros(0, np.int64), *found])
-        sums = _sums(_words_of(block, 0), counts, order, corpus_words, backoff, leave_out)
+        sums = _sums(_words_of(block, 0), counts, shape, backoff, leave_out)
         return pa.table({"doc_id": block["doc_ids"][0].values, **sums})
 
-    waves = []
-    for wave in sizing.shard_ranges(model.shards):
-        asked = _explode(blocks, order, model.shards, wave).drop("counts")
-        tables = model.counts.where(F.col("shard").between(wave[0], wave[-1]))
-        joined = (
-            asked.groupBy("shard")
-            .cogroup(tables.groupBy("shard"))
-            .applyInArrow(_left_join, "block bigint, shard bigint, counts array<bigint>")
-            .groupBy("block")
-            .applyInArrow(_gather, "block bigint, shard bigint, counts binary")
-        )
-        waves.append(materialize(joined))
+    if not 0 < backoff <= 1:
+        raise ValueError("the back-off factor must lie in (0, 1]")
     return (
         blocks.groupBy("block")
-        .cogroup(reduce(DataFrame.unionByName, waves).groupBy("block"))
+        .cogroup(reduce(DataFrame.unionByName, joined).groupBy("block"))
         .applyInArrow(sum_up, _SCORES)
         .withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
     )
 
 
-def _explode(blocks: DataFrame, order: int, shards: int, wave: range) -> DataFrame:
+def _explode(blocks: DataFrame, shape: Shape, wave: range) -> DataFrame:
     """Per `block` and `shard` of a wave: the distinct `grams`, ascending, and their `counts`."""
     # A shard is one of equal ranges of the 63-bit hashes.
-    width = -(-(1 << 63) // shards)
+    width = -(-(1 << 63) // shape.shards)
     low, high = wave.start * width, min(wave.stop * width, 1 << 63) - 1
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                by_order = (grams for _, grams in _ngrams(_words_of(batch, row), order))
-                in_wave = [grams[(grams >= low) & (grams <= high)] for grams in by_order]
-                grams, counts = np.unique(np.concatenate(in_wave), return_counts=True)
-                shard = (grams.astype(np.uint64) // np.uint64(width)).astype(np.int64)
+                grams = _ngrams(_words_of(batch, row), shape.order).ravel()
+                in_wave = grams.take(np.flatnonzero((grams >= low) & (grams <= high)))
+                grams, counts = np.unique(in_wave, return_counts=True)
+                shard = (grams.view(np.uint64) // np.uint64(width)).view(np.int64)
                 bounds = np.append(run_starts(shard), len(grams))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -250,30 +265,20 @@ def _gather(block: pa.Table) -> pa.Table:
 
 
 def _sums(
-    words: Words, counts: np.ndarray, order: int, corpus_words: int, backoff: float, leave_out: bool
+    words: Words, counts: np.ndarray, shape: Shape, backoff: float, leave_out: bool
 ) -> dict[str, np.ndarray]:
     """The score columns of a block, given the counts of its distinct n-grams in ascending order."""
-    documents = len(words.lengths)
+    documents, order = len(words.lengths), shape.order
     document = np.repeat(np.arange(documents, dtype=np.int32), words.lengths)
-    all_grams = sorted_distinct(np.concatenate([grams for _, grams in _ngrams(words, order)]))
-
-    context = np.maximum(corpus_words - leave_out * words.lengths, 1)[document]
-    ratio = 1 / context
-    matched = np.zeros(len(document), np.int32)
-    for n, (ends, grams) in enumerate(_ngrams(words, order), 1):
-        ascending = np.argsort(grams)
-        places = np.searchsorted(all_grams, grams[ascending])
-        # Ordered by n-gram and then by position, a document's repeats of an n-gram are one run.
-        places, ends = np.divmod(np.sort(places << 32 | ends[ascending]), 1 << 32)
-        seen = np.zeros(len(document), np.int64)
-        seen[ends] = counts[places]
-        if leave_out:
-            runs = np.diff(run_starts(places, document[ends]), append=len(ends))
-            seen[ends] -= np.repeat(runs, runs)
+    context = np.maximum(shape.n_words - leave_out * words.lengths, 1)[document]
+    numerator, denominator, matched = np.ones_like(context), context, np.zeros_like(document)
+    for n, seen in enumerate(_counts_by_word(words, counts, order, document, leave_out), 1):
         known = seen > 0
-        ratio[known] = seen[known] / np.maximum(context[known], seen[known])
-        matched[known] = n
+        numerator = np.where(known, seen, numerator)
+        denominator = np.where(known, context, denominator)
+        matched = np.where(known, n, matched)
         context = np.roll(seen, 1)
+    ratio = numerator / np.maximum(denominator, numerator)
 
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.bincount(document, values, documents).astype(np.float64)
@@ -287,12 +292,33 @@ def _sums(
     }
 
 
-def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 to `order`: the words at which an n-gram ends, and its 63-bit hash."""
-    positions = words.positions()
-    for before, hashes in enumerate(words.grams(order)):
-        ends = np.flatnonzero(positions >= before)
-        yield ends, (hashes[ends] >> np.uint64(1)).view(np.int64)
+def _counts_by_word(
+    words: Words, counts: np.ndarray, order: int, document: np.ndarray, leave_out: bool
+) -> np.ndarray:
+    """Per order and word, the count of the n-gram that ends there, or 0 where none does."""
+    grams = _ngrams(words, order).ravel()
+    ascending = stable_order(grams)
+    grams = grams[ascending]
+    first = np.searchsorted(grams, 0)
+    ascending, grams = ascending[first:], grams[first:]
+    found = np.repeat(counts, np.diff(run_starts(grams), append=len(grams)))
+    if leave_out:
+        # Equal n-grams are in the order of the text, so a document's own ones form a run.
+        own = np.diff(run_starts(grams, np.tile(document, order)[ascending]), append=len(grams))
+        found -= np.repeat(own, own)
+    seen = np.zeros(order * len(document), np.int64)
+    seen[ascending] = found
+    return seen.reshape(order, -1)
+
+
+def _ngrams(words: Words, order: int) -> np.ndarray:
+    """Per order and word, the 63-bit hash of the n-gram that ends there, or -1 where none does."""
+    grams = words.grams(order).view(np.int64)
+    grams &= (1 << 63) - 1
+    openings = bounds_of(words.lengths)[:-1]
+    for position in range(order - 1):
+        grams[position + 1 :, openings[words.lengths > position] + position] = -1
+    return grams
 
 
 def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> Words:

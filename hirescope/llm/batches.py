@@ -56,6 +56,20 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `np.argsort` of 64-bit hashes, at several times its speed.
+
+    Plain sorting is much faster, so each hash first carries its position in its lowest bits. That
+    leaves next to nothing out of order for the stable sort to mend.
+    """
+    positions = (1 << len(hashes).bit_length()) - 1
+    nearly = hashes & ~positions
+    nearly |= np.arange(len(hashes))
+    nearly.sort()
+    nearly &= positions
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def bounds_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

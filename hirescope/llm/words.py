@@ -42,19 +42,20 @@ class Words:
         """For each word, how many words of its own text precede it."""
         return np.arange(len(self.places)) - np.repeat(bounds_of(self.lengths)[:-1], self.lengths)
 
-    def grams(self, longest: int) -> list[np.ndarray]:
-        """For n from 1 to `longest`, the hash of the n words that end at each word.
+    def grams(self, longest: int) -> np.ndarray:
+        """In a row for each n from 1 to `longest`, the hash of the n words that end at each word.
 
         Near the start of a text, where fewer words precede, it is the hash of those there are.
         """
-        hashes = self.vocabulary[self.places]
         openings = bounds_of(self.lengths)[:-1][self.lengths > 0]
-        grams = [hashes]
-        for _ in range(longest - 1):
-            context = np.roll(grams[-1], 1) * _ODD_MULTIPLIER
-            context ^= context >> np.uint64(29)
-            context[openings] = 0
-            grams.append(context * _ODD_MULTIPLIER + hashes)
+        grams = np.empty((longest, len(self.places)), np.uint64)
+        grams[0] = self.vocabulary.take(self.places)
+        for shorter, longer in zip(grams, grams[1:]):
+            np.right_shift(shorter[:-1], np.uint64(29), out=longer[1:])
+            longer[1:] ^= shorter[:-1]
+            longer *= _ODD_MULTIPLIER
+            longer[openings] = 0
+            longer += grams[0]
         return grams
 
 
