@@ -7,6 +7,7 @@ from hirescope.functions.text import labelled, non_empty, present
 from hirescope.marts.market import MARKET_GROUPS
 from hirescope.operators.cards import stacked
 from hirescope.operators.graph import connected_groups
+from hirescope.operators.lookups import lookup_join
 from hirescope.sources.scratch import materialize
 
 IDENTIFIER_PREFIXES = {"company_inn": "inn:", "company_code": "code:", "company_id": "id:"}
@@ -28,16 +29,17 @@ def identity_groups(versions: DataFrame) -> DataFrame:
     joined = connected_groups(links)
 
     def with_group(rows: DataFrame) -> DataFrame:
-        return rows.join(joined, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        grouped = lookup_join(rows, joined, "node", "left")
+        return grouped.withColumn("group", F.coalesce("group", "node"))
 
-    members = with_group(links.select(F.col("b").alias("node")).distinct())
+    members = materialize(with_group(links.select(F.col("b").alias("node")).distinct()))
     vacancies = with_group(mentions.withColumnRenamed("a", "node")).select("group", "vacancy_id")
     sizes = materialize(
         stacked(members, vacancies.distinct())
         .groupBy("group")
         .agg(F.count("node").alias("group_size"), F.count("vacancy_id").alias("group_vacancies"))
     )
-    return members.join(sizes, "group").selectExpr(
+    return lookup_join(members, sizes, "group").selectExpr(
         "node as identifier", "group as group_id", "group_size", "group_vacancies"
     )
 

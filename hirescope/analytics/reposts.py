@@ -7,6 +7,7 @@ from hirescope.functions.text import folded
 from hirescope.functions.times import within_hours
 from hirescope.operators.cards import stacked
 from hirescope.operators.graph import forest_roots
+from hirescope.operators.lookups import lookup_join
 from hirescope.operators.ordered import find_hot_keys, min_before, ordered_scan
 from hirescope.sources.scratch import materialize
 
@@ -62,7 +63,7 @@ def repost_families(links: DataFrame, first_seen: DataFrame) -> DataFrame:
         .join(first_seen.withColumnRenamed("vacancy_id", "root"), "root")
     )
     originals = families.withColumns({"node": F.col("root"), "depth": F.lit(0)})
-    return stacked(reposts.join(families, "root"), originals).select(
+    return stacked(lookup_join(reposts, families, "root"), originals).select(
         F.col("node").alias("vacancy_id"),
         F.col("root").alias("root_vacancy_id"),
         F.col("depth").cast("int"),

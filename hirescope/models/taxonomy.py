@@ -21,6 +21,7 @@ from hirescope.operators.broadcasts import as_lookup
 from hirescope.operators.cards import stacked
 from hirescope.operators.graph import forest_roots
 from hirescope.operators.latest import latest_per_key
+from hirescope.operators.lookups import lookup_join
 from hirescope.operators.ranking import top_per_group, top_with_share
 from hirescope.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def learn_taxonomy(vacancies: DataFrame) -> DataFrame:
     )
     duties = Duties.of(vacancies)
     words = materialize(_respelled(materialize(_title_words(counts)), duties))
-    marked = words.join(as_lookup(materialize(_qualifiers(words))), "word", "left")
+    marked = lookup_join(words, materialize(_qualifiers(words)), "word", "left")
     cores = _cores(materialize(_main_phrases(marked)), duties)
     titles = materialize(counts.join(cores, "title_id", "left").fillna(UNKNOWN, "core"))
     links = materialize(_duty_links(titles.where(F.col("core") != UNKNOWN), duties))
@@ -121,7 +122,7 @@ def _respelled(words: DataFrame, duties: Duties) -> DataFrame:
         .join(vocabulary.selectExpr("id as target_id", "word as target"), "target_id")
     )
     corrections = duties.without_conflicts(candidates, "word", words)
-    corrected = words.join(as_lookup(corrections), "word", "left")
+    corrected = lookup_join(words, corrections, "word", "left")
     return corrected.withColumn("word", F.coalesce("target", word)).drop("target")
 
 
@@ -232,10 +233,12 @@ def _duty_links(titles: DataFrame, duties: Duties) -> DataFrame:
     profiles = duties.profiles("core", titles)
     core = F.col("core").alias("unit")
     sizes = titles.groupBy(core).agg(F.sum("vacancy_count").alias("vacancies"))
-    telling = top_per_group(profiles.where("weight > 0"), ["unit"], "weight", "term", SEARCH_TERMS)
+    telling = materialize(
+        top_per_group(profiles.where("weight > 0"), ["unit"], "weight", "term", SEARCH_TERMS)
+    )
     commonest = F.max(F.struct("vacancies", "unit"))["unit"].alias("target")
     leaders = telling.join(sizes, "unit").groupBy("term").agg(commonest)
-    pairs = telling.join(leaders, "term").select("unit", "target").where("unit != target")
+    pairs = lookup_join(telling, leaders, "term").select("unit", "target").where("unit != target")
     compared = similarities(pairs.distinct(), profiles, profiles)
     related = compared.where(F.col("similarity") >= FAMILY_SIMILARITY)
 

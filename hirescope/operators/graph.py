@@ -2,7 +2,7 @@
 
 Both algorithms need a number of passes that grows with the logarithm of the longest chain, and
 run until nothing changes. Every pass joins written tables: a lost executor costs only that pass,
-and adaptive execution can split the links of a much-linked node over many tasks.
+and the links of a much-linked node can be counted first and then dealt over many tasks.
 """
 
 from functools import reduce
@@ -10,16 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators.lookups import lookup_join
 from hirescope.sources.scratch import materialize
 
-# Joins per pass. With three, the distance that a node has covered grows fourfold per pass.
-_JUMPS_PER_PASS = 3
-
 
 def forest_roots(parents: DataFrame) -> DataFrame:
     """For each `node` of acyclic (`node`, `parent`) rows: its `root` and its `depth` below it.
 
-    A root is a node without a row of its own.
+    A root is a node without a row of its own. Each pass doubles the distance that a node covers.
     """
     reached = materialize(
         parents.select(
@@ -33,14 +31,13 @@ def forest_roots(parents: DataFrame) -> DataFrame:
         onward = reached.select(
             F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("onward")
         )
-        for _ in range(_JUMPS_PER_PASS):
-            climbing = climbing.join(onward, "root", "left").select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-                F.coalesce("onward.settled", F.lit(True)).alias("settled"),
-            )
-        reached = materialize(climbing.unionByName(reached.where("settled")))
+        climbed = lookup_join(climbing, onward, "root", "left").select(
+            "node",
+            F.coalesce("onward.root", "root").alias("root"),
+            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+            F.coalesce("onward.settled", F.lit(True)).alias("settled"),
+        )
+        reached = materialize(climbed.unionByName(reached.where("settled")))
     return reached.drop("settled")
 
 
@@ -56,7 +53,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         parents = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = forest_roots(parents).select("node", F.col("root").alias("group"))
         merges.append(roots)
-        links = _relabel(_relabel(links, "a", roots), "b", roots)
+        links = _relabel(_relabel(links, "a", roots), "b", roots, counted_in=links)
     if not merges:
         return links.select(F.col("b").alias("node"), F.col("a").alias("group"))
     return reduce(
@@ -73,10 +70,12 @@ def _oriented(links: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, groups: DataFrame, counted_in: DataFrame | None = None
+) -> DataFrame:
     labels = groups.select(F.col("node").alias(column), F.col("group").alias("_label"))
     return (
-        rows.join(labels, column, "left")
+        lookup_join(rows, labels, column, "left", counted_in=counted_in)
         .withColumn(column, F.coalesce("_label", column))
         .drop("_label")
     )

@@ -85,6 +85,11 @@ class HotKeys:
     columns: Sequence[str]
     hashes: DataFrame | None
 
+    @property
+    def match(self) -> Column:
+        """The condition that joins rows with `hashes`."""
+        return _key_hash(self.columns) == F.col("_hash")
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per key, now, and name the keys above `spark.hirescope.maxRowsPerKey`."""
@@ -113,9 +118,8 @@ def ordered_scan(
     if hot.hashes is None:
         return _scan_whole_keys(rows, keys, order, outputs)
     rows = rows if is_plain_scan(rows) else materialize(rows)
-    is_hot = _key_hash(hot.columns) == F.col("_hash")
-    ordinary = _scan_whole_keys(rows.join(hot.hashes, is_hot, "left_anti"), keys, order, outputs)
-    split = _scan_in_blocks(rows.join(hot.hashes, is_hot, "left_semi"), keys, order, outputs)
+    ordinary = _scan_whole_keys(rows.join(hot.hashes, hot.match, "left_anti"), keys, order, outputs)
+    split = _scan_in_blocks(rows.join(hot.hashes, hot.match, "left_semi"), keys, order, outputs)
     return ordinary.unionByName(split)
 
 

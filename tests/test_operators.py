@@ -14,9 +14,11 @@ from hirescope.operators import daily, ordered
 from hirescope.operators.cards import side_by_side
 from hirescope.operators.checks import ConstraintError, conforming, require
 from hirescope.operators.graph import connected_groups, forest_roots
+from hirescope.operators.lookups import lookup_join
 from hirescope.operators.merge import offer_if_newer
 from hirescope.operators.percentiles import weighted_percentiles
 from hirescope.operators.ranking import top_with_share
+from hirescope.session import session_settings
 from tests.builders import day, frame, rows_of
 
 
@@ -127,7 +129,18 @@ def test_calendar_gaps_count_zero(spark):
     assert filled == [(day(1), 5), (day(2), 0), (day(3), 0), (day(4), 7)]
 
 
-def test_roots_of_a_long_chain_and_a_wide_star(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_join_deals_out_hot_keys_and_equals_a_plain_join(spark, as_if_large, how):
+    keys = ["hot"] * 1200 + [None] * 400 + ["unknown"] * 400 + ["rare", "missing"]
+    rows = frame(spark, "id int, key string", list(enumerate(keys)))
+    lookup = frame(spark, "key string, value int", [("hot", 1), ("rare", 2), (None, 3), ("x", 4)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        found = lookup_join(rows, lookup, "key", how).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(rows.join(lookup, "key", how).collect())
+    assert max(Counter(row[-1] for row in found if row.key == "hot").values()) < 300
+
+
+def test_roots_of_a_long_chain_and_a_wide_star(spark, either_way):
     chain = [(node, node - 1) for node in range(1, 300)]
     star = [(node, 1000) for node in range(1001, 1200)]
     roots = forest_roots(frame(spark, "node int, parent int", chain + star))
@@ -135,7 +148,7 @@ def test_roots_of_a_long_chain_and_a_wide_star(spark):
     assert rows_of(roots) == expected
 
 
-def test_groups_of_a_shuffled_chain_a_ring_and_a_hub(spark):
+def test_groups_of_a_shuffled_chain_a_ring_and_a_hub(spark, either_way):
     nodes = Random(4).sample(range(1000), 160)
     chain, ring, spokes = nodes[:100], nodes[100:120], nodes[120:]
     links = [*pairwise(chain), *pairwise(ring + ring[:1]), *((2000, spoke) for spoke in spokes)]
