@@ -1,24 +1,37 @@
 """Comparing incoming rows with a stored table that is usually far larger."""
 
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.sources.files import reads_less_than
 from hirescope.sources.scratch import materialize
 
 INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
 
+# A smaller table is read sooner than the bounds of the incoming keys are found.
+MIN_PRUNED_BYTES = 4 << 20
+
 
 def key_filter(incoming: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the stored rows whose key also comes in.
 
     The distinct incoming keys are written down first, so Spark knows their size. Below its
     broadcast threshold they filter a stored table as it is scanned, which is then never
-    shuffled. Beyond that it is an ordinary shuffle join.
+    shuffled. Beyond that it is an ordinary shuffle join. Either way the least and the greatest
+    incoming value reach the scan, which skips the row groups and pages outside them.
     """
     keys = materialize(incoming.select(*key).distinct())
-    return lambda stored: stored.join(keys, list(key), "left_semi")
+    within_bounds = cache(partial(_within_bounds, keys))
+
+    def only_matching(stored: DataFrame) -> DataFrame:
+        if not reads_less_than(stored, MIN_PRUNED_BYTES):
+            stored = stored.where(within_bounds())
+        return stored.join(keys, list(key), "left_semi")
+
+    return only_matching
 
 
 def offer_if_newer(
@@ -45,3 +58,15 @@ def offer_if_newer(
         .withColumns({"merge_action": action.otherwise(KEPT), **retained})
         .select(*incoming.columns, "merge_action")
     )
+
+
+def _within_bounds(keys: DataFrame) -> Column:
+    """A condition that all keys meet, in literals: Spark would not push two subqueries down."""
+    names = [name for name, kind in keys.dtypes if kind in ("string", "int", "bigint")]
+    extremes = keys.select([F.array(F.min(name), F.max(name)) for name in names]).first()
+    condition = F.lit(True)
+    for name, (least, greatest) in zip(names, extremes or ()):
+        # Bytes that are no UTF-8 arrive here as U+FFFD, which sorts elsewhere.
+        if "\ufffd" not in f"{least}{greatest}":
+            condition &= (F.col(name) >= least) & (F.col(name) <= greatest)
+    return condition

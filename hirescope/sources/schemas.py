@@ -86,6 +86,7 @@ FETCH_LOG = Table(
         **_all("int", "item_count", "latency_ms"),
     },
     key=("run_id", "seq"),
+    sorted_by=("run_id",),
 )
 
 SCHEDULER_RUNS = Table(
@@ -200,6 +201,7 @@ INGESTED_PAGES = Table(
     },
     # A run that is tried again may fetch other content under the same page id.
     key=("run_id", "page_id", "fetched_at"),
+    sorted_by=("run_id",),
 )
 
 QUARANTINE = Table(
@@ -214,6 +216,7 @@ QUARANTINE = Table(
         **_all("string", "payload", "error_type", "error_reason", "vacancy_id_raw", "fetched_by"),
     },
     key=RECORD_KEY,
+    sorted_by=("fetched_by",),
 )
 
 VERSIONS = Table(
@@ -243,6 +246,7 @@ STATE = Table(
         "last_change": "string",
     },
     key=("vacancy_id",),
+    sorted_by=("vacancy_id",),
 )
 
 # The marts.
@@ -337,6 +341,7 @@ RUNS = Table(
     "pipeline_runs",
     {**_RUN_RECORD, **_all("bigint", "duration_sec", *RUN_COUNTERS, "write_count")},
     key=("run_id",),
+    sorted_by=("run_id",),
 )
 
 RUN_TOTALS = Table(
@@ -409,6 +414,7 @@ CLOSURE_VERSIONS = Table(
         "is_active": "boolean",
     },
     key=("raw_id",),
+    sorted_by=("vacancy_id",),
 )
 
 MARKET_VERSIONS = Table(
@@ -423,6 +429,7 @@ MARKET_VERSIONS = Table(
         "salary_mid": MONEY,
     },
     key=("raw_id",),
+    sorted_by=("vacancy_id",),
 )
 
 # Rows of one key add up.

@@ -14,6 +14,7 @@ from tests.builders import day, frame, rows_of
 
 NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
 OTHER = Table("other", NOTES.columns, key=("id",))
+SORTED = Table("sorted", NOTES.columns, key=("id",), sorted_by=("id",))
 DAILY = Table("daily", {"dt": "date", "text": "string"}, key=("dt",), daily=True)
 
 
@@ -33,6 +34,19 @@ def test_many_small_appends_are_merged_and_spare_the_large_one(spark, warehouse)
     assert rows_of(warehouse.read(NOTES), "id") == [(n,) for n in (*range(50), *range(1000, 9000))]
 
 
+def test_a_search_by_key_skips_the_rows_outside_its_bounds(spark, warehouse):
+    text = F.sha2(F.col("id").cast("string"), 512)
+    warehouse.replace(SORTED, spark.range(100_000).withColumn("text", text).repartition(1, "text"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wanted = frame(spark, "id int", [(50_001,), (50_007,), (None,)])
+        matching = warehouse.release().read_matching(SORTED, wanted)
+        assert sorted(row.id for row in matching.collect()) == [50_001, 50_007]
+        assert warehouse.release().read_matching(SORTED, wanted.limit(0)).isEmpty()
+    scan = matching._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() <= 20_000
+    assert warehouse.release().read_matching(SORTED, wanted).count() == 2
+
+
 def test_writes_become_visible_together(spark, warehouse):
     with warehouse.update() as update:
         update.append(NOTES, frame(spark, NOTES, [(1, "a")]))
