@@ -8,11 +8,11 @@ Every step groups by the full content, so the digest only steers and a collision
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.documents import WHITESPACE, document_text, identity, keep_documents
-from hirescope.llm.spreading import salted_join
+from hirescope.llm.spreading import numbered, salted_join
 from hirescope.llm.workspace import workspace
 from hirescope.sources.scratch import materialize
 
@@ -39,14 +39,14 @@ def exact_duplicates(
         # A digest may stand in for the content only now that it is known to have just one.
         if not winners.groupBy("digest").count().where("count > 1").isEmpty():
             keys, winners = ["digest", "content"], _winners(rows, salts)
-        members = materialize(rows.select(*keys, "identity"))
-        is_first_repeat = F.row_number().over(Window.partitionBy("identity").orderBy("digest")) == 1
+        members = numbered(rows.select(*keys, "identity"))
+        firsts = members.groupBy(F.col("identity").alias("winner")).agg(F.min("row").alias("first"))
         return keep(
-            salted_join(members, winners, keys, spread_by="identity").select(
+            salted_join(members, winners.join(firsts, "winner"), keys, spread_by="row").select(
                 "identity.doc_id",
                 F.col("winner.doc_id").alias("keep_id"),
                 "group_size",
-                ((F.col("identity") == F.col("winner")) & is_first_repeat).alias("kept"),
+                (F.col("row") == F.col("first")).alias("kept"),
                 "digest",
             )
         )

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.documents import document_id, document_text
-from hirescope.llm.spreading import salted_join, with_random_rank
+from hirescope.llm.spreading import numbered, salted_join, with_copies, with_random_rank
 from hirescope.llm.workspace import workspace
 from hirescope.sources.scratch import materialize
 
 ID_BYTES = 8
+_COPIES_PER_TASK = 10_000
 
 
 def assign_shards(
@@ -44,15 +45,21 @@ def assign_shards(
         raise ValueError("need at least one shard, and at least two items per bundle")
     text = document_text()
     group = text if group_by is None else F.coalesce(group_by.cast("string"), F.lit(""))
+    described = ["doc_id", "size", "text_crc32"]
     with workspace(docs.sparkSession) as keep:
-        members = materialize(
+        members = numbered(
             docs.select(*_description(text), F.unhex(F.sha2(group, 256)).alias("item"))
+            .groupBy(*described, "item")
+            .count()
         )
-        groups = materialize(members.groupBy("item").agg(F.sum("size").alias("size")))
+        groups = materialize(members.groupBy("item").agg(F.expr("sum(size * count) as size")))
         chosen = _balance(groups, shards, shards * items_per_bundle)
-        placed = materialize(salted_join(members, chosen, ["item"], spread_by="doc_id"))
-        described = ["doc_id", "size", "text_crc32"]
-        slots = with_random_rank(placed, "slot", group="shard", drawn_from=described, seed=seed)
+        placed = salted_join(members, chosen, ["item"], spread_by="row").drop("item", "row")
+        # Each repeat of a row draws its own slot, so that one task does not number them all.
+        rows = materialize(with_copies(placed, "count", run_length=_COPIES_PER_TASK))
+        slots = with_random_rank(
+            rows, "slot", group="shard", drawn_from=[*described, "copy"], seed=seed
+        )
         return keep(slots.select(*described, "shard", "slot"))
 
 

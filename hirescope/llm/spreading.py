@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.sources.scratch import materialize
+
 _EARLIER = (Window.unboundedPreceding, -1)
 _ROWS_PER_CELL = 1_000_000
 
@@ -24,6 +26,14 @@ def key_range(key: Column, ranges: int) -> Column:
     return F.shiftright(F.shiftright(key, 32) * ranges, 31).cast("int")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows as a stored table, each with a `row` number that tells even its repeats apart.
+
+    The numbers depend on the partitions. They are fit to spread rows, but not to order them.
+    """
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str
 ) -> DataFrame:

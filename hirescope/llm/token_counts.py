@@ -24,7 +24,7 @@ from tokenizers import Encoding
 from hirescope.llm.batches import run_starts, text_slices
 from hirescope.llm.documents import document_id, document_text
 from hirescope.llm.encoding import Encoder
-from hirescope.llm.spreading import salted_join, shuffle_partitions
+from hirescope.llm.spreading import numbered, salted_join, shuffle_partitions
 from hirescope.llm.workspace import workspace
 from hirescope.sources.scratch import materialize
 
@@ -65,12 +65,12 @@ def count_tokens(
             .mapInArrow(count_whole, "doc_id bigint, n_bytes bigint, n_tokens bigint")
             .withColumn("n_chunks", F.lit(1).cast("bigint"))
         )
-        huge = materialize(texts.where(is_huge).withColumn("digest", F.sha2("text", 256)))
+        huge = numbered(texts.where(is_huge).withColumn("digest", F.sha2("text", 256)))
         if not huge.isEmpty():
             distinct = huge.select("digest", "text").dropDuplicates(["digest"])
             spliced = _count_in_chunks(distinct, encoder, chunk_chars, overlap_chars)
-            found = salted_join(huge.drop("text"), spliced, ["digest"], spread_by="doc_id")
-            counts = counts.unionByName(found.drop("digest"))
+            found = salted_join(huge.drop("text"), spliced, ["digest"], spread_by="row")
+            counts = counts.unionByName(found.drop("digest", "row"))
         return keep(counts)
 
 
