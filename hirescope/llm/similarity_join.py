@@ -7,7 +7,8 @@ belongs to the least of them, so it is verified and counted once.
 
 A large, dense bucket is cut into tiles of bounded size for different tasks. A tile gives back one
 row per node, with its number of links and one link that keeps its class connected; pairs never
-become rows. The time for a group of different, mutually similar texts still grows like its links.
+become rows. Close variants of one text need no tiles among themselves: `cores` links them in
+linear time. Only the looser members of a group are still set against all the others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,8 +27,9 @@ from hirescope.llm.chosen_path import (
     permutations,
     sketch_of,
 )
+from hirescope.llm.cores import core_links, find_cores, leaf_parts
 from hirescope.llm.documents import IDENTITY_TYPE, document_text, identity, keep_documents
-from hirescope.llm.spreading import salted_join, shuffle_partitions
+from hirescope.llm.spreading import numbered, salted_join, shuffle_partitions
 from hirescope.llm.words import shingle_sets
 from hirescope.llm.workspace import workspace
 from hirescope.operators.graph import connected_groups
@@ -50,7 +52,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     with workspace(docs.sparkSession) as keep:
         members, nodes = _join(docs, settings)
         return keep(
-            salted_join(members, nodes, ["digest"], spread_by="identity").select(
+            salted_join(members, nodes, ["digest"], spread_by="row").select(
                 "identity.doc_id", F.col("first.doc_id").alias("class_id"), "n_links"
             )
         )
@@ -67,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 def _join(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The `digest` of each row's shingles, and per digest its `node`, `first` and `n_links`."""
     texts = docs.select(identity(), document_text())
-    members = materialize(_sketched(texts, settings))
+    members = numbered(_sketched(texts, settings))
     sets = materialize(
         members.groupBy("digest").agg(
             F.min("identity").alias("node"),
@@ -75,13 +77,13 @@ def _join(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame
             *(F.first(name).alias(name) for name in ("n_shingles", "sketch", "brief")),
         )
     )
-    candidates = materialize(_screen(_tiles(leaf_buckets(sets, settings), sets), settings))
-    wanted = (
-        texts.withColumnRenamed("identity", "node")
-        .join(candidates, "node", "left_semi")
-        .dropDuplicates(["node"])
-    )
-    linked = materialize(_verify(candidates.join(wanted, "node"), settings))
+    texts = texts.withColumnRenamed("identity", "node")
+    leaves = leaf_buckets(sets, settings)
+    cores = find_cores(leaves, sets, texts, settings)
+    candidates = materialize(_screen(_tiles(leaves, sets, cores), settings))
+    wanted = texts.join(candidates, "node", "left_semi").dropDuplicates(["node"])
+    verified = _verify(candidates.join(wanted, "node"), settings)
+    linked = materialize(verified.unionByName(core_links(cores)))
     classes = connected_groups(linked.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
     degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = (
@@ -94,7 +96,7 @@ def _join(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return members.select("identity", "digest"), nodes
+    return members.select("row", "identity", "digest"), nodes
 
 
 def _sketched(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -119,27 +121,31 @@ def _sketched(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return texts.mapInArrow(sketch, f"identity {IDENTITY_TYPE}, {columns}")
 
 
-def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each node in the tiles of its leaves, with the `buckets` of all its leaves.
+def _tiles(leaves: DataFrame, sets: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each node in the tiles of its leaves, with the places that settle its pairs `elsewhere`.
 
-    A tile sets one part of a bucket against another, on `side` -1 and 1, or against itself.
+    A tile sets one part of a bucket against another, on `side` -1 and 1, or against itself. Two
+    nodes that share their core or a lesser bucket are not its concern.
     """
-    part = F.pmod(F.xxhash64("node", "bucket"), "parts")
-    other = F.col("other")
+    part, other = F.col("part"), F.col("other")
+    lesser = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
     return (
-        leaves.groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "parts")).alias("leaves"))
+        leaf_parts(leaves, cores)
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("bucket", "part", "rivals")).alias("leaves"))
         .join(sets.select("node", "copies", "brief"), "node")
+        .join(cores.select("node", "core"), "node", "left")
         .select("*", F.col("leaves.bucket").alias("buckets"), F.inline("leaves"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("elsewhere", F.array_compact(F.array_append(lesser, F.col("core"))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("rivals") - 1)))
         .select(
             "bucket",
-            (F.least(part, other) * F.col("parts") + F.greatest(part, other)).alias("tile"),
+            (F.shiftleft(F.least(part, other), 32) + F.greatest(part, other)).alias("tile"),
             F.signum(part - other).cast("int").alias("side"),
             "node",
             "copies",
             "brief",
-            "buckets",
+            "elsewhere",
         )
     )
 
@@ -153,12 +159,11 @@ def _screen(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
             sides = batch["side"].to_numpy()
             briefs = np.frombuffer(b"".join(batch["brief"].to_pylist()), np.uint8)
             briefs = briefs.reshape(-1, SKETCH_SIZE)
-            buckets, ends = flattened(batch["buckets"])
-            own = batch["bucket"].to_numpy()
-            lesser = [of[of < here] for of, here in zip(np.split(buckets, ends[1:-1]), own)]
+            places, ends = flattened(batch["elsewhere"])
+            elsewhere = np.split(places, ends[1:-1])
             rows, bitmaps = [], []
             for tile in map(slice, bounds, bounds[1:]):
-                pairs = _promising(sides[tile], lesser[tile], briefs[tile], min_agreement)
+                pairs = _promising(sides[tile], elsewhere[tile], briefs[tile], min_agreement)
                 involved = np.flatnonzero(pairs.any(axis=0))
                 rows.extend(tile.start + involved)
                 bitmaps.extend(map(bytes, np.packbits(pairs[involved][:, involved], axis=1)))
@@ -204,10 +209,10 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def _promising(
-    sides: np.ndarray, lesser_buckets: Sequence[np.ndarray], briefs: np.ndarray, min_agreement: int
+    sides: np.ndarray, elsewhere: Sequence[np.ndarray], briefs: np.ndarray, min_agreement: int
 ) -> np.ndarray:
     """A symmetric matrix of the pairs that belong to this tile and whose sketches are close."""
-    belongs = (np.outer(sides, sides) <= 0) & (_overlaps(lesser_buckets) == 0)
+    belongs = (np.outer(sides, sides) <= 0) & (_overlaps(elsewhere) == 0)
     left, right = np.nonzero(belongs)
     left, right = left[left < right], right[left < right]
     pairs = np.zeros_like(belongs)

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from hirescope.llm import similarity_join
 from hirescope.llm.chosen_path import JoinSettings
 from hirescope.llm.similarity_join import similarity_classes
 from tests.llm.corpus import bag, documents, id_order, odd_rows, prose, words_of
@@ -65,6 +66,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, settings):
     assert by_hand <= set(found)
 
 
+def test_close_variants_are_linked_without_meeting_each_other(spark, monkeypatch):
+    close = [f"{prose(1, 200)} visitor {n}" for n in range(600)]
+    loose = [edited(prose(1, 200), n, 3 + n % 3) for n in range(6)]
+    rows = list(enumerate([*close, *close[:5], *loose]))
+    screen, screened = similarity_join._screen, []
+
+    def counting_screen(tiles, settings):
+        screened.append(bag(tiles, "node.doc_id", "bucket"))
+        return screen(tiles, settings)
+
+    monkeypatch.setattr(similarity_join, "_screen", counting_screen)
+    found = bag(similarity_classes(documents(spark, rows), JoinSettings(bucket_sets=8)))
+    assert found == all_pairs(rows)
+    # Comparing all pairs would send each variant to 75 tiles of a bucket.
+    assert {tiles for (doc_id, _), tiles in screened[0].items() if doc_id < len(close)} == {1}
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     def text(pair, length):
         return " ".join(f"p{pair}w{n}" for n in range(length))
