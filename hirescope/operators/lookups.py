@@ -13,11 +13,15 @@ def lookup_join(
     how: str = "inner",
     *,
     counted_in: DataFrame | None = None,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the rows of each hot key over all tasks.
 
     Only the lookup rows of hot keys are copied. Those keys are found by a count over `rows`, so
     they should be stored; if not, pass a stored table with the same keys as `counted_in`.
+
+    Rows are dealt by all their columns, or by `spread_by`. Where whole rows may repeat, their
+    `spark_partition_id` keeps them as far apart as they were.
     """
     hot = find_hot_keys(rows if counted_in is None else counted_in, [key])
     if hot.hashes is None:
@@ -28,6 +32,7 @@ def lookup_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot.hashes, hot.match, "left").withColumn("_salt", salt).drop("_hash")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    draw = F.xxhash64(*rows.columns) if spread_by is None else F.xxhash64(spread_by)
+    dealt = salted(rows, F.pmod(draw, salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -140,6 +140,16 @@ def test_a_lookup_join_deals_out_hot_keys_and_equals_a_plain_join(spark, as_if_l
     assert max(Counter(row[-1] for row in found if row.key == "hot").values()) < 300
 
 
+def test_a_lookup_join_keeps_the_repeats_of_one_row_apart(spark, as_if_large):
+    repeats = spark.range(1600, numPartitions=16).selectExpr("id div 1600 as key")
+    lookup = frame(spark, "key bigint, value int", [(0, 7), (1, 8)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup_join(repeats, lookup, "key", spread_by=F.spark_partition_id())
+        tasks = Counter(map(tuple, joined.select("value", F.spark_partition_id()).collect()))
+    assert {value for value, _ in tasks} == {7}
+    assert tasks.total() == 1600 and max(tasks.values()) <= 400
+
+
 def test_roots_of_a_long_chain_and_a_wide_star(spark, either_way):
     chain = [(node, node - 1) for node in range(1, 300)]
     star = [(node, 1000) for node in range(1001, 1200)]
