@@ -36,8 +36,9 @@ from hirescope.llm.documents import (
     identity,
     restored,
 )
-from hirescope.llm.spreading import salted_join, shuffle_partitions
+from hirescope.llm.spreading import numbered, salted_join, shuffle_partitions
 from hirescope.llm.workspace import workspace
+from hirescope.operators.lookups import lookup_join
 from hirescope.sources.scratch import materialize
 
 # The high half of a key chooses its shard, and the low half its place in that shard's filter.
@@ -129,15 +130,15 @@ class LineIndex:
 
         `text` holds the remaining lines; an owner keeps all its occurrences. `n_lines` counts the
         lines before and `n_dropped` those removed, replacing any columns of these names. A null or
-        empty text is one empty line. Repeats of a row get the same result, a null id counts as
-        the smallest, and no rows give none.
+        empty text is one empty line. Repeats of a row get the same result, and very many of them
+        are spread over the tasks. A null id counts as the smallest, and no rows give none.
         """
         with workspace(docs.sparkSession) as keep:
-            lines = materialize(_keyed_lines(docs, self.min_length))
+            lines = numbered(_keyed_lines(docs, self.min_length))
             suspects = self._by_shard(lines.select(*_KEY).distinct(), _probe, _KEY_TYPE)
             shared = suspects.join(self.counts.where("n_docs > 1"), _KEY)
             dropped = keep(
-                salted_join(lines, shared, _KEY, spread_by="identity")
+                salted_join(lines, shared, _KEY, spread_by="row")
                 .where(F.col("identity") != F.col("owner"))
                 .groupBy("identity")
                 .agg(F.collect_set("line").alias("dropped"))
@@ -145,9 +146,9 @@ class LineIndex:
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         text = F.concat_ws("\n", F.transform(staying, lambda line: F.get("lines", line)))
         counts = {f"n_{name}": F.size(name).cast("bigint") for name in ("lines", "dropped")}
+        rows = docs.select(identity(), document_text(), *carried(docs))
         return (
-            docs.select(identity(), document_text(), *carried(docs))
-            .join(dropped, "identity", "left")
+            lookup_join(rows, dropped, "identity", "left", spread_by=F.spark_partition_id())
             .withColumn("dropped", F.coalesce("dropped", F.array()))
             .withColumn("lines", F.split("text", "\n"))
             .select(restored(docs, text=text, **counts))

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from hirescope.llm.line_dedup import LineIndex
 from hirescope.llm.sharding import assign_shards
 from hirescope.llm.spreading import numbered, salted_join
 from hirescope.session import session_settings
@@ -25,3 +26,17 @@ def test_the_repeats_of_one_row_draw_slots_all_over_their_shard(spark):
     slots = assign_shards(documents(spark, rows), 1).where("doc_id is null").collect()
     quarters = Counter(row.slot // 300 for row in slots)
     assert sorted(quarters) == [0, 1, 2, 3] and max(quarters.values()) < 150
+
+
+def test_the_repeats_of_one_row_lose_their_lines_in_many_tasks(spark, as_if_large):
+    rows = [(1, "the same footer"), *[(2, "notice\nthe same footer"), (None, None)] * 800]
+    docs = documents(spark, rows, partitions=8)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        result = LineIndex.empty(spark).insert(docs).deduplicate(docs)
+        found = result.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.text, row.n_dropped) for row in found) == {
+        (1, "the same footer", 0): 1,
+        (2, "notice", 1): 800,
+        (None, "", 0): 800,
+    }
+    assert max(Counter((row.doc_id, row.task) for row in found).values()) < 500
