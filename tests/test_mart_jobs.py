@@ -23,6 +23,7 @@ from hirescope.sources.schemas import (
     EMPLOYERS,
     JOURNAL,
     MARKET,
+    MART_PROGRESS,
     PAGES,
     RUNS,
     SNAPSHOT,
@@ -221,6 +222,45 @@ def test_a_second_cycle_equals_a_rebuild_and_its_runs_are_monitored(spark, store
     assert rows_of(verdicts, "verdict") == [("match",)] * 3
 
 
+def test_a_cycle_writes_only_the_snapshot_rows_that_late_versions_touch(spark, store, tmp_path):
+    warehouse = store(*(version(n, f"v{n}", at(2)) for n in range(1, 31)))
+    refresh_marts(warehouse, day(1), day(11), look_back=True)
+    warehouse.replace(MART_PROGRESS, frame(spark, MART_PROGRESS, [(30, day(11))]))
+    before = warehouse.release()
+
+    late = record("v1", at(1)), record("v2", at(10), "66", status="closed"), record("new", at(11))
+    done = run_cycle(warehouse, frame(spark, PAGES, [page(1, *late)]), day(12), str(tmp_path))
+    after = warehouse.release()
+    assert set(before.folders(SNAPSHOT)) < set(after.folders(SNAPSHOT))
+    written = after.read_unlike(before, SNAPSHOT).where(F.col("dt") < day(12))
+    assert rows_of(written.groupBy("vacancy_id").count()) == [("new", 1), ("v1", 11), ("v2", 2)]
+
+    rebuilt = TableFolder(spark, warehouse.root).working_copy(JOURNAL, STATUS_MAP)
+    sizes = refresh_marts(rebuilt, date_to=day(12)).rows_written
+    assert (done.first_day, done.mart_run.first().snapshot_rows) == (day(1), sizes[SNAPSHOT.name])
+    for mart in ALL_MARTS:
+        assert rows_of(after.read(mart)) == rows_of(rebuilt.read(mart))
+        assert after.days(mart) == rebuilt.release().days(mart)
+
+
+def test_a_snapshot_day_with_too_many_layers_is_written_anew(store, monkeypatch):
+    monkeypatch.setattr("hirescope.sources.warehouse.MAX_LAYERS", 2)
+    warehouse = store(*(version(n, f"v{n}", at(1)) for n in range(1, 11)))
+
+    def folders_after_refresh_from(first):
+        refresh_marts(warehouse, first, day(2), marts=[SNAPSHOT], amend=True)
+        return len(warehouse.release().folders(SNAPSHOT))
+
+    assert folders_after_refresh_from(day(1)) == 2
+    store(version(11, "v1", at(1), salary_min=7))
+    assert folders_after_refresh_from(day(1)) == 4
+    store(version(12, "v2", at(2), salary_min=8))
+    assert folders_after_refresh_from(day(2)) == 3
+    rows = rows_of(warehouse.read(SNAPSHOT), "salary_mid", "dt", "vacancy_id")
+    assert rows[:3] == [(7, day(1), "v1"), (7, day(2), "v1"), (8, day(2), "v2")]
+    assert [row[0] for row in rows[3:]] == [40000] * 17
+
+
 def test_a_refresh_goes_on_from_a_stored_day_without_its_history(spark, filled, store, as_if_large):
     refresh_marts(filled, date_to=day(3))
     tie, older = version(4, "b", at(2), salary_min=7), version(5, "a", at(0))
