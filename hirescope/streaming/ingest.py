@@ -84,14 +84,15 @@ def run_records_batch(
     update: Update, arrivals: DataFrame, scheduler_runs: DataFrame, now: datetime | None
 ) -> None:
     """Store one batch of rows that each hold a `page`, a log `line` or a task's `attempt`."""
-    arrivals = materialize(arrivals)
+    # Page bodies are nearly all of a batch and are needed once, so only the rest is written down.
+    outlines = materialize(arrivals.withColumn("page", F.col("page").dropFields("body")))
 
-    def of_kind(kind: str) -> DataFrame:
-        return arrivals.where(F.isnotnull(f"{kind}.run_id")).select(f"{kind}.*")
+    def of_kind(kind: str, rows: DataFrame = outlines) -> DataFrame:
+        return rows.where(F.isnotnull(f"{kind}.run_id")).select(f"{kind}.*")
 
     stored = in_parallel(
         update.spark,
-        lambda: store_pages(update, of_kind("page"))[0],
+        lambda: store_pages(update, of_kind("page", arrivals), of_kind("page"))[0],
         lambda: append_unseen(update, FETCH_LOG, of_kind("line")),
         lambda: append_unseen(update, TASK_ATTEMPTS, of_kind("attempt")),
     )

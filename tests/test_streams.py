@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirescope.plans import streams_sql
 from hirescope.plans.runs import ingest_run_record
 from hirescope.plans.streams import stream_ingest_pages, stream_run_records
-from hirescope.sources import schemas
+from hirescope.sources import schemas, scratch
 from hirescope.sources.landing import Landing, replay
 from hirescope.sources.schemas import FETCH_LOG, JOURNAL, PAGES
 from hirescope.sources.tables import TableFolder
@@ -27,6 +27,7 @@ from tests.builders import (
     scheduler_run,
     task_try,
     version,
+    write_tables,
 )
 from tests.comparison import connect
 
@@ -115,6 +116,24 @@ def test_run_records_follow_pages_lines_and_tries_in_any_order(spark, warehouse,
     assert after([landed], [line, line], [retry, failure]) == [("run", "success", 1, 1, 0), silent]
 
 
+def test_run_records_make_no_scratch_copy_of_page_bodies(spark, tmp_path, monkeypatch):
+    tables = {
+        PAGES: [page(1, record("a", at(1)))],
+        FETCH_LOG: [log_line("run", 1, http_status=200, item_count=1)],
+        schemas.SCHEDULER_RUNS: [scheduler_run("run")],
+    }
+    written = []
+
+    def watched(rows, folder, write=scratch.write_parquet):
+        written.append(rows.schema.simpleString())
+        write(rows, folder)
+
+    monkeypatch.setattr(scratch, "write_parquet", watched)
+    records = stream_run_records(spark, str(write_tables(tmp_path, tables)))
+    assert rows_of(records, "run_id", "requests_total", "raw_rows_inserted") == [("run", 1, 1)]
+    assert written and not any("body:" in schema for schema in written)
+
+
 def test_streamed_run_records_equal_the_batch_job_but_for_who_inserted(spark, sample_tables):
     def comparable(dataset):
         records = dataset(spark, str(sample_tables / "sf0.01"))
